@@ -1,0 +1,71 @@
+"""Listing folders and handling small control files on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Location:
+    """A file or folder, addressed through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
+        self._text = self._path.toString()
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self._spark, f"{self}/{name}")
+
+    @property
+    def uri(self) -> str:
+        return self._path.toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish(self, name: str, text: str) -> None:
+        """Create a file in this folder that appears whole or not at all, and replaces none."""
+        draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
+        stream = self._fs.create(draft._path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if target.exists() or not self._fs.rename(draft._path, target._path):
+            raise FileExistsError(f"{target} was written by another job")
+
+    def new_temporary_folder(self, prefix: str) -> Location:
+        """Create a uniquely named subfolder, which is removed when the application ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(folder._path)
+        self._fs.deleteOnExit(folder._path)
+        return folder

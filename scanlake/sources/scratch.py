@@ -1,0 +1,55 @@
+"""Intermediate results that outlive any executor, kept under ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scanlake.sources.folders import Location
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints.
+
+    A local session without the setting gets a temporary folder. A cluster must name one,
+    because a folder on one machine would be invisible to the others.
+    """
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="scanlake-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path on shared storage, whose content lasts until the application ends."""
+    return f"{Location(spark, shared_folder(spark)).new_temporary_folder('scanlake')}/{name}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, keeping their partitions and order."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return rows.checkpoint()
+
+
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a new folder and return what was written."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage(rows: DataFrame, name: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table.
+
+    Unlike a checkpoint, the table lets later steps read only the columns they need, and tells
+    Spark its true size for choosing joins.
+    """
+    return save(rows, scratch_path(rows.sparkSession, name))
