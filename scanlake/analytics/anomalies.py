@@ -25,11 +25,12 @@ def unusual_host_scans(
 ) -> DataFrame:
     """The host scans that stand out both from the host's other scans and from its peers.
 
-    A vulnerability has ``vanished`` if it was open in the host's last two scans and is now not
-    listed at all, not even as fixed. It has ``appeared`` if it is open now and was in neither.
-    Their share of the host's vulnerabilities is the scan's change. ``own_score`` measures it
-    against the host's other scans, and ``peer_score`` against the hosts with the same system in
-    the same scan, so that a new check or a patch day that affects all of them raises nothing.
+    A scan is compared with the last two in which the host listed anything. A vulnerability has
+    ``vanished`` if it was open in both and is now not listed at all, not even as fixed. It has
+    ``appeared`` if it is open now and was in neither. Their share of the host's vulnerabilities
+    is the scan's change. ``own_score`` measures it against the host's other scans, and
+    ``peer_score`` against the hosts with the same system in the same scan, so that a new check or
+    a patch day that affects all of them raises nothing.
 
     ``verdict`` is FINDINGS_LOST, which suggests a failed scan, FINDINGS_GAINED, which suggests new
     software, or FINDINGS_REPLACED, which suggests a rebuilt host or a reassigned address.
@@ -45,12 +46,13 @@ def unusual_host_scans(
     peers = F.coalesce("of_system", "of_scan")
     vanished, appeared = F.col("vanished"), F.col("appeared")
     verdict = (
-        F.when(vanished > 2 * appeared, "FINDINGS_LOST")
-        .when(appeared > 2 * vanished, "FINDINGS_GAINED")
+        F.when(vanished > 3 * appeared, "FINDINGS_LOST")
+        .when(appeared > 3 * vanished, "FINDINGS_GAINED")
         .otherwise("FINDINGS_REPLACED")
     )
     return (
-        changes.where((vanished + appeared >= MIN_CHANGED_VULNS) & (F.col("own_score") >= threshold))
+        changes.where(vanished + appeared >= MIN_CHANGED_VULNS)
+        .where(F.col("own_score") >= threshold)
         .join(by_scan, "scandate")
         .join(by_system, ["scandate", "os"], "left")
         .withColumn("peer_score", _score(peers[1], (peers[2] - peers[0]) / _QUARTILE_RANGE))
@@ -64,19 +66,27 @@ def _score(centre: Column, spread: Column) -> Column:
 
 
 def _changes(archive: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Every scan of a host but its first, with its ``change`` and ``own_score``."""
-    last = F.lag("open").over(scans_of_host())
-    before_last = F.coalesce(F.lag("open", 2).over(scans_of_host()), last)
-    scans = host_scans(
-        archive, ledger, F.collect_set("qid").alias("listed"), F.max(as_text("os")).alias("os")
-    ).select(
-        "ip",
-        "scandate",
-        F.lag("scandate").over(scans_of_host()).alias("previous_scandate"),
-        "os",
-        F.size("open").alias("open_vulns"),
-        F.size(F.array_except(F.array_intersect(last, before_last), "listed")).alias("vanished"),
-        F.size(F.array_except("open", F.array_union(last, before_last))).alias("appeared"),
+    """Every scan of a host that has answered before, with its ``change`` and ``own_score``."""
+
+    def at_last_answer(value: str) -> Column:
+        earlier = scans_of_host().rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(F.when(F.size("listed") > 0, F.col(value)), ignorenulls=True).over(earlier)
+
+    listed, system = F.collect_set("qid").alias("listed"), F.max(as_text("os")).alias("os")
+    settled, known = F.array_intersect("last", "before"), F.array_union("last", "before")
+    scans = (
+        host_scans(archive, ledger, listed, system)
+        .withColumns({"last": at_last_answer("open"), "compared_with": at_last_answer("scandate")})
+        .withColumn("before", F.coalesce(at_last_answer("last"), "last"))
+        .select(
+            "ip",
+            "scandate",
+            "compared_with",
+            "os",
+            F.size("open").alias("open_vulns"),
+            F.size(F.array_except(settled, "listed")).alias("vanished"),
+            F.size(F.array_except("open", known)).alias("appeared"),
+        )
     )
     vanished = F.col("vanished")
     change = (vanished + F.col("appeared")) / (F.col("open_vulns") + vanished + 1)
@@ -88,7 +98,7 @@ def _changes(archive: DataFrame, ledger: DataFrame) -> DataFrame:
     mean = mean_of_other_scans(F.col("change"))
     spread = F.sqrt(F.abs(mean_of_other_scans(F.col("change") ** 2) - mean**2))
     return (
-        scans.where(F.isnotnull("previous_scandate"))
+        scans.where(F.isnotnull("compared_with"))
         .withColumn("change", change)
         .withColumn("own_score", _score(mean, spread))
     )

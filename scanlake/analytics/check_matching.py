@@ -13,14 +13,15 @@ from scanlake.sources.scratch import checkpoint
 QID_TEXTS = ("title", "threat", "solution", "vendorreference", "cveid")
 R7_TEXTS = ("vulnerabilitytitle", "vulnerabilitysolution", "vulnerabilityreference")
 
-MIN_TEXT_SIMILARITY = 0.35
+MIN_TEXT_SIMILARITY = 0.5
+MIN_SCORE = 0.5
 HOST_WEIGHT = 0.35
 
 
 def match_checks(
-    qid_rows: DataFrame, r7_rows: DataFrame, min_text_similarity: float = MIN_TEXT_SIMILARITY
+    qid_rows: DataFrame, r7_rows: DataFrame, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """One row per ``rapidid`` with its best ``qid``, which is null if no check is alike enough.
+    """One row per ``rapidid`` with its best ``qid``, which is null if none reaches ``min_score``.
 
     ``text_similarity`` is the TF-IDF cosine of the two descriptions, in which public ids are just
     rare words, so a match does not need them. ``host_overlap`` is the cosine of the two sets of
@@ -30,7 +31,7 @@ def match_checks(
     qid_rows = qid_rows.where(F.isnotnull("qid"))
     r7_rows = r7_rows.where(is_filled("rapidid"))
     terms = _weighted_terms(qid_rows, r7_rows)
-    candidates = checkpoint(_similar_texts(terms, min_text_similarity))
+    candidates = checkpoint(_similar_texts(terms, MIN_TEXT_SIMILARITY))
     overlaps = _host_overlaps(candidates, qid_rows, r7_rows)
     score = (1 - HOST_WEIGHT) * F.col("text_similarity") + HOST_WEIGHT * F.col("host_overlap")
     best_first = Window.partitionBy("rapidid").orderBy(F.desc("score"), "qid")
@@ -40,7 +41,7 @@ def match_checks(
         .withColumn("score", F.round(score, 9))
         .withColumn("margin", F.col("score") - F.lead("score", default=0).over(best_first))
         .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") == 1)
+        .where((F.col("place") == 1) & (F.col("score") >= min_score))
         .drop("place")
     )
     return r7_rows.select("rapidid").distinct().join(best, "rapidid", "left")

@@ -47,13 +47,13 @@ def is_filled(text: ColumnOrName) -> Column:
 
 
 def blank_to_null(text: ColumnOrName) -> Column:
-    return F.nullif(as_column(text), F.lit(""))
+    return F.nullif(text, F.lit(""))
 
 
 def missing_to_null(cell: ColumnOrName) -> Column:
     """Null for a cell that is exactly one of the missing-value tokens."""
-    cell = as_column(cell)
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+    tokens = F.split(F.lit(",".join(MISSING_TOKENS)), ",")
+    return F.when(~F.array_contains(tokens, as_column(cell)), as_column(cell))
 
 
 def as_text(value: ColumnOrName, missing: str = "") -> Column:

@@ -6,16 +6,17 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.text import ColumnOrName, as_text
 
-# Tokens are hashed, so the size of a model does not grow with the data.
-_FEATURES = 1 << 15
-_ITERATIONS = 25
+MAX_TOKENS = 1 << 18
+"""A model has weights for the commonest tokens only, so that its size is bounded."""
+
+_ITERATIONS = 20
 
 
 def token(kind: str, value: ColumnOrName) -> Column:
@@ -35,43 +36,47 @@ class TokenClassifier:
     model: PipelineModel
 
     @classmethod
-    def train(
-        cls, examples: DataFrame, label: str, regularisation: float
-    ) -> TokenClassifier | None:
-        """Learn from the labelled rows that are not ``held_out``; None if there are none."""
+    def train(cls, examples: DataFrame, label: str, path: str) -> TokenClassifier | None:
+        """Learn from the labelled rows that are not ``held_out``, and save the model at ``path``.
+
+        Returns the model as it was saved, or None if there is nothing to learn from.
+        """
         known = examples.where(F.isnotnull(label) & ~F.col("held_out"))
-        known = known.select("tokens", F.col(label).cast("string").alias("_label"))
-        if known.isEmpty():
+        label_text = F.col(label).cast("string")
+        class_sizes = dict(known.groupBy(label_text).count().collect())
+        if not class_sizes:
             return None
+        labels = sorted(class_sizes)
+        # The penalty is that of a unit normal prior, so it fades as examples accumulate.
+        penalty = 1 / sum(class_sizes.values())
         stages = [
-            StringIndexer(inputCol="_label", outputCol="label"),
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True),
-            LogisticRegression(regParam=regularisation, maxIter=_ITERATIONS),
+            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TOKENS),
+            LogisticRegression(regParam=penalty, standardization=False, maxIter=_ITERATIONS),
+            IndexToString(inputCol="prediction", outputCol="likeliest", labels=labels),
         ]
-        return cls(Pipeline(stages=stages).fit(known))
+        known = known.select("tokens", (F.array_position(F.lit(labels), label_text) - 1))
+        Pipeline(stages=stages).fit(_with_terms(known.toDF("tokens", "label"))).save(path)
+        return cls.load(path)
 
     @classmethod
     def load(cls, path: str) -> TokenClassifier:
         return cls(PipelineModel.load(path))
 
-    def save(self, path: str) -> None:
-        self.model.save(path)
-
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the most likely label, as text."""
-        label = F.lit(self._labels)[F.col("prediction").cast("int")]
-        return self._score(rows).select(*rows.columns, label.alias(name))
+        """Replace ``tokens`` by the most likely label, as text."""
+        return self._score(rows, F.col("likeliest").alias(name))
 
     def probability(self, rows: DataFrame, label: str, name: str) -> DataFrame:
-        """Add the probability of one label, which is 0 if training never saw it."""
-        if label not in self._labels:
-            return rows.withColumn(name, F.lit(0.0))
-        chance = vector_to_array(F.col("probability"))[self._labels.index(label)]
-        return self._score(rows).select(*rows.columns, chance.alias(name))
-
-    @property
-    def _labels(self) -> list[str]:
-        return list(self.model.stages[0].labelsArray[0])
-
-    def _score(self, rows: DataFrame) -> DataFrame:
-        return PipelineModel(self.model.stages[1:]).transform(rows)
+        """Replace ``tokens`` by the probability of one label; 0 if training never saw it."""
+        labels = self.model.stages[-1].getLabels()
+        chances = vector_to_array(F.col("probability"))
+        chance = chances[labels.index(label)] if label in labels else F.lit(0.0)
+        return self._score(rows, chance.alias(name))
+
+    def _score(self, rows: DataFrame, outcome: Column) -> DataFrame:
+        return self.model.transform(_with_terms(rows)).select(*rows.drop("tokens").columns, outcome)
+
+
+def _with_terms(rows: DataFrame) -> DataFrame:
+    """One token that every row has keeps the vocabulary from being empty."""
+    return rows.withColumn("terms", F.array_append("tokens", "*"))

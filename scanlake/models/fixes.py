@@ -46,7 +46,7 @@ def settled_items(archive: DataFrame) -> DataFrame:
 
 def score(model: TokenClassifier, rows: DataFrame) -> DataFrame:
     """Add the ``probability`` of a timely fix to :func:`items`."""
-    return model.probability(rows, "true", "probability").drop("tokens")
+    return model.probability(rows, "true", "probability")
 
 
 def predict_fixes(archive: DataFrame, model_path: str) -> DataFrame:
@@ -55,8 +55,7 @@ def predict_fixes(archive: DataFrame, model_path: str) -> DataFrame:
     With nothing to learn from, no model is saved and every probability is one half.
     """
     examples = checkpoint(settled_items(archive).withColumn("held_out", is_held_out_host()))
-    model = TokenClassifier.train(examples, "fixed_in_time", regularisation=0.3)
+    model = TokenClassifier.train(examples, "fixed_in_time", model_path)
     if model is None:
         return examples.drop("tokens").withColumn("probability", F.lit(0.5))
-    model.save(model_path)
     return score(model, examples)

@@ -37,7 +37,7 @@ def known_teams(findings: DataFrame) -> DataFrame:
 
 def score(model: TokenClassifier, rows: DataFrame) -> DataFrame:
     """Add the ``predicted_team`` to :func:`hosts`."""
-    return model.predict(rows, "predicted_team").drop("tokens")
+    return model.predict(rows, "predicted_team")
 
 
 def predict_owners(archive: DataFrame, model_path: str) -> DataFrame:
@@ -47,8 +47,7 @@ def predict_owners(archive: DataFrame, model_path: str) -> DataFrame:
     """
     labelled = hosts(archive).join(known_teams(archive), "ip", "left")
     examples = checkpoint(labelled.withColumn("held_out", is_held_out_host()))
-    model = TokenClassifier.train(examples, "team", regularisation=0.1)
+    model = TokenClassifier.train(examples, "team", model_path)
     if model is None:
         return examples.drop("tokens").withColumn("predicted_team", F.lit(None).cast("string"))
-    model.save(model_path)
     return score(model, examples)

@@ -29,7 +29,7 @@ def vulnerabilities(*sources: DataFrame) -> DataFrame:
 
 def score(model: TokenClassifier, rows: DataFrame) -> DataFrame:
     """Add the ``predicted_severity`` to :func:`vulnerabilities`."""
-    predicted = model.predict(rows, "predicted_severity").drop("tokens")
+    predicted = model.predict(rows, "predicted_severity")
     return predicted.withColumn("predicted_severity", F.col("predicted_severity").cast("int"))
 
 
@@ -40,8 +40,7 @@ def predict_severities(vulns: DataFrame, reports: DataFrame, model_path: str) ->
     """
     held_out = F.col("qid") % 5 == 0
     examples = checkpoint(vulnerabilities(vulns, reports).withColumn("held_out", held_out))
-    model = TokenClassifier.train(examples, "severity", regularisation=0.1)
+    model = TokenClassifier.train(examples, "severity", model_path)
     if model is None:
         return examples.drop("tokens").withColumn("predicted_severity", F.lit(MIDDLE_SEVERITY))
-    model.save(model_path)
     return score(model, examples)

@@ -12,9 +12,6 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlake import schemas
-from scanlake.operators.frames import conform
-
 # Load statuses. S is an older spelling of I.
 COMPLETED = "C"
 RELOAD_STARTED = "R"
@@ -32,6 +29,9 @@ PARTIALLY_LOADED = "PARTIALLY LOADED"
 NEEDS_INTERVENTION = "MANUAL INTERVENTION NEEDED"
 REJECTED = "REJECTED"
 
+# The ledger columns that describe the latest run of a load.
+_RUN = ("rundate", "scandate", "status", "loadstatus", "timetaken")
+
 
 class Stage(Enum):
     """The stages of a load, each with its (status, loadstatus) on a first load and a reload."""
@@ -41,6 +41,14 @@ class Stage(Enum):
     ARCHIVED = ("L", "AE"), ("P", "AE")
     COMPLETE = ("C", "FL"), ("C", "FL")
 
+    @classmethod
+    def of(cls, loadstatus: str | None) -> Stage:
+        """The last stage that an unfinished load is known to have passed."""
+        for stage in (cls.ARCHIVED, cls.RAW_WRITTEN):
+            if loadstatus in stage.loadstatuses:
+                return stage
+        return cls.ADMITTED
+
     @property
     def loadstatuses(self) -> list[str]:
         return [loadstatus for _, loadstatus in self.value]
@@ -99,13 +107,15 @@ def is_admitted() -> Column:
 
 def register(ledger: DataFrame, decisions: DataFrame) -> DataFrame:
     """The ledger once the files that :func:`admit` let in have started, with zero time taken."""
-    started = decisions.where(is_admitted()).select(
-        "loadid", "filename", "rundate", "scandate", "status", "loadstatus"
+    started = decisions.withColumn("timetaken", F.lit(0).cast("bigint"))
+    reloads = started.where(F.col("decision") == RELOADING).select(
+        "loadid",
+        F.struct(*_RUN).alias("_last"),
+        F.lit(True).alias("_reloaded"),
+        F.lit(None).alias("_before_reload"),
     )
-    started = started.withColumn("timetaken", F.lit(0).cast("bigint"))
-    is_reload = F.col("status") == RELOAD_STARTED
-    reloads = started.where(is_reload).withColumn("updateid", F.col("loadid"))
-    return advance(ledger, reloads).unionByName(conform(started.where(~is_reload), schemas.LEDGER))
+    new = started.where(F.col("decision") == INSERTED).select("loadid", "filename", *_RUN)
+    return _apply(ledger, reloads).unionByName(new, allowMissingColumns=True)
 
 
 def record_stage(
@@ -125,33 +135,39 @@ def advance(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     A report that starts a reload first saves the run before it in the ``prev`` columns. Only
     two reports per load can affect the result: its last one, and the one before its last reload.
     """
-    fields = ["rundate", "scandate", "status", "loadstatus", "timetaken"]
     updateid = F.col("updateid")
     last_reloads = (
         updates.where(F.col("status") == RELOAD_STARTED)
         .groupBy("loadid")
-        .agg(F.max(updateid).alias("_reload"))
+        .agg(F.max(updateid).alias("last_reload"))
     )
-    precedes_reload = F.when(updateid < F.col("_reload"), updateid)
+    precedes_reload = F.when(updateid < F.col("last_reload"), updateid)
     effects = (
         updates.join(last_reloads, "loadid", "left")
-        .groupBy("loadid", "_reload")
+        .groupBy("loadid", F.isnotnull("last_reload").alias("_reloaded"))
         .agg(
-            F.max_by(F.struct(*fields), updateid).alias("_last"),
-            F.max_by(F.struct(*fields), precedes_reload).alias("_before_reload"),
+            F.max_by(F.struct(*_RUN), updateid).alias("_last"),
+            F.max_by(F.struct(*_RUN), precedes_reload).alias("_before_reload"),
         )
     )
-    now = F.coalesce("_last", F.struct(*fields))
-    replaced = F.coalesce("_before_reload", F.struct(*fields))
-    reloaded = F.col("_reload").isNotNull()
+    return _apply(ledger, effects)
+
+
+def _apply(ledger: DataFrame, effects: DataFrame) -> DataFrame:
+    """Set each load's run to ``_last``. If it was ``_reloaded``, save the run that this replaced.
+
+    That is ``_before_reload``, or where this is null, the run that the ledger holds.
+    """
+    now = F.coalesce("_last", F.struct(*_RUN))
+    replaced = F.coalesce("_before_reload", F.struct(*_RUN))
     saved = {
-        f"prev{name}": F.when(reloaded, replaced[name]).otherwise(F.col(f"prev{name}"))
+        f"prev{name}": F.when(F.col("_reloaded"), replaced[name]).otherwise(F.col(f"prev{name}"))
         for name in ("rundate", "timetaken", "status")
     }
     return (
         ledger.join(effects, "loadid", "left")
-        .withColumns({name: now[name] for name in fields} | saved)
-        .select(*schemas.LEDGER)
+        .withColumns({name: now[name] for name in _RUN} | saved)
+        .select(*ledger.columns)
     )
 
 

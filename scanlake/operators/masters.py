@@ -65,13 +65,9 @@ def promote(rows: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def merge_loads(
-    stored: DataFrame,
-    findings: DataFrame,
-    master: Master,
-    ledger: DataFrame,
-    loadids: Collection[int],
+    stored: DataFrame, added: DataFrame, ledger: DataFrame, loadids: Collection[int]
 ) -> DataFrame:
-    """The master after the loads ``loadids`` have each promoted it and added their ``findings``.
+    """The master after the loads ``loadids`` have each promoted it and added their new rows.
 
     The rows of the last load stay New, since nothing follows it yet, and so do those of a load
     that is being reloaded. Merging the same loads again changes nothing, so a restart is safe.
@@ -79,7 +75,6 @@ def merge_loads(
     stored = blanks_to_null(stored)
     if not loadids:
         return stored
-    added = new_rows(findings, stored, master, ledger.select("loadid", "rundate"))
     loadid = F.col("loadid")
     reloading = loadid.isin(list(loadids)) & F.col("status").isin(*IN_RELOAD)
     followed = ledger.where((loadid != max(loadids)) & ~reloading)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,15 +45,14 @@ def typed(reports: DataFrame, layout: Layout) -> DataFrame:
     return reports.withColumns({name: value(name, kind) for name, kind in layout.columns.items()})
 
 
-def unreadable_cells(reports: DataFrame, layout: Layout) -> Column:
-    """How many of a row's dates and numbers hold text that :func:`typed` turns into null."""
+def typed_with_losses(reports: DataFrame, layout: Layout, counter: str) -> DataFrame:
+    """:func:`typed`, counting in ``counter`` each row's dates and numbers that were unreadable."""
     given = dict(reports.dtypes)
-    lost = [
-        ~as_text(name).isin("", MISSING_DATE) & read_cell(F.col(name), kind).isNull()
-        for name, kind in layout.columns.items()
-        if kind != "string" and given.get(name) == "string"
-    ]
-    return sum((flag.cast("int") for flag in lost), F.lit(0))
+    parsed = [name for name, kind in layout.columns.items() if given.get(name) == "string" != kind]
+    had_text = {f"_{name}_given": ~as_text(name).isin("", MISSING_DATE) for name in parsed}
+    lost = ((F.col(flag) & F.isnull(name)).cast("int") for flag, name in zip(had_text, parsed))
+    findings = typed(reports.withColumns(had_text), layout)
+    return findings.withColumn(counter, sum(lost, F.lit(0))).drop(*had_text)
 
 
 def stamped(reports: DataFrame, loads: DataFrame) -> DataFrame:
@@ -69,13 +70,10 @@ def legacy_text(reports: DataFrame, layout: Layout) -> DataFrame:
     Dates are written uniformly, or as 'NaT'; any other missing value is ''. ``unreadable_dates``
     counts the dates of the row that were lost.
     """
-
-    def text(name: str) -> Column:
-        if name in layout.date_columns:
-            return format_timestamp(parse_timestamp(name), MISSING_DATE)
-        return as_text(name)
-
-    counted = reports.withColumn(
-        "unreadable_dates", unreadable_cells(reports.select(*layout.date_columns), layout)
+    dates = replace(layout, columns=dict.fromkeys(layout.date_columns, TIMESTAMP))
+    return typed_with_losses(reports, dates, "unreadable_dates").withColumns(
+        {
+            name: format_timestamp(name, MISSING_DATE) if name in dates.columns else as_text(name)
+            for name in layout.columns
+        }
     )
-    return counted.withColumns({name: text(name) for name in layout.columns})

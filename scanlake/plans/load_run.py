@@ -10,38 +10,52 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Collection, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, GroupedData, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scanlake.layouts import Layout, Master
 from scanlake.operators import ledger, masters
 from scanlake.operators.frames import empty_table, union_all
 from scanlake.operators.ledger import Stage
-from scanlake.operators.reports import check_columns, stamped, typed, unreadable_cells
+from scanlake.operators.reports import check_columns, stamped, typed_with_losses
 from scanlake.session import side_by_side
 from scanlake.sources.scratch import checkpoint
 from scanlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-TALLIES = ("archived", "quarantined", "new_asset_rows", "new_hosts", "new_vulns")
+
+class Load(NamedTuple):
+    """A registered load, and the ``loadstatus`` that it goes on from; without one, it starts."""
+
+    loadid: int
+    filename: str
+    layout: str
+    loadstatus: str | None
+
+
+def loads_of(rows: DataFrame) -> list[Load]:
+    """The work list of a run. Like Spark's own file listing, it has one entry per file."""
+    return sorted(Load(*row) for row in rows.select(*Load._fields).collect())
 
 
 @dataclass(frozen=True)
 class LoadResult:
     """What a run did.
 
-    ``files`` has one row per file, with its ledger state afterwards and these counts from the
-    stored tables: ``archived`` and ``quarantined`` rows, ``new_asset_rows``, and the distinct
-    ``new_hosts`` and ``new_vulns``. ``unreadable_cells`` counts the dates and numbers that were
-    stored as null, and ``raw_rows`` gives the size of each raw table that was written to.
+    ``files`` has one row per file, with its ledger state afterwards, its stored ``archived`` and
+    ``quarantined`` rows, the ``new_asset_rows`` that it added, and its distinct ``new_hosts`` and
+    ``new_vulns``. The other two are given for each layout whose raw table was written to: the
+    dates and numbers that had to be stored as null, and the size of that table afterwards.
     """
 
     files: DataFrame
-    unreadable_cells: int
+    unreadable_cells: Mapping[str, int]
     raw_rows: Mapping[str, int]
 
 
@@ -60,13 +74,13 @@ class LoadRun:
         for layout, rows in reports.items():
             check_columns(rows, layout)
         self._warehouse = warehouse
+        self._ledger = warehouse.ledger
         self._reports = reports
         self._set_aside = set_aside
-        self._layouts = {layout.name: layout for layout in (*warehouse.layouts, *reports)}
         self._started = time.monotonic()
-        self._unreadable_cells: list[int] = []
+        self._unreadable_cells: dict[str, int] = {}
         self._raw_rows: dict[str, int] = {}
-        self._master_tallies: list[DataFrame] = []
+        self._stored: list[DataFrame] = []
 
     def delivered_files(self) -> DataFrame:
         """``filename`` and ``layout`` of the files that have at least one row."""
@@ -75,127 +89,136 @@ class LoadRun:
             for layout, rows in self._reports.items()
         ).distinct()
 
-    def admit(self, manifest: DataFrame) -> DataFrame:
-        """Register the files that may load, and return the decision about every file.
+    def admit(self, manifest: DataFrame, resume: bool = False) -> tuple[DataFrame, list[Load]]:
+        """Register the files that may load; return every file's decision and the loads to run.
 
         A file without rows is rejected before the ledger is asked, so that a bad delivery can
-        neither take a load id nor displace a completed load.
+        neither take a load id nor displace a completed load. With ``resume``, listed files whose
+        load has stopped are run too.
         """
-        before = self._warehouse.ledger.read()
+        before = self._ledger.read()
         loadable = manifest.join(self.delivered_files(), ["filename", "layout"], "left_semi")
-        decisions = checkpoint(ledger.admit(loadable, before))
-        admitted = decisions.where(ledger.is_admitted())
-        entries, names = admitted.agg(F.count("*"), F.count_distinct("filename")).first()
-        if entries != names:
+        decided = checkpoint(ledger.admit(loadable, before))
+        loads = loads_of(decided.where(ledger.is_admitted()))
+        if len({load.filename for load in loads}) < len(loads):
             raise ValueError("The manifest lists a file name more than once")
-        if entries:
-            self._warehouse.ledger.replace(ledger.register(before, decisions))
-        return (
+        if loads:
+            self._ledger.replace(ledger.register(before, decided))
+        if resume:
+            is_stopped = F.col("decision").isin(ledger.RELOADING_ALREADY, ledger.PARTIALLY_LOADED)
+            stopped = decided.where(is_stopped).select("filename", "layout").distinct()
+            loads += loads_of(before.join(stopped, "filename"))
+        loadid = F.when(ledger.is_admitted(), F.col("loadid")).alias("loadid")
+        decisions = (
             manifest.select("filename", "layout")
-            .join(decisions.select("filename", "decision", "loadid"), "filename", "left")
+            .join(decided.select("filename", "decision", loadid), "filename", "left")
             .fillna({"decision": ledger.REJECTED})
-            .withColumn("loadid", F.when(ledger.is_admitted(), F.col("loadid")))
         )
+        return decisions, loads
 
-    def loads(self, decisions: DataFrame, with_stopped: bool = False) -> DataFrame:
-        """The ledger rows, with ``layout``, of the admitted files and optionally stopped ones."""
-        wanted = ledger.is_admitted()
-        if with_stopped:
-            wanted |= F.col("decision").isin(ledger.RELOADING_ALREADY, ledger.PARTIALLY_LOADED)
-        files = decisions.where(wanted).select("filename", "layout")
-        return self._warehouse.ledger.read().join(files, "filename")
-
-    def record(self, loadids: Collection[int], stage: Stage) -> None:
+    def record(self, loads: Collection[Load], stage: Stage) -> None:
         """Note in the ledger that some loads have finished a stage."""
-        table, seconds = self._warehouse.ledger, int(time.monotonic() - self._started)
-        table.replace(ledger.record_stage(table.read(), loadids, stage, seconds))
-        log.info("%d loads reached %s after %d s", len(loadids), stage.name, seconds)
+        seconds = int(time.monotonic() - self._started)
+        self._ledger.replace(ledger.record_stage(self._ledger.read(), _ids(loads), stage, seconds))
+        log.info("%d loads reached %s after %d s", len(loads), stage.name, seconds)
 
-    def advance(self, loads: DataFrame, stop_after: Stage = Stage.COMPLETE) -> None:
+    def advance(self, loads: Sequence[Load], stop_after: Stage = Stage.COMPLETE) -> None:
         """Take each load on from the stage that its ``loadstatus`` names."""
-        pending = loads.select("loadid", "layout", "loadstatus").collect()
-        steps: list[tuple[Stage, Callable[[Layout, list[int]], None], Stage]] = [
+        steps = [
             (Stage.ADMITTED, self._write_raw, Stage.RAW_WRITTEN),
             (Stage.RAW_WRITTEN, self._archive, Stage.ARCHIVED),
             (Stage.ARCHIVED, self._merge_masters, Stage.COMPLETE),
         ]
-        due: dict[Layout, list[int]] = {}
+        due: list[Load] = []
         for reached, step, following in steps:
             if reached == stop_after:
                 return
-            for load in pending:
-                if load.loadstatus in reached.loadstatuses:
-                    due.setdefault(self._layouts[load.layout], []).append(load.loadid)
-            if not due:
-                continue
-            loadids = [loadid for of_layout in due.values() for loadid in of_layout]
-            if reached == Stage.ADMITTED:
-                self._quarantine(loadids)
-            side_by_side(self._warehouse.spark, lambda layout: step(layout, due[layout]), due)
-            self.record(loadids, following)
+            due += [load for load in loads if Stage.of(load.loadstatus) == reached]
+            if due:
+                step(due)
+                self.record(due, following)
 
     def result(self, files: DataFrame) -> LoadResult:
-        """Add the ledger state and the counts of each file's ``loadid``."""
-        warehouse = self._warehouse
-        loadids = ledger.loadids_of(files.where(F.col("loadid").isNotNull()))
-        tables = [("quarantined", warehouse.quarantine)]
-        tables += [("archived", warehouse.archive(layout)) for layout in self._layouts.values()]
-        row_counts = [
-            table.read(loadids).groupBy("loadid").agg(F.count("*").alias(name))
-            for name, table in tables
-        ]
-        none = empty_table(warehouse.spark, dict.fromkeys(("loadid", *TALLIES), "bigint"))
-        tallies = (
-            union_all([none, *row_counts, *self._master_tallies])
+        """Add to each file's ``loadid`` its ledger state and what was stored under it."""
+        none = {"loadid": "bigint", "table": "string", "key": "string"}
+        stored = union_all([empty_table(self._warehouse.spark, none), *self._stored])
+        table, rows = F.col("table"), F.col("count")
+        tallies = {
+            "archived": F.sum(F.when(table == "archive", rows)),
+            "quarantined": F.sum(F.when(table == "quarantine", rows)),
+            "new_asset_rows": F.sum(F.when(table == "assets", rows)),
+            "new_hosts": F.count_if(table == "assets"),
+            "new_vulns": F.count_if(table == "vulns"),
+        }
+        counts = (
+            stored.groupBy(*none)
+            .count()
             .groupBy("loadid")
-            .agg(*(F.sum(name).alias(name) for name in TALLIES))
+            .agg(*(tally.alias(name) for name, tally in tallies.items()))
         )
-        states = warehouse.ledger.read().select("loadid", "status", "loadstatus")
-        outcomes = files.join(states, "loadid", "left").join(tallies, "loadid", "left")
-        return LoadResult(outcomes.fillna(0, TALLIES), sum(self._unreadable_cells), self._raw_rows)
+        states = self._ledger.read().select("loadid", "status", "loadstatus")
+        outcomes = files.join(states, "loadid", "left").join(counts, "loadid", "left")
+        return LoadResult(outcomes.fillna(0, list(tallies)), self._unreadable_cells, self._raw_rows)
+
+    def tally(self, table: str, rows: DataFrame, key: str | None = None) -> None:
+        """Count some stored rows, and their distinct keys, towards their loads' results."""
+        keys = [F.col(key).cast("string").alias("key")] if key else []
+        self._stored.append(rows.select("loadid", F.lit(table).alias("table"), *keys))
+
+    def _by_layout(self, loads: Collection[Load]) -> dict[Layout, list[int]]:
+        layouts = {layout.name: layout for layout in (*self._warehouse.layouts, *self._reports)}
+        loadids = defaultdict(list)
+        for load in loads:
+            loadids[layouts[load.layout]].append(load.loadid)
+        return loadids
+
+    def _write_raw(self, loads: Collection[Load]) -> None:
+        loadids, all_loads = self._by_layout(loads), self._ledger.read()
+
+        def write(layout: Layout) -> None:
+            files = all_loads.where(F.col("loadid").isin(loadids[layout]))
+            findings = typed_with_losses(stamped(self._reports[layout], files), layout, "lost")
+            losses, raw = Observation(), self._warehouse.raw(layout)
+            findings = findings.observe(losses, F.sum("lost").alias("cells"))
+            raw.replace_loads(loadids[layout], findings.select(*layout.finding_columns))
+            unreadable = self._unreadable_cells[layout.name] = losses.get["cells"]
+            size = self._raw_rows[layout.name] = raw.read().count()
+            log.info("%s: %d unreadable cells; %d raw rows in all", layout.name, unreadable, size)
+
+        set_aside = None
+        if self._set_aside is not None:
+            files = all_loads.where(F.col("loadid").isin(_ids(loads))).select("filename", "loadid")
+            set_aside = self._set_aside.join(files.toDF("filepath", "loadid"), "filepath")
+        self._warehouse.quarantine.replace_loads(_ids(loads), set_aside)
+        side_by_side(self._warehouse.spark, write, loadids)
 
-    def _ledger_rows(self, loadids: list[int]) -> DataFrame:
-        return self._warehouse.ledger.read().where(F.col("loadid").isin(loadids))
+    def _archive(self, loads: Collection[Load]) -> None:
+        warehouse, loadids = self._warehouse, self._by_layout(loads)
 
-    def _quarantine(self, loadids: list[int]) -> None:
-        rows = None
-        if self._set_aside is not None:
-            files = self._ledger_rows(loadids).select(F.col("filename").alias("filepath"), "loadid")
-            rows = self._set_aside.join(files, "filepath")
-        self._warehouse.quarantine.replace_loads(loadids, rows)
-
-    def _write_raw(self, layout: Layout, loadids: list[int]) -> None:
-        delivered = stamped(self._reports[layout], self._ledger_rows(loadids))
-        losses = Observation()
-        findings = (
-            typed(delivered.withColumn("_lost", unreadable_cells(delivered, layout)), layout)
-            .observe(losses, F.sum("_lost").alias("cells"))
-            .select(*layout.finding_columns)
-        )
-        raw = self._warehouse.raw(layout)
-        raw.replace_loads(loadids, findings)
-        unreadable, size = losses.get["cells"], raw.read().count()
-        self._unreadable_cells.append(unreadable)
-        self._raw_rows[layout.name] = size
-        log.info("%s: %d unreadable cells; the raw table has %d rows", layout.name, unreadable, size)
-
-    def _archive(self, layout: Layout, loadids: list[int]) -> None:
-        rows = self._warehouse.raw(layout).read(loadids)
-        self._warehouse.archive(layout).replace_loads(loadids, rows)
-
-    def _merge_masters(self, layout: Layout, loadids: list[int]) -> None:
-        findings = self._warehouse.archive(layout).read(loadids)
-        all_loads = self._warehouse.ledger.read()
-
-        def merge(master: Master) -> GroupedData:
-            table = self._warehouse.master(layout, master)
-            before = table.read()
-            merged = masters.merge_loads(before, findings, master, all_loads, loadids)
-            added = masters.unregistered(table.replace(merged), before, master)
-            return added.groupBy("loadid", master.key).count().groupBy("loadid")
-
-        hosts, vulns = side_by_side(self._warehouse.spark, merge, layout.masters)
-        self._master_tallies += [
-            hosts.agg(F.sum("count").alias("new_asset_rows"), F.count("*").alias("new_hosts")),
-            vulns.agg(F.count("*").alias("new_vulns")),
-        ]
+        def copy(layout: Layout) -> None:
+            rows = warehouse.raw(layout).read(loadids[layout])
+            warehouse.archive(layout).replace_loads(loadids[layout], rows)
+
+        side_by_side(warehouse.spark, copy, loadids)
+
+    def _merge_masters(self, loads: Collection[Load]) -> None:
+        warehouse, loadids, all_loads = self._warehouse, self._by_layout(loads), self._ledger.read()
+        findings = {layout: warehouse.archive(layout).read(ids) for layout, ids in loadids.items()}
+
+        def merge(target: tuple[Layout, Master]) -> None:
+            layout, master = target
+            table, runs = warehouse.master(layout, master), all_loads.select("loadid", "rundate")
+            stored = table.read()
+            added = checkpoint(masters.new_rows(findings[layout], stored, master, runs))
+            table.replace(masters.merge_loads(stored, added, all_loads, loadids[layout]))
+            self.tally(master.name, added, master.key)
+
+        targets = [(layout, master) for layout in loadids for master in layout.masters]
+        side_by_side(warehouse.spark, merge, targets)
+        self.tally("quarantine", warehouse.quarantine.read(_ids(loads)))
+        for archived in findings.values():
+            self.tally("archive", archived)
+
+
+def _ids(loads: Collection[Load]) -> list[int]:
+    return [load.loadid for load in loads]

@@ -13,7 +13,7 @@ from scanlake.layouts import Layout
 from scanlake.operators import ledger
 from scanlake.operators.frames import union_all
 from scanlake.operators.ledger import Stage
-from scanlake.plans.load_run import LoadResult, LoadRun
+from scanlake.plans.load_run import LoadResult, LoadRun, loads_of
 from scanlake.sources.csv_reports import ReportFiles, read_listed_reports, read_report_folder
 from scanlake.sources.scratch import checkpoint
 from scanlake.sources.warehouse import Warehouse
@@ -35,8 +35,8 @@ def load_reports(
     Any other file is refused and changes nothing, so a second run loads nothing twice.
     """
     run = LoadRun(warehouse, reports, set_aside)
-    decisions = run.admit(manifest)
-    run.advance(run.loads(decisions))
+    decisions, loads = run.admit(manifest)
+    run.advance(loads)
     return run.result(decisions)
 
 
@@ -92,8 +92,8 @@ def backfill(
     its last recorded stage. ``stop_after`` lets a long backfill proceed one stage at a time.
     """
     run = LoadRun(warehouse, reports)
-    decisions = run.admit(manifest.withColumn("reload", F.lit(False)))
-    run.advance(run.loads(decisions, with_stopped=True), stop_after)
+    _, loads = run.admit(manifest.withColumn("reload", F.lit(False)), resume=True)
+    run.advance(loads, stop_after)
 
 
 def resume_loads(warehouse: Warehouse, reports: Mapping[Layout, DataFrame]) -> LoadResult:
@@ -109,17 +109,23 @@ def resume_loads(warehouse: Warehouse, reports: Mapping[Layout, DataFrame]) -> L
         .withColumn("registrations", F.count("*").over(Window.partitionBy("filename")))
         .where(F.col("status").isin(*ledger.UNFINISHED))
     )
-    is_archived = F.col("loadstatus").isin(Stage.ARCHIVED.loadstatuses)
+    loadids = ledger.loadids_of(stopped)
+    held = union_all(
+        warehouse.archive(layout).read(loadids).select("loadid", F.lit(layout.name).alias("layout"))
+        for layout in warehouse.layouts
+    )
+    # The ledger does not record layouts, so a load has that of the rows which it goes on from.
+    archived = held.groupBy("loadid").agg(F.min("layout").alias("archived_as"))
     delivered = run.delivered_files().groupBy("filename").agg(F.min("layout").alias("delivered_as"))
-    archived = _archive_of(warehouse, ledger.loadids_of(stopped.where(is_archived)))
+    is_archived = F.col("loadstatus").isin(Stage.ARCHIVED.loadstatuses)
+    layout = F.coalesce(
+        F.when(is_archived, F.col("archived_as")), "delivered_as", F.lit(next(iter(reports)).name)
+    )
     action = (
         F.when(is_archived, MASTERS)
         .when((F.col("registrations") == 1) & F.isnotnull("delivered_as"), REDO)
         .otherwise(BLOCKED)
     )
-    # The ledger does not record layouts, so a load has the layout of the rows that it goes on from.
-    layout = F.coalesce("archived_as", "delivered_as", F.lit(next(iter(reports)).name))
-    restart_at = Stage.ADMITTED.codes(F.col("status").isin(*ledger.IN_RELOAD))["loadstatus"]
     plan = checkpoint(
         stopped.join(delivered, "filename", "left")
         .join(archived, "loadid", "left")
@@ -128,17 +134,10 @@ def resume_loads(warehouse: Warehouse, reports: Mapping[Layout, DataFrame]) -> L
             "filename",
             action.alias("action"),
             layout.alias("layout"),
-            F.when(is_archived, F.col("loadstatus")).otherwise(restart_at).alias("loadstatus"),
+            F.when(is_archived, F.col("loadstatus")).alias("loadstatus"),
         )
     )
-    run.advance(plan.where(F.col("action") != BLOCKED))
+    is_blocked = F.col("action") == BLOCKED
+    run.advance(loads_of(plan.where(~is_blocked)))
+    run.tally("archive", held.join(plan.where(is_blocked), "loadid", "left_semi"))
     return run.result(plan.select("loadid", "filename", "action"))
-
-
-def _archive_of(warehouse: Warehouse, loadids: list[int]) -> DataFrame:
-    """``loadid`` and ``archived_as``, the layout whose archive holds rows of that load."""
-    held = union_all(
-        warehouse.archive(layout).read(loadids).select("loadid", F.lit(layout.name).alias("layout"))
-        for layout in warehouse.layouts
-    )
-    return held.groupBy("loadid").agg(F.min("layout").alias("archived_as"))

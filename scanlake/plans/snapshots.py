@@ -35,22 +35,21 @@ def load_snapshots(
     the scan date, and nothing is promoted. After a stop, run again with ``resume``.
     """
     run = LoadRun(warehouse, {layout: reports})
-    decisions = run.admit(manifest.withColumn("layout", F.lit(layout.name)))
-    loadids = set(ledger.loadids_of(run.loads(decisions, with_stopped=resume)))
-    if not loadids:
+    decisions, loads = run.admit(manifest.withColumn("layout", F.lit(layout.name)), resume)
+    if not loads:
         return decisions
-    loads = warehouse.ledger.read().where(in_loads(loadids))
-    stamps = loads.select("filename", "loadid", F.col("scandate").alias("rundate"), "scandate")
+    entries = warehouse.ledger.read().where(in_loads({load.loadid for load in loads}))
+    stamps = entries.select("filename", "loadid", F.col("scandate").alias("rundate"), "scandate")
     findings = typed(stamped(reports, stamps), layout).select(*layout.finding_columns)
 
     def extend(master: Master) -> None:
         table = warehouse.master(layout, master)
         table.append(masters.new_rows(findings, table.read(), master, stamps.drop("filename")))
 
-    _rotate(warehouse, layout, loads, findings)
-    run.record(loadids, Stage.RAW_WRITTEN)
+    _rotate(warehouse, layout, entries, findings)
+    run.record(loads, Stage.RAW_WRITTEN)
     side_by_side(warehouse.spark, extend, layout.masters)
-    run.record(loadids, Stage.COMPLETE)
+    run.record(loads, Stage.COMPLETE)
     return decisions
 
 

@@ -24,14 +24,10 @@ def _new_loads(data: Dataset, layout: Layout) -> DataFrame:
 
 def _merge_waiting(data: Dataset, layout: Layout, master: Master) -> DataFrame:
     loads, table = _new_loads(data, layout), data.warehouse().master(layout, master)
-    merged = masters.merge_loads(
-        table.read(),
-        stamped(data.reports(layout), loads),
-        master,
-        ledger.register(data["load_ledger"], loads),
-        ledger.loadids_of(loads),
-    )
-    return table.replace(merged)
+    stored, findings = table.read(), stamped(data.reports(layout), loads)
+    added = masters.new_rows(findings, stored, master, loads.select("loadid", "rundate"))
+    all_loads = ledger.register(data["load_ledger"], loads)
+    return table.replace(masters.merge_loads(stored, added, all_loads, ledger.loadids_of(loads)))
 
 
 def _without_blanks(layout: Layout, master: Master) -> str:

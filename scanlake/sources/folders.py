@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -17,17 +18,18 @@ class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
-        self._text = self._path.toString()
 
     def __str__(self) -> str:
-        return self._text
+        return self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._path = self._path_class(self._path, name)
+        return child
 
     @property
     def uri(self) -> str:
