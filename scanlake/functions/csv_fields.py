@@ -18,10 +18,22 @@ def _delimiter_pattern(delimiter: str) -> str:
     return delimiter if delimiter.isalnum() else "\\" + delimiter
 
 
+def _occurrences(text: Column, character: str) -> Column:
+    removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+    return (removed / len(character.encode())).cast("int")
+
+
 def has_odd_quotes(line: ColumnOrName) -> Column:
     """Whether a line opens a quoted field without closing it, or the other way."""
-    unquoted = F.replace(as_column(line), F.lit('"'))
-    return (F.octet_length(line) - F.octet_length(unquoted)) % 2 == 1
+    return _occurrences(as_column(line), '"') % 2 == 1
+
+
+def count_fields(record: ColumnOrName, delimiter: str = ",") -> Column:
+    """The number of fields in a record, without extracting them; 0 for an empty line."""
+    record, mark = as_column(record), _delimiter_pattern(delimiter)
+    quoted_field = rf'"(?<![^{mark}]")(?:[^"]++|"")*+"(?![^{mark}])'
+    bare = F.when(record.contains('"'), F.regexp_replace(record, quoted_field, "")).otherwise(record)
+    return F.when(record == "", 0).otherwise(1) + _occurrences(bare, delimiter)
 
 
 def split_fields(record: ColumnOrName, delimiter: str = ",") -> Column:

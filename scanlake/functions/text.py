@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +43,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts, which may be empty."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def is_filled(text: ColumnOrName) -> Column:
     """Filter condition: the text is neither null nor empty."""
     return as_column(text) != ""
@@ -52,8 +59,8 @@ def blank_to_null(text: ColumnOrName) -> Column:
 
 def missing_to_null(cell: ColumnOrName) -> Column:
     """Null for a cell that is exactly one of the missing-value tokens."""
-    tokens = F.split(F.lit(",".join(MISSING_TOKENS)), ",")
-    return F.when(~F.array_contains(tokens, as_column(cell)), as_column(cell))
+    cell = as_column(cell)
+    return F.when(~cell.isin(*MISSING_TOKENS), cell)
 
 
 def as_text(value: ColumnOrName, missing: str = "") -> Column:

@@ -54,6 +54,11 @@ class Layout:
     def date_columns(self) -> list[str]:
         return [name for name, kind in self.columns.items() if kind == TIMESTAMP]
 
+    @property
+    def parsed_columns(self) -> Columns:
+        """The columns whose text has to be read as a date or a number."""
+        return {name: kind for name, kind in self.columns.items() if kind != "string"}
+
     @property
     def required_columns(self) -> list[str]:
         """The columns without which a file is refused."""

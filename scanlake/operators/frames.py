@@ -38,6 +38,11 @@ def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
     return conform(spark.range(0).select(), columns).limit(0)
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Mark narrow, already computed rows for broadcast, but only if they are few enough."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def stack_columns(
     rows: DataFrame, keep: list[str], label: str, value: str, **columns: ColumnOrName
 ) -> DataFrame:

@@ -105,6 +105,11 @@ def is_admitted() -> Column:
     return F.col("decision").isin(INSERTED, RELOADING)
 
 
+def has_stopped() -> Column:
+    """Whether a file was refused only because its one load is unfinished."""
+    return F.col("decision").isin(RELOADING_ALREADY, PARTIALLY_LOADED)
+
+
 def register(ledger: DataFrame, decisions: DataFrame) -> DataFrame:
     """The ledger once the files that :func:`admit` let in have started, with zero time taken."""
     started = decisions.withColumn("timetaken", F.lit(0).cast("bigint"))

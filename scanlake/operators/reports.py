@@ -48,7 +48,7 @@ def typed(reports: DataFrame, layout: Layout) -> DataFrame:
 def typed_with_losses(reports: DataFrame, layout: Layout, counter: str) -> DataFrame:
     """:func:`typed`, counting in ``counter`` each row's dates and numbers that were unreadable."""
     given = dict(reports.dtypes)
-    parsed = [name for name, kind in layout.columns.items() if given.get(name) == "string" != kind]
+    parsed = [name for name in layout.parsed_columns if given.get(name) == "string"]
     had_text = {f"_{name}_given": ~as_text(name).isin("", MISSING_DATE) for name in parsed}
     lost = ((F.col(flag) & F.isnull(name)).cast("int") for flag, name in zip(had_text, parsed))
     findings = typed(reports.withColumns(had_text), layout)

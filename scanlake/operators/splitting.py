@@ -26,18 +26,17 @@ def assign_pieces(rows: DataFrame, order: Sequence[str], row_limit: int = ROW_LI
     return numbered.withColumns(place_in_piece(F.col("ordinal"), row_limit))
 
 
-def cut_files(records: DataFrame, row_limit: int, keep_headers: bool) -> DataFrame:
-    """Give each file's records, numbered by ``recno`` from 1, their piece and position.
-
-    With ``keep_headers``, a file's first record stands at position 0 of each of its pieces, and
-    a file that has nothing else still gets one piece.
-    """
-    recno = F.col("recno")
-    if not keep_headers:
-        return records.withColumns(place_in_piece(recno - 1, row_limit))
-    data = records.where(recno > 1).withColumns(place_in_piece(recno - 2, row_limit))
-    headers = records.where(recno == 1).withColumn("position", F.lit(0).cast("bigint"))
-    opens_later_piece = (F.col("position") == 1) & (F.col("piece") > 1)
-    repeated = data.where(opens_later_piece).select("filepath", "piece").join(headers, "filepath")
-    first = headers.withColumn("piece", F.lit(1).cast("bigint"))
-    return data.unionByName(first).unionByName(repeated)
+def cut_files(numbered: DataFrame, row_limit: int, skip: int = 0) -> DataFrame:
+    """Give records, numbered by ``recno`` from 1, their piece; each file's first ``skip`` go."""
+    ordinal = F.col("recno") - 1 - skip
+    return numbered.where(ordinal >= 0).withColumns(place_in_piece(ordinal, row_limit)).drop("recno")
+
+
+def repeat_headers(headers: DataFrame, records: DataFrame, row_limit: int) -> DataFrame:
+    """Each file's header at position 0 of each of its pieces, of which there is at least one."""
+    last_piece = place_in_piece(F.greatest(F.col("count") - 2, F.lit(0)), row_limit)["piece"]
+    return headers.join(records.groupBy("filepath").count(), "filepath").select(
+        *headers.columns,
+        F.explode(F.sequence(F.lit(1), last_piece)).alias("piece"),
+        F.lit(0).cast("bigint").alias("position"),
+    )

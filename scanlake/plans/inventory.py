@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from scanlake.operators import inventory as operators
 from scanlake.operators.inventory import LEVELS
-from scanlake.sources import csv_files
-from scanlake.sources.csv_reports import named_cells
+from scanlake.sources.csv_files import FileSet
+from scanlake.sources.csv_reports import data_rows, with_cells
 from scanlake.sources.scratch import stage
 from scanlake.sources.text_files import write_csv
 
@@ -21,12 +21,12 @@ def read_inventory(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """The inventory rows. CSV files may order their columns freely and have further ones."""
     if isinstance(source, DataFrame):
         return source
-    files = csv_files.read_folder(spark, source)
+    files = FileSet.at(spark, source).read()
     headers = stage(files.headers(), "headers")
     lacking = headers.where(F.size(F.array_except(F.lit(list(LEVELS)), "header")) > 0).first()
     if lacking:
         raise ValueError(f"{lacking.filepath} lacks one of the columns {', '.join(LEVELS)}")
-    return named_cells(files, headers, LEVELS).select(*LEVELS)
+    return with_cells(files, data_rows(files, headers, LEVELS), LEVELS).select(*LEVELS)
 
 
 def write_report(spark: SparkSession, source: DataFrame | str, output_folder: str) -> DataFrame:

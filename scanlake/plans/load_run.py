@@ -23,12 +23,14 @@ from scanlake.operators import ledger, masters
 from scanlake.operators.frames import empty_table, union_all
 from scanlake.operators.ledger import Stage
 from scanlake.operators.reports import check_columns, stamped, typed_with_losses
-from scanlake.session import side_by_side
+from scanlake.session import defaults, side_by_side
 from scanlake.sources.scratch import checkpoint
 from scanlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+TALLIES = ("archived", "quarantined", "new_asset_rows", "new_hosts", "new_vulns")
+
 
 class Load(NamedTuple):
     """A registered load, and the ``loadstatus`` that it goes on from; without one, it starts."""
@@ -105,8 +107,7 @@ class LoadRun:
         if loads:
             self._ledger.replace(ledger.register(before, decided))
         if resume:
-            is_stopped = F.col("decision").isin(ledger.RELOADING_ALREADY, ledger.PARTIALLY_LOADED)
-            stopped = decided.where(is_stopped).select("filename", "layout").distinct()
+            stopped = decided.where(ledger.has_stopped()).select("filename", "layout").distinct()
             loads += loads_of(before.join(stopped, "filename"))
         loadid = F.when(ledger.is_admitted(), F.col("loadid")).alias("loadid")
         decisions = (
@@ -116,6 +117,15 @@ class LoadRun:
         )
         return decisions, loads
 
+    def delivered_rows(self, layout: Layout, loads: Collection[Load], stamp: str) -> DataFrame:
+        """The rows of some loads, with ``loadid`` and, as ``rundate``, the ledger's ``stamp``.
+
+        The files are named in a filter, which lets the scan skip all others.
+        """
+        filenames = [load.filename for load in loads if load.layout == layout.name]
+        stamps = self._ledger.read().select("filename", "loadid", F.col(stamp).alias("rundate"))
+        return stamped(self._reports[layout].where(F.col("filename").isin(filenames)), stamps)
+
     def record(self, loads: Collection[Load], stage: Stage) -> None:
         """Note in the ledger that some loads have finished a stage."""
         seconds = int(time.monotonic() - self._started)
@@ -135,7 +145,8 @@ class LoadRun:
                 return
             due += [load for load in loads if Stage.of(load.loadstatus) == reached]
             if due:
-                step(due)
+                with defaults(self._warehouse.spark):
+                    step(due)
                 self.record(due, following)
 
     def result(self, files: DataFrame) -> LoadResult:
@@ -158,7 +169,7 @@ class LoadRun:
         )
         states = self._ledger.read().select("loadid", "status", "loadstatus")
         outcomes = files.join(states, "loadid", "left").join(counts, "loadid", "left")
-        return LoadResult(outcomes.fillna(0, list(tallies)), self._unreadable_cells, self._raw_rows)
+        return LoadResult(outcomes.fillna(0, TALLIES), self._unreadable_cells, self._raw_rows)
 
     def tally(self, table: str, rows: DataFrame, key: str | None = None) -> None:
         """Count some stored rows, and their distinct keys, towards their loads' results."""
@@ -176,8 +187,8 @@ class LoadRun:
         loadids, all_loads = self._by_layout(loads), self._ledger.read()
 
         def write(layout: Layout) -> None:
-            files = all_loads.where(F.col("loadid").isin(loadids[layout]))
-            findings = typed_with_losses(stamped(self._reports[layout], files), layout, "lost")
+            delivered = self.delivered_rows(layout, loads, stamp="rundate")
+            findings = typed_with_losses(delivered, layout, "lost")
             losses, raw = Observation(), self._warehouse.raw(layout)
             findings = findings.observe(losses, F.sum("lost").alias("cells"))
             raw.replace_loads(loadids[layout], findings.select(*layout.finding_columns))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from scanlake.functions.times import scan_date_in, timestamp_literal
 from scanlake.layouts import Layout
 from scanlake.operators import ledger
-from scanlake.operators.frames import union_all
+from scanlake.operators.frames import empty_table, union_all
 from scanlake.operators.ledger import Stage
-from scanlake.plans.load_run import LoadResult, LoadRun, loads_of
-from scanlake.sources.csv_reports import ReportFiles, read_listed_reports, read_report_folder
+from scanlake.plans.load_run import TALLIES, LoadResult, LoadRun, loads_of
+from scanlake.sources.csv_files import FileSet
+from scanlake.sources.csv_reports import ReportFiles, first_folder, read_listed_reports
 from scanlake.sources.scratch import checkpoint
 from scanlake.sources.warehouse import Warehouse
 
@@ -61,25 +63,45 @@ def load_folder(
     """:func:`load_reports` for the CSV files in a folder that has a subfolder per layout.
 
     A file's relative path is its name and gives its scan date. A file without a valid header or
-    without data is rejected unregistered, and overlong records go to the quarantine table.
+    without data is rejected unregistered, and overlong records go to the quarantine table. Files
+    that the ledger refuses anyway are not even read, so a run costs only what is new.
     """
-    files = read_report_folder(warehouse.spark, report_folder, warehouse.layouts, escaped_names)
+    subfolders = [layout.name for layout in warehouse.layouts]
+    delivered = FileSet.at(warehouse.spark, report_folder, subfolders, escaped_names)
+    wanted, refusals = screen_files(warehouse, delivered, run_time, reload)
+    files = ReportFiles(wanted.read(), warehouse.layouts)
     reports = {layout: files.cells(layout) for layout in warehouse.layouts}
-    manifest = manifest_of(files, run_time, reload)
-    return load_reports(warehouse, manifest, reports, files.overlong_records())
+    manifest = manifest_of(files.listing(), run_time, reload)
+    result = load_reports(warehouse, manifest, reports, files.overlong_records())
+    return replace(result, files=union_all([result.files, refusals]).fillna(0, TALLIES))
 
 
-def manifest_of(files: ReportFiles, run_time: datetime, reload: bool = False) -> DataFrame:
-    """A manifest that lists all ``files`` for one run."""
-    return files.listing().select(
+def manifest_of(listing: DataFrame, run_time: datetime, reload: bool = False) -> DataFrame:
+    """A manifest for one run over each ``filepath``, which names its layout and scan date."""
+    return listing.select(
         F.col("filepath").alias("filename"),
-        "layout",
+        first_folder("filepath").alias("layout"),
         scan_date_in("filepath").alias("scandate"),
         timestamp_literal(run_time).alias("rundate"),
         F.lit(reload).alias("reload"),
     )
 
 
+def screen_files(
+    warehouse: Warehouse, files: FileSet, run_time: datetime, reload: bool, resume: bool = False
+) -> tuple[FileSet, DataFrame]:
+    """The files worth reading, and the ``decision`` about those that their name rules out."""
+    refusal = {"filename": "string", "layout": "string", "decision": "string"}
+    if not warehouse.ledger.exists():
+        return files, empty_table(warehouse.spark, refusal)
+    listing = checkpoint(files.listing())
+    manifest = manifest_of(listing, run_time, reload).distinct()
+    may_run = ledger.is_admitted() | (F.lit(resume) & ledger.has_stopped())
+    refusals = ledger.admit(manifest, warehouse.ledger.read()).where(~may_run).select(*refusal)
+    wanted = listing.join(refusals, F.col("filepath") == F.col("filename"), "left_anti")
+    return files.only(wanted), refusals
+
+
 def backfill(
     warehouse: Warehouse,
     manifest: DataFrame,

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from scanlake.functions.times import days, timestamp_literal
 from scanlake.layouts import QID, TIMESTAMP, Layout
 from scanlake.operators import assets, ledger
-from scanlake.sources.scratch import checkpoint, stage
+from scanlake.sources.scratch import checkpoint
+from scanlake.sources.tables import LoadTable
 from scanlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -74,8 +75,9 @@ def dedupe_archive(warehouse: Warehouse, layout: Layout = QID) -> DataFrame:
     """
     archive = warehouse.archive(layout)
     rows = archive.read()
-    counted = stage(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), "distinct_rows")
-    archive.replace(counted.drop("copies"))
+    # The counts go into the same files, as a column that other readers of the archive ignore.
+    with_counts = LoadTable(warehouse.spark, archive.path, {**archive.columns, "copies": "bigint"})
+    counted = with_counts.replace(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     return counted.groupBy("loadid").agg(
         F.sum("copies").alias("rows_before"),
         F.count("*").alias("rows_after"),

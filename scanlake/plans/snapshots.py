@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -11,11 +12,12 @@ from scanlake.layouts import QID, SNAPSHOT, Layout, Master
 from scanlake.operators import ledger, masters
 from scanlake.operators.frames import union_all
 from scanlake.operators.ledger import Stage
-from scanlake.operators.reports import stamped, typed
+from scanlake.operators.reports import typed
 from scanlake.plans.load_run import LoadRun
-from scanlake.plans.loading import manifest_of
-from scanlake.session import side_by_side
-from scanlake.sources.csv_reports import read_report_folder
+from scanlake.plans.loading import manifest_of, screen_files
+from scanlake.session import defaults, side_by_side
+from scanlake.sources.csv_files import FileSet
+from scanlake.sources.csv_reports import ReportFiles
 from scanlake.sources.tables import in_loads, loads_in
 from scanlake.sources.warehouse import Warehouse
 
@@ -39,15 +41,21 @@ def load_snapshots(
     if not loads:
         return decisions
     entries = warehouse.ledger.read().where(in_loads({load.loadid for load in loads}))
-    stamps = entries.select("filename", "loadid", F.col("scandate").alias("rundate"), "scandate")
-    findings = typed(stamped(reports, stamps), layout).select(*layout.finding_columns)
+
+    def findings(loadids: set[int]) -> DataFrame:
+        chosen = [load for load in loads if load.loadid in loadids]
+        delivered = run.delivered_rows(layout, chosen, stamp="scandate")
+        return typed(delivered, layout).select(*layout.finding_columns)
+
+    with defaults(warehouse.spark):
+        loaded = _rotate(warehouse, layout, entries, findings)
+    run.record(loads, Stage.RAW_WRITTEN)
 
     def extend(master: Master) -> None:
         table = warehouse.master(layout, master)
-        table.append(masters.new_rows(findings, table.read(), master, stamps.drop("filename")))
+        dates = entries.select("loadid", F.col("scandate").alias("rundate"), "scandate")
+        table.append(masters.new_rows(loaded, table.read(), master, dates))
 
-    _rotate(warehouse, layout, entries, findings)
-    run.record(loads, Stage.RAW_WRITTEN)
     side_by_side(warehouse.spark, extend, layout.masters)
     run.record(loads, Stage.COMPLETE)
     return decisions
@@ -62,9 +70,12 @@ def load_snapshot_folder(
     escaped_names: bool = False,
 ) -> DataFrame:
     """:func:`load_snapshots` for the banner-headed CSV files in a folder's ``snapshot/``."""
-    files = read_report_folder(warehouse.spark, report_folder, [SNAPSHOT], escaped_names)
-    manifest = manifest_of(files, run_time, reload)
-    return load_snapshots(warehouse, manifest, files.cells(SNAPSHOT), QID, resume)
+    delivered = FileSet.at(warehouse.spark, report_folder, [SNAPSHOT.name], escaped_names)
+    wanted, refusals = screen_files(warehouse, delivered, run_time, reload, resume)
+    files = ReportFiles(wanted.read(), SNAPSHOT)
+    manifest = manifest_of(files.listing(), run_time, reload)
+    decisions = load_snapshots(warehouse, manifest, files.cells(SNAPSHOT), QID, resume)
+    return union_all([decisions, refusals])
 
 
 def snapshot_rows(warehouse: Warehouse, layout: Layout = QID) -> DataFrame:
@@ -73,11 +84,17 @@ def snapshot_rows(warehouse: Warehouse, layout: Layout = QID) -> DataFrame:
     return union_all(rows.withColumn("tablename", F.lit(name)) for name, rows in tables.items())
 
 
-def _rotate(warehouse: Warehouse, layout: Layout, loads: DataFrame, findings: DataFrame) -> None:
+def _rotate(
+    warehouse: Warehouse,
+    layout: Layout,
+    entries: DataFrame,
+    findings: Callable[[set[int]], DataFrame],
+) -> DataFrame:
     """Bring both tables to the state that rotating once per load would reach.
 
     Each new row is written straight to the table where it would end up, and stored history is
     rewritten only where a reload purges it. Repeating this after a stop gives the same tables.
+    Returns the rows of the loads in ``entries``, read from the tables as far as they are there.
     """
     current, previous = warehouse.current_snapshot(layout), warehouse.previous_snapshots(layout)
     is_reload = F.col("status").isin(*ledger.IN_RELOAD) & F.isnotnull("scandate")
@@ -86,20 +103,17 @@ def _rotate(warehouse: Warehouse, layout: Layout, loads: DataFrame, findings: Da
         .orderBy(F.desc("rundate"), F.desc("filename"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    turns = loads.withColumn("purged", F.bool_or(is_reload).over(later_on_same_date))
-    *earlier, last = turns.orderBy("rundate", "filename").select("loadid", "purged").collect()
-    loadids = {load.loadid for load in (*earlier, last)}
-    survivors = {load.loadid for load in earlier if not load.purged}
+    is_purged = F.bool_or(is_reload).over(later_on_same_date).alias("is_purged")
+    *earlier, last = sorted(entries.select("rundate", "filename", "loadid", is_purged).collect())
+    kept = {load.loadid for load in earlier if not load.is_purged}
+    purged = {load.loadid for load in earlier if load.is_purged}
+    loadids = {*kept, *purged, last.loadid}
 
-    purged_dates = loads.where(is_reload).select(F.col("scandate").alias("rundate"))
+    purged_dates = entries.where(is_reload).select(F.col("scandate").alias("rundate"))
     touched = loads_in(previous.read().join(purged_dates, "rundate", "left_semi"))
     moved = current.loadids()
-    history = (
-        previous.read(touched - moved)
-        .unionByName(current.read())
-        .where(~in_loads(loadids))
-        .join(purged_dates, "rundate", "left_anti")
-        .unionByName(findings.where(in_loads(survivors)))
-    )
-    previous.replace_loads(touched | moved | loadids, history)
-    current.replace(findings.where(F.col("loadid") == last.loadid))
+    history = previous.read(touched - moved - loadids).union(current.read(moved - loadids))
+    history = history.join(purged_dates, "rundate", "left_anti")
+    previous.replace_loads(touched | moved | loadids, history.unionByName(findings(kept)))
+    loaded = current.replace(findings({last.loadid})).unionByName(previous.read(kept))
+    return loaded.unionByName(findings(purged)) if purged else loaded

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,24 +14,38 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # These settings affect speed only: results are the same in any session.
-RECOMMENDED_SETTINGS = {
+TUNING = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when the aggregation after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Typing a whole report row can generate a method that is too long for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A task sees few loads, so it can write their folders without sorting wide rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
-    "spark.ui.enabled": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings; ``settings`` override them."""
-    builder = SparkSession.builder.appName("scanlake")
+    """Start a tuned session without the web UI; ``settings`` override either."""
+    builder = SparkSession.builder.appName("scanlake").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**TUNING, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> Iterator[None]:
+    """Apply, for the duration of a block, those settings that the session has not made itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def side_by_side(

@@ -3,7 +3,7 @@
 Spark's CSV reader gives a whole file to one task as soon as fields may hold line breaks, and
 binds all files to one header. Here files are read as splittable text instead. A line lies inside
 a quoted field exactly if an odd number of quotes precede it, so a running sum finds the record
-boundaries, and only records that span lines have to be put together.
+boundaries, and only the records that span lines are ever shuffled.
 
 A very large file may be delivered in volumes: ``report.csv.vol1``, ``report.csv.vol2`` and so on
 continue ``report.csv``.
@@ -11,27 +11,27 @@ continue ``report.csv``.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanlake import schemas
-from scanlake.functions.csv_fields import has_odd_quotes, split_fields
-from scanlake.operators.frames import empty_table
+from scanlake.functions.csv_fields import count_fields, has_odd_quotes, split_fields
+from scanlake.operators.frames import broadcast_if_small, empty_table
 from scanlake.operators.ordering import running_sums
 from scanlake.sources.folders import Location, literal_path
-from scanlake.sources.scratch import stage
+from scanlake.sources.scratch import checkpoint, stage
 from scanlake.sources.text_files import escaped_path, write_files
 
 LINES_PER_BLOCK = 1 << 16
-LINES_PER_VOLUME = 1 << 20
+LINES_PER_VOLUME = 1 << 18
 MAX_RECORD_BYTES = 1 << 28
 """A quoted field that is still open after this many bytes is taken for a stray quote."""
 
-_VOLUME_SUFFIX = r"\.vol(-?[0-9]+)$"
+_VOLUME_SUFFIX = r"\.vol(-?[0-9]+)\z"
 
 
 @dataclass(frozen=True)
@@ -39,30 +39,38 @@ class CsvFiles:
     """Some CSV files, cut into records.
 
     ``records`` has one row per record: ``filepath``, ``lineno`` and ``last_lineno`` (where it
-    starts and ends), ``text``, ``width`` (its number of fields) and ``fields``. ``paths`` lists
-    every file, also those that hold only empty lines.
+    starts and ends), ``text``, and ``width`` (its number of fields). ``paths`` lists every file,
+    also those that hold only empty lines.
     """
 
     records: DataFrame
     paths: DataFrame
+    delimiter: str
 
-    def headers(self, banner_records: Column | int = 0, max_banner_records: int = 1) -> DataFrame:
-        """``filepath``, ``header_lineno`` and the ``header`` names, lower-cased without spaces.
+    @property
+    def fields(self) -> Column:
+        """A record's unquoted fields. This is the costly step, so apply it after any filter."""
+        return split_fields("text", self.delimiter)
+
+    def first_records(self, skip: Column | int = 0, max_skip: int = 1) -> DataFrame:
+        """Each file's first record after ``skip`` others.
 
-        ``banner_records`` says how many records precede a header. It may be an expression of
-        ``filepath``, in which case ``max_banner_records`` is its greatest value.
+        ``skip`` may be an expression of ``filepath``, whose greatest value is then ``max_skip``.
         """
-        if isinstance(banner_records, int):
-            banner_records, max_banner_records = F.lit(banner_records), banner_records
-        recno = F.row_number().over(Window.partitionBy("filepath").orderBy("lineno"))
-        # The constant limit lets every task keep just its first records before the shuffle.
-        leading = (
-            self.records.select("filepath", "lineno", "fields", recno.alias("recno"))
-            .where(F.col("recno") <= max_banner_records + 1)
-            .where(F.col("recno") == banner_records + 1)
-        )
-        names = F.transform("fields", lambda name: F.replace(F.lower(name), F.lit(" ")))
-        return leading.select(
+        places = self.records.select("filepath", "lineno")
+        first = places.groupBy("filepath").agg(F.min("lineno").alias("lineno"))
+        for skipped in range(skip if isinstance(skip, int) else max_skip):
+            candidates = places.join(first.toDF("filepath", "so_far"), "filepath").where(
+                (F.lit(skip) <= skipped) & (F.col("lineno") == F.col("so_far"))
+                | (F.col("lineno") > F.col("so_far"))
+            )
+            first = candidates.groupBy("filepath").agg(F.min("lineno").alias("lineno"))
+        return self.records.join(stage(first, "first_records"), ["filepath", "lineno"], "left_semi")
+
+    def headers(self, banner_records: Column | int = 0, max_banner_records: int = 1) -> DataFrame:
+        """``filepath``, ``header_lineno`` and the ``header`` names, lower-cased without spaces."""
+        names = F.transform(self.fields, lambda name: F.replace(F.lower(name), F.lit(" ")))
+        return self.first_records(banner_records, max_banner_records).select(
             "filepath", F.col("lineno").alias("header_lineno"), names.alias("header")
         )
 
@@ -75,76 +83,124 @@ class CsvFiles:
         )
 
 
-def file_of(name: str) -> str:
-    """The name of the file that a volume belongs to; any other name stays as it is."""
-    return re.sub(_VOLUME_SUFFIX, "", name)
+@dataclass(frozen=True)
+class FileSet:
+    """Files and folders, the latter at any depth. ``name`` turns a full path into a filepath."""
+
+    spark: SparkSession
+    paths: Sequence[str]
+    name: Callable[[Column], Column]
+
+    @classmethod
+    def at(
+        cls,
+        spark: SparkSession,
+        path: str,
+        subfolders: Sequence[str] | None = None,
+        escaped_names: bool = False,
+    ) -> FileSet:
+        """A file, a folder, or those of its ``subfolders`` that exist, named relative to it.
+
+        Set ``escaped_names`` if the names are percent-encoded, as :func:`restore_files` does.
+        """
+        location = Location(spark, path)
+        base = str(location).rpartition("/")[0] if location.is_file() else str(location)
+        paths = [str(location)]
+        if subfolders is not None and location.exists():
+            paths = [str(location / name) for name in subfolders if (location / name).exists()]
+
+        def relative(full_path: Column) -> Column:
+            rest = F.substr(full_path, F.lit(len(base.rstrip("/")) + 2))
+            return F.url_decode(rest) if escaped_names else rest
+
+        return cls(spark, paths, relative)
+
+    def listing(self) -> DataFrame:
+        """The full ``path`` and the ``filepath`` of every non-empty file, without reading it."""
+        if not self.paths:
+            return empty_table(self.spark, {"path": "string", "filepath": "string"})
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        found = reader.load(list(map(literal_path, self.paths)))
+        return found.select("path", self._filepath(F.col("path")).alias("filepath"))
+
+    def only(self, listed: DataFrame) -> FileSet:
+        """Narrow the set to some rows of its :meth:`listing`."""
+        return replace(self, paths=sorted(row.path for row in listed.select("path").collect()))
+
+    def read(self, delimiter: str = ",") -> CsvFiles:
+        """Read the files once, and without shuffling their lines.
+
+        Each task counts lines and odd lines as it reads. One row per split then says how to shift
+        those counts so that they run through the whole file.
+        """
+        if not self.paths:
+            return from_lines(empty_table(self.spark, schemas.CSV_LINES), delimiter)
+        text = self.spark.read.text(
+            list(map(literal_path, self.paths)), lineSep="\n", recursiveFileLookup=True
+        )
+        split = ["file_path", "file_block_start"]
+        lines = text.select(*(f"_metadata.{name}" for name in split), F.col("value").alias("line"))
+        counts = {"lineno": F.monotonically_increasing_id(), "odd_before": _earlier_in_task("odd")}
+        lines = stage(_measured(_examined(lines), delimiter).withColumns(counts), "lines")
+
+        path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
+        volume = F.zeroifnull(F.regexp_extract(path, _VOLUME_SUFFIX, 1).try_cast("bigint"))
+        earlier_splits = (
+            Window.partitionBy("filepath")
+            .orderBy(volume, "file_block_start")
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
 
+        def shift(total: str, first: str) -> Column:
+            return F.zeroifnull(F.sum(total).over(earlier_splits)) - F.col(first)
+
+        splits = checkpoint(
+            lines.groupBy(*split)
+            .agg(
+                F.count("*").alias("lines"),
+                F.sum("odd").alias("odd_lines"),
+                *(F.min(name).alias(name) for name in counts),
+            )
+            .withColumn("filepath", self._filepath(path))
+            .select(
+                *split,
+                "filepath",
+                (shift("lines", "lineno") + 1).alias("lineno_shift"),
+                shift("odd_lines", "odd_before").alias("odd_before_shift"),
+            )
+        )
+        placed = lines.join(broadcast_if_small(splits), split).withColumns(
+            {name: F.col(name) + F.col(f"{name}_shift") for name in counts}
+        )
+        return _assemble(placed, splits.select("filepath").distinct(), delimiter)
 
-def numbered(records: DataFrame, name: str) -> DataFrame:
-    """Number each file's records from 1, in ``lineno`` order."""
-    return _running_sums_by_line(records, **{name: F.lit(1)})
+    def _filepath(self, path: Column) -> Column:
+        return self.name(F.regexp_replace(path, _VOLUME_SUFFIX, ""))
 
 
 def from_lines(lines: DataFrame, delimiter: str = ",") -> CsvFiles:
-    """Read files that are stored as a table of (``filepath``, ``lineno``, ``line``)."""
-    return _assemble(_running_sums_by_line(_examined(lines), odd_so_far=F.col("odd")), delimiter)
-
-
-def read_files(
-    spark: SparkSession,
-    paths: Sequence[str],
-    delimiter: str = ",",
-    name: Callable[[Column], Column] = lambda path: path,
-) -> CsvFiles:
-    """Read files, and folders at any depth. ``name`` turns a full path into its ``filepath``."""
-    if not paths:
-        return from_lines(empty_table(spark, schemas.CSV_LINES), delimiter)
-    text = spark.read.text(list(map(literal_path, paths)), lineSep="\n", recursiveFileLookup=True)
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    volume = F.zeroifnull(F.regexp_extract(path, _VOLUME_SUFFIX, 1).try_cast("bigint"))
-    lines = text.select(
-        name(F.regexp_replace(path, _VOLUME_SUFFIX, "")).alias("filepath"),
-        F.struct(volume.alias("volume"), "_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("turn"),
-        F.col("value").alias("line"),
-    )
-    placed = running_sums(
-        _examined(lines), ["filepath"], "split", "turn", lineno=F.lit(1), odd_so_far=F.col("odd")
-    )
-    return _assemble(placed, delimiter)
-
-
-def read_folder(
-    spark: SparkSession,
-    path: str,
-    subfolders: Sequence[str] | None = None,
-    delimiter: str = ",",
-    escaped_names: bool = False,
-) -> CsvFiles:
-    """Read a folder, or those of ``subfolders`` that it has, naming files relative to it.
-
-    ``path`` may also be a single file. Set ``escaped_names`` if file names are percent-encoded,
-    as :func:`restore_files` leaves them.
-    """
-    location = Location(spark, path)
-    base = str(location).rpartition("/")[0] if location.is_file() else str(location)
-    paths = [str(location)]
-    if subfolders is not None and location.exists():
-        paths = [str(location / name) for name in subfolders if (location / name).exists()]
-
-    def relative(full_path: Column) -> Column:
-        rest = F.substr(full_path, F.lit(len(base) + 2))
-        return F.url_decode(rest) if escaped_names else rest
-
-    return read_files(spark, paths, delimiter, relative)
+    """Read files that are stored as an unordered table of (``filepath``, ``lineno``, ``line``)."""
+    counted = _running_sums_by_line(_examined(lines), odd_so_far=F.col("odd"))
+    placed = counted.withColumn("odd_before", F.col("odd_so_far") - F.col("odd")).drop("odd_so_far")
+    placed = stage(_measured(placed, delimiter), "lines")
+    return _assemble(placed, placed.select("filepath").distinct(), delimiter)
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_PER_VOLUME) -> None:
     """Write a table of lines back as the files that it describes, long ones in volumes."""
     volume = F.floor(F.col("lineno") / lines_per_volume)
-    suffix = F.when(volume == 0, "").otherwise(F.concat(F.lit(".vol"), volume))
-    path = F.concat(escaped_path("filepath"), suffix)
-    write_files(lines.select(path.alias("path"), F.col("lineno").alias("position"), "line"), folder)
+    suffix = F.when(F.col("volume") == 0, "").otherwise(F.concat(F.lit(".vol"), "volume"))
+    write_files(
+        lines.withColumns({"volume": volume, "position": F.col("lineno")}),
+        folder,
+        file_key=["filepath", "volume"],
+        path=F.concat(escaped_path("filepath"), suffix),
+    )
+
+
+def numbered(records: DataFrame, name: str) -> DataFrame:
+    """Number each file's records from 1, in ``lineno`` order."""
+    return _running_sums_by_line(records, **{name: F.lit(1)})
 
 
 def _running_sums_by_line(rows: DataFrame, **amounts: Column) -> DataFrame:
@@ -152,41 +208,48 @@ def _running_sums_by_line(rows: DataFrame, **amounts: Column) -> DataFrame:
     return running_sums(blocked, ["filepath"], "block", "lineno", **amounts).drop("block")
 
 
+def _earlier_in_task(amount: str) -> Column:
+    """The sum of an amount over the rows that the same task has read before."""
+
+    @F.pandas_udf("bigint")
+    def earlier(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        total = 0
+        for amounts in batches:
+            yield total + amounts.cumsum() - amounts
+            total += amounts.sum()
+
+    return earlier.asNondeterministic()(amount)
+
+
 def _examined(lines: DataFrame) -> DataFrame:
-    """Take one trailing CR off each line, and mark the lines that open or close a quote."""
+    """Turn ``line`` into ``text`` without a trailing CR; ``odd`` if it opens or closes a quote."""
     line = F.col("line")
     bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lines.withColumns({"line": bare, "odd": has_odd_quotes(line).cast("int")})
-
-
-def _assemble(lines: DataFrame, delimiter: str) -> CsvFiles:
-    # Lines with odd quotes come in pairs: one opens a record of several lines, the next ends it.
-    odd_before = F.col("odd_so_far") - F.col("odd")
-    span = F.when((F.col("odd") == 1) | (odd_before % 2 == 1), F.shiftright(odd_before, 1))
-    width = F.when(F.col("text") == "", 0).otherwise(F.size(split_fields("text", delimiter)))
-    placed = lines.select("filepath", "lineno", F.col("line").alias("text"), span.alias("span"))
-    placed = stage(placed.withColumn("width", width), "lines")
-
-    single = placed.where(F.col("span").isNull()).withColumn("last_lineno", F.col("lineno"))
-    spanning = _join_spans(placed.where(F.col("span").isNotNull())).withColumn("width", width)
-    records = single.drop("span").unionByName(stage(spanning, "long_records"))
-    return CsvFiles(
-        records.where(F.col("width") > 0).withColumn("fields", split_fields("text", delimiter)),
-        placed.select("filepath").distinct(),
-    )
+    return lines.withColumns({"text": bare, "odd": has_odd_quotes(line).cast("bigint")}).drop("line")
+
+
+def _measured(rows: DataFrame, delimiter: str) -> DataFrame:
+    return rows.withColumn("width", count_fields("text", delimiter))
+
+
+def _assemble(lines: DataFrame, paths: DataFrame, delimiter: str) -> CsvFiles:
+    # Odd lines come in pairs: one opens a record of several lines, and the next one ends it.
+    in_span = (F.col("odd") == 1) | (F.col("odd_before") % 2 == 1)
+    spans = lines.where(in_span).withColumn("span", F.shiftright("odd_before", 1))
+    joined = stage(_measured(_join_spans(spans), delimiter), "long_records")
+    single = lines.where(~in_span).withColumn("last_lineno", F.col("lineno"))
+    records = single.select(*joined.columns).union(joined)
+    return CsvFiles(records.where(F.col("width") > 0), paths, delimiter)
 
 
 def _join_spans(lines: DataFrame) -> DataFrame:
     """Join the lines of each span. Those after a stray quote stay records of their own."""
     stray = (
         lines.groupBy("filepath", "span")
-        .agg(
-            F.count_if(has_odd_quotes("text")).alias("ends"),
-            F.sum(F.octet_length("text") + 1).alias("bytes"),
-        )
+        .agg(F.sum("odd").alias("ends"), F.sum(F.octet_length("text") + 1).alias("bytes"))
         .where((F.col("ends") < 2) | (F.col("bytes") > MAX_RECORD_BYTES))
     )
-    own_record = F.when(F.col("ends").isNotNull(), F.col("lineno"))
+    own_record = F.when(F.isnotnull("ends"), F.col("lineno"))
     in_order = F.sort_array(F.collect_list(F.struct("lineno", "text")))
     return (
         lines.join(stray, ["filepath", "span"], "left")

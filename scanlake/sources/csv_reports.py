@@ -1,4 +1,4 @@
-"""CSV reports bound to a layout by header name, and CSV files of unknown shape."""
+"""CSV reports bound to a layout by header name."""
 
 from __future__ import annotations
 
@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake import schemas
-from scanlake.functions.text import missing_to_null, or_empty
+from scanlake.functions.text import missing_to_null, or_empty, text_array
 from scanlake.layouts import TIMESTAMP, Layout
-from scanlake.operators.reports import read_cell, typed
-from scanlake.sources import csv_files
-from scanlake.sources.csv_files import CsvFiles
+from scanlake.operators.reports import read_cell
+from scanlake.sources.csv_files import CsvFiles, FileSet, numbered
 from scanlake.sources.folders import Location
 from scanlake.sources.scratch import stage
 
@@ -33,7 +32,7 @@ class ReportFiles:
         if isinstance(layouts, Layout):
             self._layouts, self._layout_name = [layouts], F.lit(layouts.name)
         else:
-            self._layouts, self._layout_name = layouts, F.substring_index("filepath", "/", 1)
+            self._layouts, self._layout_name = layouts, first_folder("filepath")
         self._headers = stage(self._checked_headers(), "headers")
 
     def listing(self) -> DataFrame:
@@ -65,55 +64,57 @@ class ReportFiles:
 
     def cells(self, layout: Layout) -> DataFrame:
         """One layout's data rows as the loaders take them: text cells, ordered by ``rowno``."""
-        rows = named_cells(self._files, self._valid_headers(layout), list(layout.columns))
+        names = list(layout.columns)
+        rows = with_cells(self._files, data_rows(self._files, self._valid(layout), names), names)
         return rows.withColumnsRenamed({"filepath": "filename", "lineno": "rowno"})
 
     def rows(self, layout: Layout) -> DataFrame:
         """One layout's data rows with their declared types, numbered from 1 in each file."""
-        cells = named_cells(self._files, self._valid_headers(layout), list(layout.columns))
-        rows = csv_files.numbered(typed(cells, layout), "rowno")
-        return rows.select("filepath", "rowno", *layout.columns)
+        names = list(layout.columns)
+        rows = numbered(data_rows(self._files, self._valid(layout), names), "rowno")
+        cells = with_cells(self._files, rows, names).select("filepath", "rowno", *names)
+        parsed = {name: read_cell(F.col(name), kind) for name, kind in layout.parsed_columns.items()}
+        return cells.withColumns(parsed)
 
     def overlong_records(self) -> DataFrame:
         """Quarantine rows for the records that have more fields than their valid header."""
-        body = self._files.below(self._valid_headers()).where("overlong")
-        return _quarantine_rows(body.withColumn("problem", _overlong_problem()))
-
-    def problems(self) -> DataFrame:
-        """Quarantine rows for every record and cell that typed reading would lose."""
-
-        def typed_columns(layout: Layout) -> Column:
-            return F.array(
-                *(
-                    F.struct(
-                        F.lit(name).alias("name"),
-                        F.lit(kind).alias("kind"),
-                        _index_in_header(F.lit(name)).alias("index"),
-                    )
-                    for name, kind in layout.columns.items()
-                    if kind != "string"
-                )
+        first_surplus = F.get(self._files.fields, F.size("header"))
+        overlong = self._files.below(self._valid()).where("overlong")
+        return _quarantine_rows(overlong, F.lit(""), F.lit("OVERLONG"), first_surplus)
+
+    def bad_cells(self) -> DataFrame:
+        """Quarantine rows for the dates and numbers that are neither missing nor readable."""
+
+        def parsed_columns(layout: Layout) -> Column:
+            kinds = layout.parsed_columns
+            indexes = F.transform(text_array(kinds), _index_in_header)
+            return F.arrays_zip(
+                text_array(kinds).alias("name"),
+                text_array(kinds.values()).alias("kind"),
+                indexes.alias("index"),
             )
 
-        kinds = {kind for layout in self._layouts for kind in layout.columns.values()} - {"string"}
-
-        def examine(column: Column) -> Column:
-            cell = missing_to_null(F.get("fields", column["index"]))
-            reasons = (
-                F.when(
-                    (column["kind"] == kind) & cell.isNotNull() & read_cell(cell, kind).isNull(),
-                    _BAD_CELL_REASONS.get(kind, "BAD_VALUE"),
-                )
-                for kind in sorted(kinds)
-            )
-            return _problem(column["name"], F.coalesce(*reasons), cell)
+        def reason(kind: str) -> Column:
+            unreadable = (F.col("kind") == kind) & read_cell(F.col("cell"), kind).isNull()
+            return F.when(unreadable, _BAD_CELL_REASONS.get(kind, "BAD_VALUE"))
+
+        kinds = {kind for layout in self._layouts for kind in layout.parsed_columns.values()}
+        cells = (
+            self._files.below(self._valid().withColumn("parsed", self._by_layout(parsed_columns)))
+            .where(~F.col("overlong"))
+            .withColumn("fields", self._files.fields)
+            .select("filepath", "lineno", "text", "fields", F.inline("parsed"))
+            .withColumn("cell", missing_to_null(F.get("fields", "index")))
+            .withColumn("reason", F.coalesce(*map(reason, sorted(kinds))))
+            .where(F.isnotnull("cell") & F.isnotnull("reason"))
+        )
+        return _quarantine_rows(cells, F.col("name"), F.col("reason"), F.col("cell"))
 
-        headers = self._valid_headers().withColumn("typed", self._by_layout(typed_columns))
-        bad_cells = F.filter(F.transform("typed", examine), lambda cell: cell["reason"].isNotNull())
-        found = F.when(F.col("overlong"), F.array(_overlong_problem())).otherwise(bad_cells)
-        return _quarantine_rows(self._files.below(headers).withColumn("problem", F.explode(found)))
+    def problems(self) -> DataFrame:
+        """Quarantine rows for every record and cell that typed reading would lose."""
+        return self.overlong_records().union(self.bad_cells())
 
-    def _valid_headers(self, layout: Layout | None = None) -> DataFrame:
+    def _valid(self, layout: Layout | None = None) -> DataFrame:
         valid = self._headers.where("valid").drop(*_HEADER_FAULTS)
         return valid if layout is None else valid.where(F.col("layout") == layout.name)
 
@@ -128,8 +129,8 @@ class ReportFiles:
             max(layout.banner_records for layout in self._layouts),
         )
         names = or_empty("header")
-        declared = self._by_layout(lambda layout: _names(list(layout.columns)))
-        required = self._by_layout(lambda layout: _names(layout.required_columns))
+        declared = self._by_layout(lambda layout: text_array(layout.columns))
+        required = self._by_layout(lambda layout: text_array(layout.required_columns))
         repeats = F.filter(names, lambda name, index: _index_in_header(name) < index)
         faults = {
             "unknown_columns": F.array_except(names, declared),
@@ -145,83 +146,52 @@ class ReportFiles:
         )
 
 
+def first_folder(filepath: str) -> Column:
+    return F.substring_index(filepath, "/", 1)
+
+
 def read_report_folder(
     spark: SparkSession,
     path: str,
     layouts: Layout | Sequence[Layout],
     escaped_names: bool = False,
 ) -> ReportFiles:
-    """The reports in a folder: all of one layout, or each in the subfolder of its layout."""
+    """The reports at a path: all of one layout, or each in the subfolder of its layout."""
     subfolders = None if isinstance(layouts, Layout) else [layout.name for layout in layouts]
-    files = csv_files.read_folder(spark, path, subfolders, escaped_names=escaped_names)
-    return ReportFiles(files, layouts)
+    return ReportFiles(FileSet.at(spark, path, subfolders, escaped_names).read(), layouts)
 
 
 def read_listed_reports(manifest: DataFrame, layout: Layout) -> ReportFiles:
     """The reports that a manifest lists by ``directory`` and ``filename``, if they exist."""
     spark, paths = manifest.sparkSession, []
-    listed = manifest.groupBy("directory").agg(F.collect_set("filename")).collect()
-    for directory, filenames in listed:
-        folder, wanted = Location(spark, directory), set(filenames)
-        paths += [f"{folder}/{name}" for name in folder.names() if csv_files.file_of(name) in wanted]
-    files = csv_files.read_files(spark, paths, name=lambda path: F.substring_index(path, "/", -1))
-    return ReportFiles(files, layout)
+    for directory, filename in manifest.select("directory", "filename").distinct().collect():
+        file = Location(spark, f"{directory}/{filename}")
+        paths += [str(file)] if file.is_file() else []
+    files = FileSet(spark, paths, name=lambda path: F.substring_index(path, "/", -1))
+    return ReportFiles(files.read(), layout)
 
 
-def named_cells(files: CsvFiles, headers: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``filepath``, ``lineno`` and the cell under each name, for every data row.
+def data_rows(files: CsvFiles, headers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The records that fit their header, with the ``indexes`` of ``names`` in it.
 
-    A cell is null if it is missing or its file lacks the column. Names are looked up once per
-    file, so files with different headers are read in the same pass.
+    Names are looked up once per file, so files with different headers are read in one pass.
     """
-    headers = headers.withColumn("indexes", F.transform(_names(names), _index_in_header))
-    cells = (
-        missing_to_null(F.get("fields", F.col("indexes")[number])).alias(name)
-        for number, name in enumerate(names)
+    headers = headers.withColumn("indexes", F.transform(text_array(names), _index_in_header))
+    rows = files.below(headers).where(~F.col("overlong"))
+    return rows.select("filepath", "lineno", "text", "indexes")
+
+
+def with_cells(files: CsvFiles, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Split :func:`data_rows` into a column per name; null where a cell is missing or absent."""
+    in_order = F.transform("indexes", lambda index: missing_to_null(F.get("_cells", index)))
+    cells = F.col("_cells")
+    return (
+        rows.withColumn("_cells", files.fields)
+        .withColumn("_cells", in_order)
+        .drop("text", "indexes")
+        .withColumns({name: F.get(cells, number) for number, name in enumerate(names)})
+        .drop("_cells")
     )
-    return files.below(headers).where(~F.col("overlong")).select("filepath", "lineno", *cells)
-
-
-def infer_schemas(files: CsvFiles, banner_records: Column | int = 0) -> DataFrame:
-    """The type of each column of each file, judged by all of its values.
-
-    A column is 'bigint' if every cell is a whole number, 'double' if every cell is a decimal
-    number or missing, and otherwise 'string', as it also is in a file without data rows.
-    """
-    headers = stage(files.headers(banner_records), "headers")
-    padded = F.concat("fields", F.array_repeat(F.lit(""), F.size("header") - F.col("width")))
-    cell = missing_to_null("col")
-    is_integer = cell.rlike(r"\A[+-]?[0-9]+\z") & cell.try_cast("bigint").isNotNull()
-    counts = (
-        files.below(headers)
-        .where(~F.col("overlong"))
-        .select("filepath", F.posexplode(padded))
-        .groupBy("filepath", "pos")
-        .agg(
-            F.count("*").alias("cells"),
-            F.count(cell).alias("filled"),
-            F.count_if(is_integer).alias("integers"),
-            F.count_if(cell.rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z")).alias("numbers"),
-        )
-    )
-    datatype = (
-        F.when(F.col("integers") == F.col("cells"), "bigint")
-        .when(F.col("numbers") == F.col("filled"), "double")
-        .otherwise("string")
-    )
-    columns = headers.select("filepath", F.posexplode("header"))
-    return columns.join(counts, ["filepath", "pos"], "left").select(
-        "filepath",
-        (F.col("pos") + 1).alias("position"),
-        F.col("col").alias("columnname"),
-        datatype.alias("datatype"),
-        F.zeroifnull("filled").alias("filled_cells"),
-        F.zeroifnull(F.col("cells") - F.col("filled")).alias("missing_cells"),
-    )
-
-
-def _names(names: Sequence[str]) -> Column:
-    return F.lit(list(names)).cast("array<string>")
 
 
 def _index_in_header(name: Column) -> Column:
@@ -229,13 +199,6 @@ def _index_in_header(name: Column) -> Column:
     return (F.array_position("header", name) - 1).cast("int")
 
 
-def _problem(columnname: Column, reason: Column, value: Column) -> Column:
-    return F.struct(columnname.alias("columnname"), reason.alias("reason"), value.alias("value"))
-
-
-def _overlong_problem() -> Column:
-    return _problem(F.lit(""), F.lit("OVERLONG"), F.get("fields", F.size("header")))
-
-
-def _quarantine_rows(found: DataFrame) -> DataFrame:
-    return found.select("filepath", "lineno", "problem.*", "text").toDF(*schemas.QUARANTINE)
+def _quarantine_rows(records: DataFrame, name: Column, reason: Column, value: Column) -> DataFrame:
+    problems = records.select("filepath", "lineno", name, reason, value, "text")
+    return problems.toDF(*schemas.QUARANTINE)

@@ -36,6 +36,7 @@ class _Version:
 class _VersionedFolders:
     def __init__(self, spark: SparkSession, path: str, columns: Columns):
         self.spark = spark
+        self.path = path
         self.columns = columns
         self._root = Location(spark, path)
         self._versions = self._root / "_versions"

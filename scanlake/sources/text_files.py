@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.functions.text import ColumnOrName
+from scanlake.functions.text import ColumnOrName, as_column
 from scanlake.sources.folders import Location
 
 # Standard CSV with a header: quotes are doubled and no text is trimmed.
@@ -36,18 +36,22 @@ def escaped_path(path: ColumnOrName) -> Column:
 
     The result cannot leave its folder, is not hidden from Spark and suits any file system.
     """
+    path = as_column(path)
     escaped = F.replace(F.url_encode(path), F.lit("*"), F.lit("%2A"))
     escaped = F.regexp_replace(escaped, r"(?<!^|%2F)%2F(?!\z)", "/")
     escaped = F.regexp_replace(escaped, r"(^|/)\.", "$1%2E")
-    return F.regexp_replace(escaped, "(^|/)_", "$1%5F")
+    escaped = F.regexp_replace(escaped, "(^|/)_", "$1%5F")
+    is_plain = path.rlike(r"\A[A-Za-z0-9][\w.-]*+(?:/[A-Za-z0-9][\w.-]*+)*+\z")
+    return F.when(is_plain, path).otherwise(escaped)
 
 
-def write_files(lines: DataFrame, folder: str) -> int:
-    """Write rows of (``path``, ``position``, ``line``) as one file per path; return how many.
+def write_files(lines: DataFrame, folder: str, file_key: Sequence[str], path: Column) -> int:
+    """Write one file per ``file_key``, with each row's ``line`` in ``position`` order.
 
-    ``folder`` must not exist yet, and gets a ``_SUCCESS`` file at the end. Each file is streamed
-    by one task, so callers bound its size. It takes its name only when it is complete, which
-    makes a retried or speculative task harmless.
+    ``path`` names a file from its key. ``folder`` must not exist yet, and gets a ``_SUCCESS`` file
+    at the end. Each file is streamed by one task, so callers bound its size. It takes its name
+    only when it is complete, which makes a retried or speculative task harmless. Returns the
+    number of files.
     """
     target = Location(lines.sparkSession, folder)
     if target.exists():
@@ -74,9 +78,9 @@ def write_files(lines: DataFrame, folder: str) -> int:
             yield pa.record_batch({"path": [path]})
 
     written = (
-        lines.repartition("path")
-        .sortWithinPartitions("path", "position")
-        .select("path", F.concat("line", F.lit("\n")).alias("line"))
+        lines.repartition(*file_key)
+        .sortWithinPartitions(*file_key, "position")
+        .select(path.alias("path"), F.concat("line", F.lit("\n")).alias("line"))
         .mapInArrow(write, "path string")
         .count()
     )

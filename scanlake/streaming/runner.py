@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scanlake.layouts import Columns, ddl
+from scanlake.session import defaults
 from scanlake.sources.folders import Location
 from scanlake.sources.tables import KeyedTable
 
-_STATE_STORE_DEFAULTS = {
+_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -76,12 +78,6 @@ class StreamRun:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
         # A query copies the session's settings as it starts, so they can be restored right away.
-        try:
-            for key in unset:
-                spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
+        with defaults(spark, _STATE_STORE):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
