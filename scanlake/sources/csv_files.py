@@ -190,11 +190,13 @@ def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_P
     """Write a table of lines back as the files that it describes, long ones in volumes."""
     volume = F.floor(F.col("lineno") / lines_per_volume)
     suffix = F.when(F.col("volume") == 0, "").otherwise(F.concat(F.lit(".vol"), "volume"))
+    # Any ending but .csv could be taken for a compression format or a volume number.
+    name = F.regexp_replace(escaped_path("filepath"), r"\.(?!csv\z)", "%2E")
     write_files(
         lines.withColumns({"volume": volume, "position": F.col("lineno")}),
         folder,
         file_key=["filepath", "volume"],
-        path=F.concat(escaped_path("filepath"), suffix),
+        path=F.concat(name, suffix),
     )
 
 

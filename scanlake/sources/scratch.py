@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanlake.sources.folders import Location
+from scanlake.sources.folders import Location, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -43,7 +43,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a new folder and return what was written."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from scanlake.layouts import Columns, ddl
 from scanlake.operators.frames import conform, empty_table, union_all
-from scanlake.sources.folders import Location
+from scanlake.sources.folders import Location, literal_path
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -77,7 +77,8 @@ class _VersionedFolders:
     def _scan(self, paths: Sequence[str], **options: str) -> DataFrame:
         if not paths:
             return empty_table(self.spark, self.columns)
-        return self.spark.read.schema(ddl(self.columns)).options(**options).parquet(*paths)
+        reader = self.spark.read.schema(ddl(self.columns)).options(**options)
+        return reader.parquet(*map(literal_path, paths))
 
 
 class Table(_VersionedFolders):
