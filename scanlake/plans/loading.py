@@ -118,14 +118,16 @@ def backfill(
     run.advance(loads, stop_after)
 
 
-def resume_loads(warehouse: Warehouse, reports: Mapping[Layout, DataFrame]) -> LoadResult:
+def resume_loads(
+    warehouse: Warehouse, reports: Mapping[Layout, DataFrame], set_aside: DataFrame | None = None
+) -> LoadResult:
     """Finish the loads that the ledger shows as stopped, and give each one's ``action``.
 
     An archived load only needs its MASTERS merged. Any other is a REDO from its report rows,
     which replace whatever it had written; without rows, or with a name that is registered more
     than once, it stays BLOCKED. Run this only when no load is in progress.
     """
-    run = LoadRun(warehouse, reports)
+    run = LoadRun(warehouse, reports, set_aside)
     stopped = (
         warehouse.ledger.read()
         .withColumn("registrations", F.count("*").over(Window.partitionBy("filename")))
@@ -163,3 +165,14 @@ def resume_loads(warehouse: Warehouse, reports: Mapping[Layout, DataFrame]) -> L
     run.advance(loads_of(plan.where(~is_blocked)))
     run.tally("archive", held.join(plan.where(is_blocked), "loadid", "left_semi"))
     return run.result(plan.select("loadid", "filename", "action"))
+
+
+def resume_folder(warehouse: Warehouse, report_folder: str) -> LoadResult:
+    """:func:`resume_loads` after a stopped :func:`load_folder`, reading only the stopped files."""
+    subfolders = [layout.name for layout in warehouse.layouts]
+    delivered = FileSet.at(warehouse.spark, report_folder, subfolders)
+    stopped = warehouse.ledger.read().where(F.col("status").isin(*ledger.UNFINISHED))
+    wanted = delivered.listing().join(stopped, F.col("filepath") == F.col("filename"), "left_semi")
+    files = ReportFiles(delivered.only(wanted).read(), warehouse.layouts)
+    reports = {layout: files.cells(layout) for layout in warehouse.layouts}
+    return resume_loads(warehouse, reports, files.overlong_records())
