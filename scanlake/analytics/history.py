@@ -13,6 +13,7 @@ from scanlake.functions.text import or_empty
 from scanlake.functions.times import SECONDS_PER_DAY, exact_seconds_between
 from scanlake.operators.findings import FINDING, FIXED, SEVERE, host_scans, open_qid, scanned_rows
 from scanlake.operators.ordering import running_sums
+from scanlake.sources.scratch import checkpoint
 
 
 def scans_of_host() -> WindowSpec:
@@ -117,7 +118,7 @@ def time_to_fix(archive: DataFrame) -> DataFrame:
     one day's worth at a time, so no team's fixes are ever gathered in one place.
     """
     seconds = exact_seconds_between("firstdetected", "datelastfixed")
-    durations = (
+    durations = checkpoint(
         archive.where((F.col("vulnstatus") == FIXED) & (seconds >= 0))
         .select("team", "severity", *FINDING, "firstdetected", "datelastfixed")
         .distinct()

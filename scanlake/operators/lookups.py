@@ -11,6 +11,7 @@ from scanlake.functions.text import MISSING_VALUE, as_text, blank_to_null, is_fi
 from scanlake.layouts import Columns
 from scanlake.operators.frames import stack_columns
 from scanlake.operators.ordering import running_sums
+from scanlake.sources.scratch import checkpoint
 
 _ROWS_PER_BLOCK = 1 << 20
 
@@ -65,7 +66,7 @@ def lookup_items(reports: DataFrame, manifest: DataFrame, lookup: Lookup) -> Dat
 
 def distinct_keys(reports: DataFrame) -> DataFrame:
     """Each file's distinct addresses and vulnerability ids, ranked by first appearance."""
-    keys = (
+    keys = checkpoint(
         stack_columns(reports, ["filename", "rowno"], "keytype", "keyvalue", ip="ip", qid="qid")
         .groupBy("filename", "keytype", blank_to_null("keyvalue").alias("keyvalue"))
         .agg(F.min("rowno").alias("first_rowno"), F.count("*").alias("row_count"))

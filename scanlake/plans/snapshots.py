@@ -104,14 +104,16 @@ def _rotate(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     is_purged = F.bool_or(is_reload).over(later_on_same_date).alias("is_purged")
-    *earlier, last = sorted(entries.select("rundate", "filename", "loadid", is_purged).collect())
+    turns = sorted(entries.select("rundate", "filename", "loadid", "status", is_purged).collect())
+    *earlier, last = turns
     kept = {load.loadid for load in earlier if not load.is_purged}
     purged = {load.loadid for load in earlier if load.is_purged}
     loadids = {*kept, *purged, last.loadid}
 
     purged_dates = entries.where(is_reload).select(F.col("scandate").alias("rundate"))
-    touched = loads_in(previous.read().join(purged_dates, "rundate", "left_semi"))
-    moved = current.loadids()
+    moved, touched = current.loadids(), set()
+    if any(load.status in ledger.IN_RELOAD for load in turns):
+        touched = loads_in(previous.read().join(purged_dates, "rundate", "left_semi"))
     history = previous.read(touched - moved - loadids).union(current.read(moved - loadids))
     history = history.join(purged_dates, "rundate", "left_anti")
     previous.replace_loads(touched | moved | loadids, history.unionByName(findings(kept)))

@@ -66,21 +66,32 @@ LEFT JOIN followed f ON m.loadid = f.loadid AND m.status = 'New'
 """
 
 
+def _preview(data: Dataset, layout: Layout, master: Master, stored: str) -> DataFrame:
+    loads = _new_loads(data, layout).select("loadid", "filename", "rundate", "scandate")
+    added = masters.new_rows(stamped(data.reports(layout), loads), data[stored], master, loads)
+    return added.select(*master.report_columns, "filename", "scandate")
+
+
+def _preview_sql(layout: Layout, master: Master, stored: str) -> str:
+    return f"""{_additions_sql(layout, master, stored)}
+SELECT {", ".join(master.report_columns)}, filename, scandate FROM added JOIN loads USING (loadid)
+"""
+
+
 def new_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hosts in the waiting QID reports that were never seen before, and their first file.
+    """The never-seen hosts that loading the waiting QID reports would add, by first file."""
+    return _preview(Dataset(spark, data_dir), QID, QID.assets, "asset_master")
 
-    This is a preview of what loading would add to the asset master; nothing is stored.
-    """
-    data = Dataset(spark, data_dir)
-    loads = _new_loads(data, QID).select("loadid", "filename", "rundate", "scandate")
-    findings = stamped(data.reports(QID), loads)
-    added = masters.new_rows(findings, data["asset_master"], QID.assets, loads)
-    return added.select(*QID.assets.report_columns, "filename", "scandate")
 
+NEW_ASSETS_SQL = _preview_sql(QID, QID.assets, "asset_master")
 
-NEW_ASSETS_SQL = f"""{_additions_sql(QID, QID.assets, "asset_master")}
-SELECT ip, dns, os, trackingmethod, filename, scandate FROM added JOIN loads USING (loadid)
-"""
+
+def new_vulns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The never-seen vulnerabilities that the waiting QID reports would add, by first file."""
+    return _preview(Dataset(spark, data_dir), QID, QID.vulns, "vuln_master")
+
+
+NEW_VULNS_SQL = _preview_sql(QID, QID.vulns, "vuln_master")
 
 
 def merge_asset_master(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,15 +25,20 @@ TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
+_AT_START = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a tuned session without the web UI; ``settings`` override either."""
-    builder = SparkSession.builder.appName("scanlake").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("scanlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**TUNING, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_AT_START, **TUNING, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
@@ -48,6 +54,11 @@ def defaults(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> Itera
             spark.conf.unset(key)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

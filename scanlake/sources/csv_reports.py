@@ -11,7 +11,7 @@ from scanlake import schemas
 from scanlake.functions.text import missing_to_null, or_empty, text_array
 from scanlake.layouts import TIMESTAMP, Layout
 from scanlake.operators.reports import read_cell
-from scanlake.sources.csv_files import CsvFiles, FileSet, numbered
+from scanlake.sources.csv_files import CsvFiles, FileSet, file_of, numbered
 from scanlake.sources.folders import Location
 from scanlake.sources.scratch import stage
 
@@ -164,9 +164,10 @@ def read_report_folder(
 def read_listed_reports(manifest: DataFrame, layout: Layout) -> ReportFiles:
     """The reports that a manifest lists by ``directory`` and ``filename``, if they exist."""
     spark, paths = manifest.sparkSession, []
-    for directory, filename in manifest.select("directory", "filename").distinct().collect():
-        file = Location(spark, f"{directory}/{filename}")
-        paths += [str(file)] if file.is_file() else []
+    listed = set(manifest.select("directory", "filename").collect())
+    for directory in {directory for directory, _ in listed}:
+        found = Location(spark, directory).names()
+        paths += [f"{directory}/{name}" for name in found if (directory, file_of(name)) in listed]
     files = FileSet(spark, paths, name=lambda path: F.substring_index(path, "/", -1))
     return ReportFiles(files.read(), layout)
 

@@ -47,6 +47,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def last_matching(self, pattern: str) -> Location | None:
+        """The entry of this folder that sorts last among those that match a glob pattern."""
+        matches = self._fs.globStatus(self._path_class(f"{literal_path(str(self))}/{pattern}"))
+        return self / matches[-1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scanlake.session import is_local
 from scanlake.sources.folders import Location, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="scanlake-"))
     return spark.sparkContext.getCheckpointDir()

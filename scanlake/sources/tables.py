@@ -55,10 +55,8 @@ class _VersionedFolders:
         return [f"{self._root}/{name}" for name in written if name not in used]
 
     def _current(self) -> _Version:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        if not names:
-            return _Version()
-        return _Version(**json.loads((self._versions / names[-1]).read_text()))
+        latest = self._versions.last_matching("*.json")
+        return _Version(**json.loads(latest.read_text())) if latest else _Version()
 
     def _commit(self, version: _Version) -> None:
         version.number += 1

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scanlake.layouts import Columns, ddl
-from scanlake.session import defaults
+from scanlake.session import TUNING, defaults, is_local
 from scanlake.sources.folders import Location
 from scanlake.sources.tables import KeyedTable
 
@@ -78,6 +78,10 @@ class StreamRun:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        settings = TUNING | _STATE_STORE
+        if is_local(spark):
+            # State partitions are never coalesced, and the default of 200 overwhelms one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # A query copies the session's settings as it starts, so they can be restored right away.
-        with defaults(spark, _STATE_STORE):
+        with defaults(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

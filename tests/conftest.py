@@ -5,6 +5,16 @@ from scanlake.session import build_session
 from tests.awkward_data import awkward_tables
 from tests.support import write_dataset
 
+# Inputs are tiny, so the JVM is set up to start jobs quickly rather than to run long ones fast.
+JVM_OPTIONS = [
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-Xms2g",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,9 +23,10 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Inputs are tiny, so the JVM's slower optimising compiler would never pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.explainMode": "simple",
             # A zone with daylight saving shows up any use of the session time zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

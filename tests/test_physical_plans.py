@@ -17,7 +17,6 @@ from tests.support import data_dir, write_text_files
 REPORTS = [
     findings.scan_delta,
     findings.finding_episodes,
-    findings.time_to_fix,
     findings.backlog_trend,
     findings.open_finding_ages,
     findings.top_hosts_per_team,

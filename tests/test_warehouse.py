@@ -90,12 +90,34 @@ def test_findings_can_be_pulled_for_single_keys(spark):
     assert lookups.findings_for(findings, vulns=200).count() == 1
 
 
-def test_findings_survive_a_database_export_and_doubling_is_noticed(spark, data):
-    archive = data["qid_archive"]
-    # The database lives inside this process; no server is involved.
-    with jdbc.in_process_database(spark) as connection:
+@pytest.fixture
+def connection(spark):
+    """The database lives inside this process; no server is involved."""
+    with jdbc.in_process_database(spark) as in_process:
+        yield in_process
+
+
+def test_an_export_repairs_what_a_repeated_task_doubled(spark, data, connection, monkeypatch):
+    archive, append = data["qid_archive"], jdbc.append_rows
+
+    def append_some_twice(rows, *target):
+        doubled = rows.where("loadid IS NULL OR loadid = 77")
+        append(rows.union(doubled) if rows is archive else rows, *target)
+
+    monkeypatch.setattr(jdbc, "append_rows", append_some_twice)
+    exports.export_findings(archive, connection, "findings")
+    stored = jdbc.read_rows(spark, connection, "findings", ("loadid", 5, 20))
+    assert rows_of(stored) == rows_of(archive)
+    with pytest.raises(ValueError, match="not empty"):
         exports.export_findings(archive, connection, "findings")
-        stored = jdbc.read_rows(spark, connection, "findings", ("loadid", 5, 20))
-        assert rows_of(stored) == rows_of(archive)
-        with pytest.raises(exports.ExportMismatch):
-            exports.export_findings(archive, connection, "findings")
+
+
+def test_an_export_fails_if_texts_arrive_cut(data, connection, monkeypatch):
+    append = jdbc.append_rows
+
+    def append_cut(rows, *target):
+        append(rows.withColumn("results", F.substring("results", 1, 3)), *target)
+
+    monkeypatch.setattr(jdbc, "append_rows", append_cut)
+    with pytest.raises(exports.ExportMismatch):
+        exports.export_findings(data["qid_archive"], connection, "findings")
