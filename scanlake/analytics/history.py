@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scanlake.functions.text import or_empty
 from scanlake.functions.times import SECONDS_PER_DAY, exact_seconds_between
 from scanlake.operators.findings import FINDING, FIXED, SEVERE, host_scans, open_qid, scanned_rows
+from scanlake.operators.frames import for_skewed_join
 from scanlake.operators.ordering import running_sums
 from scanlake.sources.scratch import checkpoint
 
@@ -135,7 +136,7 @@ def time_to_fix(archive: DataFrame) -> DataFrame:
 
     total_seconds = F.sum(F.col("seconds") * F.col("count")).cast("double")
     return (
-        ranked.join(totals, "group")
+        ranked.join(for_skewed_join(totals), "group")
         .groupBy("group.team", "group.severity", "fixes")
         .agg(
             (total_seconds / F.col("fixes") / SECONDS_PER_DAY).alias("mean_days"),

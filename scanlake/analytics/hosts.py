@@ -12,6 +12,7 @@ from scanlake.operators.findings import latest_rows, scanned_rows
 from scanlake.operators.frames import stack_columns
 from scanlake.operators.ledger import completed_scans
 from scanlake.operators.masters import NEW
+from scanlake.sources.scratch import stage
 
 STALE_AFTER_DAYS = 60
 
@@ -24,6 +25,7 @@ def new_asset_report(assets: DataFrame, archive: DataFrame) -> DataFrame:
         .groupBy("ip", "loadid")
         .agg(F.sort_array(F.collect_set(blank_to_null("dns"))).alias("names"))
     )
+    added = stage(added, "new_assets")
     found = (
         archive.where(F.isnotnull("qid"))
         .join(added, ["ip", "loadid"], "left_semi")

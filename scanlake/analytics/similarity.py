@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.text import or_empty
 from scanlake.operators.findings import host_profiles, host_vulns
+from scanlake.operators.frames import for_skewed_join
 from scanlake.sources.scratch import checkpoint
 
 MIN_SHARED_HOSTS = 5
@@ -78,10 +79,8 @@ def similar_hosts(archive: DataFrame) -> DataFrame:
         profiles.groupBy("qids").agg(F.min("ip").alias("first_ip"), F.max("ip").alias("last_ip"))
     )
     other_twin = F.coalesce(F.nullif("first_ip", "ip"), "last_ip")
-    twins = profiles.join(sets.where(~_is_lone()), "qids")
-    return twins.select("ip", other_twin.alias("peer"), F.lit(1.0).alias("similarity")).unionByName(
-        _near_peers(sets)
-    )
+    twins = profiles.join(sets.where(~_is_lone()), "qids").select("ip", other_twin.alias("peer"))
+    return twins.withColumn("similarity", F.lit(1.0)).unionByName(_near_peers(sets))
 
 
 def _is_lone() -> Column:
@@ -105,7 +104,7 @@ def _near_peers(sets: DataFrame) -> DataFrame:
     )
     candidates = (
         members.where("lone")
-        .join(representatives, "bucket")
+        .join(for_skewed_join(representatives), "bucket")
         .select("ip", F.explode(F.array("low", "high")).alias("peer"))
         .where(F.col("ip") != F.col("peer"))
         .distinct()

@@ -32,7 +32,8 @@ def count_fields(record: ColumnOrName, delimiter: str = ",") -> Column:
     """The number of fields in a record, without extracting them; 0 for an empty line."""
     record, mark = as_column(record), _delimiter_pattern(delimiter)
     quoted_field = rf'"(?<![^{mark}]")(?:[^"]++|"")*+"(?![^{mark}])'
-    bare = F.when(record.contains('"'), F.regexp_replace(record, quoted_field, "")).otherwise(record)
+    emptied = F.regexp_replace(record, quoted_field, "")
+    bare = F.when(record.contains('"'), emptied).otherwise(record)
     return F.when(record == "", 0).otherwise(1) + _occurrences(bare, delimiter)
 
 
@@ -50,10 +51,8 @@ def join_fields(fields: ColumnOrName, delimiter: str = ",") -> Column:
     special = f'["\\r\\n{_delimiter_pattern(delimiter)}]'
 
     def quoted(text: Column) -> Column:
-        escaped = F.replace(text, F.lit('"'), F.lit('""'))
-        return F.when(text.rlike(special), F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(
-            text
-        )
+        in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(special), in_quotes).otherwise(text)
 
     record = F.array_join(F.transform(fields, quoted), delimiter)
     # Unquoted, a single empty field would be an empty line, which is no record.

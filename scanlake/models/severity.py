@@ -1,4 +1,4 @@
-"""How severe a vulnerability is, judged by its description."""
+"""How severe a vulnerability is, going by its description."""
 
 from __future__ import annotations
 

@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanlake.operators.frames import for_skewed_join
 from scanlake.sources.scratch import checkpoint
 
 
@@ -29,13 +30,13 @@ def connect(links: DataFrame) -> DataFrame:
             .agg(F.min(priority).alias("first"), F.count("*").alias("members"))
             .where(F.col("members") > 1)
         )
-        active = checkpoint(remaining.join(shared.drop("members"), "token"))
+        active = checkpoint(remaining.join(for_skewed_join(shared.drop("members")), "token"))
         if active.isEmpty():
             break
         merge = active.groupBy("member").agg(F.min("first")["member"].alias("group"))
         merges.append(merge)
-        remaining = active.join(merge, "member").select("group", "token").distinct()
-        remaining = remaining.withColumnRenamed("group", "member")
+        merged = active.join(for_skewed_join(merge), "member")
+        remaining = merged.select(F.col("group").alias("member"), "token").distinct()
 
     # The last merges are the smallest, so they are composed first.
     steps = [links.withColumn("group", F.col("member")), *merges]
@@ -46,7 +47,7 @@ def _follow(labelled: DataFrame, merge: DataFrame) -> DataFrame:
     """Replace each ``group`` by the one that it was merged into, if it was."""
     onward = merge.select(F.col("member").alias("group"), F.col("group").alias("merged_into"))
     return (
-        labelled.join(onward, "group", "left")
+        labelled.join(for_skewed_join(onward), "group", "left")
         .withColumn("group", F.coalesce("merged_into", "group"))
         .drop("merged_into")
     )

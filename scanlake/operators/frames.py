@@ -43,6 +43,16 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def for_skewed_join(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined, on its own key, to rows in which keys may be hot.
+
+    Spark splits a hot key over several tasks only if both sides of the join come straight from a
+    shuffle of their own. Coalescing to more partitions than exist moves no row, but keeps the join
+    from reusing the aggregation's shuffle.
+    """
+    return per_key.coalesce(2**20)
+
+
 def stack_columns(
     rows: DataFrame, keep: list[str], label: str, value: str, **columns: ColumnOrName
 ) -> DataFrame:

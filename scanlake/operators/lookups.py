@@ -11,7 +11,7 @@ from scanlake.functions.text import MISSING_VALUE, as_text, blank_to_null, is_fi
 from scanlake.layouts import Columns
 from scanlake.operators.frames import stack_columns
 from scanlake.operators.ordering import running_sums
-from scanlake.sources.scratch import checkpoint
+from scanlake.sources.scratch import checkpoint, stage
 
 _ROWS_PER_BLOCK = 1 << 20
 
@@ -125,5 +125,6 @@ def _flag(rows: DataFrame, key: str, wanted: str | int | DataFrame | None, flag:
     if not isinstance(wanted, DataFrame):
         return rows.withColumn(flag, F.col(key).eqNullSafe(wanted))
     keys = wanted.toDF("_wanted").where(is_filled(F.col("_wanted").cast("string"))).distinct()
-    joined = rows.join(keys, F.col(key) == F.col("_wanted"), "left")
+    # Staged, the keys have a known size, so the findings are shuffled only if that is too large.
+    joined = rows.join(stage(keys, "keys"), F.col(key) == F.col("_wanted"), "left")
     return joined.withColumn(flag, F.col("_wanted").isNotNull()).drop("_wanted")

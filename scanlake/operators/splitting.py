@@ -29,7 +29,8 @@ def assign_pieces(rows: DataFrame, order: Sequence[str], row_limit: int = ROW_LI
 def cut_files(numbered: DataFrame, row_limit: int, skip: int = 0) -> DataFrame:
     """Give records, numbered by ``recno`` from 1, their piece; each file's first ``skip`` go."""
     ordinal = F.col("recno") - 1 - skip
-    return numbered.where(ordinal >= 0).withColumns(place_in_piece(ordinal, row_limit)).drop("recno")
+    placed = numbered.where(ordinal >= 0).withColumns(place_in_piece(ordinal, row_limit))
+    return placed.drop("recno")
 
 
 def repeat_headers(headers: DataFrame, records: DataFrame, row_limit: int) -> DataFrame:

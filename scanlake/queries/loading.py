@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.text import blank_to_null
 from scanlake.layouts import QID, R7, SNAPSHOT, Master
+from scanlake.operators.frames import for_skewed_join
 from scanlake.operators.ledger import Stage
 from scanlake.plans import loading, snapshots
 from scanlake.queries.sql_fragments import CSV_RECORDS, cell, date_text, new_loads
@@ -155,7 +156,7 @@ FROM ledger l LEFT JOIN archive a ON a.loadid = l.loadid GROUP BY ALL
 
 
 def load_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the banner-headed CSV snapshots; every stored row, flagged if its load added its keys."""
+    """Load the banner-headed CSV snapshots; every stored row, with flags for new keys."""
     data = Dataset(spark, data_dir)
     warehouse, folder = data.empty_warehouse(), data.csv_folder([SNAPSHOT])
     snapshots.load_snapshot_folder(warehouse, folder, datetime.now(), escaped_names=True)
@@ -163,7 +164,7 @@ def load_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     def flag_new(rows: DataFrame, master: Master, flag: str) -> DataFrame:
         entry = F.struct(master.key, "loadid")
         added = warehouse.master(QID, master).read().select(entry.alias("added")).distinct()
-        flagged = rows.join(added, entry == F.col("added"), "left")
+        flagged = rows.join(for_skewed_join(added), entry == F.col("added"), "left")
         return flagged.withColumn(flag, F.isnotnull("added")).drop("added")
 
     rows = snapshots.snapshot_rows(warehouse)

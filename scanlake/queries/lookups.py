@@ -86,8 +86,9 @@ FROM r7_reports LEFT JOIN host_names h ON assetipaddress = h.ip_addr WHERE asset
 def findings_for_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """All archived findings of the hosts and vulnerabilities that are still marked New."""
     data, is_new = Dataset(spark, data_dir), F.col("status") == NEW
+    shown = ("loadid", "ip", "qid", "port", "title", "vulnstatus", "severity")
     return lookups.findings_for(
-        data["qid_archive"].select("loadid", "ip", "qid", "port", "title", "vulnstatus", "severity"),
+        data["qid_archive"].select(*shown),
         hosts=data["asset_master"].where(is_new).select("ip"),
         vulns=data["vuln_master"].where(is_new).select("qid"),
     )

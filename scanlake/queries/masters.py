@@ -177,7 +177,7 @@ def master_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MASTER_PROBLEMS_SQL = """
-WITH loaded AS (FROM qid_archive WHERE loadid IN (SELECT loadid FROM load_ledger WHERE status = 'C')),
+WITH loaded AS (FROM qid_archive JOIN load_ledger USING (loadid) WHERE status = 'C'),
 counts AS (
     SELECT master, itemkey, count(variant) AS master_rows, count(DISTINCT variant) AS variants,
         count(DISTINCT loadid) AS loads

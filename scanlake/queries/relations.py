@@ -15,7 +15,8 @@ _GROUPED = """reach(member, other) AS (
     UNION SELECT r.member, b.member
     FROM reach r JOIN links a ON a.member = r.other JOIN links b ON b.token = a.token),
 grouped AS (
-    FROM links JOIN (SELECT member, min(other) AS root FROM reach GROUP BY member) USING (member))"""
+    FROM links
+    JOIN (SELECT member, min(other) AS root FROM reach GROUP BY member) USING (member))"""
 
 
 def scanner_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ r AS (
     SELECT assetipaddress AS ip,
         list_distinct(flatten(list({cve_ids("vulnerabilityreference")}))) AS ids
     FROM r7_reports GROUP BY assetipaddress)
-SELECT ip, CASE WHEN r.ids IS NULL THEN 'qid' WHEN q.ids IS NULL THEN 'r7' ELSE 'both' END AS seen_by,
+SELECT ip,
+    CASE WHEN r.ids IS NULL THEN 'qid' WHEN q.ids IS NULL THEN 'r7' ELSE 'both' END AS seen_by,
     coalesce(len(list_intersect(q.ids, r.ids)), 0) AS shared_cves,
     coalesce(len(q.ids), 0) - shared_cves AS qid_only_cves,
     coalesce(len(r.ids), 0) - shared_cves AS r7_only_cves

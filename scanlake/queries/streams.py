@@ -47,9 +47,8 @@ LEFT JOIN scan_manifest USING (filename) GROUP BY filename, layout
 def stream_new_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each host and each vulnerability that the masters lack."""
     data, folder = Dataset(spark, data_dir), scratch_path(spark, "alerts")
-    reports.alert_on_new_keys(
-        data.stream("qid_reports"), data["asset_master"], data["vuln_master"], folder, _new_run(spark)
-    ).awaitTermination()
+    rows, assets, vulns = data.stream("qid_reports"), data["asset_master"], data["vuln_master"]
+    reports.alert_on_new_keys(rows, assets, vulns, folder, _new_run(spark)).awaitTermination()
     return reports.read_alerts(spark, folder)
 
 

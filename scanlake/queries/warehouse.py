@@ -103,7 +103,7 @@ FROM (SELECT *, (SELECT count(*) FROM qid_archive WHERE loadid = l.loadid) AS ro
 
 
 def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each load id's rows in the archive and the masters, judged against the ledger."""
+    """Each load id's rows in the archive and the masters, checked against the ledger."""
     data = Dataset(spark, data_dir)
     return audit.reconcile(
         data["load_ledger"], data["qid_archive"], data["asset_master"], data["vuln_master"]

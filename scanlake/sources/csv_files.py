@@ -59,14 +59,16 @@ class CsvFiles:
         ``skip`` may be an expression of ``filepath``, whose greatest value is then ``max_skip``.
         """
         places = self.records.select("filepath", "lineno")
-        first = places.groupBy("filepath").agg(F.min("lineno").alias("lineno"))
+
+        def earliest(candidates: DataFrame) -> DataFrame:
+            per_file = candidates.groupBy("filepath").agg(F.min("lineno").alias("first"))
+            return stage(per_file, "first_records")
+
+        first, lineno = earliest(places), F.col("lineno")
         for skipped in range(skip if isinstance(skip, int) else max_skip):
-            candidates = places.join(first.toDF("filepath", "so_far"), "filepath").where(
-                (F.lit(skip) <= skipped) & (F.col("lineno") == F.col("so_far"))
-                | (F.col("lineno") > F.col("so_far"))
-            )
-            first = candidates.groupBy("filepath").agg(F.min("lineno").alias("lineno"))
-        return self.records.join(stage(first, "first_records"), ["filepath", "lineno"], "left_semi")
+            is_candidate = (lineno > F.col("first")) | (F.lit(skip) <= skipped)
+            first = earliest(places.join(first, "filepath").where(is_candidate))
+        return self.records.join(first.toDF(*places.columns), places.columns, "left_semi")
 
     def headers(self, banner_records: Column | int = 0, max_banner_records: int = 1) -> DataFrame:
         """``filepath``, ``header_lineno`` and the ``header`` names, lower-cased without spaces."""
@@ -233,7 +235,8 @@ def _examined(lines: DataFrame) -> DataFrame:
     """Turn ``line`` into ``text`` without a trailing CR; ``odd`` if it opens or closes a quote."""
     line = F.col("line")
     bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lines.withColumns({"text": bare, "odd": has_odd_quotes(line).cast("bigint")}).drop("line")
+    odd = has_odd_quotes(line).cast("bigint")
+    return lines.withColumns({"text": bare, "odd": odd}).drop("line")
 
 
 def _measured(rows: DataFrame, delimiter: str) -> DataFrame:

@@ -73,8 +73,9 @@ class ReportFiles:
         names = list(layout.columns)
         rows = numbered(data_rows(self._files, self._valid(layout), names), "rowno")
         cells = with_cells(self._files, rows, names).select("filepath", "rowno", *names)
-        parsed = {name: read_cell(F.col(name), kind) for name, kind in layout.parsed_columns.items()}
-        return cells.withColumns(parsed)
+        return cells.withColumns(
+            {name: read_cell(F.col(name), kind) for name, kind in layout.parsed_columns.items()}
+        )
 
     def overlong_records(self) -> DataFrame:
         """Quarantine rows for the records that have more fields than their valid header."""

@@ -51,7 +51,9 @@ def daily_detections_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, columns, ["day", "severity"])
 
 
-def count_daily_detections(findings: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
+def count_daily_detections(
+    findings: DataFrame, table: KeyedTable, run: StreamRun
+) -> StreamingQuery:
     """Keep the distinct detections per day and severity in a :func:`daily_detections_table`."""
     detections = findings.select(*FINDING, "severity", "lastdetected")
     counts = (

@@ -21,8 +21,8 @@ CVES += ["xCVE-2091-3333CVE-2091-4444", "CVE-2091-4444;CVE-2092-5555,CVE-2092-55
 INTEGER_TEXTS = ["", "7", "+7", "-7", "007", "7.0", "7.", "7.5", " 7", "1e3", "3000000000", "n/a"]
 INTEGER_TEXTS += ["9223372036854775808", "٧"]
 DATE_TEXTS = [None, "", "NaT", "junk", "2/30/2024 1:00", "2024-03-10 24:00:00", "2024-03-10"]
-DATE_TEXTS += ["2024-03-10 02:30:60", "2024-3-10 02:30:00", "3/10/2024 2:30 ", "2024-03-10 02:30:00"]
-DATE_TEXTS += ["3/11/2024 2:30", "03/09/2024 02:29:59", "3/10/2024 23:59:59", "2/29/2024 0:00"]
+DATE_TEXTS += ["2024-03-10 02:30:60", "2024-3-10 02:30:00", "3/10/2024 2:30 ", "2/29/2024 0:00"]
+DATE_TEXTS += ["2024-03-10 02:30:00", "3/11/2024 2:30", "03/09/2024 02:29:59", "3/10/2024 23:59:59"]
 FILENAMES = [f"scan_{n}.csv" for n in range(14)] + ["Scan_1.csv", "zürich's scan.csv"]
 
 # 02:30 on this day does not exist in New York.
@@ -146,7 +146,8 @@ def _csv_lines(random: Random) -> list[tuple]:
 def _csv_text(random: Random, layout: Layout, has_banner: bool) -> str:
     optional = [name for name in layout.columns if name not in layout.date_columns]
     header = layout.date_columns + [name for name in optional if random.random() < 0.8]
-    header = random.choice([header] * 6 + [header[1:], [*header, "ticket", ""], header + header[:2]])
+    faulty = [header[1:], [*header, "ticket", ""], header + header[:2]]
+    header = random.choice([header] * 6 + faulty)
     random.shuffle(header)
 
     def cell(name: str) -> str:

@@ -48,6 +48,11 @@ def awkward_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session", params=[2, 3, 4])
+def other_awkward_dir(tmp_path_factory, request):
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=request.param))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))

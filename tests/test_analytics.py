@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -62,7 +63,12 @@ def assert_finds_peers(result, sets):
         return len(a & b) / len(a | b)
 
     copies = Counter(sets.values())
-    near = {a for a in copies if any(a != b and jaccard(a, b) >= 0.8 for b in copies)}
+    near = {
+        qids
+        for a, b in combinations(sorted(copies, key=len), 2)
+        if 5 * len(a) >= 4 * len(b) and jaccard(a, b) >= 0.8
+        for qids in (a, b)
+    }
     twins = {ip for ip, qids in sets.items() if copies[qids] > 1}
     others = {ip for ip, qids in sets.items() if qids in near} - twins
     rows = result.collect()
@@ -94,7 +100,8 @@ def test_pairs_are_counted_on_very_wide_hosts(spark, tmp_path):
     random = Random(6)
     hosts = {f"h{n}": random.sample(range(400), 300 if n < 8 else 9) for n in range(60)}
     folder = write_dataset(tmp_path, qid_archive=archive_rows(hosts))
-    assert_matches_sql(relations.vuln_cooccurrence(spark, folder), relations.COOCCURRENCE_SQL, folder)
+    pairs = relations.vuln_cooccurrence(spark, folder)
+    assert_matches_sql(pairs, relations.COOCCURRENCE_SQL, folder)
 
 
 def test_host_estimates_are_close(spark, folder):
@@ -131,8 +138,8 @@ def test_only_new_and_reloaded_loads_are_summarised_again(spark, tmp_path):
     def hosts_after_summarising(rundates, hosts):
         loads = [(loadid, "f", rundate, JANUARY, "C") for loadid, rundate in rundates.items()]
         rows = [{"ip": str(n), "loadid": loadid} for loadid in rundates for n in range(hosts)]
-        archive, ledger = frame(spark, QID.finding_columns, rows), frame(spark, schemas.LEDGER, loads)
-        summaries = summarise_loads(table, archive, ledger)
+        archive = frame(spark, QID.finding_columns, rows)
+        summaries = summarise_loads(table, archive, frame(spark, schemas.LEDGER, loads))
         return dict(summaries.select("loadid", F.hll_sketch_estimate("hosts")).collect())
 
     assert hosts_after_summarising({1: RUN, 2: RUN}, hosts=3) == {1: 3, 2: 3}
@@ -208,7 +215,7 @@ def test_checks_are_matched_with_their_public_ids_held_out(spark):
 
 
 @pytest.mark.parametrize("query", [findings.unusual_host_scans, relations.match_scanner_checks])
-def test_open_ended_reports_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, query):
+def test_scored_reports_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
     result = query(spark, awkward_dir)
     assert result.count() == result.select(result.columns[:2]).distinct().count()

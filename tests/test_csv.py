@@ -76,9 +76,9 @@ def test_an_unclosed_quote_does_not_swallow_the_rest_of_the_file(spark, tmp_path
 
 
 def test_compressed_files_and_byte_order_marks_are_read(spark, tmp_path):
-    (tmp_path / "f.csv.gz").write_bytes(gzip.compress("﻿a,b\r\n1,2\r\n".encode()))
+    (tmp_path / "f.csv.gz").write_bytes(gzip.compress("a,b\r\n1,2\r\n".encode("utf-8-sig")))
     files = FileSet.at(spark, str(tmp_path / "f.csv.gz")).read()
-    assert records_of(files) == [("f.csv.gz", 1, 1, ["a", "b"], 2), ("f.csv.gz", 2, 2, ["1", "2"], 2)]
+    assert records_of(files) == list(python_records("f.csv.gz", "a,b\n1,2\n"))
 
 
 def test_restored_files_read_back_under_any_name_and_stay_in_their_folder(spark, tmp_path):
@@ -131,7 +131,7 @@ def test_pieces_hold_the_records_in_order(spark, tmp_path, data_rows, keep_heade
 
     header, data = (records[:1], records[1:]) if keep_headers else ([], records)
     assert pieces_in(tmp_path / "out" / "in.csv", ";") == {
-        f"p{piece + 1:02d}.csv": header + data[3 * piece :][:size] for piece, size in enumerate(sizes)
+        f"p{n + 1:02d}.csv": header + data[3 * n :][:size] for n, size in enumerate(sizes)
     }
 
 
@@ -152,7 +152,8 @@ def test_a_large_file_is_split_at_ten_thousand_records(spark, tmp_path):
 def test_legacy_text_reads_back_unchanged(spark, tmp_path):
     results = ' "quoted", back\\slash\r\nand a second line '
     row = {"filename": "f", "rowno": 1, "results": results, "lastdetected": "3/10/2024 2:30"}
-    exports.export_legacy_text(frame(spark, QID.delivered_columns, [row]), QID, str(tmp_path / "out"))
+    reports = frame(spark, QID.delivered_columns, [row])
+    exports.export_legacy_text(reports, QID, str(tmp_path / "out"))
     written = [
         record
         for path in (tmp_path / "out").glob("part-*")

@@ -19,7 +19,11 @@ CASES = {
     ),
     "formatted dates": (
         lambda value: times.format_timestamp(times.parse_timestamp(value), "NaT"),
-        {"3/10/2024 2:30": "2024-03-10 02:30:00", "1/1/0999 0:00": "0999-01-01 00:00:00", "": "NaT"},
+        {
+            "3/10/2024 2:30": "2024-03-10 02:30:00",
+            "1/1/0999 0:00": "0999-01-01 00:00:00",
+            "": "NaT",
+        },
     ),
     "scan dates": (
         times.scan_date_in,
@@ -36,7 +40,7 @@ CASES = {
         {"": "   ", "\U0001f600": "  \U0001f600", "longer": "longer"},
     ),
     "list items": (text.list_items, {" a,,b , a": ["a", "b"], "": []}),
-    "words": (text.words, {"Update to 1.7.8 (SA-01).": ["update", "to", "1.7.8", "sa-01"], None: []}),
+    "words": (text.words, {"Install 1.7.8 (SA-01).": ["install", "1.7.8", "sa-01"], None: []}),
     "cve ids": (
         identifiers.cve_ids,
         {"cve-2090-12345|CVE-2090-12345;CVE-2090-123": ["CVE-2090-12345"], None: []},

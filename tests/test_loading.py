@@ -133,7 +133,9 @@ def test_bad_input_is_refused_before_anything_is_registered(spark, warehouse, re
 
 
 def test_listed_csv_files_load_like_their_rows(spark, warehouse, tmp_path):
-    drop = write_text_files(tmp_path / "mail [in]", {"a.csv": as_csv(SCAN_A), "b.csv": as_csv(SCAN_B)})
+    header, _, rows = as_csv(SCAN_B).partition("\n")
+    files = {"a.csv": as_csv(SCAN_A), "b.csv": header, "b.csv.vol1": rows, "d.csv": as_csv(SCAN_A)}
+    drop = write_text_files(tmp_path / "mail [in]", files)
     listed = manifest(spark, "a.csv", "b.csv", "c.csv", directory=drop)
     result = loading.load_listed_files(warehouse, listed)
     assert rows_of(result.files, "decision") == [("INSERTED",), ("INSERTED",), ("REJECTED",)]

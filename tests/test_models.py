@@ -1,8 +1,7 @@
-"""The models, judged on hosts and vulnerabilities that they did not learn from."""
+"""The models, measured on hosts and vulnerabilities that they did not learn from."""
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from scanlake import QID
@@ -51,7 +50,8 @@ def test_owners_are_predicted_better_than_by_guessing(spark):
 
 
 def test_severities_are_predicted_better_than_by_guessing(spark):
-    assert gain_over_guessing(models.predict_severity(spark, data_dir("sf0.01")), "severity") >= 0.25
+    result = models.predict_severity(spark, data_dir("sf0.01"))
+    assert gain_over_guessing(result, "severity") >= 0.25
 
 
 def test_held_out_hosts_teach_nothing_and_ties_go_to_the_first_team(spark, tmp_path):

@@ -35,10 +35,10 @@ def test_pieces_are_full_except_the_last(spark):
 def test_running_sums_carry_over_blocks(spark):
     random = Random(1)
     amounts = {group: [random.randrange(5) for _ in range(200)] for group in "ab"}
-    rows = [(group, n // 7, n, value) for group in amounts for n, value in enumerate(amounts[group])]
+    rows = [(key, n // 7, n, value) for key in amounts for n, value in enumerate(amounts[key])]
     random.shuffle(rows)
-    columns = {"group": "string", "block": "int", "n": "int", "value": "int"}
-    summed = running_sums(frame(spark, columns, rows), ["group"], "block", "n", total=F.col("value"))
+    values = frame(spark, {"group": "string", "block": "int", "n": "int", "value": "int"}, rows)
+    summed = running_sums(values, ["group"], "block", "n", total=F.col("value"))
     totals = [total for _, _, total in rows_of(summed, "group", "n", "total")]
     assert totals == [*accumulate(amounts["a"]), *accumulate(amounts["b"])]
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from scanlake import QID
+from scanlake.operators.frames import for_skewed_join
 from scanlake.operators.lookups import findings_for
 from scanlake.queries import findings, inventory, lookups, masters, relations, warehouse
 from scanlake.session import defaults
@@ -17,7 +18,9 @@ from tests.support import data_dir, write_text_files
 REPORTS = [
     findings.scan_delta,
     findings.finding_episodes,
+    findings.time_to_fix,
     findings.backlog_trend,
+    findings.unusual_host_scans,
     findings.open_finding_ages,
     findings.top_hosts_per_team,
     findings.cve_exposure,
@@ -26,11 +29,13 @@ REPORTS = [
     lookups.distinct_keys,
     lookups.unresolved_hosts,
     lookups.findings_for_keys,
+    masters.new_assets,
     masters.new_asset_report,
     masters.master_integrity,
     masters.asset_drift,
     masters.stale_assets,
     relations.scanner_agreement,
+    relations.similar_hosts,
     warehouse.reconcile_warehouse,
     warehouse.reload_preview,
 ]
@@ -46,7 +51,10 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
-def test_reports_prune_columns_and_need_no_broadcast_pairing_or_python(spark, plan_of, report):
+def test_reports_prune_columns_and_need_no_broadcast_or_python(spark, plan_of, report, monkeypatch):
+    # Without checkpoints and staged tables, one plan shows all the work from the scans onward.
+    monkeypatch.setattr(scratch, "save", lambda rows, path: rows)
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
     with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(report(spark, data_dir("sf0.001")))
     assert not re.search("Broadcast|Cartesian|NestedLoop|Python|Arrow", plan)
@@ -54,7 +62,20 @@ def test_reports_prune_columns_and_need_no_broadcast_pairing_or_python(spark, pl
 
 
 def test_the_top_hosts_are_cut_before_the_shuffle(spark, plan_of):
-    assert re.search("10, Partial", plan_of(findings.top_hosts_per_team(spark, data_dir("sf0.001"))))
+    assert "10, Partial" in plan_of(findings.top_hosts_per_team(spark, data_dir("sf0.001")))
+
+
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan_of):
+    rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, id, 0) AS key")
+    small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+    }
+    with defaults(spark, small_scale):
+        joined = rows.join(for_skewed_join(rows.groupBy("key").count()), "key")
+        assert len(joined.collect()) == 200_000
+    assert "skew=true" in plan_of(joined)
 
 
 def test_a_single_key_is_pushed_into_the_scan(spark, plan_of):

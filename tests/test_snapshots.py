@@ -48,7 +48,7 @@ def test_a_reloaded_snapshot_does_not_return_to_the_history(spark, warehouse, re
 
 
 @pytest.mark.parametrize("owner, method", [(LoadTable, "replace"), (LoadRun, "record")])
-def test_a_stopped_rotation_neither_loses_nor_doubles_rows(spark, warehouse, reports, owner, method):
+def test_a_stopped_rotation_loses_and_doubles_nothing(spark, warehouse, reports, owner, method):
     snapshots.load_snapshots(warehouse, manifest(spark, "a.csv"), reports)
     later = manifest(spark, "b.csv", "c.csv")
     with stopping_at(owner, method, 1):

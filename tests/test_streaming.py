@@ -27,8 +27,9 @@ class Feed:
     def stream(self, name):
         table = pq.read_table(self.data.path(name))
         self.tables[name] = table.take(Random(3).sample(range(len(table)), len(table)))
-        (self.folder / name).mkdir()
-        return read_stream(self.data.spark, str(self.folder / name), TABLES[name], files_per_batch=1)
+        inbox = self.folder / name
+        inbox.mkdir()
+        return read_stream(self.data.spark, str(inbox), TABLES[name], files_per_batch=1)
 
     def deliver(self, start_job):
         for part in range(2):
@@ -60,9 +61,11 @@ def test_every_row_is_ingested_exactly_once(spark, feed):
 
 
 def test_no_key_is_alerted_twice(spark, feed):
-    rows, masters = feed.stream("qid_reports"), (feed.data["asset_master"], feed.data["vuln_master"])
+    rows = feed.stream("qid_reports")
+    masters = feed.data["asset_master"], feed.data["vuln_master"]
     feed.deliver(lambda: reports.alert_on_new_keys(rows, *masters, feed.output, feed.run))
-    assert_matches_sql(reports.read_alerts(spark, feed.output), streams.ALERTS_SQL, feed.data.folder)
+    alerts = reports.read_alerts(spark, feed.output)
+    assert_matches_sql(alerts, streams.ALERTS_SQL, feed.data.folder)
 
 
 def test_host_names_do_not_depend_on_arrival_order(feed):

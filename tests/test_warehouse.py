@@ -66,8 +66,9 @@ def test_sql_parameters_stay_values(spark, warehouse):
 def test_publishing_keeps_the_first_row_of_the_last_report(spark, warehouse, tmp_path):
     drop = write_text_files(tmp_path, {"a.csv": as_csv(SCAN_A)})
     publishing.publish_lookups(warehouse, manifest(spark, "a.csv", directory=drop))
+    later = manifest(spark, "b.csv"), report_rows(spark, b=SCAN_B)
     for _ in range(2):
-        publishing.publish_lookups(warehouse, manifest(spark, "b.csv"), report_rows(spark, b=SCAN_B))
+        publishing.publish_lookups(warehouse, *later)
 
     hosts = warehouse.lookup(HOSTS).read()
     assert rows_of(hosts) == [
