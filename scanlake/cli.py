@@ -14,7 +14,7 @@ from scanlake import schemas
 from scanlake.analytics import audit
 from scanlake.layouts import QID, R7, SNAPSHOT
 from scanlake.operators.frames import conform
-from scanlake.plans import exports, inventory, loading, maintenance, publishing, snapshots
+from scanlake.plans import csv_loading, exports, inventory, maintenance, publishing
 from scanlake.session import build_session
 from scanlake.sources.csv_reports import read_report_folder
 from scanlake.sources.warehouse import Warehouse
@@ -36,25 +36,25 @@ def validate(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 def load(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Load the new reports under qid/ and r7/."""
     warehouse = Warehouse(spark, given.warehouse)
-    return loading.load_folder(warehouse, given.reports, given.run_time, given.reload).files
+    return csv_loading.load_folder(warehouse, given.reports, given.run_time, given.reload).files
 
 
 def load_manifest(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Load the reports that a manifest CSV lists."""
     manifest = _read_manifest(spark, given.manifest)
-    return loading.load_listed_files(Warehouse(spark, given.warehouse), manifest).files
+    return csv_loading.load_listed_files(Warehouse(spark, given.warehouse), manifest).files
 
 
 def load_snapshots(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Load the new reports under snapshot/, rotating the current table into the previous one."""
-    return snapshots.load_snapshot_folder(
+    return csv_loading.load_snapshot_folder(
         Warehouse(spark, given.warehouse), given.reports, given.run_time, given.reload, given.resume
     )
 
 
 def resume(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Finish the stopped loads of reports under qid/ and r7/."""
-    return loading.resume_folder(Warehouse(spark, given.warehouse), given.reports).files
+    return csv_loading.resume_folder(Warehouse(spark, given.warehouse), given.reports).files
 
 
 def publish(spark: SparkSession, given: argparse.Namespace) -> None:

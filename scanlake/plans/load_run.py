@@ -126,6 +126,15 @@ class LoadRun:
         stamps = self._ledger.read().select("filename", "loadid", F.col(stamp).alias("rundate"))
         return stamped(self._reports[layout].where(F.col("filename").isin(filenames)), stamps)
 
+    def quarantine(self, loads: Collection[Load]) -> None:
+        """Store the rows set aside from some loads, in place of those from any earlier run."""
+        rows = None
+        if self._set_aside is not None:
+            files = self._ledger.read().where(F.col("loadid").isin(_ids(loads)))
+            files = files.select(F.col("filename").alias("filepath"), "loadid")
+            rows = self._set_aside.join(files, "filepath")
+        self._warehouse.quarantine.replace_loads(_ids(loads), rows)
+
     def record(self, loads: Collection[Load], stage: Stage) -> None:
         """Note in the ledger that some loads have finished a stage."""
         seconds = int(time.monotonic() - self._started)
@@ -184,7 +193,7 @@ class LoadRun:
         return loadids
 
     def _write_raw(self, loads: Collection[Load]) -> None:
-        loadids, all_loads = self._by_layout(loads), self._ledger.read()
+        loadids = self._by_layout(loads)
 
         def write(layout: Layout) -> None:
             delivered = self.delivered_rows(layout, loads, stamp="rundate")
@@ -196,11 +205,7 @@ class LoadRun:
             size = self._raw_rows[layout.name] = raw.read().count()
             log.info("%s: %d unreadable cells; %d raw rows in all", layout.name, unreadable, size)
 
-        set_aside = None
-        if self._set_aside is not None:
-            files = all_loads.where(F.col("loadid").isin(_ids(loads))).select("filename", "loadid")
-            set_aside = self._set_aside.join(files.toDF("filepath", "loadid"), "filepath")
-        self._warehouse.quarantine.replace_loads(_ids(loads), set_aside)
+        self.quarantine(loads)
         side_by_side(self._warehouse.spark, write, loadids)
 
     def _archive(self, loads: Collection[Load]) -> None:

@@ -3,20 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlake.functions.times import scan_date_in, timestamp_literal
 from scanlake.layouts import Layout
 from scanlake.operators import ledger
-from scanlake.operators.frames import empty_table, union_all
+from scanlake.operators.frames import union_all
 from scanlake.operators.ledger import Stage
-from scanlake.plans.load_run import TALLIES, LoadResult, LoadRun, loads_of
-from scanlake.sources.csv_files import FileSet
-from scanlake.sources.csv_reports import ReportFiles, first_folder, read_listed_reports
+from scanlake.plans.load_run import LoadResult, LoadRun, loads_of
 from scanlake.sources.scratch import checkpoint
 from scanlake.sources.warehouse import Warehouse
 
@@ -34,7 +29,8 @@ def load_reports(
 
     A file that the ledger does not know is appended to the raw table and the archive and merged
     into both masters. A completed file is replaced under its load id if ``reload`` confirms it.
-    Any other file is refused and changes nothing, so a second run loads nothing twice.
+    Any other file is refused and changes nothing, so a second run loads nothing twice. For
+    reports that are still CSV files, see :mod:`scanlake.plans.csv_loading`.
     """
     run = LoadRun(warehouse, reports, set_aside)
     decisions, loads = run.admit(manifest)
@@ -42,66 +38,6 @@ def load_reports(
     return run.result(decisions)
 
 
-def load_listed_files(warehouse: Warehouse, manifest: DataFrame) -> LoadResult:
-    """:func:`load_reports` for the CSV files at the manifest's ``directory`` and ``filename``."""
-    files = {
-        layout: read_listed_reports(manifest.where(F.col("layout") == layout.name), layout)
-        for layout in warehouse.layouts
-    }
-    reports = {layout: of_layout.cells(layout) for layout, of_layout in files.items()}
-    overlong = union_all(of_layout.overlong_records() for of_layout in files.values())
-    return load_reports(warehouse, manifest, reports, overlong)
-
-
-def load_folder(
-    warehouse: Warehouse,
-    report_folder: str,
-    run_time: datetime,
-    reload: bool = False,
-    escaped_names: bool = False,
-) -> LoadResult:
-    """:func:`load_reports` for the CSV files in a folder that has a subfolder per layout.
-
-    A file's relative path is its name and gives its scan date. A file without a valid header or
-    without data is rejected unregistered, and overlong records go to the quarantine table. Files
-    that the ledger refuses anyway are not even read, so a run costs only what is new.
-    """
-    subfolders = [layout.name for layout in warehouse.layouts]
-    delivered = FileSet.at(warehouse.spark, report_folder, subfolders, escaped_names)
-    wanted, refusals = screen_files(warehouse, delivered, run_time, reload)
-    files = ReportFiles(wanted.read(), warehouse.layouts)
-    reports = {layout: files.cells(layout) for layout in warehouse.layouts}
-    manifest = manifest_of(files.listing(), run_time, reload)
-    result = load_reports(warehouse, manifest, reports, files.overlong_records())
-    return replace(result, files=union_all([result.files, refusals]).fillna(0, TALLIES))
-
-
-def manifest_of(listing: DataFrame, run_time: datetime, reload: bool = False) -> DataFrame:
-    """A manifest for one run over each ``filepath``, which names its layout and scan date."""
-    return listing.select(
-        F.col("filepath").alias("filename"),
-        first_folder("filepath").alias("layout"),
-        scan_date_in("filepath").alias("scandate"),
-        timestamp_literal(run_time).alias("rundate"),
-        F.lit(reload).alias("reload"),
-    )
-
-
-def screen_files(
-    warehouse: Warehouse, files: FileSet, run_time: datetime, reload: bool, resume: bool = False
-) -> tuple[FileSet, DataFrame]:
-    """The files worth reading, and the ``decision`` about those that their name rules out."""
-    refusal = {"filename": "string", "layout": "string", "decision": "string"}
-    if not warehouse.ledger.exists():
-        return files, empty_table(warehouse.spark, refusal)
-    listing = checkpoint(files.listing())
-    manifest = manifest_of(listing, run_time, reload).distinct()
-    may_run = ledger.is_admitted() | (F.lit(resume) & ledger.has_stopped())
-    refusals = ledger.admit(manifest, warehouse.ledger.read()).where(~may_run).select(*refusal)
-    wanted = listing.join(refusals, F.col("filepath") == F.col("filename"), "left_anti")
-    return files.only(wanted), refusals
-
-
 def backfill(
     warehouse: Warehouse,
     manifest: DataFrame,
@@ -165,14 +101,3 @@ def resume_loads(
     run.advance(loads_of(plan.where(~is_blocked)))
     run.tally("archive", held.join(plan.where(is_blocked), "loadid", "left_semi"))
     return run.result(plan.select("loadid", "filename", "action"))
-
-
-def resume_folder(warehouse: Warehouse, report_folder: str) -> LoadResult:
-    """:func:`resume_loads` after a stopped :func:`load_folder`, reading only the stopped files."""
-    subfolders = [layout.name for layout in warehouse.layouts]
-    delivered = FileSet.at(warehouse.spark, report_folder, subfolders)
-    stopped = warehouse.ledger.read().where(F.col("status").isin(*ledger.UNFINISHED))
-    wanted = delivered.listing().join(stopped, F.col("filepath") == F.col("filename"), "left_semi")
-    files = ReportFiles(delivered.only(wanted).read(), warehouse.layouts)
-    reports = {layout: files.cells(layout) for layout in warehouse.layouts}
-    return resume_loads(warehouse, reports, files.overlong_records())

@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlake.layouts import QID, SNAPSHOT, Layout, Master
+from scanlake.layouts import QID, Layout, Master
 from scanlake.operators import ledger, masters
 from scanlake.operators.frames import union_all
 from scanlake.operators.ledger import Stage
 from scanlake.operators.reports import typed
 from scanlake.plans.load_run import LoadRun
-from scanlake.plans.loading import manifest_of, screen_files
 from scanlake.session import defaults, side_by_side
-from scanlake.sources.csv_files import FileSet
-from scanlake.sources.csv_reports import ReportFiles
 from scanlake.sources.tables import in_loads, loads_in
 from scanlake.sources.warehouse import Warehouse
 
@@ -28,6 +24,7 @@ def load_snapshots(
     reports: DataFrame,
     layout: Layout = QID,
     resume: bool = False,
+    set_aside: DataFrame | None = None,
 ) -> DataFrame:
     """Load the manifest's files in (rundate, filename) order, and return each one's decision.
 
@@ -36,7 +33,7 @@ def load_snapshots(
     replaces cannot return to the history. Unseen hosts and vulnerabilities join the masters with
     the scan date, and nothing is promoted. After a stop, run again with ``resume``.
     """
-    run = LoadRun(warehouse, {layout: reports})
+    run = LoadRun(warehouse, {layout: reports}, set_aside)
     decisions, loads = run.admit(manifest.withColumn("layout", F.lit(layout.name)), resume)
     if not loads:
         return decisions
@@ -47,6 +44,7 @@ def load_snapshots(
         delivered = run.delivered_rows(layout, chosen, stamp="scandate")
         return typed(delivered, layout).select(*layout.finding_columns)
 
+    run.quarantine(loads)
     with defaults(warehouse.spark):
         loaded = _rotate(warehouse, layout, entries, findings)
     run.record(loads, Stage.RAW_WRITTEN)
@@ -61,23 +59,6 @@ def load_snapshots(
     return decisions
 
 
-def load_snapshot_folder(
-    warehouse: Warehouse,
-    report_folder: str,
-    run_time: datetime,
-    reload: bool = False,
-    resume: bool = False,
-    escaped_names: bool = False,
-) -> DataFrame:
-    """:func:`load_snapshots` for the banner-headed CSV files in a folder's ``snapshot/``."""
-    delivered = FileSet.at(warehouse.spark, report_folder, [SNAPSHOT.name], escaped_names)
-    wanted, refusals = screen_files(warehouse, delivered, run_time, reload, resume)
-    files = ReportFiles(wanted.read(), SNAPSHOT)
-    manifest = manifest_of(files.listing(), run_time, reload)
-    decisions = load_snapshots(warehouse, manifest, files.cells(SNAPSHOT), QID, resume)
-    return union_all([decisions, refusals])
-
-
 def snapshot_rows(warehouse: Warehouse, layout: Layout = QID) -> DataFrame:
     """The rows of both snapshot tables, with ``tablename`` 'current' or 'previous'."""
     tables = warehouse.read_snapshots(layout)

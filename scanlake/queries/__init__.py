@@ -2,7 +2,8 @@
 
 ``data_dir`` is a folder of Parquet tables, as :class:`scanlake.sources.dataset.Dataset` describes,
 and is never changed: a job that stores tables or files does so in a fresh scratch folder. To keep
-such results, call the job in :mod:`scanlake.plans` or :mod:`scanlake.streaming` with your paths.
+such results, pass ``path`` where a function takes one, or call the job in :mod:`scanlake.plans` or
+:mod:`scanlake.streaming` with your own warehouse and folders.
 
 Where SQL can state a result, the ``*_SQL`` constant below the function does so for DuckDB, as
 plainly as possible and without regard to scale. The tests compare the two.

@@ -16,14 +16,14 @@ def approx_hosts_per_vuln(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_coverage(
-    spark: SparkSession, data_dir: str, summaries_path: str | None = None
+    spark: SparkSession, data_dir: str, path: str | None = None
 ) -> DataFrame:
     """About how many hosts and host vulnerabilities each trailing four weeks of scans covered.
 
-    Given the same ``summaries_path`` again, only the loads added since are read.
+    Given the same ``path`` again, only the loads added since are read.
     """
     data = Dataset(spark, data_dir)
-    path = summaries_path or scratch_path(spark, "coverage")
+    path = path or scratch_path(spark, "coverage")
     table = Table(spark, path, estimates.COVERAGE_SUMMARY)
     summaries = estimates.summarise_loads(table, data["qid_archive"], data["load_ledger"])
     return estimates.rolling_coverage(summaries, data["load_ledger"])

@@ -11,11 +11,11 @@ from scanlake.sources.scratch import scratch_path
 from scanlake.sources.tables import Table
 
 
-def latest_findings(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+def latest_findings(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Replace the stored table of every finding's most recently scanned state."""
     data = Dataset(spark, data_dir)
     latest = history.latest_findings(data["qid_archive"], data["load_ledger"])
-    path = table_path or scratch_path(spark, "latest_findings")
+    path = path or scratch_path(spark, "latest_findings")
     return Table(spark, path, dict(latest.dtypes)).replace(latest)
 
 

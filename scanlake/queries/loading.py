@@ -11,7 +11,7 @@ from scanlake.functions.text import blank_to_null
 from scanlake.layouts import QID, R7, SNAPSHOT, Master
 from scanlake.operators.frames import for_skewed_join
 from scanlake.operators.ledger import Stage
-from scanlake.plans import loading, snapshots
+from scanlake.plans import csv_loading, loading, snapshots
 from scanlake.queries.sql_fragments import CSV_RECORDS, cell, date_text, new_loads
 from scanlake.sources.dataset import Dataset
 from scanlake.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ def load_report_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw CSV reports of both layouts into a new warehouse; one row per file."""
     data = Dataset(spark, data_dir)
     folder = data.csv_folder([QID, R7])
-    result = loading.load_folder(data.empty_warehouse(), folder, datetime.now(), escaped_names=True)
+    result = csv_loading.load_folder(data.empty_warehouse(), folder, datetime.now())
     return result.files.select(
         F.col("filename").alias("filepath"),
         *("decision", "loadid", "status", "archived", "quarantined", "new_hosts", "new_vulns"),
@@ -159,7 +159,7 @@ def load_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the banner-headed CSV snapshots; every stored row, with flags for new keys."""
     data = Dataset(spark, data_dir)
     warehouse, folder = data.empty_warehouse(), data.csv_folder([SNAPSHOT])
-    snapshots.load_snapshot_folder(warehouse, folder, datetime.now(), escaped_names=True)
+    csv_loading.load_snapshot_folder(warehouse, folder, datetime.now())
 
     def flag_new(rows: DataFrame, master: Master, flag: str) -> DataFrame:
         entry = F.struct(master.key, "loadid")

@@ -135,10 +135,10 @@ WHERE status = 'New' AND m.ip IS NOT NULL AND m.loadid IS NOT NULL GROUP BY m.ip
 """
 
 
-def assign_asset_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_asset_ids(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store one stable id per registered address."""
     ids = assets.asset_ids(Dataset(spark, data_dir)["asset_master"])
-    return save(ids, scratch_path(spark, "asset_ids"))
+    return save(ids, path or scratch_path(spark, "asset_ids"))
 
 
 ASSET_IDS_SQL = """
@@ -212,11 +212,11 @@ GROUP BY ip, l.{name}, l.loadid HAVING bool_and(m.{name} IS DISTINCT FROM l.{nam
 )
 
 
-def asset_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store the versions of each host's name and operating system."""
     data = Dataset(spark, data_dir)
     history = hosts.asset_history(data["qid_archive"], data["load_ledger"])
-    return save(history, scratch_path(spark, "asset_history"))
+    return save(history, path or scratch_path(spark, "asset_history"))
 
 
 ASSET_VERSIONS_SQL = """

@@ -27,11 +27,12 @@ from scanlake.sources.folders import Location, literal_path
 from scanlake.sources.scratch import checkpoint, stage
 from scanlake.sources.text_files import escaped_path, write_files
 
-LINES_PER_BLOCK = 1 << 16
-LINES_PER_VOLUME = 1 << 18
+LINES_PER_BLOCK = 1 << 15
+MIN_VOLUME_LINES, MAX_VOLUME_LINES = 1 << 15, 1 << 20
 MAX_RECORD_BYTES = 1 << 28
 """A quoted field that is still open after this many bytes is taken for a stray quote."""
 
+_ESCAPED_NAMES = "_ESCAPED_NAMES"
 _VOLUME_SUFFIX = r"\.vol(-?[0-9]+)$"
 
 
@@ -95,22 +96,14 @@ class FileSet:
     name: Callable[[Column], Column]
 
     @classmethod
-    def at(
-        cls,
-        spark: SparkSession,
-        path: str,
-        subfolders: Sequence[str] | None = None,
-        escaped_names: bool = False,
-    ) -> FileSet:
-        """A file, a folder, or those of its ``subfolders`` that exist, named relative to it.
-
-        Set ``escaped_names`` if the names are percent-encoded, as :func:`restore_files` does.
-        """
+    def at(cls, spark: SparkSession, path: str, subfolders: Sequence[str] | None = None) -> FileSet:
+        """A file, a folder, or those of its ``subfolders`` that exist, named relative to it."""
         location = Location(spark, path)
         base = str(location).rpartition("/")[0] if location.is_file() else str(location)
         paths = [str(location)]
         if subfolders is not None and location.exists():
             paths = [str(location / name) for name in subfolders if (location / name).exists()]
+        escaped_names = not location.is_file() and (location / _ESCAPED_NAMES).exists()
 
         def relative(full_path: Column) -> Column:
             rest = F.substr(full_path, F.lit(len(base.rstrip("/")) + 2))
@@ -189,8 +182,16 @@ def from_lines(lines: DataFrame, delimiter: str = ",") -> CsvFiles:
     return _assemble(placed, placed.select("filepath").distinct(), delimiter)
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_PER_VOLUME) -> None:
-    """Write a table of lines back as the files that it describes, long ones in volumes."""
+def restore_files(lines: DataFrame, folder: str, lines_per_volume: int | None = None) -> None:
+    """Write a table of lines back as the files that it describes.
+
+    Long files are written in volumes, by default small enough to give every core several. Names
+    are percent-encoded where need be, and a marker file tells :class:`FileSet` to decode them.
+    """
+    spark = lines.sparkSession
+    if lines_per_volume is None:
+        even_share = lines.count() // (4 * spark.sparkContext.defaultParallelism)
+        lines_per_volume = min(max(even_share, MIN_VOLUME_LINES), MAX_VOLUME_LINES)
     volume = F.floor(F.col("lineno") / lines_per_volume)
     suffix = F.when(F.col("volume") == 0, "").otherwise(F.concat(F.lit(".vol"), "volume"))
     # Any ending but .csv could be taken for a compression format or a volume number.
@@ -201,6 +202,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_P
         file_key=["filepath", "volume"],
         path=F.concat(name, suffix),
     )
+    Location(spark, folder).publish(_ESCAPED_NAMES, "")
 
 
 def file_of(name: str) -> str:

@@ -152,14 +152,11 @@ def first_folder(filepath: str) -> Column:
 
 
 def read_report_folder(
-    spark: SparkSession,
-    path: str,
-    layouts: Layout | Sequence[Layout],
-    escaped_names: bool = False,
+    spark: SparkSession, path: str, layouts: Layout | Sequence[Layout]
 ) -> ReportFiles:
     """The reports at a path: all of one layout, or each in the subfolder of its layout."""
     subfolders = None if isinstance(layouts, Layout) else [layout.name for layout in layouts]
-    return ReportFiles(FileSet.at(spark, path, subfolders, escaped_names).read(), layouts)
+    return ReportFiles(FileSet.at(spark, path, subfolders).read(), layouts)
 
 
 def read_listed_reports(manifest: DataFrame, layout: Layout) -> ReportFiles:

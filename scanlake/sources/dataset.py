@@ -63,7 +63,7 @@ class Dataset:
         return self["csv_lines"].where(reduce(or_, in_folders))
 
     def csv_folder(self, layouts: Sequence[Layout] | None = None) -> str:
-        """A scratch folder with the raw exports as files, under percent-encoded names."""
+        """A scratch folder with the raw exports as files."""
         folder = scratch_path(self.spark, "exports")
         restore_files(self.csv_lines(layouts), folder)
         return folder

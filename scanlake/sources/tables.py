@@ -11,6 +11,7 @@ Nothing is ever deleted; ``unused_folders`` tells a retention job what it may re
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -49,10 +50,15 @@ class _VersionedFolders:
         self._commit(_Version(attached=str(Location(self.spark, parquet_path))))
 
     def unused_folders(self) -> list[str]:
-        """Folders that hold only superseded versions or unfinished writes."""
-        used = {folder.split("/")[0] for folder in self._current().folders}
-        written = (name for name in self._root.names() if name.startswith("write="))
-        return [f"{self._root}/{name}" for name in written if name not in used]
+        """Folders that hold only superseded rows, dropped loads or unfinished writes."""
+        used = set(self._current().folders)
+        partly_used = {folder.split("/")[0] for folder in used} - used
+        stored = []
+        for write in self._root.names():
+            parts = (self._root / write).names() if write in partly_used else []
+            stored += [f"{write}/{part}" for part in parts] or [write]
+        holds_rows = re.compile(r"write=\w+(/loadid=.+)?").fullmatch
+        return [f"{self._root}/{name}" for name in stored if holds_rows(name) and name not in used]
 
     def _current(self) -> _Version:
         latest = self._versions.last_matching("*.json")

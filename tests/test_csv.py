@@ -90,7 +90,7 @@ def test_restored_files_read_back_under_any_name_and_stay_in_their_folder(spark,
 
     assert list(tmp_path.iterdir()) == [folder]
     expected = [row for name in sorted(names) for row in python_records(name, "\n".join(text))]
-    assert records_of(FileSet.at(spark, str(folder), escaped_names=True).read()) == expected
+    assert records_of(FileSet.at(spark, str(folder)).read()) == expected
 
 
 def test_further_columns_can_be_declared(spark, tmp_path):

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from scanlake import QID, R7, Warehouse, schemas
 from scanlake.operators.ledger import Stage
-from scanlake.plans import loading
+from scanlake.plans import csv_loading, loading
 from scanlake.plans.load_run import LoadRun
 from tests.reports import (
     FEBRUARY,
@@ -137,8 +137,10 @@ def test_listed_csv_files_load_like_their_rows(spark, warehouse, tmp_path):
     files = {"a.csv": as_csv(SCAN_A), "b.csv": header, "b.csv.vol1": rows, "d.csv": as_csv(SCAN_A)}
     drop = write_text_files(tmp_path / "mail [in]", files)
     listed = manifest(spark, "a.csv", "b.csv", "c.csv", directory=drop)
-    result = loading.load_listed_files(warehouse, listed)
+    result = csv_loading.load_listed_files(warehouse, listed)
     assert rows_of(result.files, "decision") == [("INSERTED",), ("INSERTED",), ("REJECTED",)]
+    again = csv_loading.load_listed_files(warehouse, listed)
+    assert rows_of(again.files, "decision") == [("ALREADY LOADED",)] * 2 + [("REJECTED",)]
     assert_holds_a_and_b(warehouse)
 
 
@@ -146,9 +148,9 @@ def test_a_folder_is_loaded_as_files_arrive(spark, warehouse, tmp_path):
     overlong = "192.0.2.4,,1,,,,,,see ticket"
     first_files = {"qid/20210101.csv": as_csv(SCAN_A) + overlong, "r7/wrong.csv": as_csv(SCAN_A)}
     drop = write_text_files(tmp_path / "drop", first_files)
-    loading.load_folder(warehouse, drop, RUN)
+    csv_loading.load_folder(warehouse, drop, RUN)
     write_text_files(tmp_path / "drop", {"qid/20210201.csv": as_csv(SCAN_B)})
-    result = loading.load_folder(warehouse, drop, LATER_RUN)
+    result = csv_loading.load_folder(warehouse, drop, LATER_RUN)
 
     assert rows_of(result.files, "filename", "decision", "archived") == [
         ("qid/20210101.csv", "ALREADY LOADED", 0),

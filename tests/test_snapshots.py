@@ -1,7 +1,7 @@
 import pytest
 
 from scanlake import QID
-from scanlake.plans import maintenance, snapshots
+from scanlake.plans import csv_loading, maintenance, snapshots
 from scanlake.plans.load_run import LoadRun
 from scanlake.sources.tables import LoadTable
 from tests.reports import (
@@ -64,8 +64,11 @@ def test_a_stopped_rotation_loses_and_doubles_nothing(spark, warehouse, reports,
 
 
 def test_a_second_run_over_a_folder_loads_nothing(warehouse, tmp_path):
-    drop = write_text_files(tmp_path, {"snapshot/20210101.csv": "Results\n" + as_csv(SCAN_A)})
-    snapshots.load_snapshot_folder(warehouse, drop, RUN)
-    decisions = snapshots.load_snapshot_folder(warehouse, drop, RUN)
+    overlong = "," * 8
+    text = "Results\n" + as_csv(SCAN_A) + overlong
+    drop = write_text_files(tmp_path, {"snapshot/20210101.csv": text})
+    csv_loading.load_snapshot_folder(warehouse, drop, RUN)
+    decisions = csv_loading.load_snapshot_folder(warehouse, drop, RUN)
     assert rows_of(decisions, "decision") == [("ALREADY LOADED",)]
     assert sizes(warehouse) == [("current", JANUARY, 4)]
+    assert rows_of(warehouse.quarantine.read(), "lineno", "record") == [(7, overlong)]

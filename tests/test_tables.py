@@ -1,4 +1,5 @@
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,14 +41,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows, kind):
     table.replace(before.where("port = 1"))
     assert rows_of(table.read()) == ROWS[:1]
     assert rows_of(before) == ROWS
-    assert not any(path.startswith(tuple(table.unused_folders())) for path in files_of(table))
-    assert all(path.startswith(tuple(table.unused_folders())) for path in files_of(before))
+    unused = tuple(table.unused_folders())
+    assert not any(unquote(path).startswith(unused) for path in files_of(table.read()))
+    assert all(unquote(path).startswith(unused) for path in files_of(before))
 
 
-def files_of(source):
-    rows = source.read() if hasattr(source, "read") else source
-    paths = rows.select(F.url_decode(F.input_file_name())).distinct().collect()
-    return [path.replace("file:///", "file:/") for path, in paths]
+def files_of(rows):
+    return [path.replace("file:///", "file:/") for path in rows.inputFiles()]
 
 
 @pytest.mark.parametrize("attached", [False, True])
@@ -72,10 +72,13 @@ def test_loads_are_replaced_and_dropped_one_at_a_time(spark, tmp_path, rows, att
         table.replace_loads([1], rows)
 
 
-def test_reading_one_load_opens_only_its_files(spark, tmp_path, rows):
+def test_a_load_is_read_and_retired_as_a_folder_of_its_own(spark, tmp_path, rows):
     table = LoadTable(spark, str(tmp_path), COLUMNS)
     table.replace(rows)
     assert {Path(path).parent.name for path in table.read([2]).inputFiles()} == {"loadid=2"}
+    assert table.unused_folders() == []
+    table.drop_loads([2])
+    assert [Path(folder).name for folder in table.unused_folders()] == ["loadid=2"]
 
 
 def test_the_latest_upsert_wins_also_after_folding(spark, tmp_path):
