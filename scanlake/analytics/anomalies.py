@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scanlake.analytics.history import scans_of_host
 from scanlake.functions.text import as_text
 from scanlake.operators.findings import host_scans
-from scanlake.sources.scratch import checkpoint
+from scanlake.scratch import checkpoint
 
 THRESHOLD = 3.0
 MIN_CHANGED_VULNS = 3

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlake.functions.text import is_filled, words
-from scanlake.sources.scratch import checkpoint
+from scanlake.scratch import checkpoint
 
 QID_TEXTS = ("title", "threat", "solution", "vendorreference", "cveid")
 R7_TEXTS = ("vulnerabilitytitle", "vulnerabilitysolution", "vulnerabilityreference")

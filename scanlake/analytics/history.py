@@ -14,7 +14,7 @@ from scanlake.functions.times import SECONDS_PER_DAY, exact_seconds_between
 from scanlake.operators.findings import FINDING, FIXED, SEVERE, host_scans, open_qid, scanned_rows
 from scanlake.operators.frames import for_skewed_join
 from scanlake.operators.ordering import running_sums
-from scanlake.sources.scratch import checkpoint
+from scanlake.scratch import checkpoint
 
 
 def scans_of_host() -> WindowSpec:

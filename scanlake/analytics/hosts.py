@@ -12,7 +12,7 @@ from scanlake.operators.findings import latest_rows, scanned_rows
 from scanlake.operators.frames import stack_columns
 from scanlake.operators.ledger import completed_scans
 from scanlake.operators.masters import NEW
-from scanlake.sources.scratch import stage
+from scanlake.scratch import stage
 
 STALE_AFTER_DAYS = 60
 

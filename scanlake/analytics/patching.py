@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.text import list_items
 from scanlake.operators.findings import open_rows
-from scanlake.sources.scratch import checkpoint
+from scanlake.scratch import checkpoint
 
 SHORTLIST = 16
 """Advisories weighed per pass. Their overlaps take at most 2 ** SHORTLIST counts to describe."""

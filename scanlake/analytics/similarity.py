@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scanlake.functions.text import or_empty
 from scanlake.operators.findings import host_profiles, host_vulns
 from scanlake.operators.frames import for_skewed_join
-from scanlake.sources.scratch import checkpoint
+from scanlake.scratch import checkpoint
 
 MIN_SHARED_HOSTS = 5
 MIN_SIMILARITY = 0.8

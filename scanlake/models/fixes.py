@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.times import days
 from scanlake.models.classifier import TokenClassifier, is_held_out_host, token
-from scanlake.sources.scratch import checkpoint
+from scanlake.scratch import checkpoint
 
 DEADLINE_DAYS = 30
 SETTLING_DAYS = 60

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scanlake.functions.identifiers import folded_name, networks_of
 from scanlake.functions.text import is_filled
 from scanlake.models.classifier import TokenClassifier, is_held_out_host, token
-from scanlake.sources.scratch import checkpoint
+from scanlake.scratch import checkpoint
 
 
 def hosts(findings: DataFrame) -> DataFrame:

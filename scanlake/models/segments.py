@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.operators.findings import host_profiles, host_vulns
-from scanlake.sources.scratch import checkpoint, save
+from scanlake.scratch import checkpoint, save
 
 SEGMENTS = 20
 
@@ -57,7 +57,7 @@ def _assign(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     stages = [
         CountVectorizer(inputCol="terms", outputCol="present", vocabSize=_EVERY_QID),
         Normalizer(inputCol="present", outputCol="features"),
-        KMeans(k=segments, predictionCol="cluster", maxIter=50, seed=seed),
+        KMeans(k=segments, predictionCol="cluster", initSteps=5, maxIter=50, seed=seed),
     ]
     hosts = profiles.withColumn("terms", F.col("qids").cast("array<string>"))
     return Pipeline(stages=stages).fit(hosts).transform(hosts).select("ip", "qids", "cluster")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scanlake.functions.text import words
 from scanlake.models.classifier import TokenClassifier
 from scanlake.operators.frames import union_all
-from scanlake.sources.scratch import checkpoint
+from scanlake.scratch import checkpoint
 
 TEXTS = ("title", "threat", "impact", "solution")
 MIDDLE_SEVERITY = 3

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.operators.frames import for_skewed_join
-from scanlake.sources.scratch import checkpoint
+from scanlake.scratch import checkpoint
 
 
 def connect(links: DataFrame) -> DataFrame:

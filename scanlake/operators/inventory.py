@@ -14,7 +14,7 @@ from scanlake.functions.text import fill_blanks, is_filled, right_align
 from scanlake.operators.frames import stack_columns, union_all
 from scanlake.operators.ordering import number_rows
 from scanlake.operators.splitting import place_in_piece
-from scanlake.sources.scratch import checkpoint
+from scanlake.scratch import checkpoint
 
 LEVELS = tuple(schemas.INVENTORY)
 

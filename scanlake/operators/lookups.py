@@ -11,9 +11,9 @@ from scanlake.functions.text import MISSING_VALUE, as_text, blank_to_null, is_fi
 from scanlake.layouts import Columns
 from scanlake.operators.frames import stack_columns
 from scanlake.operators.ordering import running_sums
-from scanlake.sources.scratch import checkpoint, stage
+from scanlake.scratch import checkpoint, stage
 
-_ROWS_PER_BLOCK = 1 << 20
+_ROWS_PER_BLOCK = 1 << 16
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlake.sources.scratch import checkpoint
+from scanlake.scratch import checkpoint
 
 
 def number_rows(ordered: DataFrame, name: str, start: int = 1) -> DataFrame:

@@ -22,9 +22,9 @@ from scanlake.operators.frames import empty_table, union_all
 from scanlake.plans.load_run import TALLIES, LoadResult
 from scanlake.plans.loading import load_reports, resume_loads
 from scanlake.plans.snapshots import load_snapshots
+from scanlake.scratch import checkpoint
 from scanlake.sources.csv_files import FileSet
 from scanlake.sources.csv_reports import ReportFiles, first_folder, read_listed_reports
-from scanlake.sources.scratch import checkpoint
 from scanlake.sources.warehouse import Warehouse
 
 _REFUSAL = {"filename": "string", "layout": "string", "decision": "string"}

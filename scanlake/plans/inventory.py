@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from scanlake.operators import inventory as operators
 from scanlake.operators.inventory import LEVELS
+from scanlake.scratch import stage
 from scanlake.sources.csv_files import FileSet
 from scanlake.sources.csv_reports import data_rows, with_cells
-from scanlake.sources.scratch import stage
 from scanlake.sources.text_files import write_csv
 
 

@@ -23,8 +23,8 @@ from scanlake.operators import ledger, masters
 from scanlake.operators.frames import empty_table, union_all
 from scanlake.operators.ledger import Stage
 from scanlake.operators.reports import check_columns, stamped, typed_with_losses
+from scanlake.scratch import checkpoint
 from scanlake.session import defaults, side_by_side
-from scanlake.sources.scratch import checkpoint
 from scanlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

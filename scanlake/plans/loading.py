@@ -12,7 +12,7 @@ from scanlake.operators import ledger
 from scanlake.operators.frames import union_all
 from scanlake.operators.ledger import Stage
 from scanlake.plans.load_run import LoadResult, LoadRun, loads_of
-from scanlake.sources.scratch import checkpoint
+from scanlake.scratch import checkpoint
 from scanlake.sources.warehouse import Warehouse
 
 # What resuming does with a stopped load.

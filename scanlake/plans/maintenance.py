@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scanlake.functions.times import days, timestamp_literal
 from scanlake.layouts import QID, TIMESTAMP, Layout
 from scanlake.operators import assets, ledger
-from scanlake.sources.scratch import checkpoint
+from scanlake.scratch import checkpoint
 from scanlake.sources.tables import LoadTable
 from scanlake.sources.warehouse import Warehouse
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scanlake.layouts import QID
 from scanlake.operators.lookups import LOOKUPS, Lookup, lookup_items
@@ -14,15 +15,18 @@ from scanlake.sources.warehouse import Warehouse
 def publish_lookups(
     warehouse: Warehouse, manifest: DataFrame, reports: DataFrame | None = None
 ) -> None:
-    """Upsert the host names and vulnerability titles of the manifest's files.
+    """Upsert the host names and vulnerability titles of the manifest's QID files.
 
     Without ``reports``, the files are read as CSV from the manifest's directories. A lookup table
     is created if need be and stays readable throughout; publishing again changes nothing.
     """
+    manifest = manifest.where(F.col("layout") == QID.name)
     if reports is None:
-        reports = read_listed_reports(manifest, QID).cells(QID)
+        files = read_listed_reports(manifest, QID)
+        files.log_refusals()
+        reports = files.cells(QID)
 
     def publish(lookup: Lookup) -> None:
-        warehouse.lookup(lookup).upsert(lookup_items(reports, manifest, lookup))
+        warehouse.lookup(lookup).upsert(lookup_items(reports, manifest, lookup), fold=True)
 
     side_by_side(warehouse.spark, publish, LOOKUPS)

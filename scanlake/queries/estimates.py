@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scanlake.analytics import estimates
+from scanlake.scratch import scratch_path
 from scanlake.sources.dataset import Dataset
-from scanlake.sources.scratch import scratch_path
 from scanlake.sources.tables import Table
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanlake.analytics import anomalies, exposure, history, patching
 from scanlake.queries.sql_fragments import LATEST, SCANNED
+from scanlake.scratch import scratch_path
 from scanlake.sources.dataset import Dataset
-from scanlake.sources.scratch import scratch_path
 from scanlake.sources.tables import Table
 
 

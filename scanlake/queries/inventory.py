@@ -8,8 +8,8 @@ from scanlake.analytics import exposure
 from scanlake.operators.inventory import conflicts
 from scanlake.plans import inventory
 from scanlake.queries.sql_fragments import ascii_lower, sorted_list
+from scanlake.scratch import scratch_path
 from scanlake.sources.dataset import Dataset
-from scanlake.sources.scratch import scratch_path
 
 _FILLED = "filled AS (SELECT coalesce(COLUMNS(*), '') FROM db_inventory)"
 

@@ -11,8 +11,8 @@ from scanlake.operators import assets, ledger, masters
 from scanlake.operators.reports import files_with_rows, stamped
 from scanlake.plans import maintenance
 from scanlake.queries.sql_fragments import LATEST, new_loads, sorted_list
+from scanlake.scratch import checkpoint, save, scratch_path
 from scanlake.sources.dataset import Dataset
-from scanlake.sources.scratch import checkpoint, save, scratch_path
 
 
 def _new_loads(data: Dataset, layout: Layout) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanlake.layouts import QID
 from scanlake.models import fixes, owners, segments, severity
+from scanlake.scratch import scratch_path
 from scanlake.sources.dataset import Dataset
-from scanlake.sources.scratch import scratch_path
 
 
 def predict_fix(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from scanlake.operators.frames import union_all
 from scanlake.operators.lookups import HOSTS
 from scanlake.queries.sql_fragments import date_text
+from scanlake.scratch import scratch_path
 from scanlake.sources.dataset import Dataset
-from scanlake.sources.scratch import scratch_path
 from scanlake.streaming import findings, reports, scanners
 from scanlake.streaming.runner import StreamRun
 

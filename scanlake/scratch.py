@@ -6,8 +6,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scanlake.folders import Location, literal_path
 from scanlake.session import is_local
-from scanlake.sources.folders import Location, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanlake import schemas
+from scanlake.folders import Location, literal_path
 from scanlake.functions.csv_fields import count_fields, has_odd_quotes, split_fields
 from scanlake.operators.frames import broadcast_if_small, empty_table
 from scanlake.operators.ordering import running_sums
-from scanlake.sources.folders import Location, literal_path
-from scanlake.sources.scratch import checkpoint, stage
+from scanlake.scratch import checkpoint, stage
 from scanlake.sources.text_files import escaped_path, write_files
 
 LINES_PER_BLOCK = 1 << 15

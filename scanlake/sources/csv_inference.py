@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake.functions.text import missing_to_null
+from scanlake.scratch import stage
 from scanlake.sources.csv_files import CsvFiles, FileSet
 from scanlake.sources.csv_reports import data_rows, with_cells
-from scanlake.sources.scratch import stage
 
 
 def infer_schemas(files: CsvFiles, banner_records: Column | int = 0) -> DataFrame:

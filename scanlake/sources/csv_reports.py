@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake import schemas
+from scanlake.folders import Location
 from scanlake.functions.text import missing_to_null, or_empty, text_array
 from scanlake.layouts import TIMESTAMP, Layout
 from scanlake.operators.reports import read_cell
+from scanlake.scratch import stage
 from scanlake.sources.csv_files import CsvFiles, FileSet, file_of, numbered
-from scanlake.sources.folders import Location
-from scanlake.sources.scratch import stage
+
+log = logging.getLogger(__name__)
 
 _HEADER_FAULTS = ("unknown_columns", "repeated_columns", "absent_dates")
 _BAD_CELL_REASONS = {"int": "BAD_INTEGER", "bigint": "BAD_INTEGER", TIMESTAMP: "BAD_DATE"}
@@ -43,6 +46,10 @@ class ReportFiles:
         """The files without a valid header, and what is wrong with it."""
         return self._headers.where(~F.col("valid")).select("filepath", *_HEADER_FAULTS)
 
+    def log_refusals(self) -> None:
+        for refusal in self.refused().toLocalIterator():
+            log.warning("Refused for its header: %s", refusal.asDict())
+
     def checks(self) -> DataFrame:
         """Per file: the faults of its header, its record counts and whether it can be loaded."""
         tallies = {

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from scanlake import schemas
 from scanlake.layouts import QID, R7, Layout, ddl
 from scanlake.operators.lookups import HOSTS
+from scanlake.scratch import scratch_path
 from scanlake.sources.csv_files import restore_files
-from scanlake.sources.scratch import scratch_path
+from scanlake.sources.parquet_stream import read_stream
 from scanlake.sources.warehouse import Warehouse
-from scanlake.streaming.runner import read_stream
 
 TABLES = {
     "scan_manifest": schemas.MANIFEST,

@@ -19,9 +19,9 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanlake.folders import Location, literal_path
 from scanlake.layouts import Columns, ddl
 from scanlake.operators.frames import conform, empty_table, union_all
-from scanlake.sources.folders import Location, literal_path
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -128,10 +128,13 @@ class KeyedTable(_VersionedFolders):
     def read(self) -> DataFrame:
         return self._latest([self._scan([path]) for path in self._paths(self._current())])
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Store ``rows``, which hold each key once. Repeating an upsert changes nothing."""
+    def upsert(self, rows: DataFrame, fold: bool = False) -> None:
+        """Store ``rows``, which hold each key once. Repeating an upsert changes nothing.
+
+        ``fold`` merges them with the stored rows right away, which suits rare, large upserts.
+        """
         version = self._current()
-        if len(version.folders) >= self._max_layers:
+        if fold or len(version.folders) >= self._max_layers:
             rows = self._latest([self.read(), conform(rows, self.columns)])
             version = _Version(version.number)
         version.folders.append(self._write(rows))

@@ -14,8 +14,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanlake.folders import Location
 from scanlake.functions.text import ColumnOrName, as_column
-from scanlake.sources.folders import Location
 
 # Standard CSV with a header: quotes are doubled and no text is trimmed.
 _CSV_OPTIONS = {

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: the folder source, removing repeats, and two kinds of sink.
+"""What the streaming jobs share: removing repeats, and two kinds of sink.
 
 No job sets a watermark, because scanners report old detections again weeks later and no row may
 count as late. State therefore grows with the distinct keys, and is kept in RocksDB, off the heap,
@@ -14,9 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from scanlake.layouts import Columns, ddl
 from scanlake.session import TUNING, defaults, is_local
-from scanlake.sources.folders import Location
 from scanlake.sources.tables import KeyedTable
 
 _STATE_STORE = {
@@ -28,18 +26,6 @@ _STATE_STORE = {
 }
 
 
-def read_stream(
-    spark: SparkSession, path: str, columns: Columns, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files that are in a folder or arrive there; or a single such file."""
-    if Location(spark, path).is_file():
-        # A file source takes a folder or a pattern, so this is a pattern for just that file.
-        folder, _, name = str(Location(spark, path)).rpartition("/")
-        path = f"{folder}/{{{name}}}"
-    options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(ddl(columns)).options(**options).parquet(path)
-
-
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, also across restarts.
 

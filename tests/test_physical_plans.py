@@ -4,12 +4,11 @@ import re
 
 import pytest
 
-from scanlake import QID
+from scanlake import QID, scratch
 from scanlake.operators.frames import for_skewed_join
 from scanlake.operators.lookups import findings_for
 from scanlake.queries import findings, inventory, lookups, masters, relations, warehouse
 from scanlake.session import defaults
-from scanlake.sources import scratch
 from scanlake.sources.csv_reports import read_report_folder
 from scanlake.sources.dataset import Dataset
 from tests.reports import SCAN_A, as_csv

@@ -11,8 +11,9 @@ from scanlake.operators.lookups import HOSTS
 from scanlake.operators.reports import typed
 from scanlake.queries import streams
 from scanlake.sources.dataset import TABLES, Dataset
+from scanlake.sources.parquet_stream import read_stream
 from scanlake.streaming import findings, reports, scanners
-from scanlake.streaming.runner import StreamRun, read_stream
+from scanlake.streaming.runner import StreamRun
 from tests.support import assert_matches_sql, rows_of
 
 

@@ -4,7 +4,7 @@ from urllib.parse import unquote
 import pytest
 from pyspark.sql import functions as F
 
-from scanlake.sources.folders import Location
+from scanlake.folders import Location
 from scanlake.sources.tables import KeyedTable, LoadTable, Table
 from tests.support import frame, rows_of
 
