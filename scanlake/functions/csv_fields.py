@@ -18,14 +18,19 @@ def _delimiter_pattern(delimiter: str) -> str:
     return delimiter if delimiter.isalnum() else "\\" + delimiter
 
 
-def _occurrences(text: Column, character: str) -> Column:
-    removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
-    return (removed / len(character.encode())).cast("int")
+def _occurrences(text: Column, pattern: str) -> Column:
+    """Splitting at one character takes a fast path that ``regexp_count`` lacks."""
+    return F.size(F.split(text, pattern)) - 1
 
 
-def has_odd_quotes(line: ColumnOrName) -> Column:
-    """Whether a line opens a quoted field without closing it, or the other way."""
-    return _occurrences(as_column(line), '"') % 2 == 1
+def has_odd_quotes(line: ColumnOrName, delimiter: str = ",") -> Column:
+    """Whether a line opens a quoted field without closing it, or the other way.
+
+    A lone quote in the middle of a field, as in ``5" disk``, can do neither and is not counted.
+    """
+    line, plain = as_column(line), rf'[^"\n{_delimiter_pattern(delimiter)}]'
+    counted = F.regexp_replace(line, f'"(?<={plain}")(?={plain})', "")
+    return line.contains('"') & (_occurrences(counted, '"') % 2 == 1)
 
 
 def count_fields(record: ColumnOrName, delimiter: str = ",") -> Column:
@@ -34,7 +39,7 @@ def count_fields(record: ColumnOrName, delimiter: str = ",") -> Column:
     quoted_field = rf'"(?<![^{mark}]")(?:[^"]++|"")*+"(?![^{mark}])'
     emptied = F.regexp_replace(record, quoted_field, "")
     bare = F.when(record.contains('"'), emptied).otherwise(record)
-    return F.when(record == "", 0).otherwise(1) + _occurrences(bare, delimiter)
+    return F.when(record == "", 0).otherwise(1) + _occurrences(bare, mark)
 
 
 def split_fields(record: ColumnOrName, delimiter: str = ",") -> Column:

@@ -47,10 +47,17 @@ def backfill(
     """Load every listed file that is not complete yet; run it again after any stop.
 
     Unlike :func:`load_reports`, this takes unfinished loads for its own and continues each from
-    its last recorded stage. ``stop_after`` lets a long backfill proceed one stage at a time.
+    its last recorded stage, or from the start if that stage's rows are gone. ``stop_after`` lets a
+    long backfill proceed one stage at a time.
     """
     run = LoadRun(warehouse, reports)
     _, loads = run.admit(manifest.withColumn("reload", F.lit(False)), resume=True)
+    intact: set[int | None] = set()
+    for stage, table in ((Stage.RAW_WRITTEN, warehouse.raw), (Stage.ARCHIVED, warehouse.archive)):
+        recorded = [load.loadid for load in loads if Stage.of(load.loadstatus) == stage]
+        for layout in reports:
+            intact |= table(layout).loadids(among=recorded)
+    loads = [load if load.loadid in intact else load._replace(loadstatus=None) for load in loads]
     run.advance(loads, stop_after)
 
 

@@ -137,7 +137,8 @@ class FileSet:
         split = ["file_path", "file_block_start"]
         lines = text.select(*(f"_metadata.{name}" for name in split), F.col("value").alias("line"))
         counts = {"lineno": F.monotonically_increasing_id(), "odd_before": _earlier_in_task("odd")}
-        lines = stage(_measured(_examined(lines), delimiter).withColumns(counts), "lines")
+        lines = _measured(_examined(lines, delimiter), delimiter)
+        lines = stage(lines.withColumns(counts), "lines")
 
         path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
         volume = F.zeroifnull(F.regexp_extract(path, _VOLUME_SUFFIX, 1).try_cast("bigint"))
@@ -176,7 +177,7 @@ class FileSet:
 
 def from_lines(lines: DataFrame, delimiter: str = ",") -> CsvFiles:
     """Read files that are stored as an unordered table of (``filepath``, ``lineno``, ``line``)."""
-    counted = _running_sums_by_line(_examined(lines), odd_so_far=F.col("odd"))
+    counted = _running_sums_by_line(_examined(lines, delimiter), odd_so_far=F.col("odd"))
     placed = counted.withColumn("odd_before", F.col("odd_so_far") - F.col("odd")).drop("odd_so_far")
     placed = stage(_measured(placed, delimiter), "lines")
     return _assemble(placed, placed.select("filepath").distinct(), delimiter)
@@ -233,12 +234,12 @@ def _earlier_in_task(amount: str) -> Column:
     return earlier.asNondeterministic()(amount)
 
 
-def _examined(lines: DataFrame) -> DataFrame:
+def _examined(lines: DataFrame, delimiter: str) -> DataFrame:
     """Turn ``line`` into ``text`` without a trailing CR; ``odd`` if it opens or closes a quote."""
     line = F.col("line")
     bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    odd = has_odd_quotes(line).cast("bigint")
-    return lines.withColumns({"text": bare, "odd": odd}).drop("line")
+    odd = has_odd_quotes("text", delimiter).cast("bigint")
+    return lines.withColumn("text", bare).withColumn("odd", odd).drop("line")
 
 
 def _measured(rows: DataFrame, delimiter: str) -> DataFrame:

@@ -172,12 +172,13 @@ class LoadTable(_VersionedFolders):
         kept = ~in_loads(dropped) if wanted is None else in_loads(wanted - dropped)
         return rows.unionByName(self._scan([version.attached]).where(kept))
 
-    def loadids(self) -> set[int | None]:
-        """The loads that the table holds rows of."""
+    def loadids(self, among: Collection[int | None] | None = None) -> set[int | None]:
+        """The loads that the table holds rows of, optionally only those ``among`` some."""
         version = self._current()
         if version.attached:
-            return loads_in(self.read())
-        return {_loadid_of(folder) for folder in version.folders}
+            return loads_in(self.read(among))
+        held = {_loadid_of(folder) for folder in version.folders}
+        return held if among is None else held.intersection(among)
 
     def replace_loads(self, loadids: Collection[int | None], rows: DataFrame | None) -> None:
         """Drop whatever the table holds of ``loadids`` and add ``rows``, in one step.

@@ -70,9 +70,11 @@ def test_a_very_long_field_is_read_whole(spark, tmp_path):
     assert [row[3] for row in records_of(files)] == [["1", field], ["2", "b"]]
 
 
-def test_an_unclosed_quote_does_not_swallow_the_rest_of_the_file(spark, tmp_path):
-    files = FileSet.at(spark, write_text_files(tmp_path, {"f.csv": 'a,5" disk\nb,c\n'})).read()
-    assert [row[3] for row in records_of(files)] == [["a", '5" disk'], ["b", "c"]]
+def test_stray_quotes_do_not_swallow_other_records(spark, tmp_path):
+    text = 'a,5" disk\nb,"two\nlines"\nc,3" disk\nd,"unclosed\ne,last\n'
+    files = FileSet.at(spark, write_text_files(tmp_path, {"f.csv": text})).read()
+    notes = [fields[1] for _, _, _, fields, _ in records_of(files)]
+    assert notes == ['5" disk', "two\nlines", '3" disk', '"unclosed', "last"]
 
 
 def test_compressed_files_and_byte_order_marks_are_read(spark, tmp_path):

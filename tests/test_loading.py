@@ -90,6 +90,15 @@ def test_a_stop_between_a_stage_and_its_record_doubles_nothing(
     assert_holds_a_and_b(warehouse)
 
 
+def test_a_backfill_rewrites_recorded_rows_that_are_gone(spark, warehouse, reports):
+    both = manifest(spark, "a.csv", "b.csv")
+    loading.backfill(warehouse, both, reports, stop_after=Stage.RAW_WRITTEN)
+    warehouse.raw(QID).drop_loads([1])
+
+    loading.backfill(warehouse, both, reports)
+    assert_holds_a_and_b(warehouse)
+
+
 def test_a_reload_replaces_its_load_and_can_be_resumed(spark, warehouse, reports):
     loading.load_reports(warehouse, manifest(spark, "a.csv", "b.csv"), reports)
     corrected = {QID: report_rows(spark, b=[("192.0.2.9", "z.example.test", 300)])}

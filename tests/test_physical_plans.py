@@ -82,9 +82,13 @@ def test_a_single_key_is_pushed_into_the_scan(spark, plan_of):
     assert re.search(r"PushedFilters.*ip,192\.0\.2\.1", plan_of(findings_for(archive, "192.0.2.1")))
 
 
-def test_report_cells_reach_the_loader_without_a_shuffle(spark, plan_of, tmp_path):
+def test_records_are_split_once_and_without_a_shuffle(spark, plan_of, tmp_path):
     files = read_report_folder(spark, write_text_files(tmp_path, {"a.csv": as_csv(SCAN_A)}), QID)
-    assert not re.search(r"\bExchange", plan_of(files.cells(QID)))
+    plan = plan_of(files.cells(QID))
+    assert not re.search(r"\bExchange", plan)
+    # Inlined into the loop over columns, the split would run once per column.
+    assert "transform(indexes" in plan
+    assert not re.search(r"transform\(indexes.*regexp_extract_all", plan)
 
 
 def test_scratch_data_goes_under_the_sessions_checkpoint_folder(spark):
