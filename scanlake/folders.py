@@ -52,13 +52,16 @@ class Location:
         matches = self._fs.globStatus(self._path_class(f"{literal_path(str(self))}/{pattern}"))
         return self / matches[-1].getPath().getName() if matches else None
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def publish(self, name: str, text: str) -> None:
         """Create a file in this folder that appears whole or not at all, and replaces none."""
         draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name

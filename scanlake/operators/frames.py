@@ -53,6 +53,25 @@ def for_skewed_join(per_key: DataFrame) -> DataFrame:
     return per_key.coalesce(2**20)
 
 
+def salted_join(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    salts: int = 4096,
+) -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a table with few rows per key.
+
+    A key's rows are dealt over up to ``salts`` tasks by the ``spread_by`` columns, whatever the
+    session's settings. The other side is copied only to the salts that a key really uses, so rare
+    keys cost no copies. ``rows`` is read twice and should be cheap to read.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(per_key, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def stack_columns(
     rows: DataFrame, keep: list[str], label: str, value: str, **columns: ColumnOrName
 ) -> DataFrame:
