@@ -11,9 +11,9 @@ from scanlake.operators.findings import host_scans
 from scanlake.scratch import checkpoint
 
 THRESHOLD = 3.0
-MIN_CHANGED_VULNS = 3
-MIN_PEERS = 5
 
+# In the baseline of a system, the whole scan counts as much as this many hosts of that system.
+_SCAN_WEIGHT = 2
 # A spread is never taken to be smaller than this, or any change on a quiet host would stand out.
 _MIN_SPREAD = 0.1
 # The interquartile range of a normal distribution, in standard deviations.
@@ -30,20 +30,20 @@ def unusual_host_scans(
     ``appeared`` if it is open now and was in neither. Their share of the host's vulnerabilities
     is the scan's change. ``own_score`` measures it against the host's other scans, and
     ``peer_score`` against the hosts with the same system in the same scan, so that a new check or
-    a patch day that affects all of them raises nothing.
+    a patch day that affects all of them raises nothing. The fewer such peers a host has, the more
+    the whole scan stands in for them.
 
     ``verdict`` is FINDINGS_LOST, which suggests a failed scan, FINDINGS_GAINED, which suggests new
     software, or FINDINGS_REPLACED, which suggests a rebuilt host or a reassigned address.
     """
     changes = checkpoint(_changes(archive, ledger))
     quartiles = F.percentile_approx("change", [0.25, 0.5, 0.75])
-    by_system = (
-        changes.groupBy("scandate", "os")
-        .agg(quartiles.alias("of_system"), F.count("*").alias("peers"))
-        .where(F.col("peers") >= MIN_PEERS)
+    by_system = changes.groupBy("scandate", "os").agg(
+        quartiles.alias("of_system"), (F.count("*") - 1).alias("peers")
     )
     by_scan = changes.groupBy("scandate").agg(quartiles.alias("of_scan"))
-    peers = F.coalesce("of_system", "of_scan")
+    trust = F.col("peers") / (F.col("peers") + _SCAN_WEIGHT)
+    peers = F.zip_with("of_system", "of_scan", lambda own, scan: trust * own + (1 - trust) * scan)
     vanished, appeared = F.col("vanished"), F.col("appeared")
     verdict = (
         F.when(vanished > 3 * appeared, "FINDINGS_LOST")
@@ -51,8 +51,7 @@ def unusual_host_scans(
         .otherwise("FINDINGS_REPLACED")
     )
     return (
-        changes.where(vanished + appeared >= MIN_CHANGED_VULNS)
-        .where(F.col("own_score") >= threshold)
+        changes.where(F.col("own_score") >= threshold)
         .join(by_scan, "scandate")
         .join(by_system, ["scandate", "os"], "left")
         .withColumn("peer_score", _score(peers[1], (peers[2] - peers[0]) / _QUARTILE_RANGE))

@@ -13,7 +13,6 @@ from scanlake.scratch import checkpoint
 QID_TEXTS = ("title", "threat", "solution", "vendorreference", "cveid")
 R7_TEXTS = ("vulnerabilitytitle", "vulnerabilitysolution", "vulnerabilityreference")
 
-MIN_TEXT_SIMILARITY = 0.5
 MIN_SCORE = 0.5
 HOST_WEIGHT = 0.35
 
@@ -27,11 +26,16 @@ def match_checks(
     rare words, so a match does not need them. ``host_overlap`` is the cosine of the two sets of
     affected hosts, among those that both scanners cover. ``score`` blends the two, and ``margin``
     is its lead over the runner-up: a small margin calls for a second look.
+
+    Pairs are pruned only where even identical hosts could not lift them to ``min_score``.
     """
+    if min_score <= HOST_WEIGHT:
+        raise ValueError(f"Hosts alone make no match, so min_score must exceed {HOST_WEIGHT}")
+    weakest_text = (min_score - HOST_WEIGHT) / (1 - HOST_WEIGHT) - 1e-9
     qid_rows = qid_rows.where(F.isnotnull("qid"))
     r7_rows = r7_rows.where(is_filled("rapidid"))
     terms = _weighted_terms(qid_rows, r7_rows)
-    candidates = checkpoint(_similar_texts(terms, MIN_TEXT_SIMILARITY))
+    candidates = checkpoint(_similar_texts(terms, weakest_text))
     overlaps = _host_overlaps(candidates, qid_rows, r7_rows)
     score = (1 - HOST_WEIGHT) * F.col("text_similarity") + HOST_WEIGHT * F.col("host_overlap")
     best_first = Window.partitionBy("rapidid").orderBy(F.desc("score"), "qid")

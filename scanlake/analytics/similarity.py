@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.text import or_empty
 from scanlake.operators.findings import host_profiles, host_vulns
-from scanlake.operators.frames import for_skewed_join
+from scanlake.operators.frames import for_skewed_join, union_all
 from scanlake.scratch import checkpoint
 
 MIN_SHARED_HOSTS = 5
@@ -21,6 +23,8 @@ _SMALLEST_WITH_ONE_CHANGE = 4
 _SMALLEST_WITH_MORE_CHANGES = 8
 # Sets at MIN_SIMILARITY agree on at least one band with a probability above 99%.
 _BANDS, _QIDS_PER_BAND = 24, 5
+# A bucket with more sets than this is split further.
+_ROOMY = 8
 
 
 def vuln_cooccurrence(archive: DataFrame, min_hosts: int = MIN_SHARED_HOSTS) -> DataFrame:
@@ -72,7 +76,8 @@ def similar_hosts(archive: DataFrame) -> DataFrame:
 
     A host whose set equals another's, or has just one qid more or less, always gets a peer; for
     sets of up to seven qids those are the only possible ones. Larger sets that differ further
-    meet through min-hash bands, which miss a few. The work is linear in the number of hosts.
+    meet in buckets, by their rarest qids and by min-hash bands. Crowded buckets are split by
+    further hashes until they are small, so no bucket is cut short and none yields all its pairs.
     """
     profiles = checkpoint(host_profiles(host_vulns(archive)))
     sets = checkpoint(
@@ -80,41 +85,29 @@ def similar_hosts(archive: DataFrame) -> DataFrame:
     )
     other_twin = F.coalesce(F.nullif("first_ip", "ip"), "last_ip")
     twins = profiles.join(sets.where(~_is_lone()), "qids").select("ip", other_twin.alias("peer"))
-    return twins.withColumn("similarity", F.lit(1.0)).unionByName(_near_peers(sets))
+    distinct = sets.select(F.col("first_ip").alias("ip"), _is_lone().alias("seeking"), "qids")
+    adjacent = checkpoint(_best_peers(_one_qid_apart(distinct), distinct))
+    rest = distinct.join(adjacent.select("ip", "peer"), "ip", "left").select(
+        "ip", (F.col("seeking") & F.isnull("peer")).alias("seeking"), "qids"
+    )
+    further = _best_peers(_bucket_mates(rest), distinct)
+    return union_all([twins.withColumn("similarity", F.lit(1.0)), adjacent, further])
 
 
 def _is_lone() -> Column:
     return F.col("first_ip") == F.col("last_ip")
 
 
-def _near_peers(sets: DataFrame) -> DataFrame:
-    """Compare each lone set with two representatives of each of its buckets, never with all."""
-    members = sets.where(F.size("qids") >= _SMALLEST_WITH_ONE_CHANGE).select(
-        F.col("first_ip").alias("ip"),
-        _is_lone().alias("lone"),
-        "qids",
-        F.aggregate("qids", F.lit(0).cast("bigint"), _toggle).alias("digest"),
-    )
-    members = members.select("ip", "lone", F.inline(_buckets()))
-    standing = F.struct("rank", "ip")
-    representatives = (
-        members.groupBy("bucket")
-        .agg(F.min(standing)["ip"].alias("low"), F.max(standing)["ip"].alias("high"))
-        .where(F.col("low") != F.col("high"))
-    )
-    candidates = (
-        members.where("lone")
-        .join(for_skewed_join(representatives), "bucket")
-        .select("ip", F.explode(F.array("low", "high")).alias("peer"))
-        .where(F.col("ip") != F.col("peer"))
-        .distinct()
-    )
-    qids_of = sets.select("first_ip", "qids")
-    similarity = F.size(F.array_intersect("own", "other")) / F.size(F.array_union("own", "other"))
+def _best_peers(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each ``ip``, the most similar candidate ``peer``, if that one is similar enough."""
+    qids_of = sets.select("ip", "qids")
+    shared = F.size(F.array_intersect("own", "other"))
     return (
-        candidates.join(qids_of.toDF("ip", "own"), "ip")
+        candidates.where(F.col("ip") != F.col("peer"))
+        .distinct()
+        .join(qids_of.toDF("ip", "own"), "ip")
         .join(qids_of.toDF("peer", "other"), "peer")
-        .withColumn("similarity", similarity)
+        .withColumn("similarity", shared / (F.size("own") + F.size("other") - shared))
         .where(F.col("similarity") >= MIN_SIMILARITY)
         .groupBy("ip")
         .agg(F.max(F.struct("similarity", "peer")).alias("best"))
@@ -127,25 +120,75 @@ def _toggle(digest: Column, qid: Column) -> Column:
     return digest.bitwiseXOR(F.xxhash64(qid))
 
 
-def _buckets() -> Column:
-    """The (bucket, rank) entries of a set; a bucket's lowest and highest rank represent it.
+def _one_qid_apart(sets: DataFrame) -> DataFrame:
+    """For each seeking set, one with a qid more and one with a qid less, wherever there are any.
 
-    A set files under its own digest and under that of each subset with one qid less, where the
-    subset itself ranks lowest. A large set also files under each band's lowest hashes.
+    A set files under its own digest and under that of each subset with one qid less. A bucket
+    thus holds one set and its supersets, and its smallest and largest stand for all of them.
     """
+    digest = F.col("digest")
+    buckets = F.array_append(F.transform("qids", lambda qid: _toggle(digest, qid)), digest)
+    members = (
+        sets.where(F.size("qids") >= _SMALLEST_WITH_ONE_CHANGE)
+        .withColumn("digest", F.aggregate("qids", F.lit(0).cast("bigint"), _toggle))
+        .select("ip", "seeking", F.size("qids").alias("size"), F.explode(buckets).alias("bucket"))
+    )
+    standing = F.struct("size", "ip")
+    ends = members.groupBy("bucket").agg(
+        F.array(F.min(standing)["ip"], F.max(standing)["ip"]).alias("ends")
+    )
+    shared = ends.where(F.col("ends")[0] != F.col("ends")[1])
+    seekers = members.where("seeking").join(for_skewed_join(shared), "bucket")
+    return seekers.select("ip", F.explode("ends").alias("peer"))
 
-    def entry(bucket: Column, rank: Column) -> Column:
-        return F.struct(bucket.alias("bucket"), rank.cast("bigint").alias("rank"))
 
-    def band_entry(band: Column) -> Column:
-        hashes = F.sort_array(F.transform("qids", lambda qid: F.xxhash64(band, qid)))
-        return entry(F.xxhash64(F.slice(hashes, 1, _QIDS_PER_BAND)), F.xxhash64(band, digest))
+def _bucket_mates(sets: DataFrame) -> DataFrame:
+    """Each seeking set with all others in its small buckets, and with one from each crowded one.
 
-    digest, size = F.col("digest"), F.size("qids")
-    subsets = F.transform("qids", lambda qid: entry(_toggle(digest, qid), size))
-    bands = F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), band_entry)
-    return F.concat(
-        F.array(entry(digest, size)),
-        or_empty(F.when(size > _SMALLEST_WITH_ONE_CHANGE, subsets)),
-        or_empty(F.when(size >= _SMALLEST_WITH_MORE_CHANGES, bands)),
+    A bucket is a ``root`` and the lowest hashes of a set's qids under that root. While a bucket
+    is crowded, its sets are filed again by more hashes (Bawa, Condie and Ganesan, "LSH forest",
+    2005). The sets are distinct, so this ends.
+    """
+    sets = checkpoint(sets.where(F.size("qids") >= _SMALLEST_WITH_MORE_CHANGES))
+    hashes = F.sort_array(F.transform("qids", lambda qid: F.xxhash64("root", qid)))
+    entries, mates = _roots(sets), []
+    for level in count():
+        lowest = F.slice(hashes, 1, F.col("depth") + (2**level - 1))
+        filed = checkpoint(
+            entries.join(sets, "ip").select(
+                *entries.columns, "seeking", F.xxhash64("root", lowest).alias("bucket")
+            )
+        )
+        buckets = filed.groupBy("bucket").agg(
+            F.count("*").alias("sets"),
+            F.bool_or("seeking").alias("sought"),
+            F.min_by("ip", F.xxhash64("bucket", "ip")).alias("peer"),
+        )
+        sought = buckets.where("sought AND sets > 1")
+        members = checkpoint(filed.join(for_skewed_join(sought), "bucket"))
+        roomy, crowded = (members.where(f"sets {test} {_ROOMY}") for test in ("<=", ">"))
+        others = roomy.select("bucket", F.col("ip").alias("peer"))
+        mates += [roomy.drop("peer").join(others, "bucket"), crowded]
+        entries = crowded.select(*entries.columns)
+        if entries.isEmpty():
+            return union_all(mates).where("seeking").select("ip", "peer")
+
+
+def _roots(sets: DataFrame) -> DataFrame:
+    """Each set's first buckets: a ``root``, and as ``depth`` the number of hashes to begin with.
+
+    A peer lacks at most a fifth of a set. So if both are sorted by rarity, the first qid that they
+    share is at most a fifth of the way into either, and each of those qids is a root. That finds
+    peers among the hosts of one image. Bands find those that have no rare qid in common.
+    """
+    pairs = sets.select("ip", F.explode("qids").alias("qid"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "qid")))["qid"]
+    reach = F.floor(F.count("*") * (1 - MIN_SIMILARITY) + 1e-9) + 1
+    rarest = (
+        pairs.join(for_skewed_join(pairs.groupBy("qid").count()), "qid")
+        .groupBy("ip")
+        .agg(F.slice(by_rarity, 1, reach.cast("int")).alias("rarest"))
+        .select("ip", F.explode("rarest").alias("root"), F.lit(0).alias("depth"))
     )
+    bands = F.explode(F.sequence(F.lit(-_BANDS), F.lit(-1)))
+    return rarest.union(sets.select("ip", bands, F.lit(_QIDS_PER_BAND)))

@@ -6,15 +6,15 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.text import ColumnOrName, as_text
 
-MAX_TOKENS = 1 << 18
-"""A model has weights for the commonest tokens only, so that its size is bounded."""
+MAX_SLOTS = 1 << 18
+"""Every token counts. Tokens are hashed to slots, and beyond this many, more of them share one."""
 
 _ITERATIONS = 20
 
@@ -49,13 +49,15 @@ class TokenClassifier:
         labels = sorted(class_sizes)
         # The penalty is that of a unit normal prior, so it fades as examples accumulate.
         penalty = 1 / sum(class_sizes.values())
+        tokens = known.select(F.explode("tokens")).agg(F.approx_count_distinct("col")).first()[0]
+        slots = min(MAX_SLOTS, 4 << tokens.bit_length())
         stages = [
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TOKENS),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=slots),
             LogisticRegression(regParam=penalty, standardization=False, maxIter=_ITERATIONS),
             IndexToString(inputCol="prediction", outputCol="likeliest", labels=labels),
         ]
         known = known.select("tokens", (F.array_position(F.lit(labels), label_text) - 1))
-        Pipeline(stages=stages).fit(_with_terms(known.toDF("tokens", "label"))).save(path)
+        Pipeline(stages=stages).fit(known.toDF("tokens", "label")).save(path)
         return cls.load(path)
 
     @classmethod
@@ -74,9 +76,4 @@ class TokenClassifier:
         return self._score(rows, chance.alias(name))
 
     def _score(self, rows: DataFrame, outcome: Column) -> DataFrame:
-        return self.model.transform(_with_terms(rows)).select(*rows.drop("tokens").columns, outcome)
-
-
-def _with_terms(rows: DataFrame) -> DataFrame:
-    """One token that every row has keeps the vocabulary from being empty."""
-    return rows.withColumn("terms", F.array_append("tokens", "*"))
+        return self.model.transform(rows).select(*rows.drop("tokens").columns, outcome)

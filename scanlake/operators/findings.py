@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.text import is_filled
 from scanlake.operators.ledger import completed_scans
+from scanlake.scratch import stage
 
 FINDING = ("ip", "qid", "port", "protocol")
 FIXED = "Fixed"
@@ -26,9 +27,9 @@ def open_qid() -> Column:
 def latest_rows(archive: DataFrame, *columns: Column | str, host: str = "ip") -> DataFrame:
     """The distinct values of ``columns`` in each host's greatest load, with its ``loadid``."""
     rows = archive.where(is_filled(host) & F.isnotnull("loadid"))
-    last_load = F.max("loadid").alias("loadid")
-    last_seen = rows.groupBy(host, *columns).agg(last_load)
-    return last_seen.join(rows.groupBy(host).agg(last_load), [host, "loadid"], "left_semi")
+    last_loads = stage(rows.groupBy(host).agg(F.max("loadid").alias("loadid")), "last_loads")
+    latest = rows.join(last_loads, [host, "loadid"], "left_semi")
+    return latest.select(host, *columns, "loadid").distinct()
 
 
 def open_rows(archive: DataFrame, *columns: str) -> DataFrame:

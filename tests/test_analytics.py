@@ -96,6 +96,28 @@ def test_similar_hosts_are_found_among_many_near_misses(spark):
     assert_finds_peers(similarity.similar_hosts(archive), sets)
 
 
+@pytest.mark.parametrize("pairs", [100, 3000])
+def test_similar_hosts_are_found_among_the_hosts_of_one_image(spark, pairs):
+    sets = {
+        f"h{host}": frozenset(
+            [*range(40), 100 + host // 2, 10_000 + host // 2, *range(-5 * host - 5, -5 * host)]
+        )
+        for host in range(2 * pairs)
+    }
+    columns = {"ip": "string", "qid": "bigint"}
+    found = similarity.similar_hosts(frame(spark, columns, archive_rows(sets)))
+    assert rows_of(found) == sorted((f"h{n}", f"h{n ^ 1}", 42 / 52) for n in range(2 * pairs))
+
+
+def test_similar_hosts_are_found_where_no_vulnerability_is_rare(spark):
+    random, sets = Random(8), {}
+    for pair in range(400):
+        shared = [*range(10), *random.sample(range(10, 60), 18)]
+        sets |= {f"{pair}a": frozenset(shared[:-2]), f"{pair}b": frozenset(shared[3:])}
+    archive = frame(spark, QID.finding_columns, archive_rows(sets))
+    assert_finds_peers(similarity.similar_hosts(archive), sets)
+
+
 def test_pairs_are_counted_on_very_wide_hosts(spark, tmp_path):
     random = Random(6)
     hosts = {f"h{n}": random.sample(range(400), 300 if n < 8 else 9) for n in range(60)}
@@ -195,6 +217,36 @@ def test_unusual_scans_are_those_that_peers_do_not_share(spark):
     ]
 
 
+def test_small_hosts_can_stand_out_and_peers_count_by_degrees(spark):
+    # Systems with one to seven hosts lose both their findings at once; the other hosts do not.
+    hosts = [(f"{size}-{n}", str(size)) for size in (*range(1, 8), 100) for n in range(size)]
+    rows = [
+        {"ip": ip, "os": os, "loadid": week, "qid": None if week == 3 and os != "100" else qid}
+        for ip, os in hosts
+        for week in range(4)
+        for qid in (1, 2)
+    ]
+    loads = [(week, "f", RUN, JANUARY + timedelta(weeks=week), "C") for week in range(4)]
+    archive, ledger = frame(spark, QID.finding_columns, rows), frame(spark, schemas.LEDGER, loads)
+    flagged = anomalies.unusual_host_scans(archive, ledger, threshold=1)
+    scores = [score for _, score in rows_of(flagged.select("os", "peer_score").distinct())]
+    assert scores == pytest.approx([20 / 3 * 2 / (peers + 2) for peers in range(7)])
+
+
+def test_identical_hosts_make_up_for_a_weak_text(spark):
+    titles = {1: "alpha beta gamma delta", 2: "omega kappa"}
+    qid_rows = [{"ip": f"h{qid}", "qid": qid, "title": title} for qid, title in titles.items()]
+    r7_rows = [
+        {"assetipaddress": "h1", "rapidid": "weak", "vulnerabilitytitle": "alpha omega"},
+        {"assetipaddress": "h9", "rapidid": "far", "vulnerabilitytitle": "beta gamma delta kappa"},
+    ]
+    matches = check_matching.match_checks(
+        frame(spark, QID.columns, qid_rows), frame(spark, R7.columns, r7_rows)
+    )
+    weak = matches.where("rapidid = 'weak'").first()
+    assert (weak.qid, weak.text_similarity, weak.host_overlap) == (1, pytest.approx(8**-0.5), 1)
+
+
 def test_checks_are_matched_with_their_public_ids_held_out(spark):
     data = Dataset(spark, data_dir("sf0.01"))
     sql = f"""SELECT DISTINCT rapidid, qid
