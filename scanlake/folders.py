@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from copy import copy
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
 
@@ -18,7 +21,8 @@ class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
@@ -45,7 +49,25 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        paths = self._paths_of(self._fs.listStatus(self._path))
+        return sorted(path.rpartition("/")[2] for path in paths)
+
+    def files(self) -> Iterator[str]:
+        """The full path of this file, or of each one below this folder, even if hidden."""
+        entries = self._fs.listStatus(self._path)
+        for entry, path in zip(entries, self._paths_of(entries)):
+            if entry.isDirectory():
+                folder = copy(self)
+                folder._path = entry.getPath()
+                yield from folder.files()
+            else:
+                yield path
+
+    def _paths_of(self, entries: JavaArray) -> list[str]:
+        """The paths of a listing, fetched from the JVM as one text."""
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return joined.split("\0") if joined else []
 
     def last_matching(self, pattern: str) -> Location | None:
         """The entry of this folder that sorts last among those that match a glob pattern."""
@@ -73,6 +95,20 @@ class Location:
         if target.exists() or not self._fs.rename(draft._path, target._path):
             raise FileExistsError(f"{target} was written by another job")
 
+    def move_to(self, target: Location) -> None:
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"Could not move {self} to {target}")
+
+    @contextmanager
+    def draft_folder(self) -> Iterator[Location]:
+        """A uniquely named subfolder to write into, which is removed after the block."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield draft
+        finally:
+            self._fs.delete(draft._path, True)
+
     def new_temporary_folder(self, prefix: str) -> Location:
         """Create a uniquely named subfolder, which is removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"

@@ -2,6 +2,8 @@
 
 ``from_csv`` needs the number of fields beforehand and pads or cuts records to it. Here a record
 keeps as many fields as it has, which is what tells short and overlong records apart.
+
+A quote opens a quoted field only at the field's start. Elsewhere, as in ``27"``, it is plain text.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.text import ColumnOrName, as_column
 
+_IN_QUOTES = '(?:[^"]++|"")*+'
+
 
 def _delimiter_pattern(delimiter: str) -> str:
     if len(delimiter) != 1 or delimiter in '"\r\n':
@@ -23,21 +27,22 @@ def _occurrences(text: Column, pattern: str) -> Column:
     return F.size(F.split(text, pattern)) - 1
 
 
-def has_odd_quotes(line: ColumnOrName, delimiter: str = ",") -> Column:
-    """Whether a line opens a quoted field without closing it, or the other way.
-
-    A lone quote in the middle of a field, as in ``5" disk``, can do neither and is not counted.
-    """
-    line, plain = as_column(line), rf'[^"\n{_delimiter_pattern(delimiter)}]'
-    counted = F.regexp_replace(line, f'"(?<={plain}")(?={plain})', "")
-    return line.contains('"') & (_occurrences(counted, '"') % 2 == 1)
+def ends_in_quotes(
+    line: ColumnOrName, delimiter: str = ",", starts_in_quotes: bool = False
+) -> Column:
+    """Whether a quoted field is open at the end of a line."""
+    line, mark = as_column(line), _delimiter_pattern(delimiter)
+    finished_fields = rf'(?:(?:"{_IN_QUOTES}"|(?!"))[^{mark}]*+{mark})*+'
+    pattern = rf'{finished_fields}"{_IN_QUOTES}\z'
+    if starts_in_quotes:
+        return ~line.contains('"') | line.rlike(rf'\A{_IN_QUOTES}(\z|"[^{mark}]*+{mark}{pattern})')
+    return line.contains('"') & line.rlike(rf"\A{pattern}")
 
 
 def count_fields(record: ColumnOrName, delimiter: str = ",") -> Column:
     """The number of fields in a record, without extracting them; 0 for an empty line."""
     record, mark = as_column(record), _delimiter_pattern(delimiter)
-    quoted_field = rf'"(?<![^{mark}]")(?:[^"]++|"")*+"(?![^{mark}])'
-    emptied = F.regexp_replace(record, quoted_field, "")
+    emptied = F.regexp_replace(record, rf'"(?<![^{mark}]"){_IN_QUOTES}"', "")
     bare = F.when(record.contains('"'), emptied).otherwise(record)
     return F.when(record == "", 0).otherwise(1) + _occurrences(bare, mark)
 
@@ -45,10 +50,21 @@ def count_fields(record: ColumnOrName, delimiter: str = ",") -> Column:
 def split_fields(record: ColumnOrName, delimiter: str = ",") -> Column:
     """The unquoted fields of a record. Backslashes are plain and nothing is trimmed."""
     record, mark = as_column(record), _delimiter_pattern(delimiter)
-    field = rf'\G"?((?<=")(?:[^"]++|"")*+(?=")|(?<!")[^{mark}]*+)"?{mark}'
-    fields = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(field), 1)
-    unescaped = F.transform(fields, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
-    return F.when(record.contains('"'), unescaped).otherwise(F.split(record, mark))
+    field = rf'\G((?:"{_IN_QUOTES}")?+[^{mark}]*+){mark}'
+    written = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(field), 1)
+    unquoted = F.transform(written, _unquoted)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, mark))
+
+
+def _unquoted(field: Column) -> Column:
+    """Text after the closing quote is kept, and so is an opening quote that is never closed."""
+    parts = rf'(?s)\A(?:"({_IN_QUOTES})")?+(.*)'
+    inner = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(F.locate('"', field, 2) == F.length(field), F.btrim(field, F.lit('"')))
+        .otherwise(F.concat(inner, F.regexp_extract(field, parts, 2)))
+    )
 
 
 def join_fields(fields: ColumnOrName, delimiter: str = ",") -> Column:

@@ -7,6 +7,8 @@ not, so those are used here.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -21,14 +23,63 @@ SECONDS_PER_DAY = 86_400
 _YEAR_FIRST = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _MONTH_FIRST = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})( \d\d?:\d\d(?::\d\d)?)\z"
 
-
-def parse_timestamp(text: ColumnOrName) -> Column:
-    """Read a report date. Text in another format, or naming no real time, gives null."""
+_MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
+# The fields that a further date format may use, and the text that each stands for.
+_FIELDS = {
+    "yyyy": r"(?!0000)\d{4}",
+    "MMM": f"(?i:{'|'.join(_MONTHS)})",
+    **dict.fromkeys(("MM", "dd", "HH"), r"\d\d"),
+    **dict.fromkeys(("M", "d", "H"), r"\d\d?"),
+    "hh": "0[1-9]|1[0-2]",
+    "h": "0?[1-9]|1[0-2]",
+    "a": "(?i:am|pm)",
+    **dict.fromkeys(("mm", "ss"), r"[0-5]\d"),
+    **{"S" * digits: rf"\d{{1,{digits}}}" for digits in range(1, 7)},
+}
+
+
+def parse_timestamp(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
+    """Read a report date. Text in no known format, or naming no real time, gives null.
+
+    Further ``formats``, such as ``yyyy-MM-dd'T'HH:mm:ss`` or ``d MMM yyyy h:mm a``, are tried in
+    order, and before the standard ones. A day without a time means midnight.
+    """
     text = as_column(text)
     year_first = F.when(text.rlike(_YEAR_FIRST), text).when(
         text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2$4")
     )
-    return year_first.try_cast(TIMESTAMP)
+    declared = (_parse_format(text, pattern) for pattern in formats)
+    return F.coalesce(*declared, year_first.try_cast(TIMESTAMP))
+
+
+def translate_format(pattern: str) -> tuple[str, list[str]]:
+    """A date format as a regular expression and its groups' fields; ``ValueError`` if invalid."""
+    regex, fields = "", []
+    for part in re.finditer(r"'([^']*)'|([A-Za-z])\2*|.", pattern):
+        if not part[2]:
+            regex += re.escape(part[1] or part[0][0])
+        elif part[0] in _FIELDS:
+            regex += f"({_FIELDS[part[0]]})"
+            fields.append(part[0])
+        else:
+            raise ValueError(f"{part[0]} in {pattern!r} is not one of {', '.join(_FIELDS)}")
+    letters = {field[0] for field in fields}
+    if not letters >= set("yMd") or len(letters) < len(fields) or len(letters & set("ha")) == 1:
+        raise ValueError(f"{pattern!r} does not name one day and time")
+    return rf"\A{regex}\z", fields
+
+
+def _parse_format(text: Column, pattern: str) -> Column:
+    regex, fields = translate_format(pattern)
+    parts = dict.fromkeys("HmsS", F.lit("0"))
+    parts |= {field[0]: F.regexp_extract(text, regex, n) for n, field in enumerate(fields, 1)}
+    if "MMM" in fields:
+        parts["M"] = F.array_position(F.lit(_MONTHS), F.lower(parts["M"]))
+    if "h" in parts:
+        parts["H"] = parts["h"].try_cast("int") % 12 + parts["a"].ilike("pm").cast("int") * 12
+    seconds = F.concat_ws(".", parts["s"], parts["S"]).try_cast("decimal(16, 6)")
+    time = F.try_make_timestamp_ntz(*(parts[field].try_cast("int") for field in "yMdHm"), seconds)
+    return F.when(text.rlike(regex), time)
 
 
 def format_timestamp(time: ColumnOrName, missing: str | None = None) -> Column:

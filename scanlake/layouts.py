@@ -49,6 +49,7 @@ class Layout:
     vulns: Master
     banner_records: int = 0
     requires_dates: bool = True
+    date_formats: tuple[str, ...] = ()
 
     @property
     def date_columns(self) -> list[str]:
@@ -85,7 +86,14 @@ class Layout:
 
     def with_columns(self, **further: str) -> Layout:
         """Declare further report columns, as in ``R7.with_columns(serviceport="int")``."""
-        return replace(self, columns={**self.columns, **further})
+        declared = {name.lower().replace(" ", ""): kind for name, kind in further.items()}
+        if taken := sorted(declared.keys() & {"filename", "filepath", "lineno", *LINEAGE}):
+            raise ValueError(f"Reserved for saying where a row came from: {', '.join(taken)}")
+        return replace(self, columns={**self.columns, **declared})
+
+    def with_date_formats(self, *formats: str) -> Layout:
+        """Declare further date formats, as in ``R7.with_date_formats("dd.MM.yyyy")``."""
+        return replace(self, date_formats=(*self.date_formats, *formats))
 
 
 QID = Layout(
@@ -174,5 +182,10 @@ R7 = Layout(
     ),
 )
 
-SNAPSHOT = replace(QID, name="snapshot", banner_records=1, requires_dates=False)
-"""QID reports exported as snapshots: a banner precedes the header, and dates are optional."""
+
+def as_snapshot(layout: Layout) -> Layout:
+    """Reports exported as snapshots: a banner precedes the header, and dates are optional."""
+    return replace(layout, name="snapshot", banner_records=1, requires_dates=False)
+
+
+SNAPSHOT = as_snapshot(QID)

@@ -6,11 +6,14 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from scanlake.functions.text import ColumnOrName, as_column
-from scanlake.layouts import Columns
+from scanlake.layouts import Columns, ddl
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -38,9 +41,11 @@ def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
     return conform(spark.range(0).select(), columns).limit(0)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark narrow, already computed rows for broadcast, but only if they are few enough."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def local_table(spark: SparkSession, columns: Columns, rows: Iterable[tuple]) -> DataFrame:
+    """A list as a table of known size, to be joined where a literal would grow with the list."""
+    schema = DataType.fromDDL(ddl(columns))
+    records = [dict(zip(columns, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def for_skewed_join(per_key: DataFrame) -> DataFrame:

@@ -8,26 +8,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.text import MISSING_DATE, as_text, blank_to_null, parse_integer
-from scanlake.functions.times import format_timestamp, parse_timestamp
+from scanlake.functions.times import format_timestamp, parse_timestamp, translate_format
 from scanlake.layouts import TIMESTAMP, Layout
 
 PLACE = ("filename", "rowno")
 """The columns of a delivered row that say where it came from."""
 
 
-def read_cell(text: Column, kind: str) -> Column:
+def read_cell(text: Column, kind: str, layout: Layout) -> Column:
     """A cell's text as a value of the column's type; null if it is empty or unreadable."""
     if kind == "string":
         return blank_to_null(text)
     if kind == TIMESTAMP:
-        return parse_timestamp(text)
+        return parse_timestamp(text, layout.date_formats)
     if kind in ("int", "bigint"):
         return parse_integer(text, kind)
     return text.try_cast(kind)
 
 
 def check_columns(reports: DataFrame, layout: Layout) -> None:
-    """Raise ``ValueError`` if the rows have a column that the layout does not declare."""
+    """Raise ``ValueError`` for a column that the layout lacks, or a date format it cannot use."""
+    for pattern in layout.date_formats:
+        translate_format(pattern)
     unknown = sorted(set(reports.columns) - set(layout.columns) - set(PLACE))
     if unknown:
         raise ValueError(f"Not columns of the {layout.name} layout: {', '.join(unknown)}")
@@ -39,7 +41,7 @@ def typed(reports: DataFrame, layout: Layout) -> DataFrame:
 
     def value(name: str, kind: str) -> Column:
         if given.get(name) == "string":
-            return read_cell(F.col(name), kind)
+            return read_cell(F.col(name), kind, layout)
         return (F.col(name) if name in given else F.lit(None)).cast(kind)
 
     return reports.withColumns({name: value(name, kind) for name, kind in layout.columns.items()})

@@ -33,11 +33,14 @@ def cut_files(numbered: DataFrame, row_limit: int, skip: int = 0) -> DataFrame:
     return placed.drop("recno")
 
 
-def repeat_headers(headers: DataFrame, records: DataFrame, row_limit: int) -> DataFrame:
-    """Each file's header at position 0 of each of its pieces, of which there is at least one."""
-    last_piece = place_in_piece(F.greatest(F.col("count") - 2, F.lit(0)), row_limit)["piece"]
-    return headers.join(records.groupBy("filepath").count(), "filepath").select(
-        *headers.columns,
+def repeat_headers(headers: DataFrame, row_limit: int) -> DataFrame:
+    """Each file's header at position 0 of each of its pieces, of which there is at least one.
+
+    ``records`` is the number of the file's records, the header included.
+    """
+    last_piece = place_in_piece(F.greatest(F.col("records") - 2, F.lit(0)), row_limit)["piece"]
+    return headers.select(
+        "*",
         F.explode(F.sequence(F.lit(1), last_piece)).alias("piece"),
         F.lit(0).cast("bigint").alias("position"),
     )

@@ -40,16 +40,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as Parquet to a new folder and return what was written."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def stage(rows: DataFrame, name: str) -> DataFrame:
+def stage(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
     Unlike a checkpoint, the table lets later steps read only the columns they need, and tells
     Spark its true size for choosing joins.
     """
-    return save(rows, scratch_path(rows.sparkSession, name))
+    return save(rows, scratch_path(rows.sparkSession, name), *partition_by)

@@ -1,51 +1,54 @@
 """CSV files as a table of records, read in parallel however large a file is.
 
 Spark's CSV reader gives a whole file to one task as soon as fields may hold line breaks, and
-binds all files to one header. Here files are read as splittable text instead. A line lies inside
-a quoted field exactly if an odd number of quotes precede it, so a running sum finds the record
-boundaries, and only the records that span lines are ever shuffled.
+binds all files to one header. Here files are read as splittable text instead.
 
-A very large file may be delivered in volumes: ``report.csv.vol1``, ``report.csv.vol2`` and so on
-continue ``report.csv``.
+On request, a very large file may be delivered in volumes: ``report.csv.vol1``,
+``report.csv.vol2`` and so on then continue ``report.csv``.
 """
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake import schemas
 from scanlake.folders import Location, literal_path
-from scanlake.functions.csv_fields import count_fields, has_odd_quotes, split_fields
-from scanlake.operators.frames import broadcast_if_small, empty_table
+from scanlake.functions.csv_fields import split_fields
+from scanlake.operators.frames import empty_table, local_table
 from scanlake.operators.ordering import running_sums
-from scanlake.scratch import checkpoint, stage
+from scanlake.sources.csv_boundaries import LEADING_RECORDS, cut_records
 from scanlake.sources.text_files import escaped_path, write_files
 
+log = logging.getLogger(__name__)
+
 LINES_PER_BLOCK = 1 << 15
-MIN_VOLUME_LINES, MAX_VOLUME_LINES = 1 << 15, 1 << 20
-MAX_RECORD_BYTES = 1 << 28
-"""A quoted field that is still open after this many bytes is taken for a stray quote."""
+LINES_PER_VOLUME = 1 << 17
 
-_ESCAPED_NAMES = "_ESCAPED_NAMES"
+_RESTORED = "_RESTORED"
 _VOLUME_SUFFIX = r"\.vol(-?[0-9]+)$"
+# What writers leave beside their output: markers, checksums and unfinished files.
+_BOOKKEEPING = re.compile(rf"/(_SUCCESS|{_RESTORED}|\.[^/]*\.crc|_draft-\w+|_temporary)(/|$)")
+_HIDDEN = re.compile(r"/(\.|_[^/=]*(/|$))")
 
 
 @dataclass(frozen=True)
 class CsvFiles:
     """Some CSV files, cut into records.
 
-    ``records`` has one row per record: ``filepath``, ``lineno`` and ``last_lineno`` (where it
-    starts and ends), ``text``, and ``width`` (its number of fields). ``paths`` lists every file,
-    also those that hold only empty lines.
+    ``records`` has one row per record: ``filepath``, ``recno`` (from 1), the file's ``split`` and
+    the ``lineno`` where it starts, ``last_lineno``, ``text``, and ``width`` (its number of fields).
+    ``leading`` has each file's first few, with the file's numbers of ``splits`` and ``records``.
+    ``paths`` lists every file, also those without a record.
     """
 
     records: DataFrame
+    leading: DataFrame
     paths: DataFrame
     delimiter: str
 
@@ -54,38 +57,34 @@ class CsvFiles:
         """A record's unquoted fields. This is the costly step, so apply it after any filter."""
         return split_fields("text", self.delimiter)
 
-    def first_records(self, skip: Column | int = 0, max_skip: int = 1) -> DataFrame:
-        """Each file's first record after ``skip`` others.
+    def headers(self, banner_records: Column | int = 0, max_banner_records: int = 1) -> DataFrame:
+        """Per file that has one: ``header_lineno`` and the ``header``, lower-cased without spaces.
 
-        ``skip`` may be an expression of ``filepath``, whose greatest value is then ``max_skip``.
+        ``banner_records`` precede the header. They may be an expression of ``filepath``, whose
+        greatest value is then ``max_banner_records``.
         """
-        places = self.records.select("filepath", "lineno")
-
-        def earliest(candidates: DataFrame) -> DataFrame:
-            per_file = candidates.groupBy("filepath").agg(F.min("lineno").alias("first"))
-            return stage(per_file, "first_records")
-
-        first, lineno = earliest(places), F.col("lineno")
-        for skipped in range(skip if isinstance(skip, int) else max_skip):
-            is_candidate = (lineno > F.col("first")) | (F.lit(skip) <= skipped)
-            first = earliest(places.join(first, "filepath").where(is_candidate))
-        return self.records.join(first.toDF(*places.columns), places.columns, "left_semi")
-
-    def headers(self, banner_records: Column | int = 0, max_banner_records: int = 1) -> DataFrame:
-        """``filepath``, ``header_lineno`` and the ``header`` names, lower-cased without spaces."""
+        most = banner_records if isinstance(banner_records, int) else max_banner_records
+        candidates = self.leading
+        if most >= LEADING_RECORDS:
+            candidates = self._beside(self.leading.where("recno = 1").select("filepath", "splits"))
         names = F.transform(self.fields, lambda name: F.replace(F.lower(name), F.lit(" ")))
-        return self.first_records(banner_records, max_banner_records).select(
-            "filepath", F.col("lineno").alias("header_lineno"), names.alias("header")
+        return candidates.where(F.col("recno") - 1 == banner_records).select(
+            "filepath", "splits", F.col("lineno").alias("header_lineno"), names.alias("header")
         )
 
     def below(self, headers: DataFrame) -> DataFrame:
         """The records after each header, with its columns; ``overlong`` ones are wider than it."""
         return (
-            self.records.join(headers, "filepath")
+            self._beside(headers)
             .where(F.col("lineno") > F.col("header_lineno"))
             .withColumn("overlong", F.col("width") > F.size("header"))
         )
 
+    def _beside(self, per_file: DataFrame) -> DataFrame:
+        """Join split by split, so that a huge file is no hot key."""
+        each_split = F.explode(F.sequence(F.lit(1), "splits"))
+        return self.records.join(per_file.withColumn("split", each_split), ["filepath", "split"])
+
 
 @dataclass(frozen=True)
 class FileSet:
@@ -94,105 +93,89 @@ class FileSet:
     spark: SparkSession
     paths: Sequence[str]
     name: Callable[[Column], Column]
+    volumes: bool = False
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str, subfolders: Sequence[str] | None = None) -> FileSet:
+    def at(
+        cls,
+        spark: SparkSession,
+        path: str,
+        subfolders: Sequence[str] | None = None,
+        volumes: bool = False,
+    ) -> FileSet:
         """A file, a folder, or those of its ``subfolders`` that exist, named relative to it."""
         location = Location(spark, path)
         base = str(location).rpartition("/")[0] if location.is_file() else str(location)
         paths = [str(location)]
         if subfolders is not None and location.exists():
             paths = [str(location / name) for name in subfolders if (location / name).exists()]
-        escaped_names = not location.is_file() and (location / _ESCAPED_NAMES).exists()
+        restored = not location.is_file() and (location / _RESTORED).exists()
 
         def relative(full_path: Column) -> Column:
             rest = F.substr(full_path, F.lit(len(base.rstrip("/")) + 2))
-            return F.url_decode(rest) if escaped_names else rest
+            return F.url_decode(rest) if restored else rest
 
-        return cls(spark, paths, relative)
+        return cls(spark, paths, relative, volumes or restored)
 
     def listing(self) -> DataFrame:
-        """The full ``path`` and the ``filepath`` of every non-empty file, without reading it."""
-        if not self.paths:
-            return empty_table(self.spark, {"path": "string", "filepath": "string"})
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        found = reader.load(list(map(literal_path, self.paths)))
-        return found.select("path", self._filepath(F.col("path")).alias("filepath"))
+        """The full ``path`` and the ``filepath`` of every file, without reading it.
+
+        Spark's readers skip empty files, and names that begin with ``_`` or ``.``. Both are
+        listed, and count as files without records.
+        """
+        found, hidden = [], []
+        for root in (Location(self.spark, path) for path in self.paths):
+            below = len(str(root).rpartition("/")[0] if root.is_file() else str(root))
+            paths = [path for path in root.files() if not _BOOKKEEPING.search(path, below)]
+            found += paths
+            hidden += [path for path in paths if _HIDDEN.search(path, below)]
+        if hidden:
+            log.warning("Spark cannot read %d hidden files, such as %s", len(hidden), hidden[0])
+        files = local_table(self.spark, {"path": "string"}, zip(found))
+        return files.withColumn("filepath", self._filepath(F.col("path")))
 
     def only(self, listed: DataFrame) -> FileSet:
-        """Narrow the set to some rows of its :meth:`listing`."""
+        """Narrow the set to some rows of its :meth:`listing`; Spark's readers take a list."""
         return replace(self, paths=sorted(row.path for row in listed.select("path").collect()))
 
     def read(self, delimiter: str = ",") -> CsvFiles:
-        """Read the files once, and without shuffling their lines.
-
-        Each task counts lines and odd lines as it reads. One row per split then says how to shift
-        those counts so that they run through the whole file.
-        """
+        """Read the files once, and without shuffling their lines."""
         if not self.paths:
             return from_lines(empty_table(self.spark, schemas.CSV_LINES), delimiter)
         text = self.spark.read.text(
             list(map(literal_path, self.paths)), lineSep="\n", recursiveFileLookup=True
         )
-        split = ["file_path", "file_block_start"]
-        lines = text.select(*(f"_metadata.{name}" for name in split), F.col("value").alias("line"))
-        counts = {"lineno": F.monotonically_increasing_id(), "odd_before": _earlier_in_task("odd")}
-        lines = _measured(_examined(lines, delimiter), delimiter)
-        lines = stage(lines.withColumns(counts), "lines")
-
-        path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
+        path = F.url_decode(F.replace(F.col("source"), F.lit("+"), F.lit("%2B")))
         volume = F.zeroifnull(F.regexp_extract(path, _VOLUME_SUFFIX, 1).try_cast("bigint"))
-        earlier_splits = (
-            Window.partitionBy("filepath")
-            .orderBy(volume, "file_block_start")
-            .rowsBetween(Window.unboundedPreceding, -1)
+        lines = text.select("_metadata.file_path", "_metadata.file_block_start", "value")
+        records = cut_records(
+            lines.toDF("source", "start", "line"), delimiter, self._filepath(path), volume
         )
-
-        def shift(total: str, first: str) -> Column:
-            return F.zeroifnull(F.sum(total).over(earlier_splits)) - F.col(first)
-
-        splits = checkpoint(
-            lines.groupBy(*split)
-            .agg(
-                F.count("*").alias("lines"),
-                F.sum("odd").alias("odd_lines"),
-                *(F.min(name).alias(name) for name in counts),
-            )
-            .withColumn("filepath", self._filepath(path))
-            .select(
-                *split,
-                "filepath",
-                (shift("lines", "lineno") + 1).alias("lineno_shift"),
-                shift("odd_lines", "odd_before").alias("odd_before_shift"),
-            )
-        )
-        placed = lines.join(broadcast_if_small(splits), split).withColumns(
-            {name: F.col(name) + F.col(f"{name}_shift") for name in counts}
-        )
-        return _assemble(placed, splits.select("filepath").distinct(), delimiter)
+        paths = self.listing().select("filepath")
+        return CsvFiles(*records, paths.distinct(), delimiter)
 
     def _filepath(self, path: Column) -> Column:
-        return self.name(F.regexp_replace(path, _VOLUME_SUFFIX, ""))
+        return self.name(F.regexp_replace(path, _VOLUME_SUFFIX, "") if self.volumes else path)
 
 
 def from_lines(lines: DataFrame, delimiter: str = ",") -> CsvFiles:
     """Read files that are stored as an unordered table of (``filepath``, ``lineno``, ``line``)."""
-    counted = _running_sums_by_line(_examined(lines, delimiter), odd_so_far=F.col("odd"))
-    placed = counted.withColumn("odd_before", F.col("odd_so_far") - F.col("odd")).drop("odd_so_far")
-    placed = stage(_measured(placed, delimiter), "lines")
-    return _assemble(placed, placed.select("filepath").distinct(), delimiter)
+    blocks = (
+        lines.select("filepath", F.floor(F.col("lineno") / LINES_PER_BLOCK), "lineno", "line")
+        .toDF("source", "start", "lineno", "line")
+        .repartition("source", "start")
+        .sortWithinPartitions("source", "lineno")
+    )
+    records = cut_records(blocks, delimiter, F.col("source"), F.lit(0))
+    return CsvFiles(*records, lines.select("filepath").distinct(), delimiter)
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_volume: int | None = None) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_PER_VOLUME) -> None:
     """Write a table of lines back as the files that it describes.
 
-    Long files are written in volumes, by default small enough to give every core several. Names
-    are percent-encoded where need be, and a marker file tells :class:`FileSet` to decode them.
+    Long files are written in volumes, and names are percent-encoded where need be. A marker file
+    tells :class:`FileSet` to undo both.
     """
-    spark = lines.sparkSession
-    if lines_per_volume is None:
-        even_share = lines.count() // (4 * spark.sparkContext.defaultParallelism)
-        lines_per_volume = min(max(even_share, MIN_VOLUME_LINES), MAX_VOLUME_LINES)
     volume = F.floor(F.col("lineno") / lines_per_volume)
     suffix = F.when(F.col("volume") == 0, "").otherwise(F.concat(F.lit(".vol"), "volume"))
     # Any ending but .csv could be taken for a compression format or a volume number.
@@ -203,7 +186,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_volume: int | None =
         file_key=["filepath", "volume"],
         path=F.concat(name, suffix),
     )
-    Location(spark, folder).publish(_ESCAPED_NAMES, "")
+    Location(lines.sparkSession, folder).publish(_RESTORED, "")
 
 
 def file_of(name: str) -> str:
@@ -212,66 +195,6 @@ def file_of(name: str) -> str:
 
 
 def numbered(records: DataFrame, name: str) -> DataFrame:
-    """Number each file's records from 1, in ``lineno`` order."""
-    return _running_sums_by_line(records, **{name: F.lit(1)})
-
-
-def _running_sums_by_line(rows: DataFrame, **amounts: Column) -> DataFrame:
-    blocked = rows.withColumn("block", F.floor(F.col("lineno") / LINES_PER_BLOCK))
-    return running_sums(blocked, ["filepath"], "block", "lineno", **amounts).drop("block")
-
-
-def _earlier_in_task(amount: str) -> Column:
-    """The sum of an amount over the rows that the same task has read before."""
-
-    @F.pandas_udf("bigint")
-    def earlier(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        total = 0
-        for amounts in batches:
-            yield total + amounts.cumsum() - amounts
-            total += amounts.sum()
-
-    return earlier.asNondeterministic()(amount)
-
-
-def _examined(lines: DataFrame, delimiter: str) -> DataFrame:
-    """Turn ``line`` into ``text`` without a trailing CR; ``odd`` if it opens or closes a quote."""
-    line = F.col("line")
-    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    odd = has_odd_quotes("text", delimiter).cast("bigint")
-    return lines.withColumn("text", bare).withColumn("odd", odd).drop("line")
-
-
-def _measured(rows: DataFrame, delimiter: str) -> DataFrame:
-    return rows.withColumn("width", count_fields("text", delimiter))
-
-
-def _assemble(lines: DataFrame, paths: DataFrame, delimiter: str) -> CsvFiles:
-    # Odd lines come in pairs: one opens a record of several lines, and the next one ends it.
-    in_span = (F.col("odd") == 1) | (F.col("odd_before") % 2 == 1)
-    spans = lines.where(in_span).withColumn("span", F.shiftright("odd_before", 1))
-    joined = stage(_measured(_join_spans(spans), delimiter), "long_records")
-    single = lines.where(~in_span).withColumn("last_lineno", F.col("lineno"))
-    records = single.select(*joined.columns).union(joined)
-    return CsvFiles(records.where(F.col("width") > 0), paths, delimiter)
-
-
-def _join_spans(lines: DataFrame) -> DataFrame:
-    """Join the lines of each span. Those after a stray quote stay records of their own."""
-    stray = (
-        lines.groupBy("filepath", "span")
-        .agg(F.sum("odd").alias("ends"), F.sum(F.octet_length("text") + 1).alias("bytes"))
-        .where((F.col("ends") < 2) | (F.col("bytes") > MAX_RECORD_BYTES))
-    )
-    own_record = F.when(F.isnotnull("ends"), F.col("lineno"))
-    in_order = F.sort_array(F.collect_list(F.struct("lineno", "text")))
-    return (
-        lines.join(stray, ["filepath", "span"], "left")
-        .groupBy("filepath", "span", own_record.alias("own_record"))
-        .agg(
-            F.min("lineno").alias("lineno"),
-            F.max("lineno").alias("last_lineno"),
-            F.array_join(in_order["text"], "\n").alias("text"),
-        )
-        .drop("span", "own_record")
-    )
+    """Number some of each file's records from 1, in ``lineno`` order."""
+    blocked = records.withColumn("block", F.floor(F.col("lineno") / LINES_PER_BLOCK))
+    return running_sums(blocked, ["filepath"], "block", "lineno", **{name: F.lit(1)}).drop("block")

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.text import missing_to_null
 from scanlake.scratch import stage
-from scanlake.sources.csv_files import CsvFiles, FileSet
+from scanlake.sources.csv_files import CsvFiles, FileSet, numbered
 from scanlake.sources.csv_reports import data_rows, with_cells
 
+ORIGIN = "row origin"
+"""Header names lose their spaces, so none can be this one."""
+
 
 def infer_schemas(files: CsvFiles, banner_records: Column | int = 0) -> DataFrame:
     """The ``datatype`` of each column of each file, and how many of its cells are filled.
@@ -17,37 +20,77 @@ def infer_schemas(files: CsvFiles, banner_records: Column | int = 0) -> DataFram
     A column is 'bigint' if every cell is a whole number, 'double' if every cell is a decimal
     number or missing, and otherwise 'string', as it also is in a file without data rows.
     """
-    return _column_types(files, stage(files.headers(banner_records), "headers"))
+    columns = _cell_counts(files, stage(files.headers(banner_records), "headers"))
+    return columns.select(
+        "filepath",
+        "position",
+        "columnname",
+        _datatype(F.col("cells")).alias("datatype"),
+        F.zeroifnull("filled").alias("filled_cells"),
+        F.zeroifnull(F.col("cells") - F.col("filled")).alias("missing_cells"),
+    )
 
 
 def read_csv(
-    spark: SparkSession, path: str, banner_records: int = 0, delimiter: str = ","
+    spark: SparkSession,
+    path: str,
+    banner_records: int = 0,
+    delimiter: str = ",",
+    with_origin: bool = False,
 ) -> DataFrame:
-    """Read the files at ``path`` as one table with inferred types, matching columns by name.
+    """Read the files at ``path`` as one table, matching columns by name.
 
-    A column gets the widest type that any file needs for it. Overlong records are left out.
+    Types are inferred as by :func:`infer_schemas`, but over all files, and a column that a file
+    lacks is missing throughout it. A name repeated in a header becomes ``name.1``, ``name.2`` and
+    so on. Overlong records are left out. ``with_origin`` puts a column ``ORIGIN`` first, with the
+    ``filepath`` and the ``rowno`` from 1.
     """
     files = FileSet.at(spark, path).read(delimiter)
-    headers = stage(files.headers(banner_records), "headers")
-    has_rows = F.col("filled_cells") + F.col("missing_cells") > 0
-    # The type names happen to sort from narrow to wide.
-    widest = F.coalesce(F.max(F.when(has_rows, F.col("datatype"))), F.lit("string"))
+    headers = stage(files.headers(banner_records).withColumn("header", _told_apart()), "headers")
+    counts = stage(_cell_counts(files, headers), "cell_counts")
+    all_rows = counts.where("position = 1").agg(F.sum("cells")).scalar()
     columns = (
-        _column_types(files, headers)
-        .groupBy("columnname")
-        .agg(widest.alias("datatype"), F.min(F.struct("filepath", "position")).alias("first_seen"))
-        .orderBy("first_seen")
+        counts.groupBy("columnname")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("filled", "integers", "numbers")),
+            F.min(F.struct("filepath", "position")).alias("first_seen"),
+        )
+        .select("first_seen", "columnname", _datatype(all_rows))
         .collect()
     )
-    rows = data_rows(files, headers, [column.columnname for column in columns])
+    kinds = {name: kind for _, name, kind in sorted(columns)}
+    rows, origin = data_rows(files, headers, list(kinds)), []
+    if with_origin:
+        rows, origin = numbered(rows, "rowno"), [F.struct("filepath", "rowno").alias(ORIGIN)]
     # Header names can be anything, so they are only given once the cells are in place.
-    slots = [f"cell{number}" for number in range(len(columns))]
+    slots = [f"cell{number}" for number in range(len(kinds))]
     return with_cells(files, rows, slots).select(
-        *(F.col(slot).cast(kind).alias(name) for slot, (name, kind, _) in zip(slots, columns))
+        *origin, *(F.col(slot).cast(kinds[name]).alias(name) for slot, name in zip(slots, kinds))
     )
 
 
-def _column_types(files: CsvFiles, headers: DataFrame) -> DataFrame:
+def _told_apart() -> Column:
+    """The ``header``, with the lowest free number after each name that it has had before."""
+
+    def add(names: Column, name: Column) -> Column:
+        numbers = F.sequence(F.lit(1), F.size("header"))
+        variants = F.transform(numbers, lambda number: F.concat_ws(".", name, number))
+        free = F.array_except(variants, F.concat(names, "header"))[0]
+        return F.array_append(names, F.when(F.array_contains(names, name), free).otherwise(name))
+
+    return F.aggregate("header", F.array().cast("array<string>"), add)
+
+
+def _datatype(cells: Column) -> Column:
+    return (
+        F.when(F.col("integers") == cells, "bigint")
+        .when(F.isnotnull(cells) & F.col("numbers").eqNullSafe(F.col("filled")), "double")
+        .otherwise("string")
+    )
+
+
+def _cell_counts(files: CsvFiles, headers: DataFrame) -> DataFrame:
+    """Per file and header field, its cells of each kind; null in a file without data rows."""
     padded = F.concat(files.fields, F.array_repeat(F.lit(""), F.size("header") - F.col("width")))
     cell = F.col("cell")
     is_integer = cell.rlike(r"\A[+-]?[0-9]+\z") & cell.try_cast("bigint").isNotNull()
@@ -64,17 +107,6 @@ def _column_types(files: CsvFiles, headers: DataFrame) -> DataFrame:
             F.count_if(cell.rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z")).alias("numbers"),
         )
     )
-    datatype = (
-        F.when(F.col("integers") == F.col("cells"), "bigint")
-        .when(F.col("numbers") == F.col("filled"), "double")
-        .otherwise("string")
-    )
-    columns = headers.select("filepath", F.posexplode("header"))
-    return columns.join(counts, ["filepath", "pos"], "left").select(
-        "filepath",
-        (F.col("pos") + 1).alias("position"),
-        F.col("col").alias("columnname"),
-        datatype.alias("datatype"),
-        F.zeroifnull("filled").alias("filled_cells"),
-        F.zeroifnull(F.col("cells") - F.col("filled")).alias("missing_cells"),
-    )
+    columns = headers.select("filepath", F.posexplode("header").alias("pos", "columnname"))
+    counted = columns.join(counts, ["filepath", "pos"], "left")
+    return counted.withColumn("position", F.col("pos") + 1)

@@ -12,7 +12,8 @@ from scanlake import schemas
 from scanlake.folders import Location
 from scanlake.functions.text import missing_to_null, or_empty, text_array
 from scanlake.layouts import TIMESTAMP, Layout
-from scanlake.operators.reports import read_cell
+from scanlake.operators.frames import union_all
+from scanlake.operators.reports import read_cell, typed
 from scanlake.scratch import stage
 from scanlake.sources.csv_files import CsvFiles, FileSet, file_of, numbered
 
@@ -46,8 +47,9 @@ class ReportFiles:
         """The files without a valid header, and what is wrong with it."""
         return self._headers.where(~F.col("valid")).select("filepath", *_HEADER_FAULTS)
 
-    def log_refusals(self) -> None:
-        for refusal in self.refused().toLocalIterator():
+    def log_refusals(self, most: int = 100) -> None:
+        """Warn of the first few of :meth:`refused`."""
+        for refusal in self.refused().orderBy("filepath").take(most):
             log.warning("Refused for its header: %s", refusal.asDict())
 
     def checks(self) -> DataFrame:
@@ -69,20 +71,39 @@ class ReportFiles:
             .select("filepath", *_HEADER_FAULTS, *tallies, accepted.alias("accepted"))
         )
 
+    def with_rows(self) -> DataFrame:
+        """``filename`` and ``layout`` of the files that have a valid header and a data row.
+
+        A file is searched only if its leading records leave that open.
+        """
+        fits = (F.col("lineno") > F.col("header_lineno")) & (F.col("width") <= F.size("header"))
+        files = stage(
+            self._files.leading.drop("splits")
+            .join(self._valid(), "filepath")
+            .groupBy(*self._valid().columns)
+            .agg(F.bool_or(fits).alias("found"), (F.max("records") > F.max("recno")).alias("more")),
+            "files_with_rows",
+        )
+        searched = self._files.below(files.where("more AND NOT found")).where("NOT overlong")
+        either = (rows.select("filepath", "layout") for rows in (files.where("found"), searched))
+        return union_all(either).distinct().toDF("filename", "layout")
+
     def cells(self, layout: Layout) -> DataFrame:
-        """One layout's data rows as the loaders take them: text cells, ordered by ``rowno``."""
+        """One layout's data rows as the loaders take them: text cells, ordered by ``rowno``.
+
+        Here and in :meth:`rows`, a ``rowno`` that the layout declares itself takes precedence.
+        """
         names = list(layout.columns)
         rows = with_cells(self._files, data_rows(self._files, self._valid(layout), names), names)
-        return rows.withColumnsRenamed({"filepath": "filename", "lineno": "rowno"})
+        position = [] if "rowno" in names else [F.col("lineno").alias("rowno")]
+        return rows.select(F.col("filepath").alias("filename"), *position, *names)
 
     def rows(self, layout: Layout) -> DataFrame:
         """One layout's data rows with their declared types, numbered from 1 in each file."""
         names = list(layout.columns)
         rows = numbered(data_rows(self._files, self._valid(layout), names), "rowno")
-        cells = with_cells(self._files, rows, names).select("filepath", "rowno", *names)
-        return cells.withColumns(
-            {name: read_cell(F.col(name), kind) for name, kind in layout.parsed_columns.items()}
-        )
+        shown = dict.fromkeys(["filepath", "rowno", *names])
+        return typed(with_cells(self._files, rows, names).select(*shown), layout)
 
     def overlong_records(self) -> DataFrame:
         """Quarantine rows for the records that have more fields than their valid header."""
@@ -103,7 +124,8 @@ class ReportFiles:
             )
 
         def reason(kind: str) -> Column:
-            unreadable = (F.col("kind") == kind) & read_cell(F.col("cell"), kind).isNull()
+            value = self._by_layout(lambda layout: read_cell(F.col("cell"), kind, layout))
+            unreadable = (F.col("kind") == kind) & value.isNull()
             return F.when(unreadable, _BAD_CELL_REASONS.get(kind, "BAD_VALUE"))
 
         kinds = {kind for layout in self._layouts for kind in layout.parsed_columns.values()}
@@ -166,14 +188,15 @@ def read_report_folder(
     return ReportFiles(FileSet.at(spark, path, subfolders).read(), layouts)
 
 
-def read_listed_reports(manifest: DataFrame, layout: Layout) -> ReportFiles:
+def read_listed_reports(manifest: DataFrame, layout: Layout, volumes: bool = False) -> ReportFiles:
     """The reports that a manifest lists by ``directory`` and ``filename``, if they exist."""
     spark, paths = manifest.sparkSession, []
     listed = set(manifest.select("directory", "filename").collect())
     for directory in {directory for directory, _ in listed}:
-        found = Location(spark, directory).names()
-        paths += [f"{directory}/{name}" for name in found if (directory, file_of(name)) in listed]
-    files = FileSet(spark, paths, name=lambda path: F.substring_index(path, "/", -1))
+        for name in Location(spark, directory).names():
+            if (directory, file_of(name) if volumes else name) in listed:
+                paths.append(f"{directory}/{name}")
+    files = FileSet(spark, paths, lambda path: F.substring_index(path, "/", -1), volumes)
     return ReportFiles(files.read(), layout)
 
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,19 +45,56 @@ def escaped_path(path: ColumnOrName) -> Column:
     return F.when(is_plain, path).otherwise(escaped)
 
 
-def write_files(lines: DataFrame, folder: str, file_key: Sequence[str], path: Column) -> int:
+def write_files(
+    lines: DataFrame,
+    folder: str,
+    file_key: Sequence[str],
+    path: Column,
+    file_system: SubTreeFileSystem | None = None,
+) -> None:
     """Write one file per ``file_key``, with each row's ``line`` in ``position`` order.
 
     ``path`` names a file from its key. ``folder`` must not exist yet, and gets a ``_SUCCESS`` file
     at the end. Each file is streamed by one task, so callers bound its size. It takes its name
-    only when it is complete, which makes a retried or speculative task harmless. Returns the
-    number of files.
+    only when it is complete, which makes a retried or speculative task harmless.
+
+    Spark's writer is used, with the session's credentials, and the files are then renamed one by
+    one. Tasks name their files themselves on a mounted disk, or given a PyArrow ``file_system``
+    rooted at ``folder``; pass one when there are very many files.
     """
     target = Location(lines.sparkSession, folder)
     if target.exists():
         raise FileExistsError(f"{target} already exists")
-    uri = re.sub("^s3[an]:", "s3:", target.uri)
+    if file_system is not None:
+        _check_same_folder(target, file_system)
+    elif target.uri.startswith("file:"):
+        disk, root = FileSystem.from_uri(target.uri)
+        file_system = SubTreeFileSystem(root, disk)
+    named = lines.repartition(*file_key).withColumn("path", path)
+    if file_system is None:
+        _write_and_rename(named.sortWithinPartitions("path", "position"), target)
+    else:
+        _write_directly(named.sortWithinPartitions(*file_key, "position"), file_system)
+    target.publish("_SUCCESS", "")
+
+
+def _check_same_folder(target: Location, file_system: SubTreeFileSystem) -> None:
+    with target.draft_folder() as draft:
+        draft.publish("probe", "")
+        if not file_system.get_file_info(f"{str(draft).rpartition('/')[2]}/probe").is_file:
+            raise ValueError(f"The file system is not rooted at {target}")
 
+
+def _write_and_rename(ordered: DataFrame, target: Location) -> None:
+    with target.draft_folder() as draft:
+        ordered.select("path", "line").write.partitionBy("path").text(str(draft), "none")
+        for name in draft.names():
+            if name.startswith("path="):
+                written = (draft / name).last_matching("part-*")
+                written.move_to(target / f"./{unquote(name.removeprefix('path='))}")
+
+
+def _write_directly(ordered: DataFrame, file_system: SubTreeFileSystem) -> None:
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
         for batch in batches:
             runs = pc.run_end_encode(batch["path"])
@@ -66,23 +103,16 @@ def write_files(lines: DataFrame, folder: str, file_key: Sequence[str], path: Co
             yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in texts))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
+        store, root = file_system.base_fs, file_system.base_path
         for path, texts in groupby(stretches(batches), key=itemgetter(0)):
-            parent = f"{root}/{path}".rpartition("/")[0]
+            parent = f"{root}{path}".rpartition("/")[0]
             draft = f"{parent}/_draft-{uuid.uuid4().hex}"
-            file_system.create_dir(parent)
-            with file_system.open_output_stream(draft, compression=None) as stream:
+            store.create_dir(parent)
+            with store.open_output_stream(draft, compression=None) as stream:
                 for _, text in texts:
                     stream.write(text)
-            file_system.move(draft, f"{root}/{path}")
+            store.move(draft, f"{root}{path}")
             yield pa.record_batch({"path": [path]})
 
-    written = (
-        lines.repartition(*file_key)
-        .sortWithinPartitions(*file_key, "position")
-        .select(path.alias("path"), F.concat("line", F.lit("\n")).alias("line"))
-        .mapInArrow(write, "path string")
-        .count()
-    )
-    target.publish("_SUCCESS", "")
-    return written
+    terminated = ordered.select("path", F.concat("line", F.lit("\n")).alias("line"))
+    terminated.mapInArrow(write, "path string").write.format("noop").mode("append").save()

@@ -1,12 +1,15 @@
-"""Reading and splitting CSV, against Python's own reader. Malformed text here is made up."""
+"""Reading and splitting CSV, against the standard library. Malformed text here is made up."""
 
 import csv
 import gzip
 import io
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 from random import Random
 
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from scanlake import QID, R7, schemas
 from scanlake.plans import exports
@@ -22,7 +25,7 @@ def records_of(files):
     return rows_of(files.records.select("filepath", "lineno", "last_lineno", files.fields, "width"))
 
 
-def python_records(name, text, delimiter=","):
+def standard_records(name, text, delimiter=","):
     reader, start = csv.reader(io.StringIO(text), delimiter=delimiter), 1
     for fields in reader:
         if fields:
@@ -52,7 +55,7 @@ def pieces_in(folder, delimiter=","):
 def test_records_are_the_same_wherever_files_are_cut(spark, tmp_path, delimiter):
     random = Random(delimiter)
     texts = {f"file {size}+ü.csv": random_text(random, size, delimiter) for size in (3, 40, 400)}
-    expected = [row for item in sorted(texts.items()) for row in python_records(*item, delimiter)]
+    expected = [row for item in sorted(texts.items()) for row in standard_records(*item, delimiter)]
     tiny_splits = {
         "spark.sql.files.maxPartitionBytes": "700",
         "spark.sql.files.openCostInBytes": "0",
@@ -63,6 +66,71 @@ def test_records_are_the_same_wherever_files_are_cut(spark, tmp_path, delimiter)
     assert records_of(files) == expected
 
 
+def read_in_splits(spark, folder, size):
+    splitting = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": "0"}
+    with defaults(spark, splitting):
+        return FileSet.at(spark, folder).read()
+
+
+def test_quotes_in_any_place_are_read_as_by_the_standard_library(spark, tmp_path):
+    random, texts = Random(7), {}
+    for name in range(12):
+        noise = "".join(random.choices(['"', '"', ",", "a", "\n", "\nplain\n" * name], k=150))
+        # The last line ends any open field, and opens none.
+        texts[f"{name}.csv"] = noise + '\nz"z\n'
+    expected = [row for item in sorted(texts.items()) for row in standard_records(*item)]
+    files = read_in_splits(spark, write_text_files(tmp_path, texts), "190")
+    assert records_of(files) == expected
+    numbers = rows_of(files.records, "filepath", "lineno", "recno")
+    assert [n for *_, n in numbers] == [
+        n for _, rows in groupby(expected, itemgetter(0)) for n, _ in enumerate(rows, 1)
+    ]
+
+
+@pytest.mark.parametrize("split_size", ["300", "1m"])
+def test_inch_marks_at_the_end_of_fields_lose_no_row(spark, tmp_path, split_size):
+    titles = ['Monitor 27"' if n in (50, 941) else "Mouse" for n in range(1000)]
+    text = "".join(f"{title},{n}\n" for n, title in enumerate(titles))
+    files = read_in_splits(spark, write_text_files(tmp_path, {"f.csv": text}), split_size)
+    assert [row[3] for row in records_of(files)] == [[t, str(n)] for n, t in enumerate(titles)]
+
+
+def test_lines_after_an_unclosed_quote_are_numbered_and_split_as_records(spark, tmp_path):
+    text = 'h\n"a\nb"\n"open\n\n' + "x\n" * 40
+    files = read_in_splits(spark, write_text_files(tmp_path / "in", {"f.csv": text}), "16")
+    exports.split_files(files, str(tmp_path / "out"), row_limit=20)
+    assert pieces_in(tmp_path / "out" / "f.csv") == {
+        "output_1.csv": [["h"], ["a\nb"], ['"open']] + [["x"]] * 18,
+        "output_2.csv": [["h"]] + [["x"]] * 20,
+        "output_3.csv": [["h"]] + [["x"]] * 2,
+    }
+
+
+def test_volumes_are_joined_only_on_request(spark, tmp_path):
+    folder = write_text_files(tmp_path, {"x": "a\n", "x.vol1": "b\n"})
+    for volumes, expected in [(False, ["x", "x.vol1"]), (True, ["x", "x"])]:
+        files = FileSet.at(spark, folder, volumes=volumes).read()
+        assert [row[0] for row in records_of(files)] == expected
+
+
+def test_pieces_reach_a_store_that_only_the_session_knows(spark, tmp_path):
+    source = write_text_files(tmp_path / "in", {"a b%1.csv": "h\n3\n2\n1\n"})
+    (store := tmp_path / "store").mkdir()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.pieces.link./in", store.as_uri())
+    files = FileSet.at(spark, source).read()
+
+    def split_into(name, rooted_at=None):
+        reached = rooted_at and SubTreeFileSystem(str(store / rooted_at), LocalFileSystem())
+        exports.split_files(files, f"viewfs://pieces/in/{name}", 2, file_system=reached)
+        assert {path.name for path in (store / name).glob("[!.]*")} == {"a+b%251.csv", "_SUCCESS"}
+        return {path.name: path.read_text() for path in (store / name).glob("*/output*")}
+
+    expected = {"output_1.csv": "h\n3\n2\n", "output_2.csv": "h\n1\n"}
+    assert split_into("renamed") == split_into("direct", rooted_at="direct") == expected
+    with pytest.raises(ValueError, match="not rooted"):
+        split_into("refused", rooted_at="elsewhere")
+
+
 def test_a_very_long_field_is_read_whole(spark, tmp_path):
     field = 'a "quoted", line\n' * 20_000
     text = '1,"' + field.replace('"', '""') + '"\n2,b'
@@ -80,7 +148,7 @@ def test_stray_quotes_do_not_swallow_other_records(spark, tmp_path):
 def test_compressed_files_and_byte_order_marks_are_read(spark, tmp_path):
     (tmp_path / "f.csv.gz").write_bytes(gzip.compress("a,b\r\n1,2\r\n".encode("utf-8-sig")))
     files = FileSet.at(spark, str(tmp_path / "f.csv.gz")).read()
-    assert records_of(files) == list(python_records("f.csv.gz", "a,b\n1,2\n"))
+    assert records_of(files) == list(standard_records("f.csv.gz", "a,b\n1,2\n"))
 
 
 def test_restored_files_read_back_under_any_name_and_stay_in_their_folder(spark, tmp_path):
@@ -91,7 +159,7 @@ def test_restored_files_read_back_under_any_name_and_stay_in_their_folder(spark,
     csv_files.restore_files(frame(spark, schemas.CSV_LINES, lines), str(folder), lines_per_volume=3)
 
     assert list(tmp_path.iterdir()) == [folder]
-    expected = [row for name in sorted(names) for row in python_records(name, "\n".join(text))]
+    expected = [row for name in sorted(names) for row in standard_records(name, "\n".join(text))]
     assert records_of(FileSet.at(spark, str(folder)).read()) == expected
 
 
@@ -119,6 +187,19 @@ def test_types_are_inferred_from_all_files_and_values(spark, tmp_path):
     assert rows_of(rows) == [(1, 2.0, "3"), (2, 4.0, None), (3, None, "x")]
 
 
+def test_repeated_names_stay_apart_and_absent_columns_are_missing(spark, tmp_path):
+    banner = "banner\n" * 5
+    texts = {"a.csv": banner + "n,N,n.1,n\n1,2,3,x\n1,2,3,4,5\n", "b.csv": banner + "n\n\n7\n"}
+    rows = read_csv(spark, write_text_files(tmp_path, texts), banner_records=5, with_origin=True)
+    assert rows.dtypes[1:] == [
+        ("n", "bigint"),
+        ("n.2", "double"),
+        ("n.1", "double"),
+        ("n.3", "string"),
+    ]
+    assert rows_of(rows) == [(("a.csv", 1), 1, 2.0, 3.0, "x"), (("b.csv", 1), 7, None, None, None)]
+
+
 @pytest.mark.parametrize(
     "data_rows, keep_headers, sizes",
     [(6, True, [3, 3]), (7, True, [3, 3, 1]), (6, False, [3, 3, 1]), (0, True, [0])],

@@ -17,6 +17,20 @@ CASES = {
             **dict.fromkeys(["2021-01-15", "2021-01-15 10:00:00\n", "0000-01-01 00:00:00", ""]),
         },
     ),
+    "dates in further formats": (
+        lambda value: times.parse_timestamp(
+            value, ["yyyy-MM-dd'T'HH:mm:ss.SSS", "dd.MM.yyyy", "d MMM yyyy h:mm a", "d/M/yyyy H:mm"]
+        ),
+        {
+            "2024-03-10T02:30:00.25": at("2024-03-10 02:30:00.250"),
+            "10.03.2024": at("2024-03-10"),
+            "9 MAR 2024 12:05 am": at("2024-03-09 00:05"),
+            "9 Dec 2024 1:05 PM": at("2024-12-09 13:05"),
+            "1/5/2021 3:04": at("2021-05-01 03:04"),
+            "2021-01-15 10:00:00": at("2021-01-15 10:00"),
+            **dict.fromkeys(["30.02.2024", "10x03x2024", "10.03.0000", "1/1/2021 24:00", ""]),
+        },
+    ),
     "formatted dates": (
         lambda value: times.format_timestamp(times.parse_timestamp(value), "NaT"),
         {
@@ -63,3 +77,9 @@ def test_expression(spark, case):
     kind = "bigint" if isinstance(next(iter(expected)), int) else "string"
     values = frame(spark, {"value": kind}, [(value,) for value in expected])
     assert dict(values.select("value", expression("value")).collect()) == expected
+
+
+@pytest.mark.parametrize("pattern", ["yy-MM-dd", "yyyy-mm-dd", "yyyy-MM-dd h:mm", "d d MM yyyy"])
+def test_an_unusable_date_format_is_refused(pattern):
+    with pytest.raises(ValueError, match=pattern):
+        times.translate_format(pattern)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scanlake import schemas
 from scanlake.operators import components, ledger
+from scanlake.operators.frames import salted_join
 from scanlake.operators.ordering import number_rows, running_sums
 from scanlake.operators.splitting import assign_pieces
 from scanlake.plans import maintenance
@@ -43,6 +44,17 @@ def test_running_sums_carry_over_blocks(spark):
     assert totals == [*accumulate(amounts["a"]), *accumulate(amounts["b"])]
 
 
+def test_a_salted_join_spreads_a_hot_key_without_sparks_help(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, nullif(id, 3), -1) AS key")
+    per_key = spark.range(-1, 10).selectExpr("id AS key", "id * 2 AS value")
+    unaided = {**MANY_PARTITIONS, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with defaults(spark, unaided | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = salted_join(rows, per_key, ["key"], ["id"], "left")
+        assert rows_of(joined) == rows_of(rows.join(per_key, "key", "left"))
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("value")).collect()
+    assert max(count for _, count in tasks) < 4000
+
+
 def test_long_chains_and_popular_tokens_connect(spark):
     random = Random(2)
     links = [(n + step, n) for n in range(150) for step in (0, 1)]

@@ -50,9 +50,9 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
-def test_reports_prune_columns_and_need_no_broadcast_or_python(spark, plan_of, report, monkeypatch):
+def test_reports_prune_columns_and_need_no_broadcast_or_udf(spark, plan_of, report, monkeypatch):
     # Without checkpoints and staged tables, one plan shows all the work from the scans onward.
-    monkeypatch.setattr(scratch, "save", lambda rows, path: rows)
+    monkeypatch.setattr(scratch, "save", lambda rows, *_: rows)
     monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
     with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(report(spark, data_dir("sf0.001")))
