@@ -5,14 +5,18 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import re
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scanlake import schemas
 from scanlake.analytics import audit
-from scanlake.layouts import QID, R7, SNAPSHOT
+from scanlake.functions.times import translate_format
+from scanlake.layouts import QID, R7, Layout, as_snapshot
 from scanlake.operators.frames import conform
 from scanlake.plans import csv_loading, exports, inventory, maintenance, publishing
 from scanlake.session import build_session
@@ -30,56 +34,63 @@ _INVENTORY_WRITERS = {
 
 def validate(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Say for each report under qid/, r7/ and snapshot/ whether it could be loaded."""
-    return read_report_folder(spark, given.reports, [QID, R7, SNAPSHOT]).checks()
+    qid, r7 = _layouts(given)
+    return read_report_folder(spark, given.reports, [qid, r7, as_snapshot(qid)]).checks()
 
 
 def load(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Load the new reports under qid/ and r7/."""
-    warehouse = Warehouse(spark, given.warehouse)
+    warehouse = _warehouse(spark, given)
     return csv_loading.load_folder(warehouse, given.reports, given.run_time, given.reload).files
 
 
 def load_manifest(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Load the reports that a manifest CSV lists."""
     manifest = _read_manifest(spark, given.manifest)
-    return csv_loading.load_listed_files(Warehouse(spark, given.warehouse), manifest).files
+    return csv_loading.load_listed_files(_warehouse(spark, given), manifest).files
 
 
 def load_snapshots(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Load the new reports under snapshot/, rotating the current table into the previous one."""
     return csv_loading.load_snapshot_folder(
-        Warehouse(spark, given.warehouse), given.reports, given.run_time, given.reload, given.resume
+        _warehouse(spark, given), given.reports, given.run_time, given.reload, given.resume
     )
 
 
 def resume(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Finish the stopped loads of reports under qid/ and r7/."""
-    return csv_loading.resume_folder(Warehouse(spark, given.warehouse), given.reports).files
+    return csv_loading.resume_folder(_warehouse(spark, given), given.reports).files
 
 
 def publish(spark: SparkSession, given: argparse.Namespace) -> None:
     """Upsert host names and vulnerability titles from the QID reports that a manifest lists."""
     manifest = _read_manifest(spark, given.manifest)
-    publishing.publish_lookups(Warehouse(spark, given.warehouse), manifest)
+    publishing.publish_lookups(_warehouse(spark, given), manifest)
 
 
 def reconcile(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Compare the ledger with what the QID archive and masters hold."""
-    warehouse = Warehouse(spark, given.warehouse)
+    warehouse = _warehouse(spark, given)
     tables = warehouse.ledger, warehouse.archive(QID), warehouse.assets(QID), warehouse.vulns(QID)
     return audit.reconcile(*(table.read() for table in tables))
 
 
 def expire(spark: SparkSession, given: argparse.Namespace) -> None:
     """Drop the loads that are past retention from the archives."""
-    warehouse = Warehouse(spark, given.warehouse)
+    warehouse = _warehouse(spark, given)
     for layout in warehouse.layouts:
         maintenance.expire_loads(warehouse, layout, given.days)
 
 
+def purge_snapshots(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Delete the previous snapshots of one run date."""
+    warehouse = _warehouse(spark, given)
+    maintenance.purge_snapshots(warehouse, given.rundate, warehouse.layouts[0])
+
+
 def sql(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Run SQL over the warehouse's tables."""
-    return Warehouse(spark, given.warehouse).sql(given.text, given.parameters)
+    return _warehouse(spark, given).sql(given.text, given.parameters)
 
 
 def split(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -96,6 +107,7 @@ def write_inventory(spark: SparkSession, given: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scanlake", description=__doc__)
     parser.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
+    parser.add_argument("--show", type=int, default=1000, metavar="ROWS", help="most rows to print")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *positionals: str) -> argparse.ArgumentParser:
@@ -104,6 +116,8 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         for positional in positionals:
             options.add_argument(positional)
+        if {"reports", "warehouse"}.intersection(positionals):
+            _add_declarations(options)
         return options
 
     add(validate, "reports")
@@ -118,6 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(publish, "manifest", "warehouse")
     add(reconcile, "warehouse")
     add(expire, "warehouse").add_argument("--days", type=int, default=maintenance.RETENTION_DAYS)
+    add(purge_snapshots, "warehouse").add_argument("rundate", type=datetime.fromisoformat)
     add(sql, "warehouse", "text").add_argument(
         "--parameters", type=json.loads, help="a JSON object with the values of the :name markers"
     )
@@ -132,7 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, and print its result as JSON lines unless it is to be saved."""
+    """Run one command, and print its first rows as JSON lines unless they are to be saved."""
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("scanlake").setLevel(logging.INFO)
@@ -141,9 +156,40 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if given.save:
         result.write.parquet(given.save)
-    else:
-        for row in result.toLocalIterator():
-            print(json.dumps(row.asDict(recursive=True), default=str, ensure_ascii=False))
+        return
+    rows = result.take(given.show + 1)
+    for row in rows[: given.show]:
+        print(json.dumps(row.asDict(recursive=True), default=str, ensure_ascii=False))
+    if len(rows) > given.show:
+        print("There are more rows; use --save to get them all.", file=sys.stderr)
+
+
+def _add_declarations(options: argparse.ArgumentParser) -> None:
+    def column(text: str) -> tuple[str, ...]:
+        if not (parts := re.fullmatch(r"(qid|r7)\.([\w ]+)=(.+)", text)):
+            raise ValueError(text)
+        return parts.groups()
+
+    def date_format(text: str) -> str:
+        translate_format(text)
+        return text
+
+    repeatable = partial(options.add_argument, action="append", default=[])
+    repeatable("--column", type=column, help="a further report column, as in r7.serviceport=int")
+    repeatable("--date-format", type=date_format, help="a further date format, as in dd.MM.yyyy")
+
+
+def _layouts(given: argparse.Namespace) -> list[Layout]:
+    return [
+        layout.with_date_formats(*given.date_format).with_columns(
+            **{name: kind for owner, name, kind in given.column if owner == layout.name}
+        )
+        for layout in (QID, R7)
+    ]
+
+
+def _warehouse(spark: SparkSession, given: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, given.warehouse, _layouts(given))
 
 
 def _read_manifest(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,6 @@ row per file and does not grow with the findings.
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,14 +64,16 @@ class Stage(Enum):
 def admit(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     """Decide for each waiting file whether it is loaded, reloaded or refused.
 
-    Adds ``decision``, ``loadid``, ``status``, ``loadstatus`` and ``ledger_rows`` to the manifest.
-    New files take the next ids in (rundate, filename) order. A completed file is reloaded under
-    its old id, but only if ``reload`` confirms it. Refused files get id 0 and no status.
+    Adds ``decision``, ``loadid``, ``status``, ``loadstatus``, ``ledger_rows`` and the ledger's
+    scan date, ``prevscandate``, to the manifest. New files take the next ids in (rundate,
+    filename) order. A completed file is reloaded under its old id, but only if ``reload``
+    confirms it. Refused files get id 0 and no status.
     """
     known = ledger.groupBy("filename").agg(
         F.count("*").alias("ledger_rows"),
         F.max("loadid").alias("_known_id"),
         F.max("status").alias("_known_status"),
+        F.max("scandate").alias("prevscandate"),
     )
     status = F.col("_known_status")
     decision = (
@@ -97,6 +98,7 @@ def admit(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
             loadid.alias("loadid"),
             *(F.when(is_admitted(), code).alias(name) for name, code in codes.items()),
             F.zeroifnull("ledger_rows").alias("ledger_rows"),
+            "prevscandate",
         )
     )
 
@@ -123,15 +125,13 @@ def register(ledger: DataFrame, decisions: DataFrame) -> DataFrame:
     return _apply(ledger, reloads).unionByName(new, allowMissingColumns=True)
 
 
-def record_stage(
-    ledger: DataFrame, loadids: Collection[int], stage: Stage, seconds: int
-) -> DataFrame:
+def record_stage(ledger: DataFrame, loads: DataFrame, stage: Stage, seconds: int) -> DataFrame:
     """The ledger once some loads have finished ``stage``, ``seconds`` into their run."""
     changes = {**stage.codes(F.col("status").isin(*IN_RELOAD)), "timetaken": F.lit(seconds)}
-    affected = F.col("loadid").isin(list(loadids))
-    return ledger.withColumns(
-        {name: F.when(affected, value).otherwise(F.col(name)) for name, value in changes.items()}
-    )
+    affected = ledger.join(loads.select("loadid", F.lit(True).alias("_due")), "loadid", "left")
+    return affected.withColumns(
+        {name: F.nvl2("_due", value, name) for name, value in changes.items()}
+    ).drop("_due")
 
 
 def advance(ledger: DataFrame, updates: DataFrame) -> DataFrame:

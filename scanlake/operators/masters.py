@@ -1,19 +1,18 @@
 """Master tables: hosts and vulnerabilities as they were first reported.
 
 A row is New after the load that adds it, and the next load makes it Reported. Any number of
-loads is merged in one pass, with the result of merging them one by one in ``loadid`` order.
+loads is merged in one pass, with the result of merging them one by one in ``turn`` order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.text import blanks_to_null
 from scanlake.layouts import Master
-from scanlake.operators.ledger import IN_RELOAD
 
 NEW = "New"
 REPORTED = "Reported"
@@ -28,28 +27,30 @@ def unregistered(rows: DataFrame, stored: DataFrame, master: Master) -> DataFram
 
 
 def first_sightings(findings: DataFrame, stored: DataFrame, master: Master) -> DataFrame:
-    """What each unregistered key looked like in the first load that has it.
+    """What each unregistered key looked like in the first ``turn`` that has it.
 
-    A key gives one row per distinct combination of its attributes in that load, so keys in a
-    master are not unique. Findings are reduced to such combinations before anything is joined.
+    A key gives one row per distinct combination of its attributes in that turn, so keys in a
+    master are not unique. Findings are reduced to such combinations before the master is joined.
     """
     variants = (
-        blanks_to_null(findings.select(*master.report_columns, "loadid"))
+        blanks_to_null(findings.select(*master.report_columns, "turn"))
         .groupBy(*master.report_columns)
-        .agg(F.min("loadid").alias("loadid"))
+        .agg(F.min("turn").alias("turn"))
     )
     fresh = unregistered(variants, stored, master)
-    first = fresh.groupBy(F.col(master.key).alias("_key")).agg(F.min("loadid").alias("_first"))
-    in_first_load = F.col(master.key).eqNullSafe(F.col("_key")) & (
-        F.col("loadid") == F.col("_first")
-    )
-    return fresh.join(first, in_first_load, "left_semi")
+    first = fresh.groupBy(F.col(master.key).alias("_key")).agg(F.min("turn").alias("_first"))
+    in_first_turn = F.col(master.key).eqNullSafe(F.col("_key")) & (F.col("turn") == F.col("_first"))
+    return fresh.join(first, in_first_turn, "left_semi")
 
 
 def new_rows(findings: DataFrame, stored: DataFrame, master: Master, loads: DataFrame) -> DataFrame:
-    """The rows that ``findings`` add to a master, with their load's columns from ``loads``."""
-    added = first_sightings(findings, stored, master).join(loads, "loadid")
-    return added.withColumn("status", F.lit(NEW))
+    """The rows that ``findings`` add to a master, with their load's columns from ``loads``.
+
+    ``loads`` has the ``turn`` of each ``loadid``.
+    """
+    in_turn = findings.join(loads.select("loadid", "turn"), "loadid")
+    added = first_sightings(in_turn, stored, master).join(loads, "turn")
+    return added.drop("turn").withColumn("status", F.lit(NEW))
 
 
 def promote(rows: DataFrame, loads: DataFrame) -> DataFrame:
@@ -65,17 +66,23 @@ def promote(rows: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def merge_loads(
-    stored: DataFrame, added: DataFrame, ledger: DataFrame, loadids: Collection[int]
+    stored: DataFrame, added: DataFrame, ledger: DataFrame, run: DataFrame, turns: Sequence[int]
 ) -> DataFrame:
-    """The master after the loads ``loadids`` have each promoted it and added their new rows.
+    """The master after the loads in ``turns`` have each promoted it and added their new rows.
 
-    The rows of the last load stay New, since nothing follows it yet, and so do those of a load
-    that is being reloaded. Merging the same loads again changes nothing, so a restart is safe.
+    ``run`` has ``loadid``, ``turn``, ``scandate``, ``is_reload`` and ``prevscandate`` for the loads
+    of all layouts. A load promotes the rows of all others, so those that the last adds stay New.
+    The old rows of a load whose reload is still to come get the scan date that it had until then.
     """
     stored = blanks_to_null(stored)
-    if not loadids:
+    if not turns:
         return stored
-    loadid = F.col("loadid")
-    reloading = loadid.isin(list(loadids)) & F.col("status").isin(*IN_RELOAD)
-    followed = ledger.where((loadid != max(loadids)) & ~reloading)
-    return promote(stored.unionByName(added, allowMissingColumns=True), followed)
+    turn = F.col("turn")
+    loads = ledger.join(run.select("loadid", "turn", "is_reload", "prevscandate"), "loadid", "left")
+    is_followed = F.isnull(turn) | (turn < max(turns))
+    awaits_reload = F.col("is_reload") & (turn > min(turns))
+    as_known_then = loads.where(is_followed | awaits_reload).withColumn(
+        "scandate", F.when(awaits_reload, F.col("prevscandate")).otherwise(F.col("scandate"))
+    )
+    added = promote(stored.limit(0).unionByName(added, True), run.where(is_followed))
+    return promote(stored, as_known_then).unionByName(added)

@@ -2,8 +2,9 @@
 
 In a folder, a file's relative path is its name: the first subfolder names its layout, and the
 first eight digits give its scan date. A file without a valid header or without data is rejected
-unregistered, and overlong records go to the quarantine table. Files that the ledger refuses by
-name are not even read, so a run costs only what is new.
+unregistered, as is one that Spark cannot read because its name begins with ``_`` or ``.``.
+Overlong records go to the quarantine table. Files that the ledger refuses by name are not even
+read, so a run costs only what is new.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.times import scan_date_in, timestamp_literal
-from scanlake.layouts import QID, SNAPSHOT, Layout
+from scanlake.layouts import QID, Layout, as_snapshot
 from scanlake.operators import ledger
 from scanlake.operators.frames import empty_table, union_all
 from scanlake.plans.load_run import TALLIES, LoadResult
@@ -36,16 +37,21 @@ def load_folder(
     """Load a folder's new reports; with ``reload``, also replace those loaded before."""
     files, refusals = _read_folder(warehouse, report_folder, warehouse.layouts, run_time, reload)
     manifest = _manifest_of(files.listing(), run_time, reload)
-    reports = _cells(files, warehouse.layouts)
-    return _with(refusals, load_reports(warehouse, manifest, reports, files.overlong_records()))
+    reports, overlong = _cells(files, warehouse.layouts), files.overlong_records()
+    return _with(refusals, load_reports(warehouse, manifest, reports, overlong, files.with_rows()))
 
 
-def load_listed_files(warehouse: Warehouse, manifest: DataFrame) -> LoadResult:
-    """Load the reports at a manifest's ``directory`` and ``filename``."""
+def load_listed_files(
+    warehouse: Warehouse, manifest: DataFrame, volumes: bool = False
+) -> LoadResult:
+    """Load the reports at a manifest's ``directory`` and ``filename``.
+
+    With ``volumes``, the files ``<filename>.vol1``, ``<filename>.vol2`` and so on continue each.
+    """
     refusals = _refusals(warehouse, manifest)
     wanted = manifest.join(refusals, "filename", "left_anti")
     files = {
-        layout: read_listed_reports(wanted.where(F.col("layout") == layout.name), layout)
+        layout: read_listed_reports(wanted.where(F.col("layout") == layout.name), layout, volumes)
         for layout in warehouse.layouts
     }
     reports = {layout: of_layout.cells(layout) for layout, of_layout in files.items()}
@@ -70,9 +76,13 @@ def load_snapshot_folder(
     resume: bool = False,
 ) -> DataFrame:
     """Load the banner-headed reports under a folder's ``snapshot/``; each file's decision."""
-    files, refusals = _read_folder(warehouse, report_folder, [SNAPSHOT], run_time, reload, resume)
-    manifest, reports = _manifest_of(files.listing(), run_time, reload), files.cells(SNAPSHOT)
-    decisions = load_snapshots(warehouse, manifest, reports, QID, resume, files.overlong_records())
+    stored_as = next((layout for layout in warehouse.layouts if layout.name == QID.name), QID)
+    layout = as_snapshot(stored_as)
+    files, refusals = _read_folder(warehouse, report_folder, [layout], run_time, reload, resume)
+    manifest, reports = _manifest_of(files.listing(), run_time, reload), files.cells(layout)
+    overlong, delivered = files.overlong_records(), files.with_rows()
+    delivered = delivered.withColumn("layout", F.lit(stored_as.name))
+    decisions = load_snapshots(warehouse, manifest, reports, stored_as, resume, overlong, delivered)
     return union_all([decisions, refusals])
 
 

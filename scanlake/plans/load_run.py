@@ -1,26 +1,30 @@
 """The stages that every audited load goes through.
 
 All files of a run pass each stage together, so the number of Spark jobs does not depend on the
-number of files. Each stage can be repeated without doubling anything, and is recorded in the
-ledger only after its tables are committed. A failure therefore raises and leaves the last true
-state, from which another run can go on.
+number of files, and the outcome is that of loading them in turn. Each stage can be repeated
+without doubling anything, and is recorded in the ledger only after its tables are committed. A
+failure therefore raises and leaves the last true state, from which another run can go on.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import time
+import uuid
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from scanlake import schemas
 from scanlake.layouts import Layout, Master
 from scanlake.operators import ledger, masters
-from scanlake.operators.frames import empty_table, union_all
+from scanlake.operators.frames import empty_table, local_table, union_all
 from scanlake.operators.ledger import Stage
 from scanlake.operators.reports import check_columns, stamped, typed_with_losses
 from scanlake.scratch import checkpoint
@@ -31,19 +35,45 @@ log = logging.getLogger(__name__)
 
 TALLIES = ("archived", "quarantined", "new_asset_rows", "new_hosts", "new_vulns")
 
+# The modes of loading, named after where the rows go.
+ARCHIVE, SNAPSHOTS = "archive", "snapshots"
+
 
 class Load(NamedTuple):
-    """A registered load, and the ``loadstatus`` that it goes on from; without one, it starts."""
+    """A registered load, and the ``loadstatus`` that it goes on from; without one, it starts.
+
+    ``run`` is None for a load that came into the ledger by other means than :class:`LoadRun`.
+    """
 
     loadid: int
     filename: str
     layout: str
+    status: str
     loadstatus: str | None
+    rundate: datetime
+    scandate: datetime | None
+    prevscandate: datetime | None
+    run: str | None
 
 
 def loads_of(rows: DataFrame) -> list[Load]:
-    """The work list of a run. Like Spark's own file listing, it has one entry per file."""
-    return sorted(Load(*row) for row in rows.select(*Load._fields).collect())
+    """The work list of a run, in turn. Like Spark's own file listing, it has one entry per file.
+
+    The turn is by run date and file name. Loads of unknown origin go first, by id.
+    """
+    loads = (Load(*row) for row in rows.select(*Load._fields).collect())
+    return sorted(
+        loads, key=lambda at: (1, at.rundate or datetime.min, at.filename) if at.run else (0, at)
+    )
+
+
+def ids_of(loads: Collection[Load]) -> list[int]:
+    return [load.loadid for load in loads]
+
+
+def owners_of(loads: Collection[Load]) -> dict[int, str]:
+    """The run of each first load: of the rows under its id, only those of that run are its own."""
+    return {at.loadid: at.run for at in loads if at.run and at.status not in ledger.IN_RELOAD}
 
 
 @dataclass(frozen=True)
@@ -60,11 +90,18 @@ class LoadResult:
     unreadable_cells: Mapping[str, int]
     raw_rows: Mapping[str, int]
 
+    def log_decisions(self, most: int = 1000) -> None:
+        """Log the decisions about the first files by name; ``files`` has them all."""
+        for file in self.files.select("filename", "decision").orderBy("filename").take(most):
+            log.info("%s: %s", *file)
+
 
 class LoadRun:
     """One run over delivered report rows, given by layout.
 
     ``set_aside`` holds quarantine rows of the same files; they are stored with their load.
+    ``delivered`` has the ``filename`` and ``layout`` of the files with at least one row, and
+    saves a pass over the reports where the caller knows them.
     """
 
     def __init__(
@@ -72,43 +109,51 @@ class LoadRun:
         warehouse: Warehouse,
         reports: Mapping[Layout, DataFrame],
         set_aside: DataFrame | None = None,
+        delivered: DataFrame | None = None,
+        mode: str = ARCHIVE,
     ):
         for layout, rows in reports.items():
             check_columns(rows, layout)
+        if delivered is None:
+            delivered = union_all(
+                rows.select("filename", F.lit(layout.name).alias("layout"))
+                for layout, rows in reports.items()
+            ).distinct()
+        self.delivered = delivered
         self._warehouse = warehouse
         self._ledger = warehouse.ledger
         self._reports = reports
         self._set_aside = set_aside
+        self._mode = mode
         self._started = time.monotonic()
         self._unreadable_cells: dict[str, int] = {}
         self._raw_rows: dict[str, int] = {}
         self._stored: list[DataFrame] = []
 
-    def delivered_files(self) -> DataFrame:
-        """``filename`` and ``layout`` of the files that have at least one row."""
-        return union_all(
-            rows.select("filename", F.lit(layout.name).alias("layout"))
-            for layout, rows in self._reports.items()
-        ).distinct()
-
     def admit(self, manifest: DataFrame, resume: bool = False) -> tuple[DataFrame, list[Load]]:
         """Register the files that may load; return every file's decision and the loads to run.
 
         A file without rows is rejected before the ledger is asked, so that a bad delivery can
         neither take a load id nor displace a completed load. With ``resume``, listed files whose
-        load has stopped are run too.
+        load has stopped are run too, unless it was begun under another layout or mode.
         """
-        before = self._ledger.read()
-        loadable = manifest.join(self.delivered_files(), ["filename", "layout"], "left_semi")
+        before, run = self._ledger.read(), uuid.uuid4().hex
+        loadable = manifest.join(self.delivered, ["filename", "layout"], "left_semi")
         decided = checkpoint(ledger.admit(loadable, before))
-        loads = loads_of(decided.where(ledger.is_admitted()))
+        due = decided.where(ledger.is_admitted()).withColumn("run", F.lit(run))
+        if resume:
+            stopped = decided.where(ledger.has_stopped()).selectExpr("filename", "layout AS listed")
+            as_begun = F.nvl("layout", "listed") == F.col("listed")
+            continued = self.stopped_loads().join(stopped.distinct(), "filename")
+            continued = continued.where(F.col("in_this_mode") & as_begun)
+            due = union_all([due, continued.withColumn("layout", F.col("listed"))])
+        loads = loads_of(due)
         if len({load.filename for load in loads}) < len(loads):
             raise ValueError("The manifest lists a file name more than once")
-        if loads:
+        if admitted := [load for load in loads if load.run == run]:
+            notes = self.turns(admitted).withColumn("mode", F.lit(self._mode))
+            self._warehouse.registrations.upsert(notes.select(*schemas.REGISTRATIONS).coalesce(1))
             self._ledger.replace(ledger.register(before, decided))
-        if resume:
-            stopped = decided.where(ledger.has_stopped()).select("filename", "layout").distinct()
-            loads += loads_of(before.join(stopped, "filename"))
         loadid = F.when(ledger.is_admitted(), F.col("loadid")).alias("loadid")
         decisions = (
             manifest.select("filename", "layout")
@@ -117,28 +162,43 @@ class LoadRun:
         )
         return decisions, loads
 
-    def delivered_rows(self, layout: Layout, loads: Collection[Load], stamp: str) -> DataFrame:
-        """The rows of some loads, with ``loadid`` and, as ``rundate``, the ledger's ``stamp``.
+    def stopped_loads(self) -> DataFrame:
+        """The unfinished ledger rows with their registration, and whether ``in_this_mode``."""
+        stopped = self._ledger.read().where(F.col("status").isin(*ledger.UNFINISHED))
+        noted = stopped.join(self._warehouse.registrations.read(), ["loadid", "filename"], "left")
+        return noted.withColumns(
+            {
+                "in_this_mode": F.nvl("mode", F.lit(self._mode)) == self._mode,
+                "prevscandate": F.nvl2("run", "prevscandate", "scandate"),
+            }
+        )
 
-        The files are named in a filter, which lets the scan skip all others.
-        """
-        filenames = [load.filename for load in loads if load.layout == layout.name]
-        stamps = self._ledger.read().select("filename", "loadid", F.col(stamp).alias("rundate"))
-        return stamped(self._reports[layout].where(F.col("filename").isin(filenames)), stamps)
+    def turns(self, loads: Sequence[Load]) -> DataFrame:
+        """Some loads as a table, with each one's ``turn`` among them."""
+        kinds = {**schemas.LEDGER, **schemas.REGISTRATIONS}
+        columns = {"turn": "int", **{name: kinds[name] for name in Load._fields}}
+        rows = ((turn, *load) for turn, load in enumerate(loads))
+        return local_table(self._warehouse.spark, columns, rows)
 
-    def quarantine(self, loads: Collection[Load]) -> None:
-        """Store the rows set aside from some loads, in place of those from any earlier run."""
+    def delivered_rows(self, layout: Layout, loads: Collection[Load], stamp: str) -> DataFrame:
+        """The rows of some loads, with ``loadid`` and, as ``rundate``, the ledger's ``stamp``."""
+        own = [load for load in loads if load.layout == layout.name]
+        names = [load.filename for load in own] or [""]
+        rows = self._reports[layout].where(F.col("filename").between(min(names), max(names)))
+        return stamped(rows, self.turns(own).withColumn("rundate", F.col(stamp)))
+
+    def quarantine(self, loads: Sequence[Load]) -> None:
+        """Store the rows set aside from some loads, in place of those from any earlier attempt."""
         rows = None
         if self._set_aside is not None:
-            files = self._ledger.read().where(F.col("loadid").isin(_ids(loads)))
-            files = files.select(F.col("filename").alias("filepath"), "loadid")
+            files = self.turns(loads).select(F.col("filename").alias("filepath"), "loadid")
             rows = self._set_aside.join(files, "filepath")
-        self._warehouse.quarantine.replace_loads(_ids(loads), rows)
+        self._warehouse.quarantine.replace_loads(ids_of(loads), rows, owners_of(loads))
 
-    def record(self, loads: Collection[Load], stage: Stage) -> None:
+    def record(self, loads: Sequence[Load], stage: Stage) -> None:
         """Note in the ledger that some loads have finished a stage."""
-        seconds = int(time.monotonic() - self._started)
-        self._ledger.replace(ledger.record_stage(self._ledger.read(), _ids(loads), stage, seconds))
+        seconds, before = int(time.monotonic() - self._started), self._ledger.read()
+        self._ledger.replace(ledger.record_stage(before, self.turns(loads), stage, seconds))
         log.info("%d loads reached %s after %d s", len(loads), stage.name, seconds)
 
     def advance(self, loads: Sequence[Load], stop_after: Stage = Stage.COMPLETE) -> None:
@@ -148,18 +208,18 @@ class LoadRun:
             (Stage.RAW_WRITTEN, self._archive, Stage.ARCHIVED),
             (Stage.ARCHIVED, self._merge_masters, Stage.COMPLETE),
         ]
-        due: list[Load] = []
+        passed = set()
         for reached, step, following in steps:
             if reached == stop_after:
                 return
-            due += [load for load in loads if Stage.of(load.loadstatus) == reached]
-            if due:
+            passed.add(reached)
+            if due := [load for load in loads if Stage.of(load.loadstatus) in passed]:
                 with defaults(self._warehouse.spark):
                     step(due)
                 self.record(due, following)
 
     def result(self, files: DataFrame) -> LoadResult:
-        """Add to each file's ``loadid`` its ledger state and what was stored under it."""
+        """Add to each file's ``loadid`` its ledger state and what it stored."""
         none = {"loadid": "bigint", "table": "string", "key": "string"}
         stored = union_all([empty_table(self._warehouse.spark, none), *self._stored])
         table, rows = F.col("table"), F.col("count")
@@ -185,56 +245,65 @@ class LoadRun:
         keys = [F.col(key).cast("string").alias("key")] if key else []
         self._stored.append(rows.select("loadid", F.lit(table).alias("table"), *keys))
 
-    def _by_layout(self, loads: Collection[Load]) -> dict[Layout, list[int]]:
+    def _by_layout(self, loads: Sequence[Load]) -> dict[Layout, list[Load]]:
         layouts = {layout.name: layout for layout in (*self._warehouse.layouts, *self._reports)}
-        loadids = defaultdict(list)
+        grouped = defaultdict(list)
         for load in loads:
-            loadids[layouts[load.layout]].append(load.loadid)
-        return loadids
+            grouped[layouts[load.layout]].append(load)
+        return grouped
 
-    def _write_raw(self, loads: Collection[Load]) -> None:
-        loadids = self._by_layout(loads)
+    def _write_raw(self, loads: Sequence[Load]) -> None:
+        grouped = self._by_layout(loads)
 
         def write(layout: Layout) -> None:
             delivered = self.delivered_rows(layout, loads, stamp="rundate")
-            findings = typed_with_losses(delivered, layout, "lost")
+            findings = typed_with_losses(delivered, layout, "_lost")
             losses, raw = Observation(), self._warehouse.raw(layout)
-            findings = findings.observe(losses, F.sum("lost").alias("cells"))
-            raw.replace_loads(loadids[layout], findings.select(*layout.finding_columns))
+            findings = findings.observe(losses, F.sum("_lost").alias("cells"))
+            findings = findings.select(*layout.finding_columns)
+            raw.replace_loads(ids_of(grouped[layout]), findings, owners_of(loads))
             unreadable = self._unreadable_cells[layout.name] = losses.get["cells"]
-            size = self._raw_rows[layout.name] = raw.read().count()
+            size = self._raw_rows[layout.name] = raw.count()
             log.info("%s: %d unreadable cells; %d raw rows in all", layout.name, unreadable, size)
 
         self.quarantine(loads)
-        side_by_side(self._warehouse.spark, write, loadids)
+        side_by_side(self._warehouse.spark, write, grouped)
 
-    def _archive(self, loads: Collection[Load]) -> None:
-        warehouse, loadids = self._warehouse, self._by_layout(loads)
+    def _archive(self, loads: Sequence[Load]) -> None:
+        warehouse, grouped, owners = self._warehouse, self._by_layout(loads), owners_of(loads)
 
         def copy(layout: Layout) -> None:
-            rows = warehouse.raw(layout).read(loadids[layout])
-            warehouse.archive(layout).replace_loads(loadids[layout], rows)
+            loadids = ids_of(grouped[layout])
+            rows = warehouse.raw(layout).read(loadids, owners)
+            warehouse.archive(layout).replace_loads(loadids, rows, owners)
 
-        side_by_side(warehouse.spark, copy, loadids)
+        side_by_side(warehouse.spark, copy, grouped)
 
-    def _merge_masters(self, loads: Collection[Load]) -> None:
-        warehouse, loadids, all_loads = self._warehouse, self._by_layout(loads), self._ledger.read()
-        findings = {layout: warehouse.archive(layout).read(ids) for layout, ids in loadids.items()}
+    def _merge_masters(self, loads: Sequence[Load]) -> None:
+        warehouse, owners, all_loads = self._warehouse, owners_of(loads), self._ledger.read()
+        findings = {
+            layout: warehouse.archive(layout).read(ids_of(own), owners)
+            for layout, own in self._by_layout(loads).items()
+        }
+        turns = self.turns(loads)
+        runs = turns.select("loadid", "turn", "rundate")
+        label = hashlib.sha256(repr([(at.loadid, at.run) for at in loads]).encode()).hexdigest()
 
         def merge(target: tuple[Layout, Master]) -> None:
             layout, master = target
-            table, runs = warehouse.master(layout, master), all_loads.select("loadid", "rundate")
-            stored = table.read()
-            added = checkpoint(masters.new_rows(findings[layout], stored, master, runs))
-            table.replace(masters.merge_loads(stored, added, all_loads, loadids[layout]))
+            table = warehouse.master(layout, master)
+            own = [turn for turn, load in enumerate(loads) if load.layout == layout.name]
+            added = checkpoint(masters.new_rows(findings[layout], table.read(), master, runs))
+            # After a stop, the table may already hold this merge, and with it the reloads' rows.
+            is_reload = F.col("status").isin(*ledger.IN_RELOAD) & F.lit(table.label != label)
+            order = turns.withColumn("is_reload", is_reload)
+            table.update_new_rows(
+                lambda stored: masters.merge_loads(stored, added, all_loads, order, own), label
+            )
             self.tally(master.name, added, master.key)
 
-        targets = [(layout, master) for layout in loadids for master in layout.masters]
+        targets = [(layout, master) for layout in findings for master in layout.masters]
         side_by_side(warehouse.spark, merge, targets)
-        self.tally("quarantine", warehouse.quarantine.read(_ids(loads)))
+        self.tally("quarantine", warehouse.quarantine.read(ids_of(loads), owners))
         for archived in findings.values():
             self.tally("archive", archived)
-
-
-def _ids(loads: Collection[Load]) -> list[int]:
-    return [load.loadid for load in loads]

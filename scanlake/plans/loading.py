@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.layouts import Layout
 from scanlake.operators import ledger
 from scanlake.operators.frames import union_all
 from scanlake.operators.ledger import Stage
-from scanlake.plans.load_run import LoadResult, LoadRun, loads_of
+from scanlake.plans.load_run import LoadResult, LoadRun, ids_of, loads_of, owners_of
 from scanlake.scratch import checkpoint
 from scanlake.sources.warehouse import Warehouse
 
@@ -24,15 +24,17 @@ def load_reports(
     manifest: DataFrame,
     reports: Mapping[Layout, DataFrame],
     set_aside: DataFrame | None = None,
+    delivered: DataFrame | None = None,
 ) -> LoadResult:
     """Load the manifest's files from report rows, and give each file's ``decision``.
 
     A file that the ledger does not know is appended to the raw table and the archive and merged
     into both masters. A completed file is replaced under its load id if ``reload`` confirms it.
-    Any other file is refused and changes nothing, so a second run loads nothing twice. For
+    Any other file is refused and changes nothing, so a second run loads nothing twice. The
+    warehouse ends as if each file had been loaded alone, in (rundate, filename) order. For
     reports that are still CSV files, see :mod:`scanlake.plans.csv_loading`.
     """
-    run = LoadRun(warehouse, reports, set_aside)
+    run = LoadRun(warehouse, reports, set_aside, delivered)
     decisions, loads = run.admit(manifest)
     run.advance(loads)
     return run.result(decisions)
@@ -54,9 +56,9 @@ def backfill(
     _, loads = run.admit(manifest.withColumn("reload", F.lit(False)), resume=True)
     intact: set[int | None] = set()
     for stage, table in ((Stage.RAW_WRITTEN, warehouse.raw), (Stage.ARCHIVED, warehouse.archive)):
-        recorded = [load.loadid for load in loads if Stage.of(load.loadstatus) == stage]
+        recorded = [load for load in loads if Stage.of(load.loadstatus) == stage]
         for layout in reports:
-            intact |= table(layout).loadids(among=recorded)
+            intact |= table(layout).loadids(ids_of(recorded), owners_of(recorded))
     loads = [load if load.loadid in intact else load._replace(loadstatus=None) for load in loads]
     run.advance(loads, stop_after)
 
@@ -67,42 +69,39 @@ def resume_loads(
     """Finish the loads that the ledger shows as stopped, and give each one's ``action``.
 
     An archived load only needs its MASTERS merged. Any other is a REDO from its report rows,
-    which replace whatever it had written; without rows, or with a name that is registered more
-    than once, it stays BLOCKED. Run this only when no load is in progress.
+    which replace whatever it had written. It stays BLOCKED without rows of its layout, with a name
+    that is registered more than once, or if it is a snapshot load, which ``load_snapshots``
+    finishes. Run this only when no load is in progress.
     """
     run = LoadRun(warehouse, reports, set_aside)
-    stopped = (
-        warehouse.ledger.read()
-        .withColumn("registrations", F.count("*").over(Window.partitionBy("filename")))
-        .where(F.col("status").isin(*ledger.UNFINISHED))
-    )
+    namesakes = warehouse.ledger.read().groupBy("filename").count()
+    stopped = run.stopped_loads().join(namesakes, "filename")
     loadids = ledger.loadids_of(stopped)
     held = union_all(
         warehouse.archive(layout).read(loadids).select("loadid", F.lit(layout.name).alias("layout"))
         for layout in warehouse.layouts
     )
-    # The ledger does not record layouts, so a load has that of the rows which it goes on from.
+    # A load that was registered without a layout has that of the rows which it goes on from.
     archived = held.groupBy("loadid").agg(F.min("layout").alias("archived_as"))
-    delivered = run.delivered_files().groupBy("filename").agg(F.min("layout").alias("delivered_as"))
+    delivered = run.delivered.groupBy("filename").agg(F.collect_set("layout").alias("delivered_as"))
     is_archived = F.col("loadstatus").isin(Stage.ARCHIVED.loadstatuses)
     layout = F.coalesce(
-        F.when(is_archived, F.col("archived_as")), "delivered_as", F.lit(next(iter(reports)).name)
+        "layout",
+        F.when(is_archived, F.col("archived_as")),
+        F.array_min("delivered_as"),
+        F.lit(next(iter(reports)).name),
     )
     action = (
-        F.when(is_archived, MASTERS)
-        .when((F.col("registrations") == 1) & F.isnotnull("delivered_as"), REDO)
+        F.when(~F.col("in_this_mode"), BLOCKED)
+        .when(is_archived, MASTERS)
+        .when((F.col("count") == 1) & F.array_contains("delivered_as", layout), REDO)
         .otherwise(BLOCKED)
     )
+    goes_on_from = F.when(is_archived, F.col("loadstatus"))
     plan = checkpoint(
         stopped.join(delivered, "filename", "left")
         .join(archived, "loadid", "left")
-        .select(
-            "loadid",
-            "filename",
-            action.alias("action"),
-            layout.alias("layout"),
-            F.when(is_archived, F.col("loadstatus")).alias("loadstatus"),
-        )
+        .withColumns({"action": action, "layout": layout, "loadstatus": goes_on_from})
     )
     is_blocked = F.col("action") == BLOCKED
     run.advance(loads_of(plan.where(~is_blocked)))

@@ -9,10 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.functions.times import days, timestamp_literal
+from scanlake.functions.times import days
 from scanlake.layouts import QID, TIMESTAMP, Layout
 from scanlake.operators import assets, ledger
 from scanlake.scratch import checkpoint
+from scanlake.session import defaults
 from scanlake.sources.tables import LoadTable
 from scanlake.sources.warehouse import Warehouse
 
@@ -41,14 +42,15 @@ def apply_ledger_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
 def purge_loads(warehouse: Warehouse, loadids: Collection[int], layout: Layout = QID) -> None:
     """Delete some loads' rows from the raw table and the archive. Masters keep what they have."""
-    warehouse.archive(layout).drop_loads(loadids)
-    warehouse.raw(layout).drop_loads(loadids)
+    warehouse.archive(layout).delete(loadids)
+    warehouse.raw(layout).delete(loadids)
 
 
 def purge_snapshots(warehouse: Warehouse, rundate: datetime, layout: Layout = QID) -> None:
-    """Delete the previous snapshot rows that are stamped with one date."""
-    stamped_then = F.col("rundate") == timestamp_literal(rundate)
-    warehouse.previous_snapshots(layout).delete_where(stamped_then)
+    """Delete the previous snapshot rows that are stamped with exactly one date and time."""
+    stamped_then = F.col("rundate") == F.lit(rundate.isoformat(" ")).cast(TIMESTAMP)
+    with defaults(warehouse.spark):
+        warehouse.previous_snapshots(layout).delete(where=stamped_then)
 
 
 def expire_loads(
@@ -56,15 +58,16 @@ def expire_loads(
 ) -> None:
     """Delete from the archive the completed loads scanned too long before the latest scan.
 
-    Whole loads go without a row being read. Rows without a load id go by their run date.
-    Unfinished, unknown and undated loads stay, as do the ledger and the masters.
+    Whole loads go without a row being read, once the archive is stored by load; the first expiry
+    sees to that. Rows without a load id go by their run date. Unfinished, unknown and undated
+    loads stay, as do the ledger and the masters.
     """
     loads, archive = warehouse.ledger.read(), warehouse.archive(layout)
     oldest_kept = (F.max("scandate") - days(retention_days)).cast("string")
     cutoff = F.lit(loads.agg(oldest_kept).first()[0]).cast(TIMESTAMP)
     expired = ledger.completed_scans(loads).where(F.col("scandate") < cutoff)
-    archive.drop_loads(ledger.loadids_of(expired))
-    archive.delete_where(F.isnull("loadid") & (F.col("rundate") < cutoff))
+    with defaults(warehouse.spark):
+        archive.delete(ledger.loadids_of(expired), F.isnull("loadid") & (F.col("rundate") < cutoff))
 
 
 def dedupe_archive(warehouse: Warehouse, layout: Layout = QID) -> DataFrame:

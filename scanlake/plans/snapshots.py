@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.layouts import QID, Layout, Master
@@ -12,11 +12,14 @@ from scanlake.operators import ledger, masters
 from scanlake.operators.frames import union_all
 from scanlake.operators.ledger import Stage
 from scanlake.operators.reports import typed
-from scanlake.plans.load_run import LoadRun
+from scanlake.plans.load_run import SNAPSHOTS, Load, LoadRun
 from scanlake.session import defaults, side_by_side
-from scanlake.sources.tables import in_loads, loads_in
+from scanlake.sources.tables import loads_in
 from scanlake.sources.warehouse import Warehouse
 
+ADOPTED = -1
+"""The load id that a current snapshot without one gets, to tell it from such older snapshots."""
+
 
 def load_snapshots(
     warehouse: Warehouse,
@@ -25,6 +28,7 @@ def load_snapshots(
     layout: Layout = QID,
     resume: bool = False,
     set_aside: DataFrame | None = None,
+    delivered: DataFrame | None = None,
 ) -> DataFrame:
     """Load the manifest's files in (rundate, filename) order, and return each one's decision.
 
@@ -33,25 +37,25 @@ def load_snapshots(
     replaces cannot return to the history. Unseen hosts and vulnerabilities join the masters with
     the scan date, and nothing is promoted. After a stop, run again with ``resume``.
     """
-    run = LoadRun(warehouse, {layout: reports}, set_aside)
+    run = LoadRun(warehouse, {layout: reports}, set_aside, delivered, SNAPSHOTS)
     decisions, loads = run.admit(manifest.withColumn("layout", F.lit(layout.name)), resume)
     if not loads:
         return decisions
-    entries = warehouse.ledger.read().where(in_loads({load.loadid for load in loads}))
+    turns = run.turns(loads)
 
     def findings(loadids: set[int]) -> DataFrame:
         chosen = [load for load in loads if load.loadid in loadids]
-        delivered = run.delivered_rows(layout, chosen, stamp="scandate")
-        return typed(delivered, layout).select(*layout.finding_columns)
+        rows = run.delivered_rows(layout, chosen, stamp="scandate")
+        return typed(rows, layout).select(*layout.finding_columns)
 
     run.quarantine(loads)
     with defaults(warehouse.spark):
-        loaded = _rotate(warehouse, layout, entries, findings)
+        loaded = _rotate(warehouse, layout, loads, turns, findings)
     run.record(loads, Stage.RAW_WRITTEN)
 
     def extend(master: Master) -> None:
         table = warehouse.master(layout, master)
-        dates = entries.select("loadid", F.col("scandate").alias("rundate"), "scandate")
+        dates = turns.select("loadid", "turn", F.col("scandate").alias("rundate"), "scandate")
         table.append(masters.new_rows(loaded, table.read(), master, dates))
 
     side_by_side(warehouse.spark, extend, layout.masters)
@@ -68,32 +72,33 @@ def snapshot_rows(warehouse: Warehouse, layout: Layout = QID) -> DataFrame:
 def _rotate(
     warehouse: Warehouse,
     layout: Layout,
-    entries: DataFrame,
+    loads: Sequence[Load],
+    turns: DataFrame,
     findings: Callable[[set[int]], DataFrame],
 ) -> DataFrame:
     """Bring both tables to the state that rotating once per load would reach.
 
     Each new row is written straight to the table where it would end up, and stored history is
     rewritten only where a reload purges it. Repeating this after a stop gives the same tables.
-    Returns the rows of the loads in ``entries``, read from the tables as far as they are there.
+    Returns the rows of ``loads``, read from the tables as far as they are there.
     """
     current, previous = warehouse.current_snapshot(layout), warehouse.previous_snapshots(layout)
-    is_reload = F.col("status").isin(*ledger.IN_RELOAD) & F.isnotnull("scandate")
-    later_on_same_date = (
-        Window.partitionBy("scandate")
-        .orderBy(F.desc("rundate"), F.desc("filename"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    is_purged = F.bool_or(is_reload).over(later_on_same_date).alias("is_purged")
-    turns = sorted(entries.select("rundate", "filename", "loadid", "status", is_purged).collect())
-    *earlier, last = turns
-    kept = {load.loadid for load in earlier if not load.is_purged}
-    purged = {load.loadid for load in earlier if load.is_purged}
+    *earlier, last = loads
+    last_purge = {
+        load.scandate: turn
+        for turn, load in enumerate(loads)
+        if load.status in ledger.IN_RELOAD and load.scandate
+    }
+    purged = {at.loadid for turn, at in enumerate(earlier) if turn < last_purge.get(at.scandate, 0)}
+    kept = {load.loadid for load in earlier} - purged
     loadids = {*kept, *purged, last.loadid}
 
-    purged_dates = entries.where(is_reload).select(F.col("scandate").alias("rundate"))
+    is_reload = F.col("status").isin(*ledger.IN_RELOAD)
+    purged_dates = turns.where(is_reload).select(F.col("scandate").alias("rundate"))
     moved, touched = current.loadids(), set()
-    if any(load.status in ledger.IN_RELOAD for load in turns):
+    if None in moved:
+        moved = loads_in(current.replace(current.read().fillna({"loadid": ADOPTED})))
+    if last_purge:
         touched = loads_in(previous.read().join(purged_dates, "rundate", "left_semi"))
     history = previous.read(touched - moved - loadids).union(current.read(moved - loadids))
     history = history.join(purged_dates, "rundate", "left_anti")

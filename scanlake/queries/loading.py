@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlake.functions.text import blank_to_null
+from scanlake.functions.text import blank_to_null, blanks_to_null
 from scanlake.layouts import QID, R7, SNAPSHOT, Master
-from scanlake.operators.frames import for_skewed_join
+from scanlake.operators.frames import for_skewed_join, union_all
 from scanlake.operators.ledger import Stage
-from scanlake.plans import csv_loading, loading, snapshots
+from scanlake.plans import csv_loading, loading, maintenance, snapshots
 from scanlake.queries.sql_fragments import CSV_RECORDS, cell, date_text, new_loads
 from scanlake.sources.dataset import Dataset
 from scanlake.sources.warehouse import Warehouse
@@ -155,6 +155,63 @@ FROM ledger l LEFT JOIN archive a ON a.loadid = l.loadid GROUP BY ALL
 """
 
 
+def load_delivery_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the whole manifest in one run, reloads included; the keys of all four masters."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse()
+    reports = {layout: data.reports(layout) for layout in warehouse.layouts}
+    loading.load_reports(warehouse, data["scan_manifest"], reports).log_decisions()
+    entries = union_all(
+        warehouse.master(layout, master)
+        .read()
+        .select(
+            F.lit(master.key).alias("master"),
+            F.col(master.key).cast("string").alias("itemkey"),
+            *("loadid", "status", "scandate"),
+        )
+        for layout in warehouse.layouts
+        for master in layout.masters
+    )
+    return blanks_to_null(entries).distinct()
+
+
+MASTER_ENTRIES_SQL = """
+WITH reported AS (
+    SELECT 'qid' AS layout, filename, unnest(['ip', 'qid']) AS master,
+        unnest([nullif(ip, ''), qid::TEXT]) AS itemkey FROM qid_reports
+    UNION SELECT 'r7', filename, unnest(['assetipaddress', 'rapidid']),
+        unnest([nullif(assetipaddress, ''), nullif(rapidid, '')]) FROM r7_reports),
+known AS (
+    SELECT filename, list(status) AS statuses, max(loadid) AS loadid FROM load_ledger GROUP BY 1),
+turns AS (
+    SELECT layout, filename, scandate, row_number() OVER w AS turn,
+        coalesce(loadid, (SELECT coalesce(max(loadid), 0) FROM load_ledger)
+            + count(*) FILTER (loadid IS NULL) OVER w) AS loadid
+    FROM scan_manifest SEMI JOIN reported USING (layout, filename) LEFT JOIN known USING (filename)
+    WHERE statuses IS NULL OR reload AND statuses = ['C']
+    WINDOW w AS (ORDER BY rundate, filename)),
+entries AS (
+    SELECT 'qid' AS layout, 'ip' AS master, nullif(ip, '') AS itemkey, loadid,
+        nullif(status, '') AS status, scandate, 0 AS turn FROM asset_master
+    UNION SELECT 'qid', 'qid', qid::TEXT, loadid, nullif(status, ''), scandate, 0 FROM vuln_master
+    UNION SELECT layout, master, itemkey, loadid, 'New', NULL, turn
+    FROM reported JOIN turns USING (layout, filename)
+    WHERE itemkey IS NOT NULL OR master IN ('ip', 'assetipaddress')),
+registered AS (FROM entries QUALIFY turn = min(turn) OVER (PARTITION BY master, itemkey)),
+promotions AS (
+    SELECT e.*, l.scandate AS old_date, own.scandate AS new_date, own.turn AS own_turn,
+        (SELECT min(t.turn) FROM turns t
+            WHERE e.status = 'New' AND t.layout = e.layout AND t.turn > e.turn
+                AND t.loadid <> e.loadid AND (l.loadid IS NOT NULL OR own.turn < t.turn)) AS due
+    FROM registered e LEFT JOIN load_ledger l ON e.loadid = l.loadid
+    LEFT JOIN turns own ON e.loadid = own.loadid)
+SELECT DISTINCT master, itemkey, loadid, if(due IS NULL, status, 'Reported') AS status,
+    CASE WHEN due IS NULL THEN scandate WHEN own_turn < due THEN new_date ELSE old_date END
+        AS scandate
+FROM promotions
+"""
+
+
 def load_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the banner-headed CSV snapshots; every stored row, with flags for new keys."""
     data = Dataset(spark, data_dir)
@@ -217,6 +274,36 @@ GROUP BY 1, 2
 """
 
 
+def purge_snapshot_date(
+    spark: SparkSession, data_dir: str, rundate: datetime = datetime(2024, 6, 17, 2)
+) -> DataFrame:
+    """Delete the previous snapshots of one run date; each date's rows before and after."""
+    store = Dataset(spark, data_dir).snapshot_store()
+    groups = ["tablename", "rundate"]
+    before = snapshots.snapshot_rows(store).select(*groups)
+    maintenance.purge_snapshots(store, rundate)
+    after = snapshots.snapshot_rows(store).select(*groups, "ip", F.lit(True).alias("remains"))
+    return (
+        union_all([before, after])
+        .groupBy(*groups)
+        .agg(
+            F.count_if(F.isnull("remains")).alias("rows_before"),
+            F.count("remains").alias("rows_after"),
+            F.count_distinct(blank_to_null("ip")).alias("hosts_after"),
+        )
+    )
+
+
+PURGED_SNAPSHOTS_SQL = """
+SELECT tablename, rundate, count(*) AS rows_before, count(*) FILTER (stays) AS rows_after,
+    count(DISTINCT nullif(ip, '')) FILTER (stays) AS hosts_after
+FROM (SELECT 'current' AS tablename, rundate, ip, true AS stays FROM snapshot_current
+    UNION ALL SELECT 'previous', rundate, ip, rundate IS DISTINCT FROM '2024-06-17 02:00:00'
+    FROM snapshot_previous)
+GROUP BY tablename, rundate
+"""
+
+
 def resume_stopped_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the ledger's stopped loads where that is possible; one row per stopped load."""
     data = Dataset(spark, data_dir)

@@ -11,7 +11,7 @@ from scanlake.operators import assets, ledger, masters
 from scanlake.operators.reports import files_with_rows, stamped
 from scanlake.plans import maintenance
 from scanlake.queries.sql_fragments import LATEST, new_loads, sorted_list
-from scanlake.scratch import checkpoint, save, scratch_path
+from scanlake.scratch import save, scratch_path, stage
 from scanlake.sources.dataset import Dataset
 
 
@@ -19,15 +19,16 @@ def _new_loads(data: Dataset, layout: Layout) -> DataFrame:
     """The admission of the waiting files that have rows and were never registered."""
     files = files_with_rows(data.manifest(layout), data.reports(layout))
     decisions = ledger.admit(files, data["load_ledger"])
-    return checkpoint(decisions.where(F.col("decision") == ledger.INSERTED))
+    loads = decisions.where(F.col("decision") == ledger.INSERTED)
+    return stage(loads.withColumns({"turn": F.col("loadid"), "is_reload": F.lit(False)}), "loads")
 
 
 def _merge_waiting(data: Dataset, layout: Layout, master: Master) -> DataFrame:
     loads, table = _new_loads(data, layout), data.warehouse().master(layout, master)
     stored, findings = table.read(), stamped(data.reports(layout), loads)
-    added = masters.new_rows(findings, stored, master, loads.select("loadid", "rundate"))
-    all_loads = ledger.register(data["load_ledger"], loads)
-    return table.replace(masters.merge_loads(stored, added, all_loads, ledger.loadids_of(loads)))
+    added = masters.new_rows(findings, stored, master, loads.select("loadid", "turn", "rundate"))
+    known, turns = ledger.register(data["load_ledger"], loads), ledger.loadids_of(loads)
+    return table.update_new_rows(lambda rows: masters.merge_loads(rows, added, known, loads, turns))
 
 
 def _without_blanks(layout: Layout, master: Master) -> str:
@@ -67,7 +68,7 @@ LEFT JOIN followed f ON m.loadid = f.loadid AND m.status = 'New'
 
 
 def _preview(data: Dataset, layout: Layout, master: Master, stored: str) -> DataFrame:
-    loads = _new_loads(data, layout).select("loadid", "filename", "rundate", "scandate")
+    loads = _new_loads(data, layout).select("loadid", "turn", "filename", "rundate", "scandate")
     added = masters.new_rows(stamped(data.reports(layout), loads), data[stored], master, loads)
     return added.select(*master.report_columns, "filename", "scandate")
 

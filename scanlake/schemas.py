@@ -24,6 +24,15 @@ LEDGER: Columns = {
     "prevstatus": "string",
 }
 
+REGISTRATIONS: Columns = {
+    "loadid": "bigint",
+    "filename": "string",
+    "layout": "string",
+    "mode": "string",
+    "run": "string",
+    "prevscandate": TIMESTAMP,
+}
+
 LEDGER_UPDATES: Columns = {
     "updateid": "bigint",
     "loadid": "bigint",

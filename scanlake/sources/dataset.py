@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake import schemas
-from scanlake.layouts import QID, R7, Layout, ddl
+from scanlake.layouts import QID, R7, TIMESTAMP, Layout, ddl
 from scanlake.operators.lookups import HOSTS
 from scanlake.scratch import scratch_path
 from scanlake.sources.csv_files import restore_files
@@ -29,6 +29,8 @@ TABLES = {
     "asset_master": QID.master_columns(QID.assets),
     "vuln_master": QID.master_columns(QID.vulns),
     "host_names": schemas.HOST_NAMES,
+    "snapshot_previous": {**QID.columns, "rundate": TIMESTAMP},
+    "snapshot_current": {**QID.columns, "rundate": TIMESTAMP},
 }
 
 
@@ -80,3 +82,10 @@ class Dataset:
         warehouse.vulns(QID).attach(self.path("vuln_master"))
         warehouse.lookup(HOSTS).attach(self.path("host_names"))
         return warehouse
+
+    def snapshot_store(self) -> Warehouse:
+        """A scratch warehouse that starts from this dataset's current and previous snapshots."""
+        warehouse = self.empty_warehouse()
+        warehouse.current_snapshot(QID).attach(self.path("snapshot_current"))
+        warehouse.previous_snapshots(QID).attach(self.path("snapshot_previous"))
+        return warehouse

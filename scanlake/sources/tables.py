@@ -13,17 +13,22 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake.folders import Location, literal_path
 from scanlake.layouts import Columns, ddl
-from scanlake.operators.frames import conform, empty_table, union_all
+from scanlake.operators.frames import conform, empty_table, local_table, union_all
+from scanlake.operators.masters import NEW
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MAX_FOLDERS = 32
+
+Owners = Mapping[int, str]
+"""For some load ids, the name of the one writer whose rows are meant."""
 
 
 @dataclass
@@ -32,6 +37,9 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     attached: str | None = None
     dropped_from_attached: list[int | None] = field(default_factory=list)
+    owners: dict[str, str] = field(default_factory=dict)
+    rows: int | None = None
+    label: str | None = None
 
 
 class _VersionedFolders:
@@ -57,7 +65,7 @@ class _VersionedFolders:
         for write in self._root.names():
             parts = (self._root / write).names() if write in partly_used else []
             stored += [f"{write}/{part}" for part in parts] or [write]
-        holds_rows = re.compile(r"write=\w+(/loadid=.+)?").fullmatch
+        holds_rows = re.compile(r"write=\w+(/\w+=.+)?").fullmatch
         return [f"{self._root}/{name}" for name in stored if holds_rows(name) and name not in used]
 
     def _current(self) -> _Version:
@@ -70,10 +78,16 @@ class _VersionedFolders:
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"write=w{uuid.uuid4().hex}"
-        writer = conform(rows, self.columns).write.partitionBy(*partition_by)
+        columns = {**dict.fromkeys(partition_by, "string"), **self.columns}
+        writer = conform(rows, columns).write.partitionBy(*partition_by)
         writer.parquet(f"{self._root}/{folder}")
         return folder
 
+    def _write_parts(self, rows: DataFrame, partition_by: str) -> list[str]:
+        folder = self._write(rows, partition_by)
+        names = (self._root / folder).names()
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{partition_by}=")]
+
     def _paths(self, version: _Version) -> list[str]:
         own = [f"{self._root}/{folder}" for folder in version.folders]
         return [version.attached, *own] if version.attached else own
@@ -106,6 +120,32 @@ class Table(_VersionedFolders):
         return self.read()
 
 
+class MasterTable(Table):
+    """A table whose New rows are kept apart, so that a load rewrites only those."""
+
+    @property
+    def label(self) -> str | None:
+        """The label of the last update."""
+        return self._current().label
+
+    def update_new_rows(
+        self, change: Callable[[DataFrame], DataFrame], label: str | None = None
+    ) -> DataFrame:
+        """Replace some rows, among them all New ones, by what ``change`` makes of them.
+
+        Now and then it is given all rows, which keeps the number of folders small.
+        """
+        version = self._current()
+        settled = [folder for folder in version.folders if folder.endswith("/is_new=false")]
+        if len(settled) >= _MAX_FOLDERS:
+            settled = []
+        version.folders = [folder for folder in version.folders if folder not in settled]
+        rows = change(self._scan(self._paths(version)))
+        parts = self._write_parts(rows.withColumn("is_new", rows.status.eqNullSafe(NEW)), "is_new")
+        self._commit(_Version(version.number, settled + parts, label=label))
+        return self.read()
+
+
 class KeyedTable(_VersionedFolders):
     """A table with one row per key, in which a later write replaces an earlier one.
 
@@ -119,7 +159,7 @@ class KeyedTable(_VersionedFolders):
         path: str,
         columns: Columns,
         key: Sequence[str],
-        max_layers: int = 32,
+        max_layers: int = _MAX_FOLDERS,
     ):
         super().__init__(spark, path, columns)
         self.key = list(key)
@@ -153,68 +193,147 @@ class LoadTable(_VersionedFolders):
     """A table partitioned by ``loadid``, changed one load at a time.
 
     The cost of a change depends on the loads it touches, never on the size of the table. Rows
-    without a load id form one more partition, addressed as ``None``.
+    without a load id form one more partition, addressed as ``None``. Where ``owners`` names a
+    writer for a load, only what that writer wrote is read or replaced, and any other rows that
+    carry the id are left alone. With ``keeps_count``, the size is tracked from change to change.
     """
 
-    def read(self, loadids: Collection[int | None] | None = None) -> DataFrame:
+    def __init__(self, spark: SparkSession, path: str, columns: Columns, keeps_count: bool = False):
+        super().__init__(spark, path, columns)
+        self._keeps_count = keeps_count
+
+    def read(
+        self, loadids: Collection[int | None] | None = None, owners: Owners | None = None
+    ) -> DataFrame:
         """All rows, or those of some loads, in which case other loads are not even listed."""
         version = self._current()
-        wanted = None if loadids is None else set(loadids)
-        paths = [
-            f"{self._root}/{folder}"
-            for folder in version.folders
-            if wanted is None or _loadid_of(folder) in wanted
-        ]
-        rows = self._scan(paths, basePath=str(self._root)).select(*self.columns)
-        dropped = set(version.dropped_from_attached)
-        if not version.attached or (wanted is not None and wanted <= dropped):
-            return rows
-        kept = ~in_loads(dropped) if wanted is None else in_loads(wanted - dropped)
-        return rows.unionByName(self._scan([version.attached]).where(kept))
-
-    def loadids(self, among: Collection[int | None] | None = None) -> set[int | None]:
+        rows = self._scan_loads(_folders_of(version, loadids, owners))
+        attached = self._scan_attached(version, loadids, owners)
+        return rows if attached is None else rows.unionByName(attached)
+
+    def count(self) -> int:
+        tracked = self._current().rows
+        return self.read().count() if tracked is None else tracked
+
+    def loadids(
+        self, among: Collection[int | None] | None = None, owners: Owners | None = None
+    ) -> set[int | None]:
         """The loads that the table holds rows of, optionally only those ``among`` some."""
         version = self._current()
-        if version.attached:
-            return loads_in(self.read(among))
-        held = {_loadid_of(folder) for folder in version.folders}
-        return held if among is None else held.intersection(among)
+        held = set(map(_loadid_of, _folders_of(version, among, owners)))
+        attached = self._scan_attached(version, among, owners)
+        return held if attached is None else held | loads_in(attached)
 
-    def replace_loads(self, loadids: Collection[int | None], rows: DataFrame | None) -> None:
-        """Drop whatever the table holds of ``loadids`` and add ``rows``, in one step.
+    def replace_loads(
+        self, loadids: Collection[int | None], rows: DataFrame | None, owners: Owners | None = None
+    ) -> None:
+        """Drop what the table holds of ``loadids`` and add ``rows``, in one step.
 
         Because loads are replaced rather than added to, a repeated write doubles nothing.
         """
-        version, replaced = self._current(), set(loadids)
-        written = [] if rows is None else self._write_loads(rows)
-        strays = {_loadid_of(folder) for folder in written} - replaced
-        if strays:
+        version, owners = self._current(), owners or {}
+        size = Observation() if self._keeps_count and rows is not None else None
+        if size:
+            rows = rows.observe(size, F.count("*").alias("rows"))
+        written = [] if rows is None else self._write_parts(rows, "loadid")
+        if strays := set(map(_loadid_of, written)).difference(loadids):
             raise ValueError(f"The rows belong to loads that are not being replaced: {strays}")
-        kept = [folder for folder in version.folders if _loadid_of(folder) not in replaced]
-        version.folders = kept + written
+        dropped, total = _folders_of(version, loadids, owners), None
+        if size and written and not version.attached:
+            total = size.get["rows"] + (self.count() if version.folders else 0)
+            total -= self._scan_loads(dropped).count() if dropped else 0
         if version.attached:
-            version.dropped_from_attached = list(replaced.union(version.dropped_from_attached))
-        self._commit(version)
+            hidden = set(loadids).difference(owners).union(version.dropped_from_attached)
+            version.dropped_from_attached = list(hidden)
+        self._swap(version, dropped, written, owners, total)
 
-    def drop_loads(self, loadids: Collection[int | None]) -> None:
-        self.replace_loads(loadids, None)
+    def delete(self, loadids: Collection[int | None] = (), where: Column | None = None) -> None:
+        """Delete some whole loads and the rows for which ``where`` is true, in one step.
 
-    def delete_where(self, condition: Column) -> None:
-        """Delete the rows for which ``condition`` is true, rewriting only their loads."""
-        touched = loads_in(self.read().where(condition))
-        if touched:
-            self.replace_loads(touched, self.read(touched).where(~condition.eqNullSafe(True)))
+        Only loads that lose part of their rows are rewritten. Attached data cannot be changed, so
+        what stays of it is copied once and it is let go: no file of the table holds a deleted row.
+        """
+        version = self._current()
+        dropped, remains = _folders_of(version, loadids), []
+        if where is not None and version.folders:
+            touched = loads_in(self._scan_loads(version.folders).where(where)).difference(loadids)
+            if rewritten := _folders_of(version, touched):
+                dropped += rewritten
+                remains.append((self._scan_loads(rewritten), _writers(version)))
+        if (attached := self._scan_attached(version, without=loadids)) is not None:
+            remains.append((attached, {}))
+        if not dropped and not remains:
+            return
+        stays = F.lit(True) if where is None else ~where.eqNullSafe(True)
+        for rows, owners in remains:
+            _add_folders(version, self._write_parts(rows.where(stays), "loadid"), owners)
+        version.attached, version.dropped_from_attached = None, []
+        self._swap(version, dropped)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return it as stored."""
-        number = self._current().number
-        self._commit(_Version(number, self._write_loads(rows)))
+        version = self._current()
+        written = self._write_parts(rows, "loadid")
+        self._swap(_Version(version.number), [], written, _writers(version))
         return self.read()
 
-    def _write_loads(self, rows: DataFrame) -> list[str]:
-        folder = self._write(rows, "loadid")
-        names = (self._root / folder).names()
-        return [f"{folder}/{name}" for name in names if name.startswith("loadid=")]
+    def _swap(
+        self,
+        version: _Version,
+        dropped: Collection[str],
+        written: Sequence[str] = (),
+        owners: Owners | None = None,
+        rows: int | None = None,
+    ) -> None:
+        gone = set(dropped)
+        version.folders = [folder for folder in version.folders if folder not in gone]
+        version.owners = {name: owner for name, owner in version.owners.items() if name not in gone}
+        version.rows = rows
+        _add_folders(version, written, owners or {})
+        self._commit(version)
+
+    def _scan_loads(self, folders: Sequence[str]) -> DataFrame:
+        root = str(self._root)
+        paths = [f"{root}/{folder}" for folder in folders]
+        return self._scan(paths, basePath=root).select(*self.columns)
+
+    def _scan_attached(
+        self,
+        version: _Version,
+        loadids: Collection[int | None] | None = None,
+        owners: Owners | None = None,
+        without: Collection[int | None] = (),
+    ) -> DataFrame | None:
+        if not version.attached:
+            return None
+        hidden = {*version.dropped_from_attached, *(owners or ()), *without}
+        if loadids is None:
+            return of_loads(self._scan([version.attached]), hidden, "left_anti")
+        wanted = set(loadids) - hidden
+        return of_loads(self._scan([version.attached]), wanted) if wanted else None
+
+
+def _folders_of(
+    version: _Version, loadids: Collection[int | None] | None, owners: Owners | None = None
+) -> list[str]:
+    wanted, owners = None if loadids is None else set(loadids), owners or {}
+    return [
+        folder
+        for folder, loadid in zip(version.folders, map(_loadid_of, version.folders))
+        if wanted is None or loadid in wanted
+        if loadid not in owners or owners[loadid] == version.owners.get(folder)
+    ]
+
+
+def _writers(version: _Version) -> Owners:
+    return {_loadid_of(folder): owner for folder, owner in version.owners.items()}
+
+
+def _add_folders(version: _Version, folders: Sequence[str], owners: Owners) -> None:
+    version.folders += folders
+    for folder in folders:
+        if owner := owners.get(_loadid_of(folder)):
+            version.owners[folder] = owner
 
 
 def _loadid_of(folder: str) -> int | None:
@@ -227,8 +346,11 @@ def loads_in(rows: DataFrame) -> set[int | None]:
     return {row.loadid for row in rows.select("loadid").distinct().collect()}
 
 
-def in_loads(loadids: set[int | None]) -> Column:
-    """Whether a row belongs to one of the loads; never null, so that it can be negated."""
-    loadid = F.col("loadid")
-    listed = loadid.isNotNull() & loadid.isin(sorted(loadids - {None}))
-    return listed | loadid.isNull() if None in loadids else listed
+def of_loads(rows: DataFrame, loadids: Collection[int | None], how: str = "left_semi") -> DataFrame:
+    """The rows of some loads, or with 'left_anti', those of all others."""
+    if not loadids:
+        return rows if how == "left_anti" else rows.limit(0)
+    if how == "left_semi" and None not in loadids:
+        rows = rows.where(F.col("loadid").between(min(loadids), max(loadids)))
+    listed = local_table(rows.sparkSession, {"listed": "bigint"}, zip(loadids))
+    return rows.join(listed, F.col("loadid").eqNullSafe(listed["listed"]), how)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scanlake import schemas
 from scanlake.layouts import QID, R7, Layout, Master
 from scanlake.operators.lookups import LOOKUPS, Lookup
-from scanlake.sources.tables import KeyedTable, LoadTable, Table, in_loads
+from scanlake.sources.tables import KeyedTable, LoadTable, MasterTable, Table, of_loads
 
 
 class Warehouse:
@@ -30,6 +30,12 @@ class Warehouse:
         """One row per load, with the last stage that it is known to have finished."""
         return Table(self.spark, f"{self.path}/ledger", schemas.LEDGER)
 
+    @property
+    def registrations(self) -> KeyedTable:
+        """What finishing a stopped load needs beyond the ledger: its layout, mode and run."""
+        path = f"{self.path}/registrations"
+        return KeyedTable(self.spark, path, schemas.REGISTRATIONS, ["loadid"])
+
     @property
     def quarantine(self) -> LoadTable:
         """Records of loaded files that could not be loaded, with their original text."""
@@ -37,7 +43,7 @@ class Warehouse:
         return LoadTable(self.spark, f"{self.path}/quarantine", columns)
 
     def raw(self, layout: Layout) -> LoadTable:
-        return self._findings(layout, "raw")
+        return self._findings(layout, "raw", keeps_count=True)
 
     def archive(self, layout: Layout) -> LoadTable:
         return self._findings(layout, "archive")
@@ -48,14 +54,14 @@ class Warehouse:
     def previous_snapshots(self, layout: Layout) -> LoadTable:
         return self._findings(layout, "previous")
 
-    def master(self, layout: Layout, master: Master) -> Table:
+    def master(self, layout: Layout, master: Master) -> MasterTable:
         path = f"{self.path}/{layout.name}/{master.name}"
-        return Table(self.spark, path, layout.master_columns(master))
+        return MasterTable(self.spark, path, layout.master_columns(master))
 
-    def assets(self, layout: Layout) -> Table:
+    def assets(self, layout: Layout) -> MasterTable:
         return self.master(layout, layout.assets)
 
-    def vulns(self, layout: Layout) -> Table:
+    def vulns(self, layout: Layout) -> MasterTable:
         return self.master(layout, layout.vulns)
 
     def lookup(self, lookup: Lookup) -> KeyedTable:
@@ -68,7 +74,8 @@ class Warehouse:
         A load that a stopped rotation left in both tables still counts as current only.
         """
         current = self.current_snapshot(layout)
-        previous = self.previous_snapshots(layout).read().where(~in_loads(current.loadids()))
+        numbered = current.loadids() - {None}
+        previous = of_loads(self.previous_snapshots(layout).read(), numbered, "left_anti")
         return {"current": current.read(), "previous": previous}
 
     def read_all(self) -> dict[str, DataFrame]:
@@ -95,5 +102,6 @@ class Warehouse:
             rows.createOrReplaceTempView(name)
         return self.spark.sql(text, args=dict(parameters or {}))
 
-    def _findings(self, layout: Layout, name: str) -> LoadTable:
-        return LoadTable(self.spark, f"{self.path}/{layout.name}/{name}", layout.finding_columns)
+    def _findings(self, layout: Layout, name: str, keeps_count: bool = False) -> LoadTable:
+        path = f"{self.path}/{layout.name}/{name}"
+        return LoadTable(self.spark, path, layout.finding_columns, keeps_count)

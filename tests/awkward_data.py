@@ -90,6 +90,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "asset_master": master_rows(QID.assets.report_columns, 18) * 2 + seen_once,
         "vuln_master": [row for row in master_rows(QID.vulns.report_columns, 8) if row["qid"]],
         "host_names": [(ip, pick(["nan", "nan", "NaN", "old"])) for ip in ADDRESSES[1::2]],
+        "snapshot_previous": _snapshot_rows(random, 60) * 2,
+        "snapshot_current": _snapshot_rows(random, 20),
     }
 
 
@@ -114,6 +116,11 @@ def _report_row(random: Random, layout: Layout) -> dict:
     return {name: _value(random, name, kind) for name, kind in layout.columns.items()}
 
 
+def _snapshot_rows(random: Random, count: int) -> list[dict]:
+    dates = [None, START, datetime(2024, 6, 17, 2), datetime(2024, 6, 17, 2, 0, 0, 1)]
+    return [_report_row(random, QID) | {"rundate": random.choice(dates)} for _ in range(count)]
+
+
 def _delivered_rows(random: Random, layout: Layout, count: int) -> list[dict]:
     return [
         _report_row(random, layout)
@@ -133,6 +140,8 @@ def _csv_lines(random: Random) -> list[tuple]:
     for folder, layout in (("qid", QID), ("r7", R7), ("snapshot", QID)):
         for name in names:
             texts[f"{folder}/{name}"] = _csv_text(random, layout, has_banner=folder == "snapshot")
+    texts["inventory/a.csv"] = 'Env,S ID,sid,Size.GB,`n`\r\np,07,"a\r\nb",1.5,1\r\nNA,+2,, 3,2\r\n'
+    texts["inventory/b.csv"] = "sid,env,\n-4,Prod ,\n5,,,overlong\n6\n6\n"
     rows = []
     for filepath, text in texts.items():
         lineno = random.choice([-3, 0])

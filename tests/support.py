@@ -72,8 +72,8 @@ def write_text_files(folder: Path, files: Mapping[str, str]) -> str:
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a dataset's tables as views."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 

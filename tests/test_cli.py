@@ -30,3 +30,17 @@ def test_a_file_is_split_with_options(spark, tmp_path, capsys):
     run(capsys, "split", source, tmp_path / "out", "--rows", 2, "--no-headers", "--delimiter", ";")
     pieces = {path.name: path.read_text() for path in (tmp_path / "out" / "f.csv").iterdir()}
     assert pieces == {"output_1.csv": "a;b\n1;2\n", "output_2.csv": "3;4\n"}
+
+
+def test_further_columns_and_date_formats_are_declared_as_options(spark, tmp_path, capsys):
+    text = 'Rapid ID,Vulnerable Since,VulnerabilityTestDate,Device\n007,2024-03-10,,Monitor 27"\n'
+    drop, warehouse = write_text_files(tmp_path / "drop", {"r7/a.csv": text}), tmp_path / "store"
+    assert [row["unknown_columns"] for row in run(capsys, "validate", drop)] == [["device"]]
+
+    declared = ["--column", "r7.Device=string", "--date-format", "yyyy-MM-dd"]
+    assert [row["archived"] for row in run(capsys, "load", drop, warehouse, *declared)] == [1]
+    question = "SELECT device, vulnerablesince FROM r7_archive"
+    assert run(capsys, "sql", warehouse, question, *declared) == [
+        {"device": 'Monitor 27"', "vulnerablesince": "2024-03-10 00:00:00"}
+    ]
+    assert len(run(capsys, "--show", 3, "sql", warehouse, "SELECT * FROM range(9)")) == 3

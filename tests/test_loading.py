@@ -9,6 +9,7 @@ from tests.reports import (
     FEBRUARY,
     JANUARY,
     LATER_RUN,
+    MARCH,
     RUN,
     SCAN_A,
     SCAN_B,
@@ -90,10 +91,67 @@ def test_a_stop_between_a_stage_and_its_record_doubles_nothing(
     assert_holds_a_and_b(warehouse)
 
 
+@pytest.mark.parametrize("stop", [None, 1, 2, 3])
+def test_a_first_load_leaves_orphans_with_its_id_alone(spark, warehouse, reports, tmp_path, stop):
+    orphans = frame(spark, QID.finding_columns, [{"ip": "orphan", "loadid": 1}] * 50)
+    orphans.write.parquet(str(tmp_path / "old"))
+    warehouse.archive(QID).attach(str(tmp_path / "old"))
+    warehouse.raw(QID).replace(orphans)
+    if stop:
+        with stopping_at(LoadRun, "record", stop):
+            loading.load_reports(warehouse, manifest(spark, "a.csv"), reports)
+        result = loading.resume_loads(warehouse, reports)
+    else:
+        result = loading.load_reports(warehouse, manifest(spark, "a.csv"), reports)
+
+    assert rows_of(result.files, "status", "archived") == [("C", 4)]
+    assert {ip for ip, *_ in assets(warehouse)} == {"192.0.2.1", "192.0.2.2"}
+    assert sizes(warehouse.raw(QID)) == sizes(warehouse.archive(QID)) == {1: 54}
+    assert warehouse.raw(QID).count() == 54
+
+
+@pytest.mark.parametrize("how", ["one by one", "together", "stopped after merging"])
+def test_new_files_and_reloads_merge_in_the_order_of_the_run(spark, warehouse, how):
+    def load(*turns, **hosts):
+        listed = [(f"{name}.csv", "/drop", "qid", *dates, True) for name, *dates in turns]
+        rows = report_rows(spark, **{name: list(zip(ips)) for name, ips in hosts.items()})
+        loading.load_reports(warehouse, frame(spark, schemas.MANIFEST, listed), {QID: rows})
+
+    load(("b", JANUARY, RUN), b=["h1"])
+    turns = [("a", FEBRUARY, LATER_RUN), ("b", MARCH, LATER_RUN)]
+    hosts = {"a": ["h9"], "b": ["h1", "h5", "h9"]}
+    if how == "stopped after merging":
+        with stopping_at(LoadRun, "record", 3):
+            load(*turns, **hosts)
+        loading.resume_loads(warehouse, {QID: report_rows(spark)})
+    else:
+        for run in [turns] if how == "together" else zip(turns):
+            load(*run, **hosts)
+
+    assert assets(warehouse) == [
+        ("h1", None, 1, "Reported", JANUARY),
+        ("h5", None, 1, "New", None),
+        ("h9", None, 2, "Reported", FEBRUARY),
+    ]
+
+
+def test_every_delivered_file_gets_a_decision(warehouse, tmp_path):
+    header, _, rows = as_csv(SCAN_B).partition("\n")
+    late_rows = "\n".join([header, *["," * 9] * 8, rows])
+    files = {"empty.csv": "", "_under.csv": as_csv(SCAN_A), "late.csv": late_rows, "_SUCCESS": ""}
+    write_text_files(tmp_path / "drop" / "qid", files)
+    result = csv_loading.load_folder(warehouse, str(tmp_path / "drop"), RUN)
+    assert rows_of(result.files, "filename", "decision", "archived", "quarantined") == [
+        ("qid/_under.csv", "REJECTED", 0, 0),
+        ("qid/empty.csv", "REJECTED", 0, 0),
+        ("qid/late.csv", "INSERTED", 2, 8),
+    ]
+
+
 def test_a_backfill_rewrites_recorded_rows_that_are_gone(spark, warehouse, reports):
     both = manifest(spark, "a.csv", "b.csv")
     loading.backfill(warehouse, both, reports, stop_after=Stage.RAW_WRITTEN)
-    warehouse.raw(QID).drop_loads([1])
+    warehouse.raw(QID).delete([1])
 
     loading.backfill(warehouse, both, reports)
     assert_holds_a_and_b(warehouse)
@@ -146,7 +204,7 @@ def test_listed_csv_files_load_like_their_rows(spark, warehouse, tmp_path):
     files = {"a.csv": as_csv(SCAN_A), "b.csv": header, "b.csv.vol1": rows, "d.csv": as_csv(SCAN_A)}
     drop = write_text_files(tmp_path / "mail [in]", files)
     listed = manifest(spark, "a.csv", "b.csv", "c.csv", directory=drop)
-    result = csv_loading.load_listed_files(warehouse, listed)
+    result = csv_loading.load_listed_files(warehouse, listed, volumes=True)
     assert rows_of(result.files, "decision") == [("INSERTED",), ("INSERTED",), ("REJECTED",)]
     again = csv_loading.load_listed_files(warehouse, listed)
     assert rows_of(again.files, "decision") == [("ALREADY LOADED",)] * 2 + [("REJECTED",)]

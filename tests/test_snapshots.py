@@ -1,7 +1,8 @@
 import pytest
 
 from scanlake import QID
-from scanlake.plans import csv_loading, maintenance, snapshots
+from scanlake.operators.ledger import Stage
+from scanlake.plans import csv_loading, loading, maintenance, snapshots
 from scanlake.plans.load_run import LoadRun
 from scanlake.sources.tables import LoadTable
 from tests.reports import (
@@ -16,7 +17,7 @@ from tests.reports import (
     report_rows,
     stopping_at,
 )
-from tests.support import rows_of, write_text_files
+from tests.support import frame, rows_of, write_text_files
 
 
 @pytest.fixture
@@ -63,6 +64,32 @@ def test_a_stopped_rotation_loses_and_doubles_nothing(spark, warehouse, reports,
     ]
 
 
+def test_a_stopped_load_is_finished_only_in_its_own_mode(spark, warehouse, reports):
+    with stopping_at(LoadRun, "quarantine", 1):
+        snapshots.load_snapshots(warehouse, manifest(spark, "a.csv"), reports)
+    resumed = loading.resume_loads(warehouse, {QID: reports})
+    assert rows_of(resumed.files, "action", "status") == [("BLOCKED", "I")]
+    both = manifest(spark, "a.csv", "b.csv")
+    loading.backfill(warehouse, both, {QID: reports}, stop_after=Stage.ARCHIVED)
+
+    snapshots.load_snapshots(warehouse, both, reports, resume=True)
+    assert rows_of(warehouse.ledger.read(), "loadid", "status") == [(1, "C"), (2, "L")]
+    assert sizes(warehouse) == [("current", JANUARY, 4)]
+    assert warehouse.archive(QID).loadids() == {2}
+
+
+def test_a_history_without_load_ids_can_be_carried_on(spark, warehouse, reports):
+    tables = {FEBRUARY: warehouse.previous_snapshots(QID), MARCH: warehouse.current_snapshot(QID)}
+    for rundate, table in tables.items():
+        table.replace(frame(spark, QID.finding_columns, [{"rundate": rundate}]))
+    snapshots.load_snapshots(warehouse, manifest(spark, "a.csv"), reports)
+    assert sizes(warehouse) == [
+        ("current", JANUARY, 4),
+        ("previous", FEBRUARY, 1),
+        ("previous", MARCH, 1),
+    ]
+
+
 def test_a_second_run_over_a_folder_loads_nothing(warehouse, tmp_path):
     overlong = "," * 8
     text = "Results\n" + as_csv(SCAN_A) + overlong

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanlake.folders import Location
-from scanlake.sources.tables import KeyedTable, LoadTable, Table
+from scanlake.sources.tables import KeyedTable, LoadTable, MasterTable, Table
 from tests.support import frame, rows_of
 
 COLUMNS = {"ip": "string", "port": "int", "loadid": "bigint"}
@@ -62,8 +62,8 @@ def test_loads_are_replaced_and_dropped_one_at_a_time(spark, tmp_path, rows, att
     for _ in range(2):
         table.replace_loads([1], frame(spark, COLUMNS, [("x", 0, 1)]))
     assert rows_of(table.read([1, 2])) == [("b", 2, 2), ("x", 0, 1)]
-    table.drop_loads([2])
-    table.delete_where(F.col("port") > 3)
+    table.delete([2])
+    table.delete(where=F.col("port") > 3)
     assert rows_of(table.read()) == [("c", None, None), ("x", 0, 1)]
     assert table.loadids() == {None, 1}
     assert rows_of(spark.read.parquet(existing)) == ROWS
@@ -77,10 +77,19 @@ def test_a_load_is_read_and_retired_as_a_folder_of_its_own(spark, tmp_path, rows
     table.replace(rows)
     assert {Path(path).parent.name for path in table.read([2]).inputFiles()} == {"loadid=2"}
     assert table.unused_folders() == []
-    table.drop_loads([2])
+    table.delete([2])
     assert [Path(folder).name for folder in table.unused_folders()] == ["loadid=2"]
 
 
+def test_only_the_new_rows_of_a_master_are_rewritten(spark, tmp_path):
+    columns = {"ip": "string", "status": "string"}
+    table = MasterTable(spark, str(tmp_path), columns)
+    table.update_new_rows(lambda _: frame(spark, columns, [("a", None), ("b", "New")]))
+    table.update_new_rows(lambda rows: rows.withColumn("status", F.lit("Reported")))
+    assert rows_of(table.read()) == [("a", None), ("b", "Reported")]
+    assert [Path(folder).name for folder in table.unused_folders()] == ["is_new=true"]
+
+
 def test_the_latest_upsert_wins_also_after_folding(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COLUMNS, ["ip", "port"], max_layers=2)
     expected = {}

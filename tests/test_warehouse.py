@@ -10,7 +10,7 @@ from scanlake.plans import exports, maintenance, publishing
 from scanlake.sources import jdbc
 from scanlake.sources.dataset import Dataset
 from tests.reports import SCAN_A, SCAN_B, as_csv, manifest, report_rows
-from tests.support import frame, rows_of, write_text_files
+from tests.support import at, frame, rows_of, write_text_files
 
 
 @pytest.fixture
@@ -24,12 +24,16 @@ def test_deduplicating_stores_each_distinct_row_once(data):
     assert rows_of(warehouse.archive(QID).read()) == rows_of(data["qid_archive"].distinct())
 
 
-def test_expiring_again_deletes_nothing(data):
+def test_expired_rows_leave_the_files_and_expiring_again_deletes_nothing(data):
     warehouse = data.warehouse()
     maintenance.expire_loads(warehouse, retention_days=30)
     remaining = warehouse.archive(QID).read().count()
     assert 0 < remaining < data["qid_archive"].count()
+    files = sorted(warehouse.archive(QID).read().inputFiles())
+    assert data.spark.read.parquet(*files).count() == remaining
+
     maintenance.expire_loads(warehouse, retention_days=30)
+    assert sorted(warehouse.archive(QID).read().inputFiles()) == files
     assert warehouse.archive(QID).read().count() == remaining
     assert rows_of(warehouse.ledger.read()) == rows_of(data["load_ledger"])
 
@@ -41,6 +45,18 @@ def test_purging_a_load_keeps_rows_without_one(data):
     assert rows_of(warehouse.archive(QID).read(), "loadid") == rows_of(expected, "loadid")
 
 
+def test_a_purged_snapshot_leaves_the_files_of_the_history_only(data):
+    store, purged = data.snapshot_store(), at("2024-06-17 02:00")
+    for _ in range(2):
+        maintenance.purge_snapshots(store, purged)
+    before = data["snapshot_previous"]
+    on_disk = data.spark.read.parquet(store.previous_snapshots(QID).path)
+    expected = [row for row in rows_of(before) if row[-1] != purged]
+    assert rows_of(on_disk, *before.columns) == expected
+    assert on_disk.count() < before.count()
+    assert store.current_snapshot(QID).read().count() == data["snapshot_current"].count()
+
+
 def test_repairing_assets_leaves_other_rows_alone(data):
     warehouse = data.warehouse()
     repaired = maintenance.repair_stuck_assets(warehouse)
