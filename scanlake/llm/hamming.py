@@ -78,7 +78,9 @@ def hamming_groups(
     stars = cells.mapInArrow(
         partial(_link_cells, max_distance=max_distance), "member bigint, token bigint"
     )
-    return connect(stars).select(F.col("member").alias("fingerprint"), "group").distinct()
+    # A repeated task may draw other stars, so they are stored before anything is built on them.
+    groups = connect(stage(stars, "links"))
+    return groups.select(F.col("member").alias("fingerprint"), "group").distinct()
 
 
 def _visits(distinct: DataFrame, segments: list[Segment]) -> DataFrame:

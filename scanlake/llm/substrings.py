@@ -149,7 +149,9 @@ def _occurrences(
             yield _salted(pending, keys)
 
     columns = [f"{name} bigint" for name in (*DOCUMENT, *keys)]
-    return texts.mapInArrow(hash_passages, ", ".join([*columns, "start int", "salt int"]))
+    # In a fixed order, a repeated task salts the same rows as its first attempt did.
+    in_order = texts.sortWithinPartitions(*DOCUMENT)
+    return in_order.mapInArrow(hash_passages, ", ".join([*columns, "start int", "salt int"]))
 
 
 def _salted(pending: list[tuple], keys: list[str]) -> pa.RecordBatch:
