@@ -24,6 +24,7 @@ from scanlake.scratch import stage
 METRICS = ("inner_product", "squared_distance")
 QUERIES_PER_TILE = 256
 CANDIDATES_PER_TILE = 512
+VALUES_PER_STEP = 2**15
 
 # Bounds are loosened by this share of the squared norms, far more than rounding can move them.
 SLACK = 1e-9
@@ -40,7 +41,7 @@ def top_k(
 
     Both inputs have ``vec_id`` and ``vector``. The best is the highest ``inner_product`` or the
     lowest ``squared_distance``. Ties go to the smaller id, and a query never finds its own id.
-    Integer vectors give exact bigint scores, and fail the job if these could overflow.
+    Integer vectors give exact bigint scores, and fail the job if one overflows.
 
     Rows with a null id, a null vector or a null or non-finite component take no part. Rows that
     share an id count once, with the vector that sorts first. Shorter vectors, the empty one too,
@@ -189,15 +190,22 @@ def _exact_merits(
     columns: np.ndarray,
     by_distance: bool,
 ) -> np.ndarray:
-    merits = np.empty(len(rows), queries.vectors.dtype)
-    if merits.dtype.kind == "i":
-        left, right = np.sqrt(queries.squares)[rows], np.sqrt(candidates.squares)[columns]
-        if ((left + right) ** 2 if by_distance else left * right).max(initial=0) >= 2.0**63:
+    merits = _pair_merits(queries.vectors, candidates.vectors, rows, columns, by_distance)
+    if merits.dtype.kind == "i" and queries.squares.max() + candidates.squares.max() >= 2.0**61:
+        as_doubles = (side.vectors.astype(np.float64) for side in (queries, candidates))
+        if (np.abs(_pair_merits(*as_doubles, rows, columns, by_distance) - merits) > 2.0**62).any():
             raise OverflowError("Scores may not fit a bigint; pass the vectors as doubles")
-    pairs_per_step = max(1, 2**15 // queries.vectors.shape[1])
+    return merits
+
+
+def _pair_merits(
+    asking: np.ndarray, stored: np.ndarray, rows: np.ndarray, columns: np.ndarray, by_distance: bool
+) -> np.ndarray:
+    merits = np.empty(len(rows), asking.dtype)
+    pairs_per_step = max(1, VALUES_PER_STEP // asking.shape[1])
     for start in range(0, len(rows), pairs_per_step):
         step = slice(start, start + pairs_per_step)
-        left, right = queries.vectors[rows[step]], candidates.vectors[columns[step]]
+        left, right = asking[rows[step]], stored[columns[step]]
         if by_distance:
             left, right = left - right, right - left
         merits[step] = np.einsum("ij,ij->i", left, right)
