@@ -8,10 +8,13 @@ may have any name, and no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scanlake.llm import decontamination, packing, personal_data, quality, queries, simhash
 from scanlake.scratch import stage
+from scanlake.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Write one row per training sequence.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("target", help="a new folder for the sequences")
+    given = parser.parse_args()
+    packing.assemble(run(build_session(), given.tables)).write.parquet(given.target)
+
+
+if __name__ == "__main__":
+    main()
