@@ -58,6 +58,12 @@ def for_skewed_join(per_key: DataFrame) -> DataFrame:
     return per_key.coalesce(2**20)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by their size in bytes, would broadcast these rows in a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def salted_join(
     rows: DataFrame,
     per_key: DataFrame,

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.text import MISSING_VALUE, as_text, blank_to_null, is_filled
 from scanlake.layouts import Columns
-from scanlake.operators.frames import stack_columns
+from scanlake.operators.findings import FINDING
+from scanlake.operators.frames import fits_broadcast, salted_join, stack_columns
 from scanlake.operators.ordering import running_sums
 from scanlake.scratch import checkpoint, stage
 
@@ -124,7 +125,12 @@ def _flag(rows: DataFrame, key: str, wanted: str | int | DataFrame | None, flag:
         return rows.withColumn(flag, F.lit(False))
     if not isinstance(wanted, DataFrame):
         return rows.withColumn(flag, F.col(key).eqNullSafe(wanted))
-    keys = wanted.toDF("_wanted").where(is_filled(F.col("_wanted").cast("string"))).distinct()
+    keys = wanted.toDF(key).where(is_filled(F.col(key).cast("string"))).distinct()
     # Staged, the keys have a known size, so the findings are shuffled only if that is too large.
-    joined = rows.join(stage(keys, "keys"), F.col(key) == F.col("_wanted"), "left")
-    return joined.withColumn(flag, F.col("_wanted").isNotNull()).drop("_wanted")
+    keys = stage(keys.withColumn(flag, F.lit(True)), "keys")
+    if fits_broadcast(keys):
+        joined = rows.join(keys, key, "left")
+    else:
+        spread_by = [name for name in rows.columns if name in (*FINDING, "loadid", "rowno")]
+        joined = salted_join(rows, keys, [key], spread_by, "left")
+    return joined.fillna({flag: False})
