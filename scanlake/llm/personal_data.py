@@ -135,6 +135,23 @@ EVIDENT = (
 FURTHER = (
     Recognizer("iban", _ibans, checksums.is_iban, 0.7, _BANKING, _PRODUCTS),
     Recognizer("ipv6", _colon_groups, checksums.is_ipv6, 0.6, _NETWORK, needs_digit=False),
+    # Beside other numbers, a card or phone number is lost in a longer match of its evident kind.
+    Recognizer(
+        "grouped_card",
+        matches_of(r"[0-9](?<![\w.].)[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}\b"),
+        checksums.passes_luhn,
+        0.6,
+        _PAYMENT,
+        _PRODUCTS,
+    ),
+    Recognizer(
+        "grouped_phone",
+        matches_of(r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-]?[0-9]{4}\b"),
+        checksums.is_phone,
+        0.6,
+        _CALLS,
+        _PRODUCTS,
+    ),
     Recognizer(
         "ssn",
         matches_of(r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])"),

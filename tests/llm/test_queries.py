@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import re
 import struct
 import zlib
 
@@ -86,11 +87,21 @@ def test_token_counts(spark, folder, texts):
 
 
 def test_personal_data_spans(spark, folder, texts):
+    def listing(spans):
+        return ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda at: at[1]))
+
     def summary(text):
         spans = plain_spans(text)
-        listing = ",".join(":".join(map(str, span)) for span in spans)
+        # Numbers that would be evident if they stood alone, but run into a neighbour.
+        crowded = [
+            (f"grouped_{kind}", *number.span())
+            for number in re.finditer(r"\b\d{16}\b|\+1 \(\d{3}\) \d{3}-\d{4}", text)
+            for kind, _, _ in plain_spans(number[0])
+            if not any(start <= number.start() and number.end() <= end for _, start, end in spans)
+        ]
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS)
-        return *counts, hashlib.sha256(listing.encode()).hexdigest(), listing
+        digest = hashlib.sha256(listing(spans).encode()).hexdigest()
+        return *counts, digest, listing(spans + crowded)
 
     expected = [(n, *summary(text)) for n, text in texts.items()]
     assert rows_of(queries.personal_data_spans(spark, folder)) == expected
