@@ -30,6 +30,8 @@ WORD = re.compile(rf"[^\W_{UNSPACED}]+|[{UNSPACED}]")
 MULTIPLIER = 0x2545F4914F6CDD1D
 SIEVE_BITS_PER_SEED = 4096
 MAX_SIEVE_BITS = 2**29
+# A seed sets one bit of its sieve word for each of these shifts; its upper half picks the word.
+SIEVE_SHIFTS = (8, 14, 20, 26)
 
 SEEDED = pa.struct(
     {"words": pa.list_(pa.int64()), "seeds": pa.list_(pa.int64()), "starts": pa.list_(pa.int32())}
@@ -168,7 +170,7 @@ def _seeded(rule: OverlapRule, fetch_sieve: Callable[[], np.ndarray] | None = No
             hashes = map(xxhash.xxh3_64_intdigest, map(str.encode, found))
             words = np.fromiter(hashes, np.uint64, len(found)).view(np.int64)
             seeds, starts = rule.seeds(words)
-            passed = np.flatnonzero((sieve[(seeds >> 6) & (len(sieve) - 1)] >> (seeds & 63)) & 1)
+            passed = _sifted(seeds, sieve)
             return (words, seeds[passed], starts[passed]) if len(passed) else None
 
         return seed_text
@@ -181,21 +183,30 @@ def _each_seed() -> Column:
 
 
 def _sieve(item_seeds: DataFrame) -> np.ndarray:
-    """A bitmap of the benchmark's seeds, of 64 MiB at most, that spares the join most others.
+    """A Bloom filter of the benchmark's seeds, of 64 MiB at most, that spares the join most others.
 
     A benchmark too large for it lets more seeds through to the join; the result is the same.
     """
     wanted = max(64, item_seeds.count() * SIEVE_BITS_PER_SEED)
     sieve = np.zeros(min(MAX_SIEVE_BITS, 1 << (wanted - 1).bit_length()) // 64, np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {by}) & 63))" for by in SIEVE_SHIFTS)
     filled = (
-        item_seeds.groupBy(F.shiftright("seed", 6).bitwiseAND(len(sieve) - 1).alias("index"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(seed & 63))")).alias("bits"))
+        item_seeds.groupBy(F.shiftright("seed", 32).bitwiseAND(len(sieve) - 1).alias("index"))
+        .agg(F.bit_or(F.expr(bits)).alias("bits"))
         .toArrow()
     )
     sieve[filled["index"].to_numpy()] = filled["bits"].to_numpy()
     return sieve
 
 
+def _sifted(seeds: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    """The positions of the seeds that the benchmark may have."""
+    bits = sieve[(seeds >> 32) & (len(sieve) - 1)]
+    passed = np.flatnonzero(bits)
+    tested = (seeds[passed, None] >> SIEVE_SHIFTS) & 63
+    return passed[(bits[passed, None] >> tested & 1).all(axis=1)]
+
+
 def _verified(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     """Keep the alignments in which enough equal words lie within one window."""
     shift, equal = F.col("shift"), F.col("equal")
