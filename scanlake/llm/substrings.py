@@ -39,7 +39,8 @@ COVERS = {
 }
 # Shorter anchors would repeat by chance, and be extended in vain.
 MIN_ANCHOR_WORDS = 8
-HASHES_PER_STEP = 250_000
+HASHES_PER_STEP = 500_000
+SETTLED_TOGETHER = 256
 
 DOCUMENT = ["doc", "version"]
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -157,8 +158,8 @@ def _occurrences(
 def _salted(pending: list[tuple], keys: list[str]) -> pa.RecordBatch:
     """Put occurrences together, and settle here those that have two earlier ones beside them.
 
-    These are certainly repeats. They get a ``salt`` other than 0, which scatters them, so a
-    passage sends at most two rows of each step to its own task, however common it is.
+    These are certainly repeats. In place of their hash they get a ``salt`` other than 0, which
+    scatters them, so even the commonest passage sends only two rows of each step to its own task.
     """
     ids, versions, starts, digests = zip(*pending)
     counts = list(map(len, starts))
@@ -175,7 +176,9 @@ def _salted(pending: list[tuple], keys: list[str]) -> pa.RecordBatch:
     place = distinct - np.maximum.accumulate(distinct * differs[: len(keys)].any(axis=0))
 
     settled, salt = common[place >= 2], np.zeros(table.shape[1], np.int32)
-    salt[settled] = 1 + table[len(keys) :, settled].sum(axis=0) % 65_521
+    doc, version, start = table[len(keys) :, settled]
+    salt[settled] = (doc + version + start // SETTLED_TOGETHER).astype(np.int32) | 1
+    table[: len(keys), settled] = 0
     # A row that is repeated whole yields the very same occurrences again.
     wanted = np.ones(table.shape[1], bool)
     wanted[common[~differs.any(axis=0)]] = False
