@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scanlake.functions.text import or_empty
 from scanlake.operators.findings import host_profiles, host_vulns
 from scanlake.operators.frames import for_skewed_join, union_all
-from scanlake.scratch import checkpoint
+from scanlake.scratch import checkpoint, stage
 
 MIN_SHARED_HOSTS = 5
 MIN_SIMILARITY = 0.8
@@ -87,10 +87,7 @@ def similar_hosts(archive: DataFrame) -> DataFrame:
     twins = profiles.join(sets.where(~_is_lone()), "qids").select("ip", other_twin.alias("peer"))
     distinct = sets.select(F.col("first_ip").alias("ip"), _is_lone().alias("seeking"), "qids")
     adjacent = checkpoint(_best_peers(_one_qid_apart(distinct), distinct))
-    rest = distinct.join(adjacent.select("ip", "peer"), "ip", "left").select(
-        "ip", (F.col("seeking") & F.isnull("peer")).alias("seeking"), "qids"
-    )
-    further = _best_peers(_bucket_mates(rest), distinct)
+    further = _peers_in_buckets(_still_seeking(distinct, adjacent))
     return union_all([twins.withColumn("similarity", F.lit(1.0)), adjacent, further])
 
 
@@ -142,36 +139,42 @@ def _one_qid_apart(sets: DataFrame) -> DataFrame:
     return seekers.select("ip", F.explode("ends").alias("peer"))
 
 
-def _bucket_mates(sets: DataFrame) -> DataFrame:
-    """Each seeking set with all others in its small buckets, and with one from each crowded one.
+def _peers_in_buckets(sets: DataFrame) -> DataFrame:
+    """Compare each seeking set with all others in its small buckets, and one of each crowded one.
 
     A bucket is a ``root`` and the lowest hashes of a set's qids under that root. While a bucket
-    is crowded, its sets are filed again by more hashes (Bawa, Condie and Ganesan, "LSH forest",
-    2005). The sets are distinct, so this ends.
+    is crowded and one of its sets still lacks a peer, they are filed again by more hashes (Bawa,
+    Condie and Ganesan, "LSH forest", 2005). The sets are distinct, so this ends.
     """
-    sets = checkpoint(sets.where(F.size("qids") >= _SMALLEST_WITH_MORE_CHANGES))
+    sets = stage(sets.where(F.size("qids") >= _SMALLEST_WITH_MORE_CHANGES), "sets")
     hashes = F.sort_array(F.transform("qids", lambda qid: F.xxhash64("root", qid)))
-    entries, mates = _roots(sets), []
+    entries, current, found = _roots(sets), sets, []
     for level in count():
         lowest = F.slice(hashes, 1, F.col("depth") + (2**level - 1))
         filed = checkpoint(
-            entries.join(sets, "ip").select(
+            entries.join(current, "ip").select(
                 *entries.columns, "seeking", F.xxhash64("root", lowest).alias("bucket")
             )
         )
         buckets = filed.groupBy("bucket").agg(
             F.count("*").alias("sets"),
             F.bool_or("seeking").alias("sought"),
-            F.min_by("ip", F.xxhash64("bucket", "ip")).alias("peer"),
+            F.min_by("ip", F.xxhash64("ip")).alias("peer"),
         )
         sought = buckets.where("sought AND sets > 1")
         members = checkpoint(filed.join(for_skewed_join(sought), "bucket"))
         roomy, crowded = (members.where(f"sets {test} {_ROOMY}") for test in ("<=", ">"))
         others = roomy.select("bucket", F.col("ip").alias("peer"))
-        mates += [roomy.drop("peer").join(others, "bucket"), crowded]
-        entries = crowded.select(*entries.columns)
+        mates = union_all([roomy.drop("peer").join(others, "bucket"), crowded]).where("seeking")
+        found.append(stage(_best_peers(mates.select("ip", "peer"), sets), "peers"))
+        entries, current = crowded.select(*entries.columns), _still_seeking(current, found[-1])
         if entries.isEmpty():
-            return union_all(mates).where("seeking").select("ip", "peer")
+            return union_all(found)
+
+
+def _still_seeking(sets: DataFrame, found: DataFrame) -> DataFrame:
+    joined = sets.join(found.select("ip", "peer"), "ip", "left")
+    return joined.select("ip", (F.col("seeking") & F.isnull("peer")).alias("seeking"), "qids")
 
 
 def _roots(sets: DataFrame) -> DataFrame:
