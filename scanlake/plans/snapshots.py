@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,6 @@ from scanlake.session import defaults, side_by_side
 from scanlake.sources.tables import loads_in
 from scanlake.sources.warehouse import Warehouse
 
-ADOPTED = -1
-"""The load id that a current snapshot without one gets, to tell it from such older snapshots."""
-
 
 def load_snapshots(
     warehouse: Warehouse,
@@ -38,6 +36,7 @@ def load_snapshots(
     the scan date, and nothing is promoted. After a stop, run again with ``resume``.
     """
     run = LoadRun(warehouse, {layout: reports}, set_aside, delivered, SNAPSHOTS)
+    _renumber_strays(warehouse, layout)
     decisions, loads = run.admit(manifest.withColumn("layout", F.lit(layout.name)), resume)
     if not loads:
         return decisions
@@ -69,6 +68,21 @@ def snapshot_rows(warehouse: Warehouse, layout: Layout = QID) -> DataFrame:
     return union_all(rows.withColumn("tablename", F.lit(name)) for name, rows in tables.items())
 
 
+def _renumber_strays(warehouse: Warehouse, layout: Layout) -> None:
+    """Give an unused id below zero to the snapshots that a rotation could take for another.
+
+    These are a current one without an id, and any whose id the ledger would hand out again.
+    """
+    current, previous = warehouse.current_snapshot(layout), warehouse.previous_snapshots(layout)
+    held = {current: current.loadids(), previous: previous.loadids() - {None}}
+    numbers = (held[current] | held[previous]) - {None}
+    last = warehouse.ledger.read().agg(F.max("loadid")).first()[0] if numbers else None
+    for unused, (table, loadids) in zip(count(min([0, *numbers]) - 1, -1), held.items()):
+        if strays := {loadid for loadid in loadids if loadid is None or loadid > (last or 0)}:
+            renumbered = table.read(strays).withColumn("loadid", F.lit(unused))
+            table.replace_loads({*strays, unused}, renumbered)
+
+
 def _rotate(
     warehouse: Warehouse,
     layout: Layout,
@@ -96,8 +110,6 @@ def _rotate(
     is_reload = F.col("status").isin(*ledger.IN_RELOAD)
     purged_dates = turns.where(is_reload).select(F.col("scandate").alias("rundate"))
     moved, touched = current.loadids(), set()
-    if None in moved:
-        moved = loads_in(current.replace(current.read().fillna({"loadid": ADOPTED})))
     if last_purge:
         touched = loads_in(previous.read().join(purged_dates, "rundate", "left_semi"))
     history = previous.read(touched - moved - loadids).union(current.read(moved - loadids))

@@ -78,10 +78,11 @@ def test_a_stopped_load_is_finished_only_in_its_own_mode(spark, warehouse, repor
     assert warehouse.archive(QID).loadids() == {2}
 
 
-def test_a_history_without_load_ids_can_be_carried_on(spark, warehouse, reports):
+@pytest.mark.parametrize("loadid", [None, 1])
+def test_a_history_that_the_ledger_lacks_is_carried_on(spark, warehouse, reports, loadid):
     tables = {FEBRUARY: warehouse.previous_snapshots(QID), MARCH: warehouse.current_snapshot(QID)}
     for rundate, table in tables.items():
-        table.replace(frame(spark, QID.finding_columns, [{"rundate": rundate}]))
+        table.replace(frame(spark, QID.finding_columns, [{"rundate": rundate, "loadid": loadid}]))
     snapshots.load_snapshots(warehouse, manifest(spark, "a.csv"), reports)
     assert sizes(warehouse) == [
         ("current", JANUARY, 4),
