@@ -129,6 +129,7 @@ class LoadRun:
         self._unreadable_cells: dict[str, int] = {}
         self._raw_rows: dict[str, int] = {}
         self._stored: list[DataFrame] = []
+        self._turns: dict[tuple[Load, ...], DataFrame] = {}
 
     def admit(self, manifest: DataFrame, resume: bool = False) -> tuple[DataFrame, list[Load]]:
         """Register the files that may load; return every file's decision and the loads to run.
@@ -175,10 +176,12 @@ class LoadRun:
 
     def turns(self, loads: Sequence[Load]) -> DataFrame:
         """Some loads as a table, with each one's ``turn`` among them."""
-        kinds = {**schemas.LEDGER, **schemas.REGISTRATIONS}
-        columns = {"turn": "int", **{name: kinds[name] for name in Load._fields}}
-        rows = ((turn, *load) for turn, load in enumerate(loads))
-        return local_table(self._warehouse.spark, columns, rows)
+        if (listed := tuple(loads)) not in self._turns:
+            kinds = {**schemas.LEDGER, **schemas.REGISTRATIONS}
+            columns = {"turn": "int", **{name: kinds[name] for name in Load._fields}}
+            rows = ((turn, *load) for turn, load in enumerate(loads))
+            self._turns[listed] = local_table(self._warehouse.spark, columns, rows)
+        return self._turns[listed]
 
     def delivered_rows(self, layout: Layout, loads: Collection[Load], stamp: str) -> DataFrame:
         """The rows of some loads, with ``loadid`` and, as ``rundate``, the ledger's ``stamp``."""

@@ -79,7 +79,7 @@ def cut_records(
         return among.where("NOT partial AND width > 0").select(*joined.columns).union(joined)
 
     leading = records(placed.where("edge")).where(F.col("recno") <= LEADING_RECORDS)
-    return records(placed).drop("splits", "records"), leading
+    return records(placed).drop("splits", "records"), stage(leading, "leading_records")
 
 
 def _follow_splits(lines: DataFrame, delimiter: str) -> DataFrame:

@@ -24,6 +24,10 @@ DATE_TEXTS = [None, "", "NaT", "junk", "2/30/2024 1:00", "2024-03-10 24:00:00",
 DATE_TEXTS += ["2024-03-10 02:30:60", "2024-3-10 02:30:00", "3/10/2024 2:30 ", "2/29/2024 0:00"]
 DATE_TEXTS += ["2024-03-10 02:30:00", "3/11/2024 2:30", "03/09/2024 02:29:59", "3/10/2024 23:59:59"]
 FILENAMES = [f"scan_{n}.csv" for n in range(14)] + ["Scan_1.csv", "zürich's scan.csv"]
+INVENTORY_EXPORTS = {
+    "inventory/a.csv": 'Env,S ID,sid,Size.GB,`n`\r\nprod,007,"a\r\nb",1.5,1\r\nNA,+2,, 3,2\r\n',
+    "inventory/b.csv": "sid,env,\n-4,Prod ,\n5,,,overlong\n6\n6",
+}
 
 # 02:30 on this day does not exist in New York.
 START = datetime(2024, 3, 10, 2, 30)
@@ -140,8 +144,6 @@ def _csv_lines(random: Random) -> list[tuple]:
     for folder, layout in (("qid", QID), ("r7", R7), ("snapshot", QID)):
         for name in names:
             texts[f"{folder}/{name}"] = _csv_text(random, layout, has_banner=folder == "snapshot")
-    texts["inventory/a.csv"] = 'Env,S ID,sid,Size.GB,`n`\r\np,07,"a\r\nb",1.5,1\r\nNA,+2,, 3,2\r\n'
-    texts["inventory/b.csv"] = "sid,env,\n-4,Prod ,\n5,,,overlong\n6\n6\n"
     rows = []
     for filepath, text in texts.items():
         lineno = random.choice([-3, 0])
@@ -149,6 +151,8 @@ def _csv_lines(random: Random) -> list[tuple]:
             lineno += random.choice([1, 1, 1, 2, 70_000])
             rows.append((filepath, lineno, line))
     random.shuffle(rows)
+    for filepath, text in INVENTORY_EXPORTS.items():
+        rows += [(filepath, *numbered) for numbered in enumerate(text.split("\n"))]
     return rows
 
 
