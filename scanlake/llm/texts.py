@@ -66,4 +66,6 @@ def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
     name, taken = "row_key", {column.lower() for column in docs.columns}
     while name in taken:
         name += "_"
-    return docs.withColumn(name, row_key()), name
+    # With the type of a stored key, a join needs no cast and can reuse a shuffle on the key.
+    as_stored = docs.select(row_key()).schema[0].dataType.toNullable()
+    return docs.withColumn(name, row_key().cast(as_stored)), name

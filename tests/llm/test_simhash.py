@@ -8,7 +8,8 @@ import xxhash
 
 from scanlake.llm.hamming import cut_segments, hamming_groups
 from scanlake.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from scanlake.session import defaults
+from tests.llm.corpus import documents, odd_rows, plan_of, prose, with_clashing_columns
 from tests.support import frame, in_order, rows_of
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -88,6 +89,12 @@ def test_no_link_is_lost_however_the_search_is_cut(spark, segments, block):
     assert set(map(frozenset, found.values())) == expected
 
 
+def test_the_text_is_shuffled_only_once(spark):
+    with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_near_duplicates(documents(spark, [(1, "a"), (2, "b")])))
+    assert plan.count("Exchange") == 3 and "hashpartitioning(cast" not in plan
+
+
 def test_missing_every_ball_takes_more_than_the_distance():
     for distance in range(12):
         for count in range(1, 9):
