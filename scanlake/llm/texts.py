@@ -7,13 +7,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from scanlake.functions.text import ColumnOrName, as_column
 
 ROWS_PER_STEP = 128
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
 
 def utf8(text: ColumnOrName) -> Column:
@@ -27,8 +28,12 @@ def per_text(
     """Apply to each whole text the function that ``prepare`` builds, once per task.
 
     The function gets null as the empty text, and bytes that are not UTF-8 as U+FFFD. Only a few
-    texts exist as objects at any time, however large Spark's batches are.
+    texts exist as objects at any time, however large Spark's batches are. Each task holds several
+    copies of a batch outside the heap, so a session that has not chosen their size gets small ones.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_SIZE)
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
