@@ -123,12 +123,22 @@ def test_an_export_repairs_what_a_repeated_task_doubled(spark, data, connection,
 
     monkeypatch.setattr(jdbc, "append_rows", append_some_twice)
     exports.export_findings(archive, connection, "findings")
-    stored = jdbc.read_rows(spark, connection, "findings", ("loadid", 5, 20))
+    stored = jdbc.read_rows(spark, connection, "findings", ["loadid", "qid"])
     assert rows_of(stored) == rows_of(archive)
     with pytest.raises(ValueError, match="not empty"):
         exports.export_findings(archive, connection, "findings")
 
 
+def test_one_huge_load_is_read_back_by_all_connections(spark, connection):
+    rows = [(7, 8 * n) for n in range(4000)] + [(None, None), (-(2**63), 2**63 - 1), (-3, -5)]
+    findings = frame(spark, {"loadid": "bigint", "qid": "bigint"}, rows)
+    jdbc.append_rows(findings, connection, "findings")
+    stored = jdbc.read_rows(spark, connection, "findings", ["loadid", "qid"], connections=8)
+    assert rows_of(stored) == rows_of(findings)
+    shares = [size for _, size in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 8 and max(shares) < 600
+
+
 def test_an_export_fails_if_texts_arrive_cut(data, connection, monkeypatch):
     append = jdbc.append_rows
 
