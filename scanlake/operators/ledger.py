@@ -11,6 +11,9 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scanlake.operators.frames import fits_broadcast
+from scanlake.operators.ordering import number_rows
+
 # Load statuses. S is an older spelling of I.
 COMPLETED = "C"
 RELOAD_STARTED = "R"
@@ -67,7 +70,8 @@ def admit(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     Adds ``decision``, ``loadid``, ``status``, ``loadstatus``, ``ledger_rows`` and the ledger's
     scan date, ``prevscandate``, to the manifest. New files take the next ids in (rundate,
     filename) order. A completed file is reloaded under its old id, but only if ``reload``
-    confirms it. Refused files get id 0 and no status.
+    confirms it. Refused files get id 0 and no status. A manifest too large to broadcast is
+    numbered by many tasks, with the same result.
     """
     known = ledger.groupBy("filename").agg(
         F.count("*").alias("ledger_rows"),
@@ -86,20 +90,21 @@ def admit(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     is_new, is_reload = F.col("decision") == INSERTED, F.col("decision") == RELOADING
     last_id = ledger.agg(F.zeroifnull(F.max("loadid"))).scalar()
-    turn = F.row_number().over(Window.partitionBy("decision").orderBy("rundate", "filename"))
-    loadid = F.when(is_new, last_id + turn).when(is_reload, F.col("_known_id")).otherwise(0)
+    decided = manifest.join(known, "filename", "left").withColumn("decision", decision)
+    if fits_broadcast(manifest):
+        in_turn = Window.partitionBy("decision").orderBy("rundate", "filename")
+        numbered = decided.withColumn("_turn", F.row_number().over(in_turn))
+    else:
+        numbered = number_rows(decided.orderBy(~is_new, "rundate", "filename"), "_turn")
+    loadid = F.when(is_new, last_id + F.col("_turn")).when(is_reload, F.col("_known_id"))
     codes = Stage.ADMITTED.codes(is_reload)
-    return (
-        manifest.join(known, "filename", "left")
-        .withColumn("decision", decision)
-        .select(
-            *manifest.columns,
-            "decision",
-            loadid.alias("loadid"),
-            *(F.when(is_admitted(), code).alias(name) for name, code in codes.items()),
-            F.zeroifnull("ledger_rows").alias("ledger_rows"),
-            "prevscandate",
-        )
+    return numbered.select(
+        *manifest.columns,
+        "decision",
+        loadid.otherwise(0).alias("loadid"),
+        *(F.when(is_admitted(), code).alias(name) for name, code in codes.items()),
+        F.zeroifnull("ledger_rows").alias("ledger_rows"),
+        "prevscandate",
     )
 
 

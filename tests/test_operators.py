@@ -97,3 +97,18 @@ def test_a_request_without_an_id_is_answered_by_name(spark):
     requests = frame(spark, {"asked_name": "string", "asked_id": "bigint"}, asked)
     answers = rows_of(ledger.look_up(loads, requests), "asked_name", "asked_id", "loadid")
     assert answers == [("a.csv", 0, 1), ("a.csv", 2, 2), ("c.csv", None, None)]
+
+
+def test_a_large_manifest_is_numbered_in_turn_without_a_window(spark):
+    waiting = [(f"scan_{n:04d}.csv", RUN if n % 2 else LATER_RUN, False) for n in range(3000)]
+    manifest = frame(
+        spark, {name: schemas.MANIFEST[name] for name in ("filename", "rundate", "reload")}, waiting
+    )
+    known = {name: schemas.LEDGER[name] for name in ("loadid", "filename", "status", "scandate")}
+    before = frame(spark, known, [(40, "scan_0007.csv", "C", JANUARY)])
+    with defaults(spark, {**MANY_PARTITIONS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        decisions = ledger.admit(manifest, before)
+        loadids = dict(rows_of(decisions, "filename", "loadid"))
+    new = sorted((rundate, name) for name, rundate, _ in waiting if name != "scan_0007.csv")
+    assert loadids == {"scan_0007.csv": 0, **{name: n for n, (_, name) in enumerate(new, 41)}}
+    assert "Window" not in decisions._jdf.queryExecution().executedPlan().toString()
