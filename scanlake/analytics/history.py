@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from scanlake.functions.text import or_empty
 from scanlake.functions.times import SECONDS_PER_DAY, exact_seconds_between
 from scanlake.operators.findings import FINDING, FIXED, SEVERE, host_scans, open_qid, scanned_rows
-from scanlake.operators.frames import for_skewed_join
+from scanlake.operators.frames import join_per_key
 from scanlake.operators.ordering import running_sums
-from scanlake.scratch import checkpoint
+from scanlake.scratch import checkpoint, stage
 
 
 def scans_of_host() -> WindowSpec:
@@ -128,16 +128,16 @@ def time_to_fix(archive: DataFrame) -> DataFrame:
         .withColumn("days", F.col("seconds").cast("double") / SECONDS_PER_DAY)
         .withColumn("whole_days", F.floor("days"))
     )
-    ranked = running_sums(durations, ["group"], "whole_days", "seconds", rank=F.col("count"))
-    totals = durations.groupBy("group").agg(F.sum("count").alias("fixes"))
+    totals = stage(durations.groupBy("group").agg(F.sum("count").alias("fixes")), "fix_counts")
+    sized = join_per_key(durations, totals, ["group"], ["seconds"])
+    ranked = running_sums(sized, ["group"], "whole_days", "seconds", rank=F.col("count"))
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("rank") * 100 >= F.col("fixes") * percent, F.col("days")))
 
     total_seconds = F.sum(F.col("seconds") * F.col("count")).cast("double")
     return (
-        ranked.join(for_skewed_join(totals), "group")
-        .groupBy("group.team", "group.severity", "fixes")
+        ranked.groupBy("group.team", "group.severity", "fixes")
         .agg(
             (total_seconds / F.col("fixes") / SECONDS_PER_DAY).alias("mean_days"),
             percentile(50).alias("median_days"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from scanlake.functions.identifiers import cve_ids, folded_name
 from scanlake.functions.text import blank_to_null, is_filled
 from scanlake.operators.components import connect
-from scanlake.operators.frames import for_skewed_join
+from scanlake.operators.frames import join_per_key
+from scanlake.scratch import stage
 
 
 def both_scanners(qid_rows: DataFrame, r7_rows: DataFrame) -> DataFrame:
@@ -72,5 +73,6 @@ def _with_group_sizes(links: DataFrame, named_by: str) -> DataFrame:
         F.count_distinct("member").alias("members"),
         F.count_distinct("token").alias("tokens"),
     )
-    members = links.select("member", "group").distinct().join(for_skewed_join(groups), "group")
-    return members.select("member", "name", "members", "tokens")
+    members = links.select("member", "group").distinct()
+    sized = join_per_key(members, stage(groups, "groups"), ["group"], ["member"])
+    return sized.select("member", "name", "members", "tokens")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.text import or_empty
 from scanlake.operators.findings import host_profiles, host_vulns
-from scanlake.operators.frames import for_skewed_join, union_all
+from scanlake.operators.frames import join_per_key, union_all
 from scanlake.scratch import checkpoint, stage
 
 MIN_SHARED_HOSTS = 5
@@ -134,8 +134,8 @@ def _one_qid_apart(sets: DataFrame) -> DataFrame:
     ends = members.groupBy("bucket").agg(
         F.array(F.min(standing)["ip"], F.max(standing)["ip"]).alias("ends")
     )
-    shared = ends.where(F.col("ends")[0] != F.col("ends")[1])
-    seekers = members.where("seeking").join(for_skewed_join(shared), "bucket")
+    shared = stage(ends.where(F.col("ends")[0] != F.col("ends")[1]), "bucket_ends")
+    seekers = join_per_key(members.where("seeking"), shared, ["bucket"], ["ip"])
     return seekers.select("ip", F.explode("ends").alias("peer"))
 
 
@@ -161,8 +161,8 @@ def _peers_in_buckets(sets: DataFrame) -> DataFrame:
             F.bool_or("seeking").alias("sought"),
             F.min_by("ip", F.xxhash64("ip")).alias("peer"),
         )
-        sought = buckets.where("sought AND sets > 1")
-        members = checkpoint(filed.join(for_skewed_join(sought), "bucket"))
+        sought = stage(buckets.where("sought AND sets > 1"), "buckets")
+        members = checkpoint(join_per_key(filed, sought, ["bucket"], ["ip"]))
         roomy, crowded = (members.where(f"sets {test} {_ROOMY}") for test in ("<=", ">"))
         others = roomy.select("bucket", F.col("ip").alias("peer"))
         mates = union_all([roomy.drop("peer").join(others, "bucket"), crowded]).where("seeking")
@@ -185,10 +185,11 @@ def _roots(sets: DataFrame) -> DataFrame:
     peers among the hosts of one image. Bands find those that have no rare qid in common.
     """
     pairs = sets.select("ip", F.explode("qids").alias("qid"))
+    frequencies = stage(pairs.groupBy("qid").count(), "qid_counts")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "qid")))["qid"]
     reach = F.floor(F.count("*") * (1 - MIN_SIMILARITY) + 1e-9) + 1
     rarest = (
-        pairs.join(for_skewed_join(pairs.groupBy("qid").count()), "qid")
+        join_per_key(pairs, frequencies, ["qid"], ["ip"])
         .groupBy("ip")
         .agg(F.slice(by_rarity, 1, reach.cast("int")).alias("rarest"))
         .select("ip", F.explode("rarest").alias("root"), F.lit(0).alias("depth"))

@@ -8,8 +8,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.operators.frames import for_skewed_join
-from scanlake.scratch import checkpoint
+from scanlake.operators.frames import join_per_key
+from scanlake.scratch import checkpoint, stage
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -19,35 +19,41 @@ def connect(links: DataFrame) -> DataFrame:
     priority that it shares a token with, and tokens that no longer join two members drop out. A
     constant share of members disappears per pass, so even a long chain needs only logarithmically
     many (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). Tokens
-    are only aggregated and joined back, so a popular one yields neither pairs nor a large group.
+    are only aggregated and joined back with a salt, so a popular one yields neither pairs nor a
+    large task.
     """
     links = checkpoint(links.select("member", "token").distinct())
     remaining, merges = links.where(F.isnotnull("token")), []
     for seed in count():
         priority = F.struct(F.xxhash64("member", F.lit(seed)).alias("draw"), "member")
-        shared = (
+        shared = stage(
             remaining.groupBy("token")
             .agg(F.min(priority).alias("first"), F.count("*").alias("members"))
             .where(F.col("members") > 1)
+            .drop("members"),
+            "shared_tokens",
         )
-        active = checkpoint(remaining.join(for_skewed_join(shared.drop("members")), "token"))
-        if active.isEmpty():
+        if shared.isEmpty():
             break
-        merge = active.groupBy("member").agg(F.min("first")["member"].alias("group"))
-        merges.append(merge)
-        merged = active.join(for_skewed_join(merge), "member")
+        active = checkpoint(join_per_key(remaining, shared, ["token"], ["member"]))
+        targets = active.groupBy("member").agg(F.min("first")["member"].alias("group"))
+        merges.append(stage(targets, "merges"))
+        merged = join_per_key(active, merges[-1], ["member"], ["token"])
         remaining = merged.select(F.col("group").alias("member"), "token").distinct()
 
+    alone = links.withColumn("group", F.col("member"))
+    if not merges:
+        return alone
     # The last merges are the smallest, so they are composed first.
-    steps = [links.withColumn("group", F.col("member")), *merges]
-    return reduce(lambda later, earlier: _follow(earlier, later), reversed(steps))
+    final = reduce(lambda later, earlier: stage(_follow(earlier, later), "merges"), merges[::-1])
+    return _follow(alone, final)
 
 
 def _follow(labelled: DataFrame, merge: DataFrame) -> DataFrame:
     """Replace each ``group`` by the one that it was merged into, if it was."""
     onward = merge.select(F.col("member").alias("group"), F.col("group").alias("merged_into"))
     return (
-        labelled.join(for_skewed_join(onward), "group", "left")
+        join_per_key(labelled, onward, ["group"], labelled.columns, "left")
         .withColumn("group", F.coalesce("merged_into", "group"))
         .drop("merged_into")
     )

@@ -48,16 +48,6 @@ def local_table(spark: SparkSession, columns: Columns, rows: Iterable[tuple]) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def for_skewed_join(per_key: DataFrame) -> DataFrame:
-    """Prepare an aggregate for being joined, on its own key, to rows in which keys may be hot.
-
-    Spark splits a hot key over several tasks only if both sides of the join come straight from a
-    shuffle of their own. Coalescing to more partitions than exist moves no row, but keeps the join
-    from reusing the aggregation's shuffle.
-    """
-    return per_key.coalesce(2**20)
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark, going by their size in bytes, would broadcast these rows in a join."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -83,6 +73,22 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_per_key(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """:func:`salted_join`, unless ``per_key`` is so small that ``rows`` need no shuffle at all.
+
+    Either way no task gets all rows of a hot key. Stage ``per_key``, so that its size is known.
+    """
+    if fits_broadcast(per_key):
+        return rows.join(per_key, list(keys), how)
+    return salted_join(rows, per_key, keys, spread_by, how)
+
+
 def stack_columns(
     rows: DataFrame, keep: list[str], label: str, value: str, **columns: ColumnOrName
 ) -> DataFrame:

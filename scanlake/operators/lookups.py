@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scanlake.functions.text import MISSING_VALUE, as_text, blank_to_null, is_filled
 from scanlake.layouts import Columns
 from scanlake.operators.findings import FINDING
-from scanlake.operators.frames import fits_broadcast, salted_join, stack_columns
+from scanlake.operators.frames import join_per_key, stack_columns
 from scanlake.operators.ordering import running_sums
 from scanlake.scratch import checkpoint, stage
 
@@ -128,9 +128,5 @@ def _flag(rows: DataFrame, key: str, wanted: str | int | DataFrame | None, flag:
     keys = wanted.toDF(key).where(is_filled(F.col(key).cast("string"))).distinct()
     # Staged, the keys have a known size, so the findings are shuffled only if that is too large.
     keys = stage(keys.withColumn(flag, F.lit(True)), "keys")
-    if fits_broadcast(keys):
-        joined = rows.join(keys, key, "left")
-    else:
-        spread_by = [name for name in rows.columns if name in (*FINDING, "loadid", "rowno")]
-        joined = salted_join(rows, keys, [key], spread_by, "left")
-    return joined.fillna({flag: False})
+    spread_by = [name for name in rows.columns if name in (*FINDING, "loadid", "rowno")]
+    return join_per_key(rows, keys, [key], spread_by, "left").fillna({flag: False})

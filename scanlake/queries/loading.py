@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.text import blank_to_null, blanks_to_null
 from scanlake.layouts import QID, R7, SNAPSHOT, Master
-from scanlake.operators.frames import for_skewed_join, union_all
+from scanlake.operators.findings import FINDING
+from scanlake.operators.frames import join_per_key, union_all
 from scanlake.operators.ledger import Stage
 from scanlake.plans import csv_loading, loading, maintenance, snapshots
 from scanlake.queries.sql_fragments import CSV_RECORDS, cell, date_text, new_loads
@@ -220,9 +221,9 @@ def load_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def flag_new(rows: DataFrame, master: Master, flag: str) -> DataFrame:
         entry = F.struct(master.key, "loadid")
-        added = warehouse.master(QID, master).read().select(entry.alias("added")).distinct()
-        flagged = rows.join(for_skewed_join(added), entry == F.col("added"), "left")
-        return flagged.withColumn(flag, F.isnotnull("added")).drop("added")
+        added = warehouse.master(QID, master).read().select(entry.alias("entry")).distinct()
+        keyed, marked = rows.withColumn("entry", entry), added.withColumn(flag, F.lit(True))
+        return join_per_key(keyed, marked, ["entry"], FINDING, "left").fillna({flag: False})
 
     rows = snapshots.snapshot_rows(warehouse)
     rows = flag_new(flag_new(rows, QID.assets, "new_host"), QID.vulns, "new_qid")

@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from scanlake import QID, scratch
-from scanlake.operators.frames import for_skewed_join
+from scanlake.operators.frames import join_per_key
 from scanlake.operators.lookups import findings_for
 from scanlake.queries import findings, inventory, lookups, masters, relations, warehouse
 from scanlake.session import defaults
@@ -64,17 +65,19 @@ def test_the_top_hosts_are_cut_before_the_shuffle(spark, plan_of):
     assert "10, Partial" in plan_of(findings.top_hosts_per_team(spark, data_dir("sf0.001")))
 
 
-def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan_of):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, broadcast_limit):
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, id, 0) AS key")
-    small_scale = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+    without_help = {
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+        "spark.sql.adaptive.skewJoin.enabled": "false",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with defaults(spark, small_scale):
-        joined = rows.join(for_skewed_join(rows.groupBy("key").count()), "key")
-        assert len(joined.collect()) == 200_000
-    assert "skew=true" in plan_of(joined)
+    with defaults(spark, without_help):
+        counts = scratch.stage(rows.groupBy("key").count(), "counts")
+        joined = join_per_key(rows, counts, ["key"], ["id"])
+        tasks = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 200_000 and max(tasks) < 40_000
 
 
 def test_a_single_key_is_pushed_into_the_scan(spark, plan_of):
