@@ -208,12 +208,17 @@ def _sifted(seeds: np.ndarray, sieve: np.ndarray) -> np.ndarray:
 
 
 def _verified(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Keep the alignments in which enough equal words lie within one window."""
+    """Keep the alignments in which enough equal words lie within one window.
+
+    An alignment takes along only the stretch of the document that lies opposite its item, so its
+    cost does not depend on the document's length.
+    """
     shift, equal = F.col("shift"), F.col("equal")
+    skipped = F.greatest(shift, F.lit(0))
     needed = F.least(F.size("item_words"), F.lit(rule.window - rule.substitutions))
     equal_positions = F.filter(
         F.sequence(shift, shift + F.size("item_words") - 1),
-        lambda at: F.get("doc_words", at) == F.get("item_words", at - shift),
+        lambda at: F.get("stretch", at - skipped) == F.get("item_words", at - shift),
     )
     openers = F.filter(
         F.transform(equal, lambda _, index: index),
@@ -222,6 +227,7 @@ def _verified(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     first, last = F.array_min("openers"), F.array_max("openers") + needed - 1
     return (
         aligned.withColumn("shift", F.explode("shifts"))
+        .withColumn("stretch", F.slice("doc_words", skipped + 1, F.size("item_words")))
         .withColumn("equal", F.explode(F.array(equal_positions)))
         .withColumn("openers", openers)
         .where(F.size("openers") > 0)

@@ -95,3 +95,17 @@ def test_empty_tables(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         OverlapRule(masks=("11111",))
+
+
+def test_a_long_document_that_quotes_an_item_thousands_of_times(spark):
+    item = " ".join(words(1, 40))
+    docs = documents(spark, [(1, " ".join([item] * 6000))])
+    assert rows_of(find_overlaps(docs, benchmark(spark, [(5, item)]))) == [
+        (1, 5, start, start + 40, 40) for start in range(0, 240_000, 40)
+    ]
+
+
+def test_a_document_that_holds_a_whole_large_benchmark(spark):
+    items = [(n, " ".join(words(n, 40))) for n in range(6000)]
+    docs = documents(spark, [(1, "\n".join(text for _, text in items))])
+    assert rows_of(contamination_report(docs, benchmark(spark, items))) == [(1, True, 6000, 40)]
