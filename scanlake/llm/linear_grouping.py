@@ -89,8 +89,7 @@ def best_configurations(demands: Mapping[int, int], capacity: int) -> list[tuple
     wanted = np.array(list(demands.values())) * np.random.default_rng(0).uniform(
         1, 1 + 1e-6, len(sizes)
     )
-    basis, uses = _greedy_start(sizes, wanted, capacity)
-    inverse = np.linalg.inv(basis.T)
+    basis, inverse, uses = _greedy_start(sizes, wanted, capacity)
     lower_bound = wanted @ sizes / capacity
     for _ in range(MAX_PRICINGS):
         prices = inverse.sum(axis=0)
@@ -135,9 +134,14 @@ def best_fit(patterns: list[Pattern], waiting: Mapping[int, int], capacity: int)
 
 def _greedy_start(
     sizes: np.ndarray, wanted: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """One configuration per size, each filled largest first and used until a size runs out."""
-    basis, uses, left = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes)), wanted.copy()
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One configuration per size, each filled largest first and used until a size runs out.
+
+    That makes the basis triangular, so its inverse follows by substitution. A general inversion
+    would use OpenBLAS's threaded LU, which can hang in a process that has forked to start Spark.
+    """
+    basis, inverse = np.zeros((2, len(sizes), len(sizes)))
+    uses, left = np.zeros(len(sizes)), wanted.copy()
     remaining = np.argsort(-sizes).tolist()
     for index, counts in enumerate(basis):
         room = capacity
@@ -147,8 +151,10 @@ def _greedy_start(
         scarcest = min(np.flatnonzero(counts), key=lambda kind: left[kind] / counts[kind])
         uses[index] = left[scarcest] / counts[scarcest]
         left = np.maximum(0, left - uses[index] * counts)
+        inverse[index] = -(basis[:index, scarcest] @ inverse[:index]) / counts[scarcest]
+        inverse[index, scarcest] = 1 / counts[scarcest]
         remaining.remove(scarcest)
-    return basis, uses
+    return basis, inverse, uses
 
 
 def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:

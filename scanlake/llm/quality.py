@@ -217,7 +217,8 @@ def _minimise_pair_loss(features: np.ndarray, matches: np.ndarray, ridge: float)
             upset = 1 / (1 + np.exp(differences @ weights))
             gradient -= differences.T @ upset
             curvature += (differences.T * (upset * (1 - upset))) @ differences
-        step = np.linalg.solve(curvature, gradient)
+        # Unlike this, solve() uses OpenBLAS's threaded LU, which can hang after a fork.
+        step = np.linalg.lstsq(curvature, gradient)[0]
         weights -= step
         if np.abs(step).max(initial=0) < 1e-6:
             break

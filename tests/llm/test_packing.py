@@ -1,8 +1,11 @@
 import math
 import random
 import struct
+import subprocess
+import sys
 from collections import Counter
 from itertools import groupby
+from pathlib import Path
 
 import pytest
 
@@ -70,6 +73,18 @@ def test_a_corpus_of_billions_is_planned_close_to_its_volume():
     assert sequences_in(plan_sequences(histogram, 2048)) < 1.004 * volume
 
 
+def test_planning_ends_in_a_fresh_process_that_has_forked():
+    # Starting a Spark session forks in the same way.
+    program = """
+import subprocess
+from scanlake.llm.linear_grouping import plan_sequences
+subprocess.run(["true"], preexec_fn=lambda: None)
+plan_sequences(dict.fromkeys(range(1, 2049), 10), 2048)
+"""
+    root = Path(__file__).parents[2]
+    subprocess.run([sys.executable, "-c", program], cwd=root, check=True, timeout=60)
+
+
 def test_sequences_give_back_the_librarys_ids(spark):
     rows = [*((n, prose(n, n * 7 % 200)) for n in range(150)), *odd_rows()]
     rows += [(1000 + n, "a " * n) for n in (254, 255, 256, 511)]
