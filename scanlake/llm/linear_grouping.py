@@ -21,6 +21,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 # The linear program stops once it is proven to be within this share of its optimum.
 TOLERANCE = 2e-4
 MAX_PRICINGS = 2000
+SMALL_SHARES = (1 / 3, 1 / 4, 1 / 8)
+# Rounding more pieces wastes about this share, so it cannot improve on a plan that wastes less.
+ROUNDING_WASTE = 1e-3
 
 
 class Pattern(NamedTuple):
@@ -34,13 +37,30 @@ class Pattern(NamedTuple):
         return Pattern(self.room - length * repeats, (*self.runs, (length, repeats)), sequences)
 
 
+def tightest_plan(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """The scheme's plan of the fewest sequences, over several limits between small and large.
+
+    A high limit rounds fewer pieces, which pays where short ones are plentiful enough to fill the
+    gaps. A low one optimises more of them, which pays where they are not.
+    """
+    fewest_possible = math.ceil(sum(length * n for length, n in histogram.items()) / capacity)
+    plans: dict[int, list[Pattern]] = {}
+    for small_share in SMALL_SHARES:
+        plan = plan_sequences(histogram, capacity, small_share=small_share)
+        plans.setdefault(sum(pattern.sequences for pattern in plan), plan)
+        if min(plans) <= fewest_possible * (1 + ROUNDING_WASTE):
+            break
+    return plans[min(plans)]
+
+
 def plan_sequences(
     histogram: Mapping[int, int], capacity: int, groups: int = 256, small_share: float = 1 / 4
 ) -> list[Pattern]:
     """Patterns that hold exactly the pieces of ``histogram``, which maps length to count.
 
     Pieces of up to ``small_share`` of the capacity are small. Rounding wastes about one
-    ``groups``-th of the space, part of which the small pieces fill.
+    ``groups``-th of the space, part of which the small pieces fill. The large pieces that are left
+    over are fewer, so they are grouped again, more finely, for as long as that halves them.
     """
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"Lengths must be from 1 to {capacity}")
@@ -48,18 +68,32 @@ def plan_sequences(
     # A piece that leaves no room for a large one needs no optimising.
     large = {size: n for size, n in histogram.items() if small < size < capacity - small}
     waiting = Counter({size: n for size, n in histogram.items() if size not in large})
-    members = rounded_groups(large, groups)
-    demands = {size: lengths.total() for size, lengths in members.items()}
 
     patterns: list[Pattern] = []
+    unplaced, before = Counter(large), math.inf
+    while 0 < 2 * unplaced.total() <= before:
+        before = unplaced.total()
+        filled, unplaced = _fill_with_large(unplaced, capacity, groups)
+        patterns += filled
+    return best_fit(patterns, waiting + unplaced, capacity)
+
+
+def _fill_with_large(
+    large: Counter[int], capacity: int, groups: int
+) -> tuple[list[Pattern], Counter[int]]:
+    """Round, optimise and substitute: the patterns with no room for more, and the other pieces."""
+    members = rounded_groups(large, groups)
+    demands = {size: lengths.total() for size, lengths in members.items()}
+    patterns, unplaced, shortest = [], large.copy(), min(large)
     for sizes, uses in best_configurations(demands, capacity):
         filled = [Pattern(capacity, (), math.floor(uses))]
         for size in sizes:
             filled = [part for pattern in filled for part in _substituted(pattern, members[size])]
-        patterns += [pattern for pattern in filled if pattern.runs]
-    for lengths in members.values():
-        waiting.update(lengths)
-    return best_fit(patterns, waiting, capacity)
+        patterns += [pattern for pattern in filled if pattern.room < shortest]
+    for pattern in patterns:
+        for length, repeats in pattern.runs:
+            unplaced[length] -= repeats * pattern.sequences
+    return patterns, +unplaced
 
 
 def rounded_groups(histogram: Mapping[int, int], groups: int) -> dict[int, Counter[int]]:

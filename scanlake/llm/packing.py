@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.llm.linear_grouping import Pattern, plan_sequences
+from scanlake.llm.linear_grouping import Pattern, tightest_plan
 from scanlake.llm.texts import per_text
 from scanlake.llm.vocabularies import Remembered, share_vocabulary
 from scanlake.operators.ordering import running_sums
@@ -83,7 +83,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(rows.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     shards = max(MIN_SHARDS, math.ceil(max(histogram.values(), default=0) / PIECES_PER_SHARD))
     histogram.pop(0, None)
-    places = pa.Table.from_pylist(list(_places(plan_sequences(histogram, capacity))), PLACES)
+    places = pa.Table.from_pylist(list(_places(tightest_plan(histogram, capacity))), PLACES)
 
     sharded = rows.withColumn("shard", F.pmod("order", F.lit(shards)))
     ranked = running_sums(sharded, ["length"], "shard", "order", rank=F.lit(1)).alias("ranked")

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from scanlake.llm.linear_grouping import best_fit, plan_sequences, rounded_groups
+from scanlake.llm.linear_grouping import best_fit, plan_sequences, rounded_groups, tightest_plan
 from scanlake.llm.packing import assemble, cut_pieces, pack
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_token_counts import library
@@ -73,6 +73,15 @@ def test_a_corpus_of_billions_is_planned_close_to_its_volume():
     assert sequences_in(plan_sequences(histogram, 2048)) < 1.004 * volume
 
 
+def test_the_limit_between_small_and_large_suits_the_lengths():
+    without_short_pieces = {510: 6000, 270: 6000, 260: 6000, 230: 12_000}
+    assert sequences_in(tightest_plan(without_short_pieces, 1000)) < 9050
+    draw = random.Random(2)
+    mostly_short = Counter(int(draw.lognormvariate(5.8, 1.2)) % 2048 + 1 for _ in range(100_000))
+    volume = sum(length * count for length, count in mostly_short.items()) / 2048
+    assert sequences_in(tightest_plan(mostly_short, 2048)) < 1.0005 * volume
+
+
 def test_planning_ends_in_a_fresh_process_that_has_forked():
     # Starting a Spark session forks in the same way.
     program = """
