@@ -13,13 +13,14 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from scanlake.llm import decontamination, packing, personal_data, quality, queries, simhash
+from scanlake.llm.texts import over_all_cores
 from scanlake.scratch import stage
 from scanlake.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the classifier rejects, fitted on the folder's documents and labels."""
-    corpus, labels = (queries.table(spark, sf_dir, name) for name in ("documents", "labels"))
+    corpus, labels = queries.documents(spark, sf_dir), queries.table(spark, sf_dir, "labels")
     return quality.fit_classifier(corpus, labels).keep(docs)
 
 
@@ -58,7 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each one's result to shared storage."""
     docs = queries.table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        docs = stage(apply(spark, over_all_cores(docs), sf_dir), name)
     return docs
 
 

@@ -15,6 +15,7 @@ from scanlake.llm.personal_data import EVIDENT, find_personal_data
 from scanlake.llm.quality import fit_classifier
 from scanlake.llm.search import top_k
 from scanlake.llm.substrings import remove_repeated_passages
+from scanlake.llm.texts import over_all_cores
 from scanlake.llm.token_counts import count_tokens
 
 SHINGLE_WORDS, MAX_DIFFERING_BITS = 4, 4
@@ -27,9 +28,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return over_all_cores(table(spark, data_dir, "documents"))
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among its near duplicates."""
-    docs = table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     groups = simhash.near_duplicate_groups(docs, SHINGLE_WORDS, MAX_DIFFERING_BITS)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
@@ -38,7 +43,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned without the labels of a held-out fifth."""
     held_out = _fold(5) == 0
     labels = table(spark, data_dir, "labels").where(~held_out)
-    classifier = fit_classifier(table(spark, data_dir, "documents"), labels)
+    classifier = fit_classifier(documents(spark, data_dir), labels)
     return classifier.corpus_scores(PASS_SCORE).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -49,7 +54,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it overlaps the benchmark, with how many items and how far."""
-    docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    docs, benchmark = documents(spark, data_dir), table(spark, data_dir, "benchmark")
     return contamination_report(docs, benchmark)
 
 
@@ -85,7 +90,7 @@ FROM scored QUALIFY rank <= 5
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it exceeds a model's context."""
-    counts = count_tokens(table(spark, data_dir, "documents"), "piece_bpe_32k.model")
+    counts = count_tokens(documents(spark, data_dir), "piece_bpe_32k.model")
     over_limit = F.col("n_tokens") > CONTEXT_TOKENS
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
@@ -101,7 +106,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
         return F.array_join(parts, ",")
 
-    return find_personal_data(table(spark, data_dir, "documents")).select(
+    return find_personal_data(documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(spans_of(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listing(spans_of(*kinds)), 256).alias("base_sha256"),
@@ -111,7 +116,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost to earlier passages of 20 words, and a digest of the rest."""
-    cleaned = remove_repeated_passages(table(spark, data_dir, "documents"), window=20)
+    cleaned = remove_repeated_passages(documents(spark, data_dir), window=20)
     kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
@@ -146,7 +151,7 @@ FROM texts LEFT JOIN kept USING (doc_id)
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences, with a checksum of its ids."""
-    pieces = training_pieces(table(spark, data_dir, "documents"))
+    pieces = training_pieces(documents(spark, data_dir))
     return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -158,7 +163,7 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles learned without a held-out third."""
-    docs, held_out = table(spark, data_dir, "documents"), _fold(3) == 1
+    docs, held_out = documents(spark, data_dir), _fold(3) == 1
     guesses = identify_languages(docs, learn_profiles(docs.where(~held_out)))
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 

@@ -12,11 +12,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from scanlake.functions.text import ColumnOrName, as_column
+from scanlake.operators.frames import size_in_bytes
 
 ROWS_PER_STEP = 128
+ROW_GROUP_BYTES, MIN_TASK_BYTES = 128 * 2**20, 2 * 2**20
 BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
 
+def over_all_cores(docs: DataFrame) -> DataFrame:
+    """The same rows, dealt out anew if they are stored in too few files to keep the cores busy.
+
+    One task reads a whole Parquet row group, and working on texts takes far longer than moving
+    them. A table larger than a row group is never shuffled.
+    """
+    size = size_in_bytes(docs)
+    tasks = min(docs.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    if size > ROW_GROUP_BYTES or tasks <= 2 * len(docs.inputFiles()):
+        return docs
+    return docs.repartition(tasks)
+
+
 def utf8(text: ColumnOrName) -> Column:
     """A text's UTF-8 bytes; none for null."""
     return F.coalesce(as_column(text).cast("string"), F.lit("")).cast("binary")

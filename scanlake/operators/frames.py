@@ -48,10 +48,15 @@ def local_table(spark: SparkSession, columns: Columns, rows: Iterable[tuple]) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, which for a stored table is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark, going by their size in bytes, would broadcast these rows in a join."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return size_in_bytes(rows) <= limit
 
 
 def salted_join(
