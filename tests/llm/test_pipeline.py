@@ -43,6 +43,7 @@ def test_each_stage_takes_out_what_it_is_for(spark, folder):
         (4, f"{second} {items[0]}"),
         (5, f"{third} ann@example.com"),
     ]
+    rows = [(doc_id, text, None, None, len(text)) for doc_id, text in rows]
     *kept, packed = after_each_stage(spark, frame(spark, COLUMNS, rows), folder)
     ids = [[n for (n,) in rows_of(docs, "doc_id")] for docs in kept]
     assert ids == [[1, 3, 4, 5], [1, 4, 5], [1, 5], [1, 5]]
