@@ -21,10 +21,12 @@ _STRIPE = 128
 # the second size on if they differ by more.
 _SMALLEST_WITH_ONE_CHANGE = 4
 _SMALLEST_WITH_MORE_CHANGES = 8
-# Sets at MIN_SIMILARITY agree on at least one band with a probability above 99%.
+# The settings below decide how much work finding a peer takes, never whether one is found.
 _BANDS, _QIDS_PER_BAND = 24, 5
 # A bucket with more sets than this is split further.
 _ROOMY = 8
+# A bucket's pairs are dealt over a square of blocks, which grow once its side is at the longest.
+_PAIRS_PER_BLOCK, _LONGEST_SIDE = 10_000, 64
 
 
 def vuln_cooccurrence(archive: DataFrame, min_hosts: int = MIN_SHARED_HOSTS) -> DataFrame:
@@ -74,10 +76,9 @@ def _pair_counts(profiles: DataFrame) -> DataFrame:
 def similar_hosts(archive: DataFrame) -> DataFrame:
     """For each host, a ``peer`` whose qids have an exact Jaccard ``similarity`` of 0.8 or more.
 
-    A host whose set equals another's, or has just one qid more or less, always gets a peer; for
-    sets of up to seven qids those are the only possible ones. Larger sets that differ further
-    meet in buckets, by their rarest qids and by min-hash bands. Crowded buckets are split by
-    further hashes until they are small, so no bucket is cut short and none yields all its pairs.
+    Every host that has such a peer gets a row, though not always with its closest peer. Equal sets
+    and sets one qid apart come first; for sets of up to seven qids those are the only possible
+    peers. Larger sets that differ further meet in buckets, by their rarest qids.
     """
     profiles = checkpoint(host_profiles(host_vulns(archive)))
     sets = checkpoint(
@@ -87,7 +88,8 @@ def similar_hosts(archive: DataFrame) -> DataFrame:
     twins = profiles.join(sets.where(~_is_lone()), "qids").select("ip", other_twin.alias("peer"))
     distinct = sets.select(F.col("first_ip").alias("ip"), _is_lone().alias("seeking"), "qids")
     adjacent = checkpoint(_best_peers(_one_qid_apart(distinct), distinct))
-    further = _peers_in_buckets(_still_seeking(distinct, adjacent))
+    large = _rarest_first(distinct.where(F.size("qids") >= _SMALLEST_WITH_MORE_CHANGES))
+    further = _further_peers(stage(_still_seeking(large, adjacent), "sets"))
     return union_all([twins.withColumn("similarity", F.lit(1.0)), adjacent, further])
 
 
@@ -139,14 +141,27 @@ def _one_qid_apart(sets: DataFrame) -> DataFrame:
     return seekers.select("ip", F.explode("ends").alias("peer"))
 
 
+def _further_peers(sets: DataFrame) -> DataFrame:
+    """A peer for every seeking set that has one, by a lossless join.
+
+    If any of its buckets is crowded, hashing first settles the sets whose peers are easy to find.
+    """
+    members, found = _first_buckets(sets), []
+    if not members.where(_is_crowded()).isEmpty():
+        found.append(_peers_in_buckets(sets))
+        sets = stage(_still_seeking(sets, found[0]), "sets")
+        members = _split_crowded(_first_buckets(sets), sets)
+    return union_all([*found, _best_peers(_possible_pairs(members), sets)])
+
+
 def _peers_in_buckets(sets: DataFrame) -> DataFrame:
     """Compare each seeking set with all others in its small buckets, and one of each crowded one.
 
     A bucket is a ``root`` and the lowest hashes of a set's qids under that root. While a bucket
     is crowded and one of its sets still lacks a peer, they are filed again by more hashes (Bawa,
-    Condie and Ganesan, "LSH forest", 2005). The sets are distinct, so this ends.
+    Condie and Ganesan, "LSH forest", 2005). The sets are distinct, so this ends. It can part true
+    peers, but spares the lossless join the pairs within large groups of look-alikes.
     """
-    sets = stage(sets.where(F.size("qids") >= _SMALLEST_WITH_MORE_CHANGES), "sets")
     hashes = F.sort_array(F.transform("qids", lambda qid: F.xxhash64("root", qid)))
     entries, current, found = _roots(sets), sets, []
     for level in count():
@@ -177,6 +192,20 @@ def _still_seeking(sets: DataFrame, found: DataFrame) -> DataFrame:
     return joined.select("ip", (F.col("seeking") & F.isnull("peer")).alias("seeking"), "qids")
 
 
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """The same sets, with their ``qids`` in one common order: by rarity."""
+    pairs = sets.select("ip", "seeking", F.explode("qids").alias("qid"))
+    frequencies = stage(pairs.groupBy("qid").count(), "qid_counts")
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "qid")))["qid"]
+    counted = join_per_key(pairs, frequencies, ["qid"], ["ip"])
+    return counted.groupBy("ip", "seeking").agg(by_rarity.alias("qids"))
+
+
+def _reach(size: Column) -> Column:
+    """One more than the number of a set's qids that a peer can lack."""
+    return (F.floor(size * (1 - MIN_SIMILARITY) + 1e-9) + 1).cast("int")
+
+
 def _roots(sets: DataFrame) -> DataFrame:
     """Each set's first buckets: a ``root``, and as ``depth`` the number of hashes to begin with.
 
@@ -184,15 +213,94 @@ def _roots(sets: DataFrame) -> DataFrame:
     share is at most a fifth of the way into either, and each of those qids is a root. That finds
     peers among the hosts of one image. Bands find those that have no rare qid in common.
     """
-    pairs = sets.select("ip", F.explode("qids").alias("qid"))
-    frequencies = stage(pairs.groupBy("qid").count(), "qid_counts")
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "qid")))["qid"]
-    reach = F.floor(F.count("*") * (1 - MIN_SIMILARITY) + 1e-9) + 1
-    rarest = (
-        join_per_key(pairs, frequencies, ["qid"], ["ip"])
-        .groupBy("ip")
-        .agg(F.slice(by_rarity, 1, reach.cast("int")).alias("rarest"))
-        .select("ip", F.explode("rarest").alias("root"), F.lit(0).alias("depth"))
-    )
+    roots = F.explode(F.slice("qids", 1, _reach(F.size("qids"))))
+    rarest = sets.select("ip", roots.alias("root"), F.lit(0).alias("depth"))
     bands = F.explode(F.sequence(F.lit(-_BANDS), F.lit(-1)))
     return rarest.union(sets.select("ip", bands, F.lit(_QIDS_PER_BAND)))
+
+
+def _first_buckets(sets: DataFrame) -> DataFrame:
+    """The members of buckets in which every seeking set meets every one of its peers."""
+    unfiled = dict.fromkeys(["bucket", "pairs", "skipped"], F.lit(0))
+    return _file_by_next_qid(sets.withColumns(unfiled), 0)
+
+
+def _is_crowded() -> Column:
+    return F.col("pairs") > _ROOMY * F.col("members_if_split")
+
+
+def _split_crowded(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of smaller buckets, in which the same peers still meet.
+
+    A bucket stands for the first qids, by rarity, that two sets share. A crowded one is split by
+    the next shared qid, unless its parts would hold no fewer pairs. Splitting ends at the number
+    of qids that any two peers share for certain; what is crowded then is kept whole.
+    """
+    settled = []
+    for shared in range(1, _SMALLEST_WITH_MORE_CHANGES):
+        crowded = members.where(_is_crowded())
+        if crowded.isEmpty():
+            break
+        with_qids = crowded.select("ip", "bucket", "pairs", "skipped").join(sets, "ip")
+        finer = _file_by_next_qid(with_qids, shared)
+        parts = finer.select("parent", "parent_pairs", "bucket", "pairs").distinct()
+        splits = parts.groupBy("parent", "parent_pairs").agg(F.sum("pairs").alias("pairs"))
+        futile = stage(splits.where("pairs >= parent_pairs").select("parent"), "futile_splits")
+        whole = join_per_key(crowded, futile.toDF("bucket"), ["bucket"], ["ip"], "left_semi")
+        settled += [members.where(~_is_crowded()), whole]
+        members = stage(join_per_key(finer, futile, ["parent"], ["ip"], "left_anti"), "members")
+    return union_all([*settled, members])
+
+
+def _file_by_next_qid(members: DataFrame, shared: int) -> DataFrame:
+    """File the members of buckets of ``shared`` qids under each qid that a peer could share next.
+
+    The qids ``skipped`` on the way are ones that this peer lacks, which limits it to the size
+    ``largest_peer`` (the position filter of Xiao, Wang, Lin and Yu, "Efficient similarity joins
+    for near duplicate detection", 2008). ``pairs`` bounds the comparisons that a bucket needs.
+    """
+    size, skipped, seeking = F.col("size"), F.col("skipped"), F.col("seeking")
+    choices, kept = _reach(size) - skipped, size - skipped
+    following = F.posexplode(F.slice("qids", shared + skipped + 1, choices))
+    filed = (
+        members.withColumnsRenamed({"bucket": "parent", "pairs": "parent_pairs"})
+        .withColumn("size", F.size("qids"))
+        .select("*", following.alias("offset", "qid"))
+        .withColumns({"bucket": F.xxhash64("parent", "qid"), "skipped": skipped + F.col("offset")})
+        .withColumn("largest_peer", F.floor(kept / MIN_SIMILARITY + 1e-9) - skipped)
+        .drop("qids", "qid", "offset")
+    )
+    # Of any two peers, the smaller has room for a peer of its own size.
+    has_room = F.col("largest_peer") >= size
+    pairs = F.count_if(seeking & has_room) * (F.count("*") - 1)
+    pairs += F.count_if(seeking & ~has_room) * F.count_if(has_room)
+    buckets = filed.groupBy("parent", "bucket").agg(
+        pairs.alias("pairs"),
+        F.sum(choices).alias("members_if_split"),
+        F.collect_set("size").alias("sizes"),
+    )
+    sought = stage(buckets.where("pairs > 0"), "buckets")
+    joined = join_per_key(filed, sought, ["parent", "bucket"], ["ip"])
+    return stage(joined.where(F.col("largest_peer") >= F.array_min("sizes")), "members")
+
+
+def _possible_pairs(members: DataFrame) -> DataFrame:
+    """Each seeking ``ip`` with every ``peer`` in its buckets that sizes and positions allow.
+
+    A seeker goes to one row of its bucket's blocks and a peer to one column, so the two meet in
+    one block, and a crowded bucket is shared by many tasks.
+    """
+    side = F.least(F.ceil(F.sqrt(F.col("pairs") / _PAIRS_PER_BLOCK)), F.lit(_LONGEST_SIDE))
+    own, every = F.pmod(F.xxhash64("ip"), side), F.explode(F.sequence(F.lit(0), side - 1))
+    smallest_peer = F.col("size") - _reach(F.col("size")) + 1
+    fitting = F.filter("sizes", lambda size: size.between(smallest_peer, F.col("largest_peer")))
+    seekers = (
+        members.where("seeking")
+        .withColumn("peer_size", F.explode(fitting))
+        .select("bucket", "peer_size", own.alias("row"), every.alias("column"), "ip", "size")
+    )
+    peers = members.select(
+        "bucket", "size", every.alias("row"), own.alias("column"), "ip", "largest_peer"
+    ).withColumnsRenamed({"size": "peer_size", "ip": "peer"})
+    met = seekers.join(peers, ["bucket", "peer_size", "row", "column"])
+    return met.where("size <= largest_peer").select("ip", "peer")

@@ -76,7 +76,7 @@ def assert_finds_peers(result, sets):
         assert ip != peer and value == jaccard(sets[ip], sets[peer]) >= 0.8
     found = {row.ip for row in rows}
     assert len(found) == len(rows) and twins <= found
-    assert len(others & found) >= 0.9 * len(others)
+    assert others <= found
 
 
 def test_similar_hosts_are_found(spark, folder):
@@ -118,6 +118,41 @@ def test_similar_hosts_are_found_where_no_vulnerability_is_rare(spark):
     assert_finds_peers(similarity.similar_hosts(archive), sets)
 
 
+def test_similar_hosts_are_all_found_when_even_the_rarest_qids_are_on_many_hosts(spark):
+    random, sets = Random(9), {}
+    for pair in range(1500):
+        drawn = random.sample(range(100, 400), 21)
+        sets[f"{pair}a"] = frozenset([*range(60), *drawn[:13]])
+        sets[f"{pair}b"] = frozenset([*range(60), *drawn[8:]])
+    assert min(Counter(qid for qids in sets.values() for qid in qids).values()) > 80
+    archive = frame(spark, {"ip": "string", "qid": "bigint"}, archive_rows(sets))
+    rows = similarity.similar_hosts(archive).collect()
+    assert len(rows) == len({row.ip for row in rows}) == len(sets)
+    for ip, peer, value in rows:
+        assert ip != peer
+        assert value == len(sets[ip] & sets[peer]) / len(sets[ip] | sets[peer]) >= 0.8
+
+
+def test_all_similar_sets_meet_however_their_buckets_are_split(spark):
+    random, sets = Random(10), set()
+    for _ in range(1200):
+        drawn = random.sample(range(36), random.randrange(10, 16))
+        sets |= {frozenset(drawn[random.randrange(3) :]), frozenset(drawn[:-1])}
+    rows = [(str(n), n % 4 > 0, sorted(qids)) for n, qids in enumerate(sets)]
+    ordered = spark.createDataFrame(rows, "ip string, seeking boolean, qids array<bigint>")
+    members = similarity._split_crowded(similarity._first_buckets(ordered), ordered)
+    assert not members.where("parent_pairs > 0").isEmpty()
+    similar = {
+        (str(seeker), str(peer))
+        for (m, a), (n, b) in combinations(enumerate(sets), 2)
+        if 9 * len(a & b) >= 4 * (len(a) + len(b))
+        for seeker, peer in [(m, n), (n, m)]
+        if seeker % 4
+    }
+    expected = frame(spark, {"ip": "string", "peer": "string"}, list(similar))
+    assert similar and expected.subtract(similarity._possible_pairs(members)).isEmpty()
+
+
 def test_pairs_are_counted_on_very_wide_hosts(spark, tmp_path):
     random = Random(6)
     hosts = {f"h{n}": random.sample(range(400), 300 if n < 8 else 9) for n in range(60)}

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanlake import QID, scratch
+from scanlake.analytics import similarity
 from scanlake.operators.frames import join_per_key
 from scanlake.operators.lookups import findings_for
 from scanlake.queries import findings, inventory, lookups, masters, relations, warehouse
@@ -61,6 +62,15 @@ def test_reports_prune_columns_and_need_no_broadcast_or_udf(spark, plan_of, repo
     assert "ReadSchema" in plan and not re.search("ReadSchema.*(results|threat)", plan)
 
 
+def test_hashing_similar_sets_needs_no_broadcast_or_udf(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(scratch, "save", lambda rows, *_: rows)
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    sets = spark.range(5).selectExpr("id AS ip", "id > 0 AS seeking", "sequence(id, 20) AS qids")
+    with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(similarity._peers_in_buckets(sets))
+    assert not re.search("Broadcast|Cartesian|NestedLoop|Python|Arrow", plan)
+
+
 def test_the_top_hosts_are_cut_before_the_shuffle(spark, plan_of):
     assert "10, Partial" in plan_of(findings.top_hosts_per_team(spark, data_dir("sf0.001")))
 
