@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from copy import copy
 
@@ -45,6 +45,9 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -69,6 +72,12 @@ class Location:
         joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return joined.split("\0") if joined else []
 
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to this folder, that match a glob pattern."""
+        matches = self._fs.globStatus(self._path_class(f"{literal_path(str(self))}/{pattern}"))
+        paths = [] if matches is None else self._paths_of(matches)
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
+
     def last_matching(self, pattern: str) -> Location | None:
         """The entry of this folder that sorts last among those that match a glob pattern."""
         matches = self._fs.globStatus(self._path_class(f"{literal_path(str(self))}/{pattern}"))
@@ -81,6 +90,19 @@ class Location:
         finally:
             stream.close()
 
+    @contextmanager
+    def reader(self) -> Iterator[Callable[[int], bytes]]:
+        """A function that reads on in this file, decompressing it as Spark's readers would."""
+        stream = self._fs.open(self._path)
+        try:
+            if not str(self).endswith(".csv"):
+                factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+                if codec := factory(self._fs.getConf()).getCodec(self._path):
+                    stream = codec.createInputStream(stream)
+            yield lambda size: bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def read_text(self) -> str:
         return self.read_bytes().decode()
 

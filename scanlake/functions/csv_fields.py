@@ -27,6 +27,12 @@ def _occurrences(text: Column, pattern: str) -> Column:
     return F.size(F.split(text, pattern)) - 1
 
 
+def has_unpaired_quote(line: ColumnOrName) -> Column:
+    """Whether a line has an odd number of quotes."""
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return quotes % 2 == 1
+
+
 def ends_in_quotes(
     line: ColumnOrName, delimiter: str = ",", starts_in_quotes: bool = False
 ) -> Column:

@@ -75,8 +75,9 @@ def fill_blanks(rows: DataFrame) -> DataFrame:
 
 def blanks_to_null(rows: DataFrame) -> DataFrame:
     """Replace '' by null in every text column."""
-    return rows.withColumns(
-        {name: blank_to_null(name) for name, kind in rows.dtypes if kind == "string"}
+    quoted = ((f"`{name.replace('`', '``')}`", kind) for name, kind in rows.dtypes)
+    return rows.selectExpr(
+        *(f"nullif({name}, '') AS {name}" if kind == "string" else name for name, kind in quoted)
     )
 
 

@@ -48,7 +48,7 @@ def parse_timestamp(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
     year_first = F.when(text.rlike(_YEAR_FIRST), text).when(
         text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2$4")
     )
-    declared = (_parse_format(text, pattern) for pattern in formats)
+    declared = (parse_format(text, pattern) for pattern in formats)
     return F.coalesce(*declared, year_first.try_cast(TIMESTAMP))
 
 
@@ -69,8 +69,14 @@ def translate_format(pattern: str) -> tuple[str, list[str]]:
     return rf"\A{regex}\z", fields
 
 
-def _parse_format(text: Column, pattern: str) -> Column:
+def parse_format(text: Column, pattern: str) -> Column:
+    """Read a date in exactly one format. Other text, or one naming no real time, gives null."""
     regex, fields = translate_format(pattern)
+    if "MMM" not in fields and all(field[0] in "yMdHms" for field in fields):
+        # Plain numbers only have to be put in the standard order, which takes a single match.
+        groups = dict.fromkeys("Hms", "00") | {at[0]: f"${n}" for n, at in enumerate(fields, 1)}
+        standard = F.regexp_replace(text, regex, "{y}-{M}-{d} {H}:{m}:{s}".format(**groups))
+        return F.when(text.rlike(regex), standard.try_cast(TIMESTAMP))
     parts = dict.fromkeys("HmsS", F.lit("0"))
     parts |= {field[0]: F.regexp_extract(text, regex, n) for n, field in enumerate(fields, 1)}
     if "MMM" in fields:

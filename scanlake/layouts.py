@@ -14,6 +14,7 @@ Columns = Mapping[str, str]
 
 TIMESTAMP = "timestamp_ntz"
 LINEAGE: Columns = {"rundate": TIMESTAMP, "loadid": "bigint"}
+RUNID = "runid"
 
 
 def ddl(columns: Columns) -> str:
@@ -50,6 +51,7 @@ class Layout:
     banner_records: int = 0
     requires_dates: bool = True
     date_formats: tuple[str, ...] = ()
+    infers_dates: bool = False
 
     @property
     def date_columns(self) -> list[str]:
@@ -87,7 +89,7 @@ class Layout:
     def with_columns(self, **further: str) -> Layout:
         """Declare further report columns, as in ``R7.with_columns(serviceport="int")``."""
         declared = {name.lower().replace(" ", ""): kind for name, kind in further.items()}
-        if taken := sorted(declared.keys() & {"filename", "filepath", "lineno", *LINEAGE}):
+        if taken := sorted(declared.keys() & {"filename", "filepath", "lineno", RUNID, *LINEAGE}):
             raise ValueError(f"Reserved for saying where a row came from: {', '.join(taken)}")
         return replace(self, columns={**self.columns, **declared})
 
@@ -95,6 +97,10 @@ class Layout:
         """Declare further date formats, as in ``R7.with_date_formats("dd.MM.yyyy")``."""
         return replace(self, date_formats=(*self.date_formats, *formats))
 
+    def with_inferred_dates(self, infer: bool = True) -> Layout:
+        """Read each file's date columns in the one format that their cells vote for."""
+        return replace(self, infers_dates=infer)
+
 
 QID = Layout(
     name="qid",

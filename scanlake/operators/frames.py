@@ -15,6 +15,9 @@ from pyspark.sql.types import DataType
 from scanlake.functions.text import ColumnOrName, as_column
 from scanlake.layouts import Columns, ddl
 
+ONE_TASK_BYTES = 1 << 20
+SALTS = 4096
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats. A column that a frame lacks is null."""
@@ -31,7 +34,8 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     if refused:
         raise ValueError(f"Unknown or repeated columns: {', '.join(refused)}")
     source = {name: f"`{name}`" if name in given else "NULL" for name in columns}
-    return rows.toDF(*given).selectExpr(
+    in_lower_case = rows if list(given) == rows.columns else rows.toDF(*given)
+    return in_lower_case.selectExpr(
         *(f"CAST({source[name]} AS {kind}) AS `{name}`" for name, kind in columns.items())
     )
 
@@ -59,13 +63,31 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size_in_bytes(rows) <= limit
 
 
+def in_one_task_if_small(rows: DataFrame, otherwise: DataFrame | None = None) -> DataFrame:
+    """Put up to a MiB in one partition, where grouping and sorting it take no job of their own."""
+    if size_in_bytes(rows) <= ONE_TASK_BYTES:
+        return rows.coalesce(1)
+    return rows if otherwise is None else otherwise
+
+
+def join_small(rows: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
+    """A join that takes neither a shuffle nor a broadcast if both sides are up to a MiB."""
+    if max(size_in_bytes(rows), size_in_bytes(other)) <= ONE_TASK_BYTES:
+        rows, other = rows.coalesce(1), other.coalesce(1).hint("merge")
+    return rows.join(other, key, how)
+
+
+def salt(spread_by: Sequence[str], salts: int = SALTS) -> Column:
+    return F.pmod(F.xxhash64(*spread_by), F.lit(salts))
+
+
 def salted_join(
     rows: DataFrame,
     per_key: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    salts: int = 4096,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a table with few rows per key.
 
@@ -73,7 +95,7 @@ def salted_join(
     session's settings. The other side is copied only to the salts that a key really uses, so rare
     keys cost no copies. ``rows`` is read twice and should be cheap to read.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    salted = rows.withColumn("_salt", salt(spread_by, salts))
     copies = salted.select(*keys, "_salt").distinct().join(per_key, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

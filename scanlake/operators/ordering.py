@@ -33,6 +33,22 @@ def number_rows(ordered: DataFrame, name: str, start: int = 1) -> DataFrame:
     return placed.withColumn(name, F.col(name) + shift).drop("_partition")
 
 
+def count_in_task(rows: DataFrame, flag: str, name: str) -> DataFrame:
+    """Add how many of its task's rows so far, this one included, have the ``flag`` set.
+
+    A window would shuffle and sort the rows. Here they are only numbered twice as they pass, the
+    second time with a short-lived copy of each flagged row; the difference is the count.
+    """
+    is_original = F.expr(f"explode(if({flag}, array(false, true), array(true)))")
+    return (
+        rows.withColumn("_number", F.monotonically_increasing_id())
+        .withColumn("_is_original", is_original)
+        .withColumn(name, F.monotonically_increasing_id() - F.col("_number"))
+        .where("_is_original")
+        .drop("_number", "_is_original")
+    )
+
+
 def running_sums(
     rows: DataFrame, group: Sequence[str], block: str, order: str, **amounts: Column
 ) -> DataFrame:

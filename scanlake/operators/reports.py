@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scanlake.functions.text import MISSING_DATE, as_text, blank_to_null, parse_integer
 from scanlake.functions.times import format_timestamp, parse_timestamp, translate_format
 from scanlake.layouts import TIMESTAMP, Layout
+from scanlake.operators.date_formats import with_inferred_dates
 
 PLACE = ("filename", "rowno")
 """The columns of a delivered row that say where it came from."""
@@ -37,6 +38,8 @@ def check_columns(reports: DataFrame, layout: Layout) -> None:
 
 def typed(reports: DataFrame, layout: Layout) -> DataFrame:
     """Give the report columns their declared types. Absent ones are added as null."""
+    if layout.infers_dates:
+        reports = with_inferred_dates(reports, layout)
     given = dict(reports.dtypes)
 
     def value(name: str, kind: str) -> Column:

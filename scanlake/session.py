@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -54,6 +54,24 @@ def defaults(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> Itera
             spark.conf.unset(key)
 
 
+def private_copy(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session that starts with the views and settings of ``spark``, and then goes its own way.
+
+    It also takes those ``settings`` that ``spark`` has not made itself.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in (settings or {}).items():
+        if copy.conf.get(key, None) is None:
+            copy.conf.set(key, value)
+    return copy
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, with their names already resolved, as a frame of another session."""
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
