@@ -1,10 +1,10 @@
 """The loading jobs for CSV files, found in a folder or listed by a manifest.
 
 In a folder, a file's relative path is its name: the first subfolder names its layout, and the
-first eight digits give its scan date. A file without a valid header or without data is rejected
-unregistered, as is one that Spark cannot read because its name begins with ``_`` or ``.``.
-Overlong records go to the quarantine table. Files that the ledger refuses by name are not even
-read, so a run costs only what is new.
+first eight digits give its scan date. Files may be zipped or gzipped, and are never changed. One
+that is damaged, or has no valid header or no data, is rejected unregistered. Overlong records go to
+the quarantine table. Files that the ledger refuses by name are not even read, so a run costs only
+what is new.
 """
 
 from __future__ import annotations
@@ -105,7 +105,9 @@ def _read_folder(
         refusals = _refusals(warehouse, _manifest_of(listing, run_time, reload).distinct(), resume)
         is_refused = F.col("filepath") == F.col("filename")
         wanted = wanted.only(listing.join(refusals, is_refused, "left_anti"))
-    return ReportFiles(wanted.read(), layouts), refusals
+    files = ReportFiles(wanted.read(), layouts)
+    files.report_refusals()
+    return files, refusals
 
 
 def _manifest_of(listing: DataFrame, run_time: datetime, reload: bool) -> DataFrame:

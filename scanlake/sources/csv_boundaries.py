@@ -1,192 +1,296 @@
 """Finding where CSV records begin and end, in all splits of a file at once.
 
-A task cannot know whether its split begins inside a quoted field, so it follows both cases. One
-row per split then settles which case holds, and how to shift the split's own counts so that they
-run through the file. Only the records that span lines are ever shuffled.
+A task cannot know whether its split begins inside a quoted field. A first pass therefore sums up
+each split for both cases, from the few lines whose quotes can open a field. Composing the summaries
+in file order settles which case holds, and how many records precede each split. From then on,
+counting quotes is enough to place every line while it is read from its file. Only the text of
+records that span lines is ever shuffled or stored, and all of it is built-in expressions.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from scanlake.functions.csv_fields import count_fields, ends_in_quotes
+from scanlake.functions.csv_fields import count_fields, ends_in_quotes, has_unpaired_quote
+from scanlake.operators.frames import fits_broadcast, size_in_bytes
+from scanlake.operators.ordering import count_in_task
 from scanlake.scratch import stage
-from scanlake.session import defaults
-
-# Task code travels with each job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEADING_RECORDS = 4
 """So many of a file's first records can be found without reading the others."""
 
+MAX_BROADCAST_SPLITS_BYTES = 32 << 20
+"""Enough for about a million splits. The lines of more are shuffled to their summaries."""
+
 _SPLIT = ["source", "start"]
-_CASES = ("outside", "inside")
-_PLACE = pa.struct({"recno": pa.int64(), "continues": pa.bool_(), "open": pa.bool_()})
-_FOLLOWED = pa.struct(
-    {"lines": pa.int64(), "filled": pa.int64(), **dict.fromkeys(_CASES, _PLACE), "edge": pa.bool_()}
-)
 
 
-def cut_records(
-    lines: DataFrame, delimiter: str, filepath: Column, volume: Column
-) -> tuple[DataFrame, DataFrame]:
-    """All records, and each file's leading ones with its numbers of ``splits`` and ``records``.
+class Cut(NamedTuple):
+    """See :class:`scanlake.sources.csv_files.CsvFiles`."""
+
+    lines: DataFrame
+    records: DataFrame
+    leading: DataFrame
+    spanning: DataFrame
 
-    A split is a ``source`` and a ``start`` within it, and ``lines`` has each split's ``line``
-    values together and in order. They are numbered unless they have a ``lineno``. ``filepath`` and
-    ``volume`` say which part of which file a source is.
+
+def cut_records(lines: DataFrame, delimiter: str, filepath: Column, volume: Column) -> Cut:
+    """Place each ``line`` in its record, and join the lines of a record by their ``line_end``.
+
+    A split is a ``source`` and a ``start`` within it. ``lines`` has each split's rows together and
+    in order, and the same rows in the same tasks whenever it is read. They are numbered unless they
+    have a ``lineno``. ``filepath`` and ``volume`` say which part of which file a source is.
 
     A record is read whole, however long. If a file ends inside quotes, that quote was a stray
     one, and each line from its record on is a record of its own.
     """
-    followed = _follow_splits(lines, delimiter)
-    splits = stage(_settle_splits(followed.where("edge"), filepath, volume), "splits")
-
-    place = _in_true_case()
-    past_stray = F.col("filled") + F.col("filled_before") - F.col("stray_from")
-    lineno = F.col("lineno") if "lineno" in lines.columns else F.expr("lines + lines_before")
-    placed = followed.join(splits, _SPLIT).withColumns(
+    line = F.col("line")
+    lines = lines.withColumns(
         {
-            "recno": F.col("records_before") + place["recno"] + F.greatest(past_stray, F.lit(0)),
-            "lineno": lineno,
-            "last_lineno": lineno,
-            "partial": (place["continues"] | place["open"]) & ~(past_stray >= 0).eqNullSafe(True),
+            "id": F.monotonically_increasing_id(),
+            "task": F.spark_partition_id(),
+            "text": F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line),
+            "unpaired": has_unpaired_quote(line),
         }
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("lineno", "text")))
-    joined = stage(
-        placed.where("edge AND partial")
-        .groupBy("filepath", "splits", "records", "recno")
+    ).drop("line")
+    stretches = _summarise(lines, delimiter)
+    splits = stage(_settle_splits(stretches, filepath, volume), "splits")
+    placed = _place_lines(lines, splits, _misleading_lines(stretches, splits))
+
+    place = ["filepath", "recno", "split", "lineno", "first_whole", "last_whole"]
+    width = count_fields("text", delimiter)
+    is_leading = F.col("recno") <= LEADING_RECORDS
+    gathered = stage(
+        placed.where(F.col("spans") | (F.col("starts") & is_leading))
+        .groupBy(*place[:2], "splits", "records", "spans")
         .agg(
-            F.min("split").alias("split"),
-            F.min("lineno").alias("lineno"),
+            *(F.min(name).alias(name) for name in place[2:]),
             F.max("lineno").alias("last_lineno"),
-            F.array_join(in_order["text"], "\n").alias("text"),
+            F.expr(
+                "array_join(sort_array(collect_list(struct(lineno, text))).text, min(line_end))"
+            ).alias("text"),
         )
-        .withColumn("width", count_fields("text", delimiter)),
-        "long_records",
+        .withColumns({"width": width, "is_leading": is_leading}),
+        "gathered_records",
+        "is_leading",
     )
+    single = placed.where("NOT spans").withColumns({"last_lineno": F.col("lineno"), "width": width})
+    columns = [*place, "last_lineno", "text", "width"]
+    spanning = gathered.where("spans").select(*columns)
+    leading = gathered.where("is_leading").select(*columns, "splits", "records")
+    return Cut(placed, single.select(*columns).union(spanning), leading, spanning)
 
-    def records(among: DataFrame) -> DataFrame:
-        return among.where("NOT partial AND width > 0").select(*joined.columns).union(joined)
 
-    leading = records(placed.where("edge")).where(F.col("recno") <= LEADING_RECORDS)
-    return records(placed).drop("splits", "records"), stage(leading, "leading_records")
+def _summarise(lines: DataFrame, delimiter: str) -> DataFrame:
+    """One row per stretch of lines, with what the stretches before it in its split do to quotes.
+
+    A stretch begins with its split, or with a *mark*: a line that has an unpaired quote or can open
+    a field. Other lines can only close one, and just the first that does so matters. A file whose
+    records are single lines thus has one stretch per split, however many of its fields are quoted.
+    """
+    traits = lines.withColumns(
+        {
+            "blank": F.col("text") == "",
+            "opens": ends_in_quotes("text", delimiter),
+            "stays_open": ends_in_quotes("text", delimiter, starts_in_quotes=True),
+        }
+    ).withColumn("mark", F.expr("unpaired OR opens"))
+    counted = count_in_task(count_in_task(traits, "mark", "stretch"), "blank", "blanks")
+    summary = {
+        "task": "min(task)",
+        "first": "min(id)",
+        "last": "max(id)",
+        "filled": "count_if(NOT blank)",
+        "filled_to_end": "max(id - blanks)",
+        "marks": "count_if(mark)",
+        "unpaired": "bool_or(unpaired)",
+        "opens": "bool_or(opens)",
+        "stays_open": "bool_and(stays_open OR NOT mark)",
+        "closer": "min(if(mark OR stays_open, NULL, id))",
+        "filled_to_closer": "min(if(mark OR stays_open, NULL, id - blanks))",
+    }
+    stretches = counted.groupBy(*_SPLIT, "stretch").agg(
+        *(F.expr(text).alias(name) for name, text in summary.items())
+    )
+    never_closed = F.isnull("closer")
+    in_split = Window.partitionBy(*_SPLIT).orderBy("first")
+    return _compose(
+        stretches, in_split, F.col("opens") & never_closed, F.col("stays_open") & never_closed
+    )
 
 
-def _follow_splits(lines: DataFrame, delimiter: str) -> DataFrame:
-    """Store each line's ``text``, its ``width``, and its place within its split in both cases.
+def _compose(
+    steps: DataFrame, order: WindowSpec, from_outside: Column, from_inside: Column
+) -> DataFrame:
+    """Prepare :func:`_begins_inside` for steps that each say whether they end inside quotes.
 
-    The ``edge`` lines are kept apart, since only they are needed for settling the splits, joining
-    long records and finding headers.
+    A step keeps the state, flips it, or ends in the same state however it began. So any number of
+    steps amounts to the last one of the third kind, followed by some flips.
     """
-    line, text = F.col("line"), F.col("text")
-    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    follow = F.arrow_udf(_follow_batches, from_arrow_type(_FOLLOWED)).asNondeterministic()
-    place = follow(
-        F.xxhash64(*_SPLIT),
-        text != "",
-        ends_in_quotes(text, delimiter),
-        ends_in_quotes(text, delimiter, starts_in_quotes=True),
+    fixes = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
+    flipped = steps.withColumn("flips", _before((from_outside & ~from_inside).cast("int"), order))
+    return flipped.withColumn("fixed", F.last(fixes, ignorenulls=True).over(_earlier(order)))
+
+
+def _begins_inside(first_does: Column) -> Column:
+    return (F.coalesce("fixed", first_does.cast("int")) + F.col("flips")) % 2 == 1
+
+
+class _Course(NamedTuple):
+    """Whether a stretch is inside quotes ``before`` and ``after`` its mark."""
+
+    before: Column
+    after: Column
+
+    @classmethod
+    def given(cls, split_begins_inside: Column) -> _Course:
+        before = _begins_inside(split_begins_inside)
+        return cls(before, F.when(before, F.col("stays_open")).otherwise(F.col("opens")))
+
+    @property
+    def misleading(self) -> list[Column]:
+        """The ids of its two lines that can belie their number of quotes; null where they don't."""
+        mark_misleads = F.col("unpaired") != (self.before != self.after)
+        return [F.when(mark_misleads, F.col("first")), F.when(self.after, F.col("closer"))]
+
+
+def _outcome(begins_inside: bool) -> Column:
+    """What the stretches of a split add up to in one of the two cases."""
+    course = before, after = _Course.given(F.lit(begins_inside))
+    past_closer = F.zeroifnull(F.expr("filled_to_end - filled_to_closer"))
+    at_mark = F.when(before, 0).otherwise(F.col("marks"))
+    past_mark = F.when(after, past_closer).otherwise(F.expr("filled - marks"))
+    filled_to_opening = F.max(F.when(after & ~before, F.expr("filled_to_end - filled + 1")))
+    return F.struct(
+        F.sum(at_mark + past_mark).alias("own_records"),
+        F.max_by(after & F.isnull("closer"), "first").alias("ends_inside"),
+        F.max(F.when(after & ~before, F.col("first"))).alias("last_opening"),
+        (F.max("filled_to_end") - filled_to_opening).alias("filled_past_opening"),
+        F.bool_or(before | after).alias("has_spans"),
+        F.bool_or(F.isnotnull(F.coalesce(*course.misleading))).alias("misleads"),
     )
-    rows = lines.withColumn("text", bare).drop("line")
-    measured = rows.withColumns({"width": count_fields(text, delimiter), "place": place})
-    with defaults(lines.sparkSession):
-        return stage(measured.select(*rows.columns, "width", "place.*"), "lines", "edge")
-
-
-def _follow_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-    current = follower = None
-    for batch in batches:
-        split, *traits = (column.to_numpy(zero_copy_only=False) for column in batch)
-        for run in np.split(np.arange(len(split)), np.flatnonzero(split[1:] != split[:-1]) + 1):
-            if split[run[0]] != current:
-                current, follower = split[run[0]], _Follower()
-            yield follower.advance(*(trait[run] for trait in traits))
-
-
-class _Follower:
-    """Counts through one split, both as if it began outside quotes and as if it began inside."""
-
-    def __init__(self) -> None:
-        self._lines = self._filled = 0
-        self._records = np.zeros((2, 1), np.int64)
-        self._open = np.array([[False], [True]])
-
-    def advance(self, has_text: np.ndarray, opens: np.ndarray, stays_open: np.ndarray) -> pa.Array:
-        # A line keeps the state, flips it, or ends in the same state however it began.
-        index = np.arange(len(opens))
-        flips = np.cumsum(opens & ~stays_open)
-        fixed = np.maximum.accumulate(np.where(opens == stays_open, index, -1))
-        is_open = (flips + np.where(fixed >= 0, opens[fixed] - flips[fixed], self._open)) % 2 == 1
-        continues = np.hstack([self._open, is_open[:, :-1]])
-        recno = self._records + np.cumsum(has_text & ~continues, axis=1)
-        lines, filled = self._lines + index + 1, self._filled + np.cumsum(has_text)
-        edge = (continues | is_open | (recno <= LEADING_RECORDS)).any(axis=0)
-        edge[-1] = True
-
-        self._lines, self._filled = lines[-1], filled[-1]
-        self._records, self._open = recno[:, -1:], is_open[:, -1:]
-        places = (
-            pa.StructArray.from_arrays(case, fields=_PLACE)
-            for case in zip(recno, continues, is_open)
-        )
-        return pa.StructArray.from_arrays([lines, filled, *places, edge], fields=_FOLLOWED)
 
 
-def _settle_splits(edges: DataFrame, filepath: Column, volume: Column) -> DataFrame:
-    """Per split: whether it ``starts_inside`` quotes, and the counts before it and of its file."""
+def _settle_splits(stretches: DataFrame, filepath: Column, volume: Column) -> DataFrame:
+    """Per split: whether it ``begins_inside`` quotes, and how its task's counts are to be shifted.
+
+    The records ``first_whole`` to ``last_whole`` lie wholly in it. From the line ``stray_from`` on,
+    quotes do not count.
+    """
     in_file = Window.partitionBy("filepath").orderBy("volume", "start")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def before(amount: Column | str) -> Column:
-        return F.zeroifnull(F.sum(amount).over(earlier))
-
-    def ending(case: str) -> Column:
-        opens = F.col(f"{case}.open") & ~F.col(f"{case}.continues")
-        return F.struct(
-            F.max(f"{case}.recno").alias("records"),
-            F.max_by(f"{case}.open", "lines").alias("open"),
-            F.max(F.when(opens, F.col("filled"))).alias("last_opened"),
-        ).alias(case)
-
-    flips = (F.col("outside.open") & ~F.col("inside.open")).cast("int")
-    fixes = F.when(F.expr("outside.open = inside.open"), F.expr("int(outside.open) + flips_before"))
-    state = F.zeroifnull(F.last(fixes, ignorenulls=True).over(earlier)) + F.col("flips_before")
-    end = _in_true_case()
-    last_opened = F.max(end["last_opened"] + F.col("filled_before")).over(whole)
-    return (
-        edges.groupBy(*_SPLIT)
-        .agg(F.max("lines").alias("lines"), F.max("filled").alias("filled"), *map(ending, _CASES))
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_task = Window.partitionBy("task").orderBy("first")
+    both_cases = (
+        stretches.groupBy(*_SPLIT, "task")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("filled").alias("filled"),
+            _outcome(False).alias("outside"),
+            _outcome(True).alias("inside"),
+        )
         .withColumns({"filepath": filepath, "volume": volume})
-        .withColumns({"flips_before": before(flips), "filled_before": before("filled")})
-        .withColumn("starts_inside", state % 2 == 1)
+        .withColumn("split", F.row_number().over(in_file))
+    )
+    settled = (
+        _compose(both_cases, in_file, F.col("outside.ends_inside"), F.col("inside.ends_inside"))
+        .withColumn("begins_inside", _begins_inside(F.lit(False)))
+        .withColumn("outcome", F.expr("if(begins_inside, inside, outside)"))
+        .select("*", "outcome.*")
+    )
+
+    last_to_open = F.max(F.when(F.isnotnull("last_opening"), F.col("split"))).over(whole_file)
+    stray_split = F.when(F.last("ends_inside").over(whole_file), last_to_open)
+    at_stray, past_stray = F.expr("split = stray_split"), F.expr("split > stray_split")
+    stray_from = F.when(at_stray, F.col("last_opening")).when(past_stray, F.col("first"))
+    own_records = (
+        F.when(at_stray, F.expr("own_records + filled_past_opening"))
+        .when(past_stray, F.col("filled"))
+        .otherwise(F.col("own_records"))
+    )
+    records_before = _before(F.col("own_records"), in_file)
+    whole_records = F.expr("own_records - int(ends_inside AND stray_from IS NULL)")
+    turns_before = _before(F.expr("int(begins_inside != ends_inside)"), in_task)
+    return (
+        settled.withColumn("stray_split", stray_split)
+        .withColumns({"stray_from": stray_from, "own_records": own_records})
         .select(
             *_SPLIT,
-            "filepath",
-            "starts_inside",
-            "filled_before",
-            before("lines").alias("lines_before"),
-            before(end["records"]).alias("records_before"),
-            F.row_number().over(in_file).alias("split"),
-            F.count("*").over(whole).cast("int").alias("splits"),
-            F.sum(end["records"]).over(whole).alias("records"),
-            F.sum("filled").over(whole).alias("file_filled"),
-            F.when(F.last(end["open"]).over(whole), last_opened).alias("stray_from"),
+            *("filepath", "split", "first", "last"),
+            *("begins_inside", "has_spans", "misleads", "stray_from"),
+            F.max("split").over(whole_file).alias("splits"),
+            F.sum("own_records").over(whole_file).alias("records"),
+            (records_before + 1).alias("first_whole"),
+            (records_before + whole_records).alias("last_whole"),
+            _before(F.expr("last - first + 1"), in_file).alias("lines_before"),
+            (records_before - _before(F.col("own_records"), in_task)).alias("record_shift"),
+            (F.col("begins_inside").cast("int") + turns_before).alias("turn_shift"),
         )
-        .withColumn("records", F.expr("records + zeroifnull(file_filled - stray_from)"))
-        .drop("file_filled")
     )
 
 
-def _in_true_case() -> Column:
-    return F.when(F.col("starts_inside"), F.col("inside")).otherwise(F.col("outside"))
+def _misleading_lines(stretches: DataFrame, splits: DataFrame) -> DataFrame | None:
+    """The lines for which counting quotes gives the wrong state, if there are any.
+
+    That takes a bare quote, as in ``27"``, in a split that also has a record over several lines.
+    """
+    misled = splits.where("has_spans AND misleads").select(*_SPLIT, "begins_inside")
+    if misled.isEmpty():
+        return None
+    ids = F.array_compact(F.array(*_Course.given(F.col("begins_inside")).misleading))
+    listed = stretches.join(misled, _SPLIT).select(F.explode(ids).alias("id"))
+    return stage(listed.withColumn("misleading", F.lit(True)), "misleading_lines")
+
+
+def _place_lines(lines: DataFrame, splits: DataFrame, misleading: DataFrame | None) -> DataFrame:
+    """The lines that belong to a record, still with each split's together and in order.
+
+    They are counted where they are read, unless a table that they need is too large to be sent
+    there. A window then restores their order after the joins.
+    """
+    in_place = size_in_bytes(splits) <= MAX_BROADCAST_SPLITS_BYTES
+    lines = lines.join(F.broadcast(splits) if in_place else splits, _SPLIT, "left")
+    turns = F.expr("unpaired AND has_spans")
+    if misleading is not None:
+        in_place = in_place and fits_broadcast(misleading)
+        lines = lines.join(F.broadcast(misleading) if in_place else misleading, "id", "left")
+        turns = turns != F.isnotnull("misleading")
+    count = count_in_task if in_place else _count_in_window
+
+    is_known = F.col("id").between(F.col("first"), F.col("last"))
+    changed = F.raise_error("A file has changed while it was being read")
+    lines = lines.withColumn("turns", F.when(is_known, turns).otherwise(changed))
+    ends_inside = F.expr("(turned + turn_shift) % 2 = 1")
+    quotes_count = F.expr("stray_from IS NULL OR id < stray_from")
+    continues = quotes_count & (ends_inside != F.col("turns"))
+    lines = count(lines, "turns", "turned").withColumns(
+        {
+            "starts": (F.col("text") != "") & ~continues,
+            "spans": continues | (quotes_count & ends_inside),
+        }
+    )
+    lineno = "lineno" if "lineno" in lines.columns else "lines_before + id - first + 1 AS lineno"
+    return (
+        count(lines, "starts", "started")
+        .where("starts OR spans")
+        .selectExpr(
+            *("filepath", "split", lineno, "started + record_shift AS recno", "starts", "spans"),
+            *("text", "line_end", "first_whole", "last_whole", "splits", "records"),
+        )
+    )
+
+
+def _count_in_window(lines: DataFrame, flag: str, name: str) -> DataFrame:
+    so_far = Window.partitionBy("task").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    return lines.withColumn(name, F.count_if(flag).over(so_far))
+
+
+def _earlier(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _before(amount: Column, order: WindowSpec) -> Column:
+    return F.coalesce(F.sum(amount).over(_earlier(order)), F.lit(0))

@@ -9,91 +9,133 @@ On request, a very large file may be delivered in volumes: ``report.csv.vol1``,
 
 from __future__ import annotations
 
-import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scanlake import schemas
-from scanlake.folders import Location, literal_path
+from scanlake.folders import Location
 from scanlake.functions.csv_fields import split_fields
-from scanlake.operators.frames import empty_table, local_table
-from scanlake.operators.ordering import running_sums
+from scanlake.operators.frames import local_table
+from scanlake.scratch import checkpoint, stage
 from scanlake.sources.csv_boundaries import LEADING_RECORDS, cut_records
 from scanlake.sources.text_files import escaped_path, write_files
-
-log = logging.getLogger(__name__)
+from scanlake.sources.text_lines import LF, line_end_of, path_of, read_lines
 
 LINES_PER_BLOCK = 1 << 15
 LINES_PER_VOLUME = 1 << 17
+RECORDS_PER_BLOCK = 1 << 10
 
 _RESTORED = "_RESTORED"
 _VOLUME_SUFFIX = r"\.vol(-?[0-9]+)$"
 # What writers leave beside their output: markers, checksums and unfinished files.
-_BOOKKEEPING = re.compile(rf"/(_SUCCESS|{_RESTORED}|\.[^/]*\.crc|_draft-\w+|_temporary)(/|$)")
-_HIDDEN = re.compile(r"/(\.|_[^/=]*(/|$))")
+_BOOKKEEPING = re.compile(
+    rf"/(_SUCCESS|{_RESTORED}|\.[^/]*\.crc|_draft-\w+|_temporary|[^/]*\._COPYING_)(/|$)"
+)
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Some CSV files, cut into records.
+    """Some CSV files, cut into records. The files must not change while this is in use.
 
     ``records`` has one row per record: ``filepath``, ``recno`` (from 1), the file's ``split`` and
     the ``lineno`` where it starts, ``last_lineno``, ``text``, and ``width`` (its number of fields).
-    ``leading`` has each file's first few, with the file's numbers of ``splits`` and ``records``.
-    ``paths`` lists every file, also those without a record.
+    The records ``first_whole`` to ``last_whole`` lie wholly in that split. ``spanning`` has just
+    those of several lines, and ``leading`` each file's first few, with the file's numbers of
+    ``splits`` and ``records``; these two are read without opening the files.
+
+    ``lines`` has the records line by line, each split's in one task and in order. A line says
+    whether it ``starts`` its record and whether that ``spans`` lines. ``paths`` lists every file,
+    also those without a record, with the ``damage`` that kept a packed one from being read.
     """
 
+    lines: DataFrame
     records: DataFrame
     leading: DataFrame
+    spanning: DataFrame
     paths: DataFrame
     delimiter: str
 
-    @property
+    @cached_property
     def fields(self) -> Column:
         """A record's unquoted fields. This is the costly step, so apply it after any filter."""
         return split_fields("text", self.delimiter)
 
     def headers(self, banner_records: Column | int = 0, max_banner_records: int = 1) -> DataFrame:
-        """Per file that has one: ``header_lineno`` and the ``header``, lower-cased without spaces.
+        """Per file that has one: ``header_recno`` and the ``header``, lower-cased without spaces.
 
         ``banner_records`` precede the header. They may be an expression of ``filepath``, whose
         greatest value is then ``max_banner_records``.
         """
         most = banner_records if isinstance(banner_records, int) else max_banner_records
-        candidates = self.leading
+        candidates, of_file = self.leading, ["filepath", "splits", "records"]
         if most >= LEADING_RECORDS:
-            candidates = self._beside(self.leading.where("recno = 1").select("filepath", "splits"))
+            candidates = beside(self.records, self.leading.where("recno = 1").select(*of_file))
         names = F.transform(self.fields, lambda name: F.replace(F.lower(name), F.lit(" ")))
         return candidates.where(F.col("recno") - 1 == banner_records).select(
-            "filepath", "splits", F.col("lineno").alias("header_lineno"), names.alias("header")
+            *of_file, F.col("recno").alias("header_recno"), names.alias("header")
         )
 
     def below(self, headers: DataFrame) -> DataFrame:
         """The records after each header, with its columns; ``overlong`` ones are wider than it."""
         return (
-            self._beside(headers)
-            .where(F.col("lineno") > F.col("header_lineno"))
-            .withColumn("overlong", F.col("width") > F.size("header"))
+            beside(self.records, headers)
+            .where("recno > header_recno")
+            .withColumn("overlong", F.expr("width > size(header)"))
         )
 
-    def _beside(self, per_file: DataFrame) -> DataFrame:
-        """Join split by split, so that a huge file is no hot key."""
-        each_split = F.explode(F.sequence(F.lit(1), "splits"))
-        return self.records.join(per_file.withColumn("split", each_split), ["filepath", "split"])
+    def data_rows(self, headers: DataFrame, numbered: bool = False) -> DataFrame:
+        """The records below each header that fit it; if ``numbered``, with a ``rowno`` from 1.
+
+        A row's number is its record's, less the overlong records before it. Those are listed by
+        blocks, so the rows themselves are neither sorted nor counted.
+        """
+        below = self.below(headers)
+        if not numbered:
+            return below.where("NOT overlong")
+        below = below.withColumn("block", F.expr(f"recno div {RECORDS_PER_BLOCK}"))
+        in_file = Window.partitionBy("filepath").orderBy("block")
+        last_block = F.expr(f"records div {RECORDS_PER_BLOCK}")
+        reach = F.sequence("block", F.coalesce(F.lead("block").over(in_file) - 1, last_block))
+        gaps = stage(
+            below.where("overlong")
+            .groupBy("filepath", "records", "block")
+            .agg(F.collect_list("recno").alias("gaps"))
+            .withColumns({"skipped": F.sum(F.size("gaps")).over(in_file), "reach": reach})
+            .select("filepath", "skipped", "gaps", F.posexplode("reach").alias("later", "block"))
+            .withColumn("gaps", F.expr("if(later = 0, gaps, array())")),
+            "overlong_places",
+        )
+        skipped = F.zeroifnull(F.expr("skipped - size(filter(gaps, gap -> gap > recno))"))
+        return (
+            below.where("NOT overlong")
+            .join(gaps, ["filepath", "block"], "left")
+            .withColumn("rowno", F.expr("recno - header_recno") - skipped)
+        )
+
+
+def beside(records: DataFrame, per_file: DataFrame) -> DataFrame:
+    """Join records to their file's row split by split, so that a huge file is no hot key."""
+    each_split = F.explode(F.sequence(F.lit(1), "splits"))
+    return records.join(per_file.withColumn("split", each_split), ["filepath", "split"])
 
 
 @dataclass(frozen=True)
 class FileSet:
-    """Files and folders, the latter at any depth. ``name`` turns a full path into a filepath."""
+    """Files and folders, the latter at any depth. ``name`` turns a full path into a filepath.
+
+    A file may be zipped or compressed, as its ending says. Unless a ``line_end`` is declared, each
+    file's first bytes are fetched to see whether its lines end in LF, CRLF or a bare CR.
+    """
 
     spark: SparkSession
     paths: Sequence[str]
     name: Callable[[Column], Column]
     volumes: bool = False
+    line_end: str | None = None
 
     @classmethod
     def at(
@@ -115,23 +157,11 @@ class FileSet:
             rest = F.substr(full_path, F.lit(len(base.rstrip("/")) + 2))
             return F.url_decode(rest) if restored else rest
 
-        return cls(spark, paths, relative, volumes or restored)
+        return cls(spark, paths, relative, volumes or restored, LF if restored else None)
 
     def listing(self) -> DataFrame:
-        """The full ``path`` and the ``filepath`` of every file, without reading it.
-
-        Spark's readers skip empty files, and names that begin with ``_`` or ``.``. Both are
-        listed, and count as files without records.
-        """
-        found, hidden = [], []
-        for root in (Location(self.spark, path) for path in self.paths):
-            below = len(str(root).rpartition("/")[0] if root.is_file() else str(root))
-            paths = [path for path in root.files() if not _BOOKKEEPING.search(path, below)]
-            found += paths
-            hidden += [path for path in paths if _HIDDEN.search(path, below)]
-        if hidden:
-            log.warning("Spark cannot read %d hidden files, such as %s", len(hidden), hidden[0])
-        files = local_table(self.spark, {"path": "string"}, zip(found))
+        """The full ``path`` and the ``filepath`` of every file, without reading it."""
+        files = local_table(self.spark, {"path": "string"}, zip(self._files))
         return files.withColumn("filepath", self._filepath(F.col("path")))
 
     def only(self, listed: DataFrame) -> FileSet:
@@ -139,20 +169,33 @@ class FileSet:
         return replace(self, paths=sorted(row.path for row in listed.select("path").collect()))
 
     def read(self, delimiter: str = ",") -> CsvFiles:
-        """Read the files once, and without shuffling their lines."""
-        if not self.paths:
-            return from_lines(empty_table(self.spark, schemas.CSV_LINES), delimiter)
-        text = self.spark.read.text(
-            list(map(literal_path, self.paths)), lineSep="\n", recursiveFileLookup=True
-        )
-        path = F.url_decode(F.replace(F.col("source"), F.lit("+"), F.lit("%2B")))
+        """Cut the files into records, without copying or shuffling their lines."""
+        listed = set(self._files)
+
+        def line_end(path: str) -> str:
+            if self.line_end:
+                return self.line_end
+            first_volume = file_of(path) if self.volumes and file_of(path) in listed else path
+            with Location(self.spark, first_volume).reader() as read:
+                return line_end_of(read, delimiter)
+
+        lines = read_lines(self.spark, self._files, delimiter, line_end)
+        path = path_of(F.col("source"))
         volume = F.zeroifnull(F.regexp_extract(path, _VOLUME_SUFFIX, 1).try_cast("bigint"))
-        lines = text.select("_metadata.file_path", "_metadata.file_block_start", "value")
-        records = cut_records(
-            lines.toDF("source", "start", "line"), delimiter, self._filepath(path), volume
+        filepath = self._filepath(path)
+        damaged = lines.damaged.groupBy(filepath.alias("filepath")).agg(
+            F.min("damage").alias("damage")
         )
-        paths = self.listing().select("filepath")
-        return CsvFiles(*records, paths.distinct(), delimiter)
+        paths = self.listing().select("filepath").distinct().join(damaged, "filepath", "left")
+        return CsvFiles(*cut_records(lines.rows, delimiter, filepath, volume), paths, delimiter)
+
+    @cached_property
+    def _files(self) -> list[str]:
+        found = set()
+        for root in (Location(self.spark, path) for path in self.paths):
+            below = len(str(root).rpartition("/")[0] if root.is_file() else str(root))
+            found.update(path for path in root.files() if not _BOOKKEEPING.search(path, below))
+        return sorted(found)
 
     def _filepath(self, path: Column) -> Column:
         return self.name(F.regexp_replace(path, _VOLUME_SUFFIX, "") if self.volumes else path)
@@ -160,14 +203,14 @@ class FileSet:
 
 def from_lines(lines: DataFrame, delimiter: str = ",") -> CsvFiles:
     """Read files that are stored as an unordered table of (``filepath``, ``lineno``, ``line``)."""
-    blocks = (
+    blocks = checkpoint(
         lines.select("filepath", F.floor(F.col("lineno") / LINES_PER_BLOCK), "lineno", "line")
         .toDF("source", "start", "lineno", "line")
         .repartition("source", "start")
         .sortWithinPartitions("source", "lineno")
-    )
-    records = cut_records(blocks, delimiter, F.col("source"), F.lit(0))
-    return CsvFiles(*records, lines.select("filepath").distinct(), delimiter)
+    ).withColumn("line_end", F.lit(LF))
+    paths = lines.select("filepath").distinct().withColumn("damage", F.lit(None).cast("string"))
+    return CsvFiles(*cut_records(blocks, delimiter, F.col("source"), F.lit(0)), paths, delimiter)
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_PER_VOLUME) -> None:
@@ -192,9 +235,3 @@ def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_P
 def file_of(name: str) -> str:
     """The name of the file that a volume belongs to; any other name stays as it is."""
     return re.sub(_VOLUME_SUFFIX, "", name)
-
-
-def numbered(records: DataFrame, name: str) -> DataFrame:
-    """Number some of each file's records from 1, in ``lineno`` order."""
-    blocked = records.withColumn("block", F.floor(F.col("lineno") / LINES_PER_BLOCK))
-    return running_sums(blocked, ["filepath"], "block", "lineno", **{name: F.lit(1)}).drop("block")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.text import missing_to_null
 from scanlake.scratch import stage
-from scanlake.sources.csv_files import CsvFiles, FileSet, numbered
+from scanlake.sources.csv_files import CsvFiles, FileSet
 from scanlake.sources.csv_reports import data_rows, with_cells
 
 ORIGIN = "row origin"
@@ -59,9 +59,8 @@ def read_csv(
         .collect()
     )
     kinds = {name: kind for _, name, kind in sorted(columns)}
-    rows, origin = data_rows(files, headers, list(kinds)), []
-    if with_origin:
-        rows, origin = numbered(rows, "rowno"), [F.struct("filepath", "rowno").alias(ORIGIN)]
+    rows = data_rows(files, headers, list(kinds), numbered=with_origin)
+    origin = [F.struct("filepath", "rowno").alias(ORIGIN)] if with_origin else []
     # Header names can be anything, so they are only given once the cells are in place.
     slots = [f"cell{number}" for number in range(len(kinds))]
     return with_cells(files, rows, slots).select(

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,12 @@ from scanlake import schemas
 from scanlake.folders import Location
 from scanlake.functions.text import missing_to_null, or_empty, text_array
 from scanlake.layouts import TIMESTAMP, Layout
-from scanlake.operators.frames import union_all
+from scanlake.operators import date_formats
+from scanlake.operators.frames import join_per_key, union_all
 from scanlake.operators.reports import read_cell, typed
+from scanlake.reporting import report
 from scanlake.scratch import stage
-from scanlake.sources.csv_files import CsvFiles, FileSet, file_of, numbered
-
-log = logging.getLogger(__name__)
+from scanlake.sources.csv_files import CsvFiles, FileSet, file_of
 
 _HEADER_FAULTS = ("unknown_columns", "repeated_columns", "absent_dates")
 _BAD_CELL_REASONS = {"int": "BAD_INTEGER", "bigint": "BAD_INTEGER", TIMESTAMP: "BAD_DATE"}
@@ -47,10 +47,16 @@ class ReportFiles:
         """The files without a valid header, and what is wrong with it."""
         return self._headers.where(~F.col("valid")).select("filepath", *_HEADER_FAULTS)
 
-    def log_refusals(self, most: int = 100) -> None:
-        """Warn of the first few of :meth:`refused`."""
-        for refusal in self.refused().orderBy("filepath").take(most):
-            log.warning("Refused for its header: %s", refusal.asDict())
+    def report_refusals(self, path: str | None = None) -> DataFrame:
+        """Store, log and return every refused file, with any ``damage`` to its packing."""
+        refused = self._headers.where("NOT valid").select("filepath", "damage", *_HEADER_FAULTS)
+        return report(refused, "Refused file", path)
+
+    def date_formats(self, layout: Layout) -> DataFrame:
+        """Per file and date column: the ``pattern`` that its cells vote for, and if ``ambiguous``."""
+        patterns = text_array(spellings[0] for spellings in date_formats.candidates(layout))
+        formats = date_formats.infer_formats(self.cells(layout), layout)
+        return formats.withColumn("pattern", F.get(patterns, "dateformat"))
 
     def checks(self) -> DataFrame:
         """Per file: the faults of its header, its record counts and whether it can be loaded."""
@@ -76,17 +82,19 @@ class ReportFiles:
 
         A file is searched only if its leading records leave that open.
         """
-        fits = (F.col("lineno") > F.col("header_lineno")) & (F.col("width") <= F.size("header"))
+        fits = (F.col("recno") > F.col("header_recno")) & (F.col("width") <= F.size("header"))
         files = stage(
-            self._files.leading.drop("splits")
+            self._files.leading.drop("splits", "records")
             .join(self._valid(), "filepath")
             .groupBy(*self._valid().columns)
             .agg(F.bool_or(fits).alias("found"), (F.max("records") > F.max("recno")).alias("more")),
             "files_with_rows",
         )
-        searched = self._files.below(files.where("more AND NOT found")).where("NOT overlong")
-        either = (rows.select("filepath", "layout") for rows in (files.where("found"), searched))
-        return union_all(either).distinct().toDF("filename", "layout")
+        found, unsure = files.where("found"), files.where("more AND NOT found")
+        if not unsure.isEmpty():
+            searched = self._files.data_rows(unsure).select("filepath", "layout").distinct()
+            found = union_all([found, searched])
+        return found.select(F.col("filepath").alias("filename"), "layout")
 
     def cells(self, layout: Layout) -> DataFrame:
         """One layout's data rows as the loaders take them: text cells, ordered by ``rowno``.
@@ -101,7 +109,7 @@ class ReportFiles:
     def rows(self, layout: Layout) -> DataFrame:
         """One layout's data rows with their declared types, numbered from 1 in each file."""
         names = list(layout.columns)
-        rows = numbered(data_rows(self._files, self._valid(layout), names), "rowno")
+        rows = data_rows(self._files, self._valid(layout), names, numbered=True)
         shown = dict.fromkeys(["filepath", "rowno", *names])
         return typed(with_cells(self._files, rows, names).select(*shown), layout)
 
@@ -118,13 +126,18 @@ class ReportFiles:
             kinds = layout.parsed_columns
             indexes = F.transform(text_array(kinds), _index_in_header)
             return F.arrays_zip(
-                text_array(kinds).alias("name"),
+                text_array(kinds).alias("columnname"),
                 text_array(kinds.values()).alias("kind"),
                 indexes.alias("index"),
             )
 
+        def read(kind: str, layout: Layout) -> Column:
+            if kind == TIMESTAMP and layout.infers_dates:
+                return date_formats.read_in_format(F.col("cell"), F.col("dateformat"), layout)
+            return read_cell(F.col("cell"), kind, layout)
+
         def reason(kind: str) -> Column:
-            value = self._by_layout(lambda layout: read_cell(F.col("cell"), kind, layout))
+            value = self._by_layout(partial(read, kind))
             unreadable = (F.col("kind") == kind) & value.isNull()
             return F.when(unreadable, _BAD_CELL_REASONS.get(kind, "BAD_VALUE"))
 
@@ -135,17 +148,24 @@ class ReportFiles:
             .withColumn("fields", self._files.fields)
             .select("filepath", "lineno", "text", "fields", F.inline("parsed"))
             .withColumn("cell", missing_to_null(F.get("fields", "index")))
-            .withColumn("reason", F.coalesce(*map(reason, sorted(kinds))))
-            .where(F.isnotnull("cell") & F.isnotnull("reason"))
+            .where(F.isnotnull("cell"))
         )
-        return _quarantine_rows(cells, F.col("name"), F.col("reason"), F.col("cell"))
+        if inferring := [layout for layout in self._layouts if layout.infers_dates]:
+            formats = union_all(
+                date_formats.vote(cells.where(self._layout_name == layout.name), layout, "filepath")
+                for layout in inferring
+            )
+            cells = join_per_key(cells, formats, ["filepath", "columnname"], ["lineno"], "left")
+        reasons = F.coalesce(*map(reason, sorted(kinds)))
+        bad = cells.withColumn("reason", reasons).where(F.isnotnull("reason"))
+        return _quarantine_rows(bad, F.col("columnname"), F.col("reason"), F.col("cell"))
 
     def problems(self) -> DataFrame:
         """Quarantine rows for every record and cell that typed reading would lose."""
         return self.overlong_records().union(self.bad_cells())
 
     def _valid(self, layout: Layout | None = None) -> DataFrame:
-        valid = self._headers.where("valid").drop(*_HEADER_FAULTS)
+        valid = self._headers.where("valid").drop("damage", *_HEADER_FAULTS)
         return valid if layout is None else valid.where(F.col("layout") == layout.name)
 
     def _by_layout(self, value: Callable[[Layout], Column]) -> Column:
@@ -167,12 +187,13 @@ class ReportFiles:
             "repeated_columns": F.array_distinct(repeats),
             "absent_dates": F.array_except(required, names),
         }
+        is_readable = F.isnotnull("header") & F.isnull("damage")
         return (
             self._files.paths.withColumn("layout", self._layout_name)
             .where(F.col("layout").isin([layout.name for layout in self._layouts]))
             .join(headers, "filepath", "left")
             .withColumns({name: F.sort_array(found) for name, found in faults.items()})
-            .withColumn("valid", F.isnotnull("header") & (F.size(F.concat(*faults)) == 0))
+            .withColumn("valid", is_readable & (F.size(F.concat(*faults)) == 0))
         )
 
 
@@ -200,14 +221,16 @@ def read_listed_reports(manifest: DataFrame, layout: Layout, volumes: bool = Fal
     return ReportFiles(files.read(), layout)
 
 
-def data_rows(files: CsvFiles, headers: DataFrame, names: Sequence[str]) -> DataFrame:
+def data_rows(
+    files: CsvFiles, headers: DataFrame, names: Sequence[str], numbered: bool = False
+) -> DataFrame:
     """The records that fit their header, with the ``indexes`` of ``names`` in it.
 
     Names are looked up once per file, so files with different headers are read in one pass.
     """
     headers = headers.withColumn("indexes", F.transform(text_array(names), _index_in_header))
-    rows = files.below(headers).where(~F.col("overlong"))
-    return rows.select("filepath", "lineno", "text", "indexes")
+    place = ["filepath", "lineno", "rowno"] if numbered else ["filepath", "lineno"]
+    return files.data_rows(headers, numbered).select(*place, "text", "indexes")
 
 
 def with_cells(files: CsvFiles, rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from scanlake import QID, R7, schemas
 from scanlake.plans import exports
 from scanlake.session import defaults
-from scanlake.sources import csv_files
+from scanlake.sources import csv_boundaries, csv_files
 from scanlake.sources.csv_files import FileSet
 from scanlake.sources.csv_inference import read_csv
 from scanlake.sources.csv_reports import read_report_folder
@@ -72,7 +72,11 @@ def read_in_splits(spark, folder, size):
         return FileSet.at(spark, folder).read()
 
 
-def test_quotes_in_any_place_are_read_as_by_the_standard_library(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["in place", "shuffled"])
+def test_quotes_in_any_place_are_read_as_by_the_standard_library(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(csv_boundaries, "MAX_BROADCAST_SPLITS_BYTES", broadcast_bytes)
     random, texts = Random(7), {}
     for name in range(12):
         noise = "".join(random.choices(['"', '"', ",", "a", "\n", "\nplain\n" * name], k=150))
@@ -106,6 +110,21 @@ def test_lines_after_an_unclosed_quote_are_numbered_and_split_as_records(spark,
     }
 
 
+def test_a_file_that_changes_while_it_is_read_fails_the_job(spark, tmp_path):
+    files = FileSet.at(spark, write_text_files(tmp_path, {"f.csv": "abc\nd\n"})).read()
+    write_text_files(tmp_path, {"f.csv": "a\nc\nd\n"})
+    with pytest.raises(Exception, match="has changed"):
+        files.records.collect()
+
+
+def test_data_rows_are_numbered_past_overlong_records(spark, tmp_path):
+    overlong = {0, 1, 1021, 1022, 1023, 1024, 4000, 4999}
+    text = "n\n" + "".join(f"{n},surplus\n" if n in overlong else f"{n}\n" for n in range(7000))
+    rows = read_csv(spark, write_text_files(tmp_path, {"f.csv": text}), with_origin=True)
+    fitting = sorted(set(range(7000)) - overlong)
+    assert rows_of(rows) == [(("f.csv", rowno), n) for rowno, n in enumerate(fitting, 1)]
+
+
 def test_volumes_are_joined_only_on_request(spark, tmp_path):
     folder = write_text_files(tmp_path, {"x": "a\n", "x.vol1": "b\n"})
     for volumes, expected in [(False, ["x", "x.vol1"]), (True, ["x", "x"])]:
