@@ -17,8 +17,8 @@ from scanlake import schemas
 from scanlake.analytics import audit
 from scanlake.functions.times import translate_format
 from scanlake.layouts import QID, R7, Layout, as_snapshot
-from scanlake.operators.frames import conform
-from scanlake.plans import csv_loading, exports, inventory, maintenance, publishing
+from scanlake.operators.frames import conform, union_all
+from scanlake.plans import csv_loading, exports, inventory, maintenance, migration, publishing
 from scanlake.session import build_session
 from scanlake.sources.csv_reports import read_report_folder
 from scanlake.sources.warehouse import Warehouse
@@ -38,6 +38,13 @@ def validate(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return read_report_folder(spark, given.reports, [qid, r7, as_snapshot(qid)]).checks()
 
 
+def date_formats(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Say which format each report's date columns appear to have, and where that is ambiguous."""
+    qid, r7 = _layouts(given)
+    layouts = [qid, r7, as_snapshot(qid)]
+    return union_all(map(read_report_folder(spark, given.reports, layouts).date_formats, layouts))
+
+
 def load(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Load the new reports under qid/ and r7/."""
     warehouse = _warehouse(spark, given)
@@ -62,6 +69,12 @@ def resume(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return csv_loading.resume_folder(_warehouse(spark, given), given.reports).files
 
 
+def migrate(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Load the scans that a snapshot store holds and the warehouse's archive lacks."""
+    store, warehouse = Warehouse(spark, given.store, _layouts(given)), _warehouse(spark, given)
+    return migration.migrate_snapshots(store, warehouse, given.run_time, store.layouts[0]).files
+
+
 def publish(spark: SparkSession, given: argparse.Namespace) -> None:
     """Upsert host names and vulnerability titles from the QID reports that a manifest lists."""
     manifest = _read_manifest(spark, given.manifest)
@@ -121,6 +134,7 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     add(validate, "reports")
+    add(date_formats, "reports")
     for command in (load, load_snapshots):
         options = add(command, "reports", "warehouse")
         options.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
@@ -129,6 +143,8 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument("--resume", action="store_true", help="finish stopped loads too")
     add(load_manifest, "manifest", "warehouse")
     add(resume, "reports", "warehouse")
+    options = add(migrate, "store", "warehouse")
+    options.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
     add(publish, "manifest", "warehouse")
     add(reconcile, "warehouse")
     add(expire, "warehouse").add_argument("--days", type=int, default=maintenance.RETENTION_DAYS)
@@ -177,13 +193,14 @@ def _add_declarations(options: argparse.ArgumentParser) -> None:
     repeatable = partial(options.add_argument, action="append", default=[])
     repeatable("--column", type=column, help="a further report column, as in r7.serviceport=int")
     repeatable("--date-format", type=date_format, help="a further date format, as in dd.MM.yyyy")
+    options.add_argument("--infer-dates", action="store_true", help="infer formats file by file")
 
 
 def _layouts(given: argparse.Namespace) -> list[Layout]:
     return [
-        layout.with_date_formats(*given.date_format).with_columns(
-            **{name: kind for owner, name, kind in given.column if owner == layout.name}
-        )
+        layout.with_date_formats(*given.date_format)
+        .with_inferred_dates(given.infer_dates)
+        .with_columns(**{name: kind for owner, name, kind in given.column if owner == layout.name})
         for layout in (QID, R7)
     ]
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.text import is_filled
+from scanlake.operators.frames import join_per_key
 from scanlake.operators.ledger import completed_scans
 from scanlake.scratch import stage
 
@@ -28,8 +29,9 @@ def latest_rows(archive: DataFrame, *columns: Column | str, host: str = "ip") ->
     """The distinct values of ``columns`` in each host's greatest load, with its ``loadid``."""
     rows = archive.where(is_filled(host) & F.isnotnull("loadid"))
     last_loads = stage(rows.groupBy(host).agg(F.max("loadid").alias("loadid")), "last_loads")
-    latest = rows.join(last_loads, [host, "loadid"], "left_semi")
-    return latest.select(host, *columns, "loadid").distinct()
+    values = rows.select(host, *columns, "loadid")
+    latest = join_per_key(values, last_loads, [host, "loadid"], values.columns, "left_semi")
+    return latest.select(*values.columns).distinct()
 
 
 def open_rows(archive: DataFrame, *columns: str) -> DataFrame:

@@ -11,7 +11,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlake.operators.frames import fits_broadcast
+from scanlake.operators.frames import fits_broadcast, in_one_task_if_small, join_small
 from scanlake.operators.ordering import number_rows
 
 # Load statuses. S is an older spelling of I.
@@ -73,6 +73,7 @@ def admit(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     confirms it. Refused files get id 0 and no status. A manifest too large to broadcast is
     numbered by many tasks, with the same result.
     """
+    ledger = in_one_task_if_small(ledger)
     known = ledger.groupBy("filename").agg(
         F.count("*").alias("ledger_rows"),
         F.max("loadid").alias("_known_id"),
@@ -90,7 +91,8 @@ def admit(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     is_new, is_reload = F.col("decision") == INSERTED, F.col("decision") == RELOADING
     last_id = ledger.agg(F.zeroifnull(F.max("loadid"))).scalar()
-    decided = manifest.join(known, "filename", "left").withColumn("decision", decision)
+    listed = in_one_task_if_small(manifest)
+    decided = listed.join(known, "filename", "left").withColumn("decision", decision)
     if fits_broadcast(manifest):
         in_turn = Window.partitionBy("decision").orderBy("rundate", "filename")
         numbered = decided.withColumn("_turn", F.row_number().over(in_turn))
@@ -133,7 +135,7 @@ def register(ledger: DataFrame, decisions: DataFrame) -> DataFrame:
 def record_stage(ledger: DataFrame, loads: DataFrame, stage: Stage, seconds: int) -> DataFrame:
     """The ledger once some loads have finished ``stage``, ``seconds`` into their run."""
     changes = {**stage.codes(F.col("status").isin(*IN_RELOAD)), "timetaken": F.lit(seconds)}
-    affected = ledger.join(loads.select("loadid", F.lit(True).alias("_due")), "loadid", "left")
+    affected = join_small(ledger, loads.selectExpr("loadid", "true AS _due"), "loadid", "left")
     return affected.withColumns(
         {name: F.nvl2("_due", value, name) for name, value in changes.items()}
     ).drop("_due")
@@ -175,7 +177,7 @@ def _apply(ledger: DataFrame, effects: DataFrame) -> DataFrame:
         for name in ("rundate", "timetaken", "status")
     }
     return (
-        ledger.join(effects, "loadid", "left")
+        join_small(ledger, effects, "loadid", "left")
         .withColumns({name: now[name] for name in _RUN} | saved)
         .select(*ledger.columns)
     )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +13,22 @@ from pyspark.sql import functions as F
 from scanlake.functions.text import MISSING_VALUE, as_text, blank_to_null, is_filled
 from scanlake.layouts import Columns
 from scanlake.operators.findings import FINDING
-from scanlake.operators.frames import join_per_key, stack_columns
+from scanlake.operators.frames import (
+    SALTS,
+    fits_broadcast,
+    join_per_key,
+    local_table,
+    salt,
+    stack_columns,
+    union_all,
+)
 from scanlake.operators.ordering import running_sums
 from scanlake.scratch import checkpoint, stage
+from scanlake.session import defaults
 
 _ROWS_PER_BLOCK = 1 << 16
+_MAX_PUSHED_KEYS = 64
+_BITS_PER_KEY, _MAX_FILTER_BITS = 16, 1 << 29
 
 
 @dataclass(frozen=True)
@@ -93,11 +107,24 @@ def unresolved_hosts(host_names: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def look_up_hosts(host_names: DataFrame, addresses: str | DataFrame) -> DataFrame:
-    """The published name of one address, or of each address in a one-column table."""
+    """The published name of one address, or of each address in a one-column table.
+
+    A few addresses are pushed into the scan, which then skips the row groups of a published lookup
+    that lack them. More are joined, and while they fit a broadcast the lookup is not shuffled.
+    """
     if isinstance(addresses, str):
-        host_names = host_names.where(F.col("ip_addr") == addresses)
-        addresses = host_names.sparkSession.range(1).select(F.lit(addresses))
-    keys = addresses.toDF("ip_addr").where(is_filled("ip_addr")).distinct()
+        asked = [addresses] if addresses else []
+        keys = local_table(host_names.sparkSession, {"ip_addr": "string"}, zip(asked))
+    else:
+        asked, keys = None, addresses.toDF("ip_addr").where(is_filled("ip_addr")).distinct()
+        if not fits_broadcast(host_names):
+            keys = stage(keys, "addresses")
+            if keys.count() <= _MAX_PUSHED_KEYS:
+                asked = [row.ip_addr for row in keys.collect()]
+            elif fits_broadcast(keys):
+                host_names = host_names.join(keys, "ip_addr", "left_semi")
+    if asked is not None:
+        host_names = host_names.where(_equals_any("ip_addr", asked))
     return keys.join(host_names, "ip_addr", "left").select(
         "ip_addr",
         F.col("hostname").isNotNull().alias("found"),
@@ -105,6 +132,11 @@ def look_up_hosts(host_names: DataFrame, addresses: str | DataFrame) -> DataFram
     )
 
 
+def _equals_any(key: str, values: Sequence[str]) -> Column:
+    """Parquet tests each equality on its own, but a long ``IN`` list only by its ends."""
+    return reduce(or_, (F.col(key) == value for value in values), F.lit(False))
+
+
 def findings_for(
     findings: DataFrame,
     hosts: str | DataFrame | None = None,
@@ -112,21 +144,78 @@ def findings_for(
 ) -> DataFrame:
     """The findings of some hosts or vulnerabilities, flagged ``by_host`` and ``by_vuln``.
 
-    Each selection is one key, which filters in the scan, or a one-column table of keys.
+    Each selection is one key, which filters in the scan, or a one-column table of keys. While
+    these fit a broadcast, the findings are read once and not shuffled. Beyond that, Bloom filters
+    of the keys sift them as they are read, so that little more than the matches is shuffled.
     """
-    flagged = _flag(_flag(findings, "qid", vulns, "by_vuln"), "ip", hosts, "by_host")
-    return flagged.where(F.col("by_host") | F.col("by_vuln")).select(
-        *findings.columns, "by_host", "by_vuln"
-    )
+    by_host, by_vuln = _Selection.of("ip", hosts, "by_host"), _Selection.of("qid", vulns, "by_vuln")
+    if by_host.is_large or by_vuln.is_large:
+        matches = union_all(
+            wanted.matches(findings).withColumn("_found_by_host", F.lit(wanted is by_host))
+            for wanted in (by_host, by_vuln)
+        )
+        flagged = by_host.flagged(by_vuln.flagged(matches)).where("_found_by_host OR NOT by_host")
+    else:
+        flagged = by_host.flagged(by_vuln.flagged(findings)).where("by_host OR by_vuln")
+    return flagged.select(*findings.columns, "by_host", "by_vuln")
 
 
-def _flag(rows: DataFrame, key: str, wanted: str | int | DataFrame | None, flag: str) -> DataFrame:
-    if wanted is None:
-        return rows.withColumn(flag, F.lit(False))
-    if not isinstance(wanted, DataFrame):
-        return rows.withColumn(flag, F.col(key).eqNullSafe(wanted))
-    keys = wanted.toDF(key).where(is_filled(F.col(key).cast("string"))).distinct()
-    # Staged, the keys have a known size, so the findings are shuffled only if that is too large.
-    keys = stage(keys.withColumn(flag, F.lit(True)), "keys")
-    spread_by = [name for name in rows.columns if name in (*FINDING, "loadid", "rowno")]
-    return join_per_key(rows, keys, [key], spread_by, "left").fillna({flag: False})
+@dataclass(frozen=True)
+class _Selection:
+    """No key, one key or a table of distinct keys, and the flag for the rows that have one."""
+
+    key: str
+    wanted: str | int | DataFrame | None
+    flag: str
+
+    @classmethod
+    def of(cls, key: str, wanted: str | int | DataFrame | None, flag: str) -> _Selection:
+        if isinstance(wanted, DataFrame):
+            wanted = _stored_keys(wanted.toDF(key).distinct(), key)
+        return cls(key, wanted, flag)
+
+    @property
+    def is_large(self) -> bool:
+        return isinstance(self.wanted, DataFrame) and not fits_broadcast(self.wanted)
+
+    def flagged(self, rows: DataFrame) -> DataFrame:
+        if self.wanted is None:
+            return rows.withColumn(self.flag, F.lit(False))
+        if not isinstance(self.wanted, DataFrame):
+            return rows.withColumn(self.flag, F.col(self.key).eqNullSafe(self.wanted))
+        keys = self.wanted.withColumn(self.flag, F.lit(True))
+        joined = join_per_key(rows, keys, [self.key], _spread_by(rows), "left")
+        return joined.fillna({self.flag: False})
+
+    def matches(self, rows: DataFrame) -> DataFrame:
+        if not self.is_large:
+            return self.flagged(rows).where(self.flag).drop(self.flag)
+        # A hot key is dealt over many salts, and the keys are copied only to the salts in use.
+        salted, on = rows.withColumn("_salt", salt(_spread_by(rows))), [self.key, "_salt"]
+        with defaults(rows.sparkSession, _bloom_filter_settings(self.wanted.count())):
+            in_use = salted.select(*on).distinct().join(self.wanted, self.key)
+            joined = salted.join(_stored_keys(in_use, self.key), on, "left_semi")
+            return stage(joined.drop("_salt"), "matches")
+
+
+def _stored_keys(keys: DataFrame, key: str) -> DataFrame:
+    """Stored, keys have a known size. Spark makes Bloom filters only of scans that are filtered."""
+    return stage(keys, "keys").where(is_filled(F.col(key).cast("string")))
+
+
+def _spread_by(findings: DataFrame) -> list[str]:
+    return [name for name in findings.columns if name in (*FINDING, "loadid", "rowno")]
+
+
+def _bloom_filter_settings(keys: int) -> dict[str, str]:
+    """Make Spark sift a join's input at any size. More keys than fit only let more rows through."""
+    items = min(max(keys, SALTS), _MAX_FILTER_BITS // _BITS_PER_KEY)
+    settings = {
+        "applicationSideScanSizeThreshold": 0,
+        "creationSideThreshold": "1t",
+        "expectedNumItems": items,
+        "maxNumItems": items,
+        "numBits": items * _BITS_PER_KEY,
+        "maxNumBits": _MAX_FILTER_BITS,
+    }
+    return {f"spark.sql.optimizer.runtime.bloomFilter.{at}": str(to) for at, to in settings.items()}

@@ -8,22 +8,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlake.functions.text import blanks_to_null
+from scanlake.functions.text import as_text, blanks_to_null
 from scanlake.layouts import Master
 
 NEW = "New"
 REPORTED = "Reported"
+KEY_TEXT = "_key_text"
+
+
+def key_text(key: str) -> Column:
+    """A key as text, empty if it is missing. Unlike a null-safe join, one on this can use buckets."""
+    return as_text(key).alias(KEY_TEXT)
 
 
 def unregistered(rows: DataFrame, stored: DataFrame, master: Master) -> DataFrame:
-    """The rows whose key the stored master lacks. A missing key matches a missing key."""
+    """The rows whose key the stored master lacks. A missing key matches a missing key.
+
+    ``stored`` is the master or, to spare it a shuffle, the ``keys()`` of its table.
+    """
     if not master.registers_missing_key:
         rows = rows.where(F.col(master.key).isNotNull())
-    known = blanks_to_null(stored.select(F.col(master.key).alias("_known"))).distinct()
-    return rows.join(known, F.col(master.key).eqNullSafe(F.col("_known")), "left_anti")
+    if KEY_TEXT not in stored.columns:
+        stored = stored.select(key_text(master.key)).distinct()
+    return rows.join(stored, as_text(master.key) == F.col(KEY_TEXT), "left_anti")
 
 
 def first_sightings(findings: DataFrame, stored: DataFrame, master: Master) -> DataFrame:
@@ -37,10 +47,9 @@ def first_sightings(findings: DataFrame, stored: DataFrame, master: Master) -> D
         .groupBy(*master.report_columns)
         .agg(F.min("turn").alias("turn"))
     )
+    rank = F.rank().over(Window.partitionBy(as_text(master.key)).orderBy("turn"))
     fresh = unregistered(variants, stored, master)
-    first = fresh.groupBy(F.col(master.key).alias("_key")).agg(F.min("turn").alias("_first"))
-    in_first_turn = F.col(master.key).eqNullSafe(F.col("_key")) & (F.col("turn") == F.col("_first"))
-    return fresh.join(first, in_first_turn, "left_semi")
+    return fresh.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def new_rows(findings: DataFrame, stored: DataFrame, master: Master, loads: DataFrame) -> DataFrame:

@@ -16,18 +16,27 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scanlake import schemas
-from scanlake.layouts import Layout, Master
+from scanlake.layouts import RUNID, Layout, Master
 from scanlake.operators import ledger, masters
-from scanlake.operators.frames import empty_table, local_table, union_all
+from scanlake.operators.frames import (
+    empty_table,
+    in_one_task_if_small,
+    local_table,
+    size_in_bytes,
+    union_all,
+)
 from scanlake.operators.ledger import Stage
-from scanlake.operators.reports import check_columns, stamped, typed_with_losses
-from scanlake.scratch import checkpoint
+from scanlake.operators.reports import check_columns, typed_with_losses
+from scanlake.reporting import report
+from scanlake.scratch import stage
 from scanlake.session import defaults, side_by_side
 from scanlake.sources.warehouse import Warehouse
 
@@ -38,6 +47,8 @@ TALLIES = ("archived", "quarantined", "new_asset_rows", "new_hosts", "new_vulns"
 # The modes of loading, named after where the rows go.
 ARCHIVE, SNAPSHOTS = "archive", "snapshots"
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 class Load(NamedTuple):
     """A registered load, and the ``loadstatus`` that it goes on from; without one, it starts.
@@ -55,6 +66,11 @@ class Load(NamedTuple):
     prevscandate: datetime | None
     run: str | None
 
+    @property
+    def owner(self) -> str | None:
+        """The run of a first load: of the rows under its id, only those of that run are its own."""
+        return None if self.status in ledger.IN_RELOAD else self.run
+
 
 def loads_of(rows: DataFrame) -> list[Load]:
     """The work list of a run, in turn. Like Spark's own file listing, it has one entry per file.
@@ -72,8 +88,7 @@ def ids_of(loads: Collection[Load]) -> list[int]:
 
 
 def owners_of(loads: Collection[Load]) -> dict[int, str]:
-    """The run of each first load: of the rows under its id, only those of that run are its own."""
-    return {at.loadid: at.run for at in loads if at.run and at.status not in ledger.IN_RELOAD}
+    return {load.loadid: load.owner for load in loads if load.owner}
 
 
 @dataclass(frozen=True)
@@ -90,10 +105,9 @@ class LoadResult:
     unreadable_cells: Mapping[str, int]
     raw_rows: Mapping[str, int]
 
-    def log_decisions(self, most: int = 1000) -> None:
-        """Log the decisions about the first files by name; ``files`` has them all."""
-        for file in self.files.select("filename", "decision").orderBy("filename").take(most):
-            log.info("%s: %s", *file)
+    def report_decisions(self, path: str | None = None) -> DataFrame:
+        """Store, log and return the decision about every file."""
+        return report(self.files.select("filename", "decision"), "Decision", path, logging.INFO)
 
 
 class LoadRun:
@@ -140,7 +154,7 @@ class LoadRun:
         """
         before, run = self._ledger.read(), uuid.uuid4().hex
         loadable = manifest.join(self.delivered, ["filename", "layout"], "left_semi")
-        decided = checkpoint(ledger.admit(loadable, before))
+        decided = stage(ledger.admit(loadable, before), "decisions")
         due = decided.where(ledger.is_admitted()).withColumn("run", F.lit(run))
         if resume:
             stopped = decided.where(ledger.has_stopped()).selectExpr("filename", "layout AS listed")
@@ -152,8 +166,7 @@ class LoadRun:
         if len({load.filename for load in loads}) < len(loads):
             raise ValueError("The manifest lists a file name more than once")
         if admitted := [load for load in loads if load.run == run]:
-            notes = self.turns(admitted).withColumn("mode", F.lit(self._mode))
-            self._warehouse.registrations.upsert(notes.select(*schemas.REGISTRATIONS).coalesce(1))
+            self._note_registrations(admitted)
             self._ledger.replace(ledger.register(before, decided))
         loadid = F.when(ledger.is_admitted(), F.col("loadid")).alias("loadid")
         decisions = (
@@ -175,34 +188,42 @@ class LoadRun:
         )
 
     def turns(self, loads: Sequence[Load]) -> DataFrame:
-        """Some loads as a table, with each one's ``turn`` among them."""
+        """Some loads as a table, with each one's ``turn`` among them and its ``owner``."""
         if (listed := tuple(loads)) not in self._turns:
             kinds = {**schemas.LEDGER, **schemas.REGISTRATIONS}
-            columns = {"turn": "int", **{name: kinds[name] for name in Load._fields}}
-            rows = ((turn, *load) for turn, load in enumerate(loads))
+            columns = {"turn": "int", "owner": "string"} | {at: kinds[at] for at in Load._fields}
+            rows = ((turn, load.owner, *load) for turn, load in enumerate(loads))
             self._turns[listed] = local_table(self._warehouse.spark, columns, rows)
         return self._turns[listed]
 
-    def delivered_rows(self, layout: Layout, loads: Collection[Load], stamp: str) -> DataFrame:
-        """The rows of some loads, with ``loadid`` and, as ``rundate``, the ledger's ``stamp``."""
+    def delivered_rows(
+        self, layout: Layout, loads: Collection[Load], rundate: str, runid: Column
+    ) -> DataFrame:
+        """The rows of some loads, with ``loadid``, and ``rundate`` and ``runid`` from their turn."""
         own = [load for load in loads if load.layout == layout.name]
         names = [load.filename for load in own] or [""]
-        rows = self._reports[layout].where(F.col("filename").between(min(names), max(names)))
-        return stamped(rows, self.turns(own).withColumn("rundate", F.col(stamp)))
+        reports = self._reports[layout]
+        stamps = "filename", "loadid", F.col(rundate).alias("rundate"), runid.alias(RUNID)
+        rows = reports.where(F.col("filename").between(min(names), max(names)))
+        rows = rows.join(self.turns(own).select(*stamps), "filename")
+        if size_in_bytes(reports) > _ROW_GROUP_BYTES:
+            return rows
+        # So few rows may all be read by one task, and typing them takes longer than dealing them.
+        return rows.repartition(self._warehouse.spark.sparkContext.defaultParallelism, "loadid")
 
     def quarantine(self, loads: Sequence[Load]) -> None:
         """Store the rows set aside from some loads, in place of those from any earlier attempt."""
         rows = None
         if self._set_aside is not None:
-            files = self.turns(loads).select(F.col("filename").alias("filepath"), "loadid")
-            rows = self._set_aside.join(files, "filepath")
+            stamps = "filename AS filepath", "loadid", f"owner AS {RUNID}"
+            rows = self._set_aside.join(self.turns(loads).selectExpr(*stamps), "filepath")
         self._warehouse.quarantine.replace_loads(ids_of(loads), rows, owners_of(loads))
 
-    def record(self, loads: Sequence[Load], stage: Stage) -> None:
+    def record(self, loads: Sequence[Load], reached: Stage) -> None:
         """Note in the ledger that some loads have finished a stage."""
         seconds, before = int(time.monotonic() - self._started), self._ledger.read()
-        self._ledger.replace(ledger.record_stage(before, self.turns(loads), stage, seconds))
-        log.info("%d loads reached %s after %d s", len(loads), stage.name, seconds)
+        self._ledger.replace(ledger.record_stage(before, self.turns(loads), reached, seconds))
+        log.info("%d loads reached %s after %d s", len(loads), reached.name, seconds)
 
     def advance(self, loads: Sequence[Load], stop_after: Stage = Stage.COMPLETE) -> None:
         """Take each load on from the stage that its ``loadstatus`` names."""
@@ -248,6 +269,12 @@ class LoadRun:
         keys = [F.col(key).cast("string").alias("key")] if key else []
         self._stored.append(rows.select("loadid", F.lit(table).alias("table"), *keys))
 
+    def _note_registrations(self, loads: Sequence[Load]) -> None:
+        table = self._warehouse.registrations
+        notes = self.turns(loads).withColumn("mode", F.lit(self._mode)).select(*table.columns)
+        others = table.read().join(notes, "loadid", "left_anti")
+        table.replace(in_one_task_if_small(others.unionByName(notes)))
+
     def _by_layout(self, loads: Sequence[Load]) -> dict[Layout, list[Load]]:
         layouts = {layout.name: layout for layout in (*self._warehouse.layouts, *self._reports)}
         grouped = defaultdict(list)
@@ -259,25 +286,25 @@ class LoadRun:
         grouped = self._by_layout(loads)
 
         def write(layout: Layout) -> None:
-            delivered = self.delivered_rows(layout, loads, stamp="rundate")
+            delivered = self.delivered_rows(layout, loads, "rundate", F.col("owner"))
             findings = typed_with_losses(delivered, layout, "_lost")
             losses, raw = Observation(), self._warehouse.raw(layout)
             findings = findings.observe(losses, F.sum("_lost").alias("cells"))
-            findings = findings.select(*layout.finding_columns)
+            findings = findings.select(*layout.finding_columns, RUNID)
             raw.replace_loads(ids_of(grouped[layout]), findings, owners_of(loads))
             unreadable = self._unreadable_cells[layout.name] = losses.get["cells"]
             size = self._raw_rows[layout.name] = raw.count()
             log.info("%s: %d unreadable cells; %d raw rows in all", layout.name, unreadable, size)
 
-        self.quarantine(loads)
-        side_by_side(self._warehouse.spark, write, grouped)
+        writes = [partial(self.quarantine, loads), *(partial(write, layout) for layout in grouped)]
+        side_by_side(self._warehouse.spark, call, writes)
 
     def _archive(self, loads: Sequence[Load]) -> None:
         warehouse, grouped, owners = self._warehouse, self._by_layout(loads), owners_of(loads)
 
         def copy(layout: Layout) -> None:
-            loadids = ids_of(grouped[layout])
-            rows = warehouse.raw(layout).read(loadids, owners)
+            loadids, raw = ids_of(grouped[layout]), warehouse.raw(layout)
+            rows = raw.read_parts(raw.parts_of(loadids, owners))
             warehouse.archive(layout).replace_loads(loadids, rows, owners)
 
         side_by_side(warehouse.spark, copy, grouped)
@@ -296,7 +323,7 @@ class LoadRun:
             layout, master = target
             table = warehouse.master(layout, master)
             own = [turn for turn, load in enumerate(loads) if load.layout == layout.name]
-            added = checkpoint(masters.new_rows(findings[layout], table.read(), master, runs))
+            added = stage(masters.new_rows(findings[layout], table.keys(), master, runs), "added")
             # After a stop, the table may already hold this merge, and with it the reloads' rows.
             is_reload = F.col("status").isin(*ledger.IN_RELOAD) & F.lit(table.label != label)
             order = turns.withColumn("is_reload", is_reload)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.times import days
-from scanlake.layouts import QID, TIMESTAMP, Layout
+from scanlake.layouts import QID, RUNID, TIMESTAMP, Layout
 from scanlake.operators import assets, ledger
 from scanlake.scratch import checkpoint
 from scanlake.session import defaults
-from scanlake.sources.tables import LoadTable
+from scanlake.sources.load_tables import LoadTable
 from scanlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -77,10 +77,10 @@ def dedupe_archive(warehouse: Warehouse, layout: Layout = QID) -> DataFrame:
     archive stays in force until the new one is complete.
     """
     archive = warehouse.archive(layout)
-    rows = archive.read()
+    copies = archive.read_parts().groupBy(*archive.columns)
     # The counts go into the same files, as a column that other readers of the archive ignore.
     with_counts = LoadTable(warehouse.spark, archive.path, {**archive.columns, "copies": "bigint"})
-    counted = with_counts.replace(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    counted = with_counts.replace(copies.agg(F.count("*").alias("copies"), F.max(RUNID).alias(RUNID)))
     return counted.groupBy("loadid").agg(
         F.sum("copies").alias("rows_before"),
         F.count("*").alias("rows_after"),

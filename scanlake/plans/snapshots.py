@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.layouts import QID, Layout, Master
+from scanlake.layouts import QID, RUNID, Layout, Master
 from scanlake.operators import ledger, masters
 from scanlake.operators.frames import union_all
 from scanlake.operators.ledger import Stage
 from scanlake.operators.reports import typed
 from scanlake.plans.load_run import SNAPSHOTS, Load, LoadRun
 from scanlake.session import defaults, side_by_side
-from scanlake.sources.tables import loads_in
-from scanlake.sources.warehouse import Warehouse
+from scanlake.sources.load_tables import Part, parts_in
+from scanlake.sources.warehouse import ADOPTED, Warehouse
+
+_UNKNOWN_RUN = "resumed"
 
 
 def load_snapshots(
@@ -34,9 +35,10 @@ def load_snapshots(
     A reload also deletes the previous rows of that date, after the move, so that the snapshot it
     replaces cannot return to the history. Unseen hosts and vulnerabilities join the masters with
     the scan date, and nothing is promoted. After a stop, run again with ``resume``.
+
+    Stored snapshots keep their load ids, even those that the ledger lacks and hands out again.
     """
     run = LoadRun(warehouse, {layout: reports}, set_aside, delivered, SNAPSHOTS)
-    _renumber_strays(warehouse, layout)
     decisions, loads = run.admit(manifest.withColumn("layout", F.lit(layout.name)), resume)
     if not loads:
         return decisions
@@ -44,8 +46,8 @@ def load_snapshots(
 
     def findings(loadids: set[int]) -> DataFrame:
         chosen = [load for load in loads if load.loadid in loadids]
-        rows = run.delivered_rows(layout, chosen, stamp="scandate")
-        return typed(rows, layout).select(*layout.finding_columns)
+        rows = run.delivered_rows(layout, chosen, "scandate", F.nvl("run", F.lit(_UNKNOWN_RUN)))
+        return typed(rows, layout).select(*layout.finding_columns, RUNID)
 
     run.quarantine(loads)
     with defaults(warehouse.spark):
@@ -55,7 +57,7 @@ def load_snapshots(
     def extend(master: Master) -> None:
         table = warehouse.master(layout, master)
         dates = turns.select("loadid", "turn", F.col("scandate").alias("rundate"), "scandate")
-        table.append(masters.new_rows(loaded, table.read(), master, dates))
+        table.append(masters.new_rows(loaded, table.keys(), master, dates))
 
     side_by_side(warehouse.spark, extend, layout.masters)
     run.record(loads, Stage.COMPLETE)
@@ -64,25 +66,11 @@ def load_snapshots(
 
 def snapshot_rows(warehouse: Warehouse, layout: Layout = QID) -> DataFrame:
     """The rows of both snapshot tables, with ``tablename`` 'current' or 'previous'."""
-    tables = warehouse.read_snapshots(layout)
+    current, previous = warehouse.current_snapshot(layout).read(), warehouse.read_previous(layout)
+    tables = {"current": current, "previous": previous}
     return union_all(rows.withColumn("tablename", F.lit(name)) for name, rows in tables.items())
 
 
-def _renumber_strays(warehouse: Warehouse, layout: Layout) -> None:
-    """Give an unused id below zero to the snapshots that a rotation could take for another.
-
-    These are a current one without an id, and any whose id the ledger would hand out again.
-    """
-    current, previous = warehouse.current_snapshot(layout), warehouse.previous_snapshots(layout)
-    held = {current: current.loadids(), previous: previous.loadids() - {None}}
-    numbers = (held[current] | held[previous]) - {None}
-    last = warehouse.ledger.read().agg(F.max("loadid")).first()[0] if numbers else None
-    for unused, (table, loadids) in zip(count(min([0, *numbers]) - 1, -1), held.items()):
-        if strays := {loadid for loadid in loadids if loadid is None or loadid > (last or 0)}:
-            renumbered = table.read(strays).withColumn("loadid", F.lit(unused))
-            table.replace_loads({*strays, unused}, renumbered)
-
-
 def _rotate(
     warehouse: Warehouse,
     layout: Layout,
@@ -107,13 +95,21 @@ def _rotate(
     kept = {load.loadid for load in earlier} - purged
     loadids = {*kept, *purged, last.loadid}
 
+    def is_superseded(part: Part) -> bool:
+        return part.loadid in loadids and not (part.runid or ADOPTED).startswith(ADOPTED)
+
     is_reload = F.col("status").isin(*ledger.IN_RELOAD)
     purged_dates = turns.where(is_reload).select(F.col("scandate").alias("rundate"))
-    moved, touched = current.loadids(), set()
+    superseded, touched = set(filter(is_superseded, previous.stored_parts())), set()
     if last_purge:
-        touched = loads_in(previous.read().join(purged_dates, "rundate", "left_semi"))
-    history = previous.read(touched - moved - loadids).union(current.read(moved - loadids))
-    history = history.join(purged_dates, "rundate", "left_anti")
-    previous.replace_loads(touched | moved | loadids, history.unionByName(findings(kept)))
-    loaded = current.replace(findings({last.loadid})).unionByName(previous.read(kept))
-    return loaded.unionByName(findings(purged)) if purged else loaded
+        others = previous.read_parts(without=superseded)
+        touched = parts_in(others.join(purged_dates, "rundate", "left_semi"))
+    moving = {part for part in current.parts() if not is_superseded(part)}
+    adoption = warehouse.adoption_run(layout)
+    history = previous.read_parts(touched).union(current.read_parts(moving).fillna(adoption, RUNID))
+    history = history.join(purged_dates, "rundate", "left_anti").unionByName(findings(kept))
+    moved = {Part(part.loadid, part.runid or adoption) for part in moving}
+    added = {Part(load.loadid, load.run or _UNKNOWN_RUN) for load in loads}
+    previous.replace_parts(superseded | touched | moved | added, history)
+    loaded = [current.replace(findings({last.loadid})), previous.read_parts(added)]
+    return union_all([*loaded, findings(purged)] if purged else loaded)

@@ -12,7 +12,7 @@ from scanlake.layouts import QID, R7, SNAPSHOT, Master
 from scanlake.operators.findings import FINDING
 from scanlake.operators.frames import join_per_key, union_all
 from scanlake.operators.ledger import Stage
-from scanlake.plans import csv_loading, loading, maintenance, snapshots
+from scanlake.plans import csv_loading, loading, maintenance, migration, snapshots
 from scanlake.queries.sql_fragments import CSV_RECORDS, cell, date_text, new_loads
 from scanlake.sources.dataset import Dataset
 from scanlake.sources.warehouse import Warehouse
@@ -161,7 +161,9 @@ def load_delivery_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
     reports = {layout: data.reports(layout) for layout in warehouse.layouts}
-    loading.load_reports(warehouse, data["scan_manifest"], reports).log_decisions()
+    loading.load_reports(warehouse, data["scan_manifest"], reports).report_decisions(
+        f"{warehouse.path}/decisions"
+    )
     entries = union_all(
         warehouse.master(layout, master)
         .read()
@@ -305,6 +307,48 @@ GROUP BY tablename, rundate
 """
 
 
+def migrate_snapshot_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the scans that only the snapshot store has into the warehouse; one row per scan date."""
+    data = Dataset(spark, data_dir)
+    result = migration.migrate_snapshots(data.snapshot_store(), data.warehouse(), datetime.now())
+    return result.files.select(
+        *("scandate", "decision", "loadid", "superseded", "archived", "new_hosts"),
+        F.col("new_vulns").alias("new_qids"),
+    )
+
+
+MIGRATED_SCANS_SQL = """
+WITH held AS (
+    SELECT rundate AS scandate, nullif(ip, '') AS ip, qid, false AS superseded FROM snapshot_current
+    UNION ALL SELECT rundate, nullif(ip, ''), qid,
+        EXISTS (FROM snapshot_current c WHERE c.rundate = p.rundate) FROM snapshot_previous p),
+scans AS (
+    SELECT scandate, CASE WHEN scandate IS NULL THEN 'UNDATED'
+        WHEN scandate IN (
+            SELECT scandate FROM load_ledger SEMI JOIN qid_archive USING (loadid)
+            WHERE status = 'C') THEN 'ALREADY LOADED'
+        ELSE 'INSERTED' END AS decision, count(*) FILTER (superseded) AS superseded
+    FROM held GROUP BY scandate),
+loads AS (
+    SELECT scandate, (SELECT coalesce(max(loadid), 0) FROM load_ledger)
+        + row_number() OVER (ORDER BY scandate) AS loadid
+    FROM scans WHERE decision = 'INSERTED'),
+loaded AS (SELECT loadid, ip, qid FROM held JOIN loads USING (scandate) WHERE NOT superseded),
+hosts AS (
+    SELECT min(loadid) AS loadid FROM loaded h
+    WHERE NOT EXISTS (FROM asset_master m WHERE nullif(m.ip, '') IS NOT DISTINCT FROM h.ip)
+    GROUP BY ip),
+qids AS (
+    SELECT min(loadid) AS loadid FROM loaded ANTI JOIN vuln_master USING (qid)
+    WHERE qid IS NOT NULL GROUP BY qid)
+SELECT scandate, decision, loadid, superseded,
+    (SELECT count(*) FROM loaded WHERE loadid = l.loadid) AS archived,
+    (SELECT count(*) FROM hosts WHERE loadid = l.loadid) AS new_hosts,
+    (SELECT count(*) FROM qids WHERE loadid = l.loadid) AS new_qids
+FROM scans LEFT JOIN loads l USING (scandate)
+"""
+
+
 def resume_stopped_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the ledger's stopped loads where that is possible; one row per stopped load."""
     data = Dataset(spark, data_dir)

@@ -25,7 +25,7 @@ def _new_loads(data: Dataset, layout: Layout) -> DataFrame:
 
 def _merge_waiting(data: Dataset, layout: Layout, master: Master) -> DataFrame:
     loads, table = _new_loads(data, layout), data.warehouse().master(layout, master)
-    stored, findings = table.read(), stamped(data.reports(layout), loads)
+    stored, findings = table.keys(), stamped(data.reports(layout), loads)
     added = masters.new_rows(findings, stored, master, loads.select("loadid", "turn", "rundate"))
     known, turns = ledger.register(data["load_ledger"], loads), ledger.loadids_of(loads)
     return table.update_new_rows(lambda rows: masters.merge_loads(rows, added, known, loads, turns))
@@ -67,9 +67,10 @@ LEFT JOIN followed f ON m.loadid = f.loadid AND m.status = 'New'
 """
 
 
-def _preview(data: Dataset, layout: Layout, master: Master, stored: str) -> DataFrame:
+def _preview(data: Dataset, layout: Layout, master: Master) -> DataFrame:
+    stored = data.warehouse().master(layout, master).keys()
     loads = _new_loads(data, layout).select("loadid", "turn", "filename", "rundate", "scandate")
-    added = masters.new_rows(stamped(data.reports(layout), loads), data[stored], master, loads)
+    added = masters.new_rows(stamped(data.reports(layout), loads), stored, master, loads)
     return added.select(*master.report_columns, "filename", "scandate")
 
 
@@ -81,7 +82,7 @@ SELECT {", ".join(master.report_columns)}, filename, scandate FROM added JOIN lo
 
 def new_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The never-seen hosts that loading the waiting QID reports would add, by first file."""
-    return _preview(Dataset(spark, data_dir), QID, QID.assets, "asset_master")
+    return _preview(Dataset(spark, data_dir), QID, QID.assets)
 
 
 NEW_ASSETS_SQL = _preview_sql(QID, QID.assets, "asset_master")
@@ -89,7 +90,7 @@ NEW_ASSETS_SQL = _preview_sql(QID, QID.assets, "asset_master")
 
 def new_vulns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The never-seen vulnerabilities that the waiting QID reports would add, by first file."""
-    return _preview(Dataset(spark, data_dir), QID, QID.vulns, "vuln_master")
+    return _preview(Dataset(spark, data_dir), QID, QID.vulns)
 
 
 NEW_VULNS_SQL = _preview_sql(QID, QID.vulns, "vuln_master")

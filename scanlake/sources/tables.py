@@ -1,9 +1,9 @@
 """Parquet tables that change completely or not at all.
 
 Plain Parquet can only be changed by overwriting, which destroys the old rows before the new
-ones are safe. Here Spark writes each change to a new folder, and a small numbered JSON file
-then lists the folders that make up the table. A stopped job thus leaves the earlier version in
-force, and a job may read the table that it replaces. A table expects one writer at a time.
+ones are safe. Here Spark writes each change to a new folder, and a small numbered file then lists
+the folders that make up the table, and nothing else. A stopped job thus leaves the earlier version
+in force, and a job may read the table that it replaces. A table expects one writer at a time.
 
 Nothing is ever deleted; ``unused_folders`` tells a retention job what it may remove.
 """
@@ -11,38 +11,38 @@ Nothing is ever deleted; ``unused_folders`` tells a retention job what it may re
 from __future__ import annotations
 
 import json
-import re
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterator, Sequence
+from pathlib import PurePosixPath
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from scanlake.folders import Location, literal_path
 from scanlake.layouts import Columns, ddl
-from scanlake.operators.frames import conform, empty_table, local_table, union_all
-from scanlake.operators.masters import NEW
+from scanlake.operators.frames import conform, empty_table
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_MAX_FOLDERS = 32
 
-Owners = Mapping[int, str]
-"""For some load ids, the name of the one writer whose rows are meant."""
+class Version(NamedTuple):
+    """A table's ``folders``: its own by their relative names, an attached one by its full path."""
 
+    number: int
+    folders: list[str]
 
-@dataclass
-class _Version:
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    attached: str | None = None
-    dropped_from_attached: list[int | None] = field(default_factory=list)
-    owners: dict[str, str] = field(default_factory=dict)
-    rows: int | None = None
-    label: str | None = None
 
+def is_own(folder: str) -> bool:
+    return folder.startswith("write=")
+
+
+def partition_values(folder: str) -> dict[str, str]:
+    """The values other than null that the levels of an own folder's name stand for."""
+    levels = (level.split("=") for level in folder.split("/")) if is_own(folder) else ()
+    return {name: value for name, value in levels if value != "__HIVE_DEFAULT_PARTITION__"}
+
+
+class FolderTable:
+    """What all kinds of table share. A table is empty until it is first written."""
 
-class _VersionedFolders:
     def __init__(self, spark: SparkSession, path: str, columns: Columns):
         self.spark = spark
         self.path = path
@@ -50,307 +50,69 @@ class _VersionedFolders:
         self._root = Location(spark, path)
         self._versions = self._root / "_versions"
 
+    def version(self) -> Version:
+        if latest := self._versions.last_matching("*.json"):
+            return Version(int(PurePosixPath(str(latest)).stem), json.loads(latest.read_text()))
+        return Version(0, [])
+
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version().number > 0
+
+    def read(self) -> DataFrame:
+        """The rows as they are now; later changes do not affect the returned frame."""
+        return self._scan(self.version().folders, self.columns)
 
     def attach(self, parquet_path: str) -> None:
         """Start the table from existing Parquet data, which is neither copied nor changed."""
-        self._commit(_Version(attached=str(Location(self.spark, parquet_path))))
+        self._commit(Version(0, []), [str(Location(self.spark, parquet_path))])
 
     def unused_folders(self) -> list[str]:
         """Folders that hold only superseded rows, dropped loads or unfinished writes."""
-        used = set(self._current().folders)
-        partly_used = {folder.split("/")[0] for folder in used} - used
-        stored = []
-        for write in self._root.names():
-            parts = (self._root / write).names() if write in partly_used else []
-            stored += [f"{write}/{part}" for part in parts] or [write]
-        holds_rows = re.compile(r"write=\w+(/\w+=.+)?").fullmatch
-        return [f"{self._root}/{name}" for name in stored if holds_rows(name) and name not in used]
-
-    def _current(self) -> _Version:
-        latest = self._versions.last_matching("*.json")
-        return _Version(**json.loads(latest.read_text())) if latest else _Version()
-
-    def _commit(self, version: _Version) -> None:
-        version.number += 1
-        self._versions.publish(f"{version.number:012d}.json", json.dumps(asdict(version)))
-
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"write=w{uuid.uuid4().hex}"
-        columns = {**dict.fromkeys(partition_by, "string"), **self.columns}
-        writer = conform(rows, columns).write.partitionBy(*partition_by)
-        writer.parquet(f"{self._root}/{folder}")
-        return folder
-
-    def _write_parts(self, rows: DataFrame, partition_by: str) -> list[str]:
-        folder = self._write(rows, partition_by)
-        names = (self._root / folder).names()
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{partition_by}=")]
-
-    def _paths(self, version: _Version) -> list[str]:
-        own = [f"{self._root}/{folder}" for folder in version.folders]
-        return [version.attached, *own] if version.attached else own
-
-    def _scan(self, paths: Sequence[str], **options: str) -> DataFrame:
-        if not paths:
-            return empty_table(self.spark, self.columns)
-        reader = self.spark.read.schema(ddl(self.columns)).options(**options)
-        return reader.parquet(*map(literal_path, paths))
+        used = set(map(PurePosixPath, self.version().folders))
+        partly_used = {parent for folder in used for parent in folder.parents}
 
+        def unused_in(parent: PurePosixPath) -> Iterator[str]:
+            for folder in (parent / name for name in (self._root / str(parent)).names()):
+                if folder in partly_used:
+                    yield from unused_in(folder)
+                elif "=" in folder.name and folder not in used:
+                    yield f"{self._root}/{folder}"
 
-class Table(_VersionedFolders):
-    """A table that is replaced whole or appended to. It is empty until first written."""
+        return list(unused_in(PurePosixPath()))
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later changes do not affect the returned frame."""
-        return self._scan(self._paths(self._current()))
+    def _commit(self, replaced: Version, folders: Sequence[str]) -> None:
+        self._versions.publish(f"{replaced.number + 1:012d}.json", json.dumps(folders))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's content, and return it as stored."""
-        number = self._current().number
-        self._commit(_Version(number, [self._write(rows)]))
-        return self.read()
+    def _new_folder(self) -> str:
+        return f"write=w{uuid.uuid4().hex}"
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, matching columns by name, and return the table afterwards."""
-        version = self._current()
-        version.folders.append(self._write(rows))
-        self._commit(version)
-        return self.read()
+    def _write(self, rows: DataFrame, *partition_by: str, **options: str) -> list[str]:
+        folder = self._new_folder()
+        rows.write.options(**options).partitionBy(*partition_by).parquet(f"{self._root}/{folder}")
+        return self._partitions_in(folder, *partition_by)
 
+    def _partitions_in(self, folder: str, *partition_by: str) -> list[str]:
+        return self._root.matching("/".join([folder, *(f"{name}=*" for name in partition_by)]))
 
-class MasterTable(Table):
-    """A table whose New rows are kept apart, so that a load rewrites only those."""
-
-    @property
-    def label(self) -> str | None:
-        """The label of the last update."""
-        return self._current().label
-
-    def update_new_rows(
-        self, change: Callable[[DataFrame], DataFrame], label: str | None = None
-    ) -> DataFrame:
-        """Replace some rows, among them all New ones, by what ``change`` makes of them.
-
-        Now and then it is given all rows, which keeps the number of folders small.
-        """
-        version = self._current()
-        settled = [folder for folder in version.folders if folder.endswith("/is_new=false")]
-        if len(settled) >= _MAX_FOLDERS:
-            settled = []
-        version.folders = [folder for folder in version.folders if folder not in settled]
-        rows = change(self._scan(self._paths(version)))
-        parts = self._write_parts(rows.withColumn("is_new", rows.status.eqNullSafe(NEW)), "is_new")
-        self._commit(_Version(version.number, settled + parts, label=label))
-        return self.read()
-
-
-class KeyedTable(_VersionedFolders):
-    """A table with one row per key, in which a later write replaces an earlier one.
-
-    An upsert writes only its own rows, and reading picks each key's latest. Once there are
-    ``max_layers`` such writes, the next one folds them into a single folder.
-    """
+    def _scan(self, folders: Sequence[str], columns: Columns, **options: str) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, columns)
+        root = str(self._root)
+        paths = (f"{root}/{folder}" if is_own(folder) else folder for folder in folders)
+        reader = self.spark.read.schema(ddl(columns)).options(**options)
+        return reader.parquet(*map(literal_path, paths))
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: Columns,
-        key: Sequence[str],
-        max_layers: int = _MAX_FOLDERS,
-    ):
-        super().__init__(spark, path, columns)
-        self.key = list(key)
-        self._max_layers = max_layers
 
-    def read(self) -> DataFrame:
-        return self._latest([self._scan([path]) for path in self._paths(self._current())])
-
-    def upsert(self, rows: DataFrame, fold: bool = False) -> None:
-        """Store ``rows``, which hold each key once. Repeating an upsert changes nothing.
-
-        ``fold`` merges them with the stored rows right away, which suits rare, large upserts.
-        """
-        version = self._current()
-        if fold or len(version.folders) >= self._max_layers:
-            rows = self._latest([self.read(), conform(rows, self.columns)])
-            version = _Version(version.number)
-        version.folders.append(self._write(rows))
-        self._commit(version)
-
-    def _latest(self, layers: Sequence[DataFrame]) -> DataFrame:
-        if len(layers) <= 1:
-            return layers[0] if layers else self._scan([])
-        values = F.struct(*(name for name in self.columns if name not in self.key))
-        stacked = union_all(rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers))
-        latest = stacked.groupBy(*self.key).agg(F.max_by(values, "_layer").alias("_values"))
-        return latest.select(*self.key, "_values.*").select(*self.columns)
-
-
-class LoadTable(_VersionedFolders):
-    """A table partitioned by ``loadid``, changed one load at a time.
-
-    The cost of a change depends on the loads it touches, never on the size of the table. Rows
-    without a load id form one more partition, addressed as ``None``. Where ``owners`` names a
-    writer for a load, only what that writer wrote is read or replaced, and any other rows that
-    carry the id are left alone. With ``keeps_count``, the size is tracked from change to change.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, columns: Columns, keeps_count: bool = False):
-        super().__init__(spark, path, columns)
-        self._keeps_count = keeps_count
-
-    def read(
-        self, loadids: Collection[int | None] | None = None, owners: Owners | None = None
-    ) -> DataFrame:
-        """All rows, or those of some loads, in which case other loads are not even listed."""
-        version = self._current()
-        rows = self._scan_loads(_folders_of(version, loadids, owners))
-        attached = self._scan_attached(version, loadids, owners)
-        return rows if attached is None else rows.unionByName(attached)
-
-    def count(self) -> int:
-        tracked = self._current().rows
-        return self.read().count() if tracked is None else tracked
-
-    def loadids(
-        self, among: Collection[int | None] | None = None, owners: Owners | None = None
-    ) -> set[int | None]:
-        """The loads that the table holds rows of, optionally only those ``among`` some."""
-        version = self._current()
-        held = set(map(_loadid_of, _folders_of(version, among, owners)))
-        attached = self._scan_attached(version, among, owners)
-        return held if attached is None else held | loads_in(attached)
-
-    def replace_loads(
-        self, loadids: Collection[int | None], rows: DataFrame | None, owners: Owners | None = None
-    ) -> None:
-        """Drop what the table holds of ``loadids`` and add ``rows``, in one step.
-
-        Because loads are replaced rather than added to, a repeated write doubles nothing.
-        """
-        version, owners = self._current(), owners or {}
-        size = Observation() if self._keeps_count and rows is not None else None
-        if size:
-            rows = rows.observe(size, F.count("*").alias("rows"))
-        written = [] if rows is None else self._write_parts(rows, "loadid")
-        if strays := set(map(_loadid_of, written)).difference(loadids):
-            raise ValueError(f"The rows belong to loads that are not being replaced: {strays}")
-        dropped, total = _folders_of(version, loadids, owners), None
-        if size and written and not version.attached:
-            total = size.get["rows"] + (self.count() if version.folders else 0)
-            total -= self._scan_loads(dropped).count() if dropped else 0
-        if version.attached:
-            hidden = set(loadids).difference(owners).union(version.dropped_from_attached)
-            version.dropped_from_attached = list(hidden)
-        self._swap(version, dropped, written, owners, total)
-
-    def delete(self, loadids: Collection[int | None] = (), where: Column | None = None) -> None:
-        """Delete some whole loads and the rows for which ``where`` is true, in one step.
-
-        Only loads that lose part of their rows are rewritten. Attached data cannot be changed, so
-        what stays of it is copied once and it is let go: no file of the table holds a deleted row.
-        """
-        version = self._current()
-        dropped, remains = _folders_of(version, loadids), []
-        if where is not None and version.folders:
-            touched = loads_in(self._scan_loads(version.folders).where(where)).difference(loadids)
-            if rewritten := _folders_of(version, touched):
-                dropped += rewritten
-                remains.append((self._scan_loads(rewritten), _writers(version)))
-        if (attached := self._scan_attached(version, without=loadids)) is not None:
-            remains.append((attached, {}))
-        if not dropped and not remains:
-            return
-        stays = F.lit(True) if where is None else ~where.eqNullSafe(True)
-        for rows, owners in remains:
-            _add_folders(version, self._write_parts(rows.where(stays), "loadid"), owners)
-        version.attached, version.dropped_from_attached = None, []
-        self._swap(version, dropped)
+class Table(FolderTable):
+    """A table that is replaced whole or appended to."""
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of the table, and return it as stored."""
-        version = self._current()
-        written = self._write_parts(rows, "loadid")
-        self._swap(_Version(version.number), [], written, _writers(version))
+        """Make ``rows`` the table's content, and return it as stored."""
+        self._commit(self.version(), self._write(conform(rows, self.columns)))
         return self.read()
 
-    def _swap(
-        self,
-        version: _Version,
-        dropped: Collection[str],
-        written: Sequence[str] = (),
-        owners: Owners | None = None,
-        rows: int | None = None,
-    ) -> None:
-        gone = set(dropped)
-        version.folders = [folder for folder in version.folders if folder not in gone]
-        version.owners = {name: owner for name, owner in version.owners.items() if name not in gone}
-        version.rows = rows
-        _add_folders(version, written, owners or {})
-        self._commit(version)
-
-    def _scan_loads(self, folders: Sequence[str]) -> DataFrame:
-        root = str(self._root)
-        paths = [f"{root}/{folder}" for folder in folders]
-        return self._scan(paths, basePath=root).select(*self.columns)
-
-    def _scan_attached(
-        self,
-        version: _Version,
-        loadids: Collection[int | None] | None = None,
-        owners: Owners | None = None,
-        without: Collection[int | None] = (),
-    ) -> DataFrame | None:
-        if not version.attached:
-            return None
-        hidden = {*version.dropped_from_attached, *(owners or ()), *without}
-        if loadids is None:
-            return of_loads(self._scan([version.attached]), hidden, "left_anti")
-        wanted = set(loadids) - hidden
-        return of_loads(self._scan([version.attached]), wanted) if wanted else None
-
-
-def _folders_of(
-    version: _Version, loadids: Collection[int | None] | None, owners: Owners | None = None
-) -> list[str]:
-    wanted, owners = None if loadids is None else set(loadids), owners or {}
-    return [
-        folder
-        for folder, loadid in zip(version.folders, map(_loadid_of, version.folders))
-        if wanted is None or loadid in wanted
-        if loadid not in owners or owners[loadid] == version.owners.get(folder)
-    ]
-
-
-def _writers(version: _Version) -> Owners:
-    return {_loadid_of(folder): owner for folder, owner in version.owners.items()}
-
-
-def _add_folders(version: _Version, folders: Sequence[str], owners: Owners) -> None:
-    version.folders += folders
-    for folder in folders:
-        if owner := owners.get(_loadid_of(folder)):
-            version.owners[folder] = owner
-
-
-def _loadid_of(folder: str) -> int | None:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else int(value)
-
-
-def loads_in(rows: DataFrame) -> set[int | None]:
-    """The distinct load ids of some findings, that is, the partitions that they lie in."""
-    return {row.loadid for row in rows.select("loadid").distinct().collect()}
-
-
-def of_loads(rows: DataFrame, loadids: Collection[int | None], how: str = "left_semi") -> DataFrame:
-    """The rows of some loads, or with 'left_anti', those of all others."""
-    if not loadids:
-        return rows if how == "left_anti" else rows.limit(0)
-    if how == "left_semi" and None not in loadids:
-        rows = rows.where(F.col("loadid").between(min(loadids), max(loadids)))
-    listed = local_table(rows.sparkSession, {"listed": "bigint"}, zip(loadids))
-    return rows.join(listed, F.col("loadid").eqNullSafe(listed["listed"]), how)
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows, matching columns by name, and return the table afterwards."""
+        version = self.version()
+        self._commit(version, version.folders + self._write(conform(rows, self.columns)))
+        return self.read()

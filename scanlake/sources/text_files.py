@@ -51,6 +51,7 @@ def write_files(
     file_key: Sequence[str],
     path: Column,
     file_system: SubTreeFileSystem | None = None,
+    in_place: DataFrame | None = None,
 ) -> None:
     """Write one file per ``file_key``, with each row's ``line`` in ``position`` order.
 
@@ -58,6 +59,9 @@ def write_files(
     at the end. Each file is streamed by one task, so callers bound its size. It takes its name
     only when it is complete, which makes a retried or speculative task harmless.
 
+    ``in_place`` has the lines of further files, each of which already lies together and in order in
+    one task. These are written without being shuffled.
+
     Spark's writer is used, with the session's credentials, and the files are then renamed one by
     one. Tasks name their files themselves on a mounted disk, or given a PyArrow ``file_system``
     rooted at ``folder``; pass one when there are very many files.
@@ -70,11 +74,14 @@ def write_files(
     elif target.uri.startswith("file:"):
         disk, root = FileSystem.from_uri(target.uri)
         file_system = SubTreeFileSystem(root, disk)
-    named = lines.repartition(*file_key).withColumn("path", path)
+    columns = path.alias("path"), "position", "line"
+    named = lines.repartition(*file_key).sortWithinPartitions(*file_key, "position").select(*columns)
+    if in_place is not None:
+        named = named.union(in_place.select(*columns))
     if file_system is None:
         _write_and_rename(named.sortWithinPartitions("path", "position"), target)
     else:
-        _write_directly(named.sortWithinPartitions(*file_key, "position"), file_system)
+        _write_directly(named, file_system)
     target.publish("_SUCCESS", "")
 
 

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scanlake import schemas
-from scanlake.layouts import QID, R7, Layout, Master
+from scanlake.layouts import QID, R7, RUNID, Layout, Master
 from scanlake.operators.lookups import LOOKUPS, Lookup
-from scanlake.sources.tables import KeyedTable, LoadTable, MasterTable, Table, of_loads
+from scanlake.session import moved_to, private_copy
+from scanlake.sources.keyed_tables import KeyedTable
+from scanlake.sources.load_tables import LoadTable
+from scanlake.sources.master_tables import MasterTable
+from scanlake.sources.tables import Table
+
+ADOPTED = "adopted"
+"""How the ``runid`` begins that a snapshot of unknown origin gets when it leaves the current table."""
 
 
 class Warehouse:
@@ -31,10 +40,9 @@ class Warehouse:
         return Table(self.spark, f"{self.path}/ledger", schemas.LEDGER)
 
     @property
-    def registrations(self) -> KeyedTable:
+    def registrations(self) -> Table:
         """What finishing a stopped load needs beyond the ledger: its layout, mode and run."""
-        path = f"{self.path}/registrations"
-        return KeyedTable(self.spark, path, schemas.REGISTRATIONS, ["loadid"])
+        return Table(self.spark, f"{self.path}/registrations", schemas.REGISTRATIONS)
 
     @property
     def quarantine(self) -> LoadTable:
@@ -43,7 +51,7 @@ class Warehouse:
         return LoadTable(self.spark, f"{self.path}/quarantine", columns)
 
     def raw(self, layout: Layout) -> LoadTable:
-        return self._findings(layout, "raw", keeps_count=True)
+        return self._findings(layout, "raw")
 
     def archive(self, layout: Layout) -> LoadTable:
         return self._findings(layout, "archive")
@@ -68,40 +76,59 @@ class Warehouse:
         path = f"{self.path}/lookups/{lookup.table}"
         return KeyedTable(self.spark, path, lookup.columns, [lookup.key])
 
-    def read_snapshots(self, layout: Layout) -> dict[str, DataFrame]:
-        """The ``current`` and the ``previous`` snapshot rows.
+    def adoption_run(self, layout: Layout) -> str:
+        """The ``runid`` under which the current snapshot's rows move on if they have none."""
+        return f"{ADOPTED}{self.current_snapshot(layout).version().number}"
 
-        A load that a stopped rotation left in both tables still counts as current only.
-        """
-        current = self.current_snapshot(layout)
-        numbered = current.loadids() - {None}
-        previous = of_loads(self.previous_snapshots(layout).read(), numbered, "left_anti")
-        return {"current": current.read(), "previous": previous}
-
-    def read_all(self) -> dict[str, DataFrame]:
-        """Every table, under the name that SQL knows it by."""
-        tables = {"ledger": self.ledger.read(), "quarantine": self.quarantine.read()}
-        tables |= {lookup.table: self.lookup(lookup).read() for lookup in LOOKUPS}
+    def read_previous(self, layout: Layout) -> DataFrame:
+        """The previous snapshot rows, less those that a stopped rotation left current as well."""
+        previous, adopted = self.previous_snapshots(layout), self.adoption_run(layout)
+        still_current = {part for part in self.current_snapshot(layout).stored_parts() if part.runid}
+        still_current |= {part for part in previous.stored_parts() if part.runid == adopted}
+        return previous.read_parts(without=still_current).drop(RUNID)
+
+    def readers(self) -> dict[str, Callable[[], DataFrame]]:
+        """For every table, under the name that SQL knows it by, a function that opens it."""
+
+        def opening(table: Callable, *arguments: object) -> Callable[[], DataFrame]:
+            return lambda: table(*arguments).read()
+
+        readers = {
+            "ledger": opening(lambda: self.ledger),
+            "quarantine": opening(lambda: self.quarantine),
+            **{lookup.table: opening(self.lookup, lookup) for lookup in LOOKUPS},
+        }
         for layout in self.layouts:
             of_layout = {
-                "raw": self.raw(layout).read(),
-                "archive": self.archive(layout).read(),
-                "assets": self.assets(layout).read(),
-                "vulns": self.vulns(layout).read(),
-                **self.read_snapshots(layout),
+                "raw": opening(self.raw, layout),
+                "archive": opening(self.archive, layout),
+                "assets": opening(self.assets, layout),
+                "vulns": opening(self.vulns, layout),
+                "current": opening(self.current_snapshot, layout),
+                "previous": partial(self.read_previous, layout),
             }
-            tables |= {f"{layout.name}_{name}": rows for name, rows in of_layout.items()}
-        return tables
+            readers |= {f"{layout.name}_{name}": read for name, read in of_layout.items()}
+        return readers
 
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run Spark SQL over the tables, which become temporary views under their names.
+        """Run Spark SQL over the tables. Only those that the statement names are opened.
 
-        ``parameters`` are bound to ``:name`` markers as values and never become SQL text.
+        They are views of a scope of its own, in which the caller's views and functions can be used
+        but not changed. ``parameters`` are bound to ``:name`` markers and never become SQL text.
         """
-        for name, rows in self.read_all().items():
-            rows.createOrReplaceTempView(name)
-        return self.spark.sql(text, args=dict(parameters or {}))
-
-    def _findings(self, layout: Layout, name: str, keeps_count: bool = False) -> LoadTable:
-        path = f"{self.path}/{layout.name}/{name}"
-        return LoadTable(self.spark, path, layout.finding_columns, keeps_count)
+        scope, named = private_copy(self.spark), _tables_named_in(self.spark, text)
+        for name, read in self.readers().items():
+            if named is None or name.lower() in named:
+                moved_to(scope, read()).createOrReplaceTempView(name)
+        return moved_to(self.spark, scope.sql(text, args=dict(parameters or {})))
+
+    def _findings(self, layout: Layout, name: str) -> LoadTable:
+        return LoadTable(self.spark, f"{self.path}/{layout.name}/{name}", layout.finding_columns)
+
+
+def _tables_named_in(spark: SparkSession, statement: str) -> set[str] | None:
+    """The plain table names in Spark's parsed plan; None if ``IDENTIFIER`` leaves one open."""
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement).treeString()
+    if re.search(r"PlanWithUnresolvedIdentifier|^\W*(ExplainCommand|CompoundBody)", plan):
+        return None
+    return set(re.findall(r"unresolved(?:relation|table\w*) \[(\w+)\]", plan.lower()))

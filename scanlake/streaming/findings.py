@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scanlake.functions.text import is_filled
 from scanlake.layouts import QID, TIMESTAMP
 from scanlake.operators.findings import FINDING
-from scanlake.sources.tables import KeyedTable
+from scanlake.sources.keyed_tables import KeyedTable
 from scanlake.streaming.runner import StreamRun, first_arrivals
 
 

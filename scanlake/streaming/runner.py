@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scanlake.session import TUNING, defaults, is_local
-from scanlake.sources.tables import KeyedTable
+from scanlake.sources.keyed_tables import KeyedTable
 
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (

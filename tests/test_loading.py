@@ -142,7 +142,7 @@ def test_every_delivered_file_gets_a_decision(warehouse, tmp_path):
     write_text_files(tmp_path / "drop" / "qid", files)
     result = csv_loading.load_folder(warehouse, str(tmp_path / "drop"), RUN)
     assert rows_of(result.files, "filename", "decision", "archived", "quarantined") == [
-        ("qid/_under.csv", "REJECTED", 0, 0),
+        ("qid/_under.csv", "INSERTED", 4, 0),
         ("qid/empty.csv", "REJECTED", 0, 0),
         ("qid/late.csv", "INSERTED", 2, 8),
     ]
@@ -232,3 +232,11 @@ def test_a_folder_is_loaded_as_files_arrive(spark, warehouse, tmp_path):
     assert rows_of(warehouse.quarantine.read(), "loadid", "lineno", "value", "record") == [
         (1, 6, "see ticket", overlong)
     ]
+
+
+def test_every_decision_is_stored(spark, warehouse, reports, tmp_path):
+    names = ["a.csv", *(f"empty{n:04d}.csv" for n in range(1499))]
+    listed = frame(spark, schemas.MANIFEST, [(name, "/drop", "qid", MARCH, RUN) for name in names])
+    loading.load_reports(warehouse, listed, reports).report_decisions(str(tmp_path / "decisions"))
+    stored = rows_of(spark.read.parquet(str(tmp_path / "decisions")))
+    assert stored == [("a.csv", "INSERTED"), *((name, "REJECTED") for name in names[1:])]

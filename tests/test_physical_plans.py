@@ -58,7 +58,7 @@ def test_reports_prune_columns_and_need_no_broadcast_or_udf(spark, plan_of, repo
     monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
     with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(report(spark, data_dir("sf0.001")))
-    assert not re.search("Broadcast|Cartesian|NestedLoop|Python|Arrow", plan)
+    assert not re.search("Broadcast|Cartesian|NestedLoop|BatchEval|Arrow|Pandas", plan)
     assert "ReadSchema" in plan and not re.search("ReadSchema.*(results|threat)", plan)
 
 
@@ -68,7 +68,7 @@ def test_hashing_similar_sets_needs_no_broadcast_or_udf(spark, plan_of, monkeypa
     sets = spark.range(5).selectExpr("id AS ip", "id > 0 AS seeking", "sequence(id, 20) AS qids")
     with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(similarity._peers_in_buckets(sets))
-    assert not re.search("Broadcast|Cartesian|NestedLoop|Python|Arrow", plan)
+    assert not re.search("Broadcast|Cartesian|NestedLoop|BatchEval|Arrow|Pandas", plan)
 
 
 def test_the_top_hosts_are_cut_before_the_shuffle(spark, plan_of):

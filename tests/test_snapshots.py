@@ -1,10 +1,10 @@
 import pytest
 
-from scanlake import QID
+from scanlake import QID, Warehouse
 from scanlake.operators.ledger import Stage
-from scanlake.plans import csv_loading, loading, maintenance, snapshots
+from scanlake.plans import csv_loading, loading, maintenance, migration, snapshots
 from scanlake.plans.load_run import LoadRun
-from scanlake.sources.tables import LoadTable
+from scanlake.sources.load_tables import LoadTable
 from tests.reports import (
     FEBRUARY,
     JANUARY,
@@ -100,3 +100,54 @@ def test_a_second_run_over_a_folder_loads_nothing(warehouse, tmp_path):
     assert rows_of(decisions, "decision") == [("ALREADY LOADED",)]
     assert sizes(warehouse) == [("current", JANUARY, 4)]
     assert rows_of(warehouse.quarantine.read(), "lineno", "record") == [(7, overlong)]
+
+
+def stored(spark, *rows):
+    columns = ("rundate", "loadid", "ip")
+    return frame(spark, QID.finding_columns, [dict(zip(columns, row)) for row in rows])
+
+
+def test_stored_snapshots_keep_their_ids(spark, warehouse, reports):
+    previous, current = warehouse.previous_snapshots(QID), warehouse.current_snapshot(QID)
+    previous.replace(stored(spark, *((FEBRUARY, loadid) for loadid in (1, 7, 8, 9))))
+    current.replace(stored(spark, (MARCH, 1)))
+    snapshots.load_snapshots(warehouse, manifest(spark), reports)
+    assert previous.version().number == current.version().number == 1
+
+    with stopping_at(LoadTable, "replace", 1):
+        snapshots.load_snapshots(warehouse, manifest(spark, "a.csv"), reports)
+    assert sizes(warehouse) == [("current", MARCH, 1), ("previous", FEBRUARY, 4)]
+    snapshots.load_snapshots(warehouse, manifest(spark, "a.csv"), reports, resume=True)
+    snapshots.load_snapshots(warehouse, manifest(spark, "a.csv", reload=True), reports)
+    assert rows_of(warehouse.read_previous(QID), "rundate", "loadid") == [
+        *((FEBRUARY, loadid) for loadid in (1, 7, 8, 9)),
+        (MARCH, 1),
+    ]
+    assert rows_of(current.read(), "rundate", "loadid") == [(JANUARY, 1)] * 4
+
+
+def test_a_migration_survives_a_stop_and_loads_nothing_twice(spark, warehouse, reports, tmp_path):
+    loading.load_reports(warehouse, manifest(spark, "a.csv"), {QID: reports})
+    store = Warehouse(spark, str(tmp_path / "store"))
+    history = [(JANUARY, 1, "j"), (FEBRUARY, 2, "f"), (FEBRUARY, 2, "f"), (MARCH, 3, "old"), (None,)]
+    store.previous_snapshots(QID).replace(stored(spark, *history))
+    store.current_snapshot(QID).replace(stored(spark, (MARCH, 4, "f"), (MARCH, 4, "m")))
+    files = set((tmp_path / "store").rglob("*"))
+
+    with stopping_at(LoadRun, "record", 2):
+        migration.migrate_snapshots(store, warehouse, RUN)
+    result = migration.migrate_snapshots(store, warehouse, RUN).files
+    assert rows_of(result, "scandate", "decision", "loadid", "superseded", "new_hosts") == [
+        (None, "UNDATED", None, 0, 0),
+        (JANUARY, "ALREADY LOADED", None, 0, 0),
+        (FEBRUARY, "INSERTED", 2, 0, 1),
+        (MARCH, "INSERTED", 3, 1, 1),
+    ]
+    again = migration.migrate_snapshots(store, warehouse, RUN).files
+    assert rows_of(again, "decision") == [("ALREADY LOADED",)] * 3 + [("UNDATED",)]
+    added = rows_of(warehouse.archive(QID).read([2, 3]), "loadid", "ip", "rundate")
+    assert added == [(2, "f", RUN), (2, "f", RUN), (3, "f", RUN), (3, "m", RUN)]
+    assert rows_of(warehouse.ledger.read(), "scandate", "status") == [
+        (scandate, "C") for scandate in (JANUARY, FEBRUARY, MARCH)
+    ]
+    assert set((tmp_path / "store").rglob("*")) == files

@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -5,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanlake.folders import Location
-from scanlake.sources.tables import KeyedTable, LoadTable, MasterTable, Table
+from scanlake.sources.keyed_tables import KeyedTable
+from scanlake.sources.load_tables import LoadTable
+from scanlake.sources.master_tables import MasterTable
+from scanlake.sources.tables import Table
 from tests.support import frame, rows_of
 
 COLUMNS = {"ip": "string", "port": "int", "loadid": "bigint"}
@@ -90,8 +94,8 @@ def test_only_the_new_rows_of_a_master_are_rewritten(spark, tmp_path):
     assert [Path(folder).name for folder in table.unused_folders()] == ["is_new=true"]
 
 
-def test_the_latest_upsert_wins_also_after_folding(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["ip", "port"], max_layers=2)
+def test_the_latest_upsert_wins(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["ip", "port"])
     expected = {}
     for loadid, keys in enumerate([["a", "b"], ["b", None], ["a"], [None, "c"], []]):
         table.upsert(frame(spark, COLUMNS, [(ip, None, loadid) for ip in keys]))
@@ -107,3 +111,20 @@ def test_a_second_writer_cannot_replace_a_version(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.publish("1.json", "second")
     assert (folder / "1.json").read_text() == "first"
+
+
+def test_runs_and_deletions_need_nothing_but_a_list_of_folders(spark, tmp_path, rows):
+    table, existing = LoadTable(spark, str(tmp_path / "table"), COLUMNS), tmp_path / "old"
+    rows.write.parquet(str(existing))
+    table.attach(str(existing))
+    own = frame(spark, {**COLUMNS, "runid": "string"}, [("x", 0, 1, "007")])
+    for _ in range(2):
+        table.replace_loads([1], own, owners={1: "007"})
+    assert rows_of(table.read([1], owners={1: "007"})) == [("x", 0, 1)]
+    assert rows_of(table.read()) == [*ROWS, ("x", 0, 1)]
+
+    table.replace_loads([2], None)
+    assert rows_of(table.read(), "ip") == [("a",), ("c",), ("d",), ("x",)]
+    for version in (tmp_path / "table" / "_versions").glob("*.json"):
+        folders = json.loads(version.read_text())
+        assert all((tmp_path / "table" / name.removeprefix("file:")).is_dir() for name in folders)

@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from scanlake import QID, schemas
+from scanlake import QID, Warehouse, schemas
 from scanlake.operators import lookups
 from scanlake.operators.lookups import HOSTS, TITLES
 from scanlake.plans import exports, maintenance, publishing
+from scanlake.session import private_copy
 from scanlake.sources import jdbc
 from scanlake.sources.dataset import Dataset
+from scanlake.sources.tables import FolderTable
 from tests.reports import SCAN_A, SCAN_B, as_csv, manifest, report_rows
 from tests.support import at, frame, rows_of, write_text_files
 
@@ -79,6 +81,36 @@ def test_sql_parameters_stay_values(spark, warehouse):
     assert warehouse.sql("SELECT rapidid FROM r7_vulns").isEmpty()
 
 
+@pytest.mark.parametrize(
+    "statement, tables",
+    [
+        ("SELECT 'ledger' AS qid_archive -- FROM quarantine", set()),
+        ("WITH l AS (FROM `Ledger`) SELECT count(*) FROM l", {"ledger"}),
+        ("SELECT (SELECT count(*) FROM qid_assets) WHERE NOT EXISTS (FROM r7_raw)", {"assets", "raw"}),
+        ("SELECT count(*) FROM qid_previous", {"previous", "current"}),
+        ("DESCRIBE host_names ip_addr", {"host_names"}),
+    ],
+)
+def test_sql_opens_only_the_tables_that_it_names(warehouse, monkeypatch, statement, tables):
+    opened, version = set(), FolderTable.version
+    monkeypatch.setattr(FolderTable, "version", lambda at: opened.add(at.path) or version(at))
+    assert warehouse.sql(statement).collect()
+    assert {path.rpartition("/")[2] for path in opened} == tables
+
+
+def test_sql_can_use_the_callers_views_and_leaves_them_alone(spark, tmp_path):
+    caller = private_copy(spark)
+    warehouse = Warehouse(caller, str(tmp_path))
+    warehouse.ledger.replace(frame(caller, schemas.LEDGER, [(1, "a.csv"), (7, "b.csv")]))
+    for name in ("ledger", "wanted"):
+        caller.range(3).createTempView(name)
+    question = "SELECT filename FROM IDENTIFIER(:table) JOIN wanted ON loadid = id"
+    answer = warehouse.sql(question, {"table": "ledger"})
+    assert rows_of(answer) == [("a.csv",)] and answer.sparkSession is caller
+    assert caller.table("ledger").count() == 3
+    assert {view.name for view in caller.catalog.listTables()} == {"ledger", "wanted"}
+
+
 def test_publishing_keeps_the_first_row_of_the_last_report(spark, warehouse, tmp_path):
     drop = write_text_files(tmp_path, {"a.csv": as_csv(SCAN_A)})
     publishing.publish_lookups(warehouse, manifest(spark, "a.csv", directory=drop))
