@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.text import or_empty
 from scanlake.operators.findings import host_profiles, host_vulns
-from scanlake.operators.frames import join_per_key, union_all
+from scanlake.operators.frames import join_per_key, salted_join, union_all
 from scanlake.scratch import checkpoint, stage
 
 MIN_SHARED_HOSTS = 5
@@ -85,7 +85,8 @@ def similar_hosts(archive: DataFrame) -> DataFrame:
         profiles.groupBy("qids").agg(F.min("ip").alias("first_ip"), F.max("ip").alias("last_ip"))
     )
     other_twin = F.coalesce(F.nullif("first_ip", "ip"), "last_ip")
-    twins = profiles.join(sets.where(~_is_lone()), "qids").select("ip", other_twin.alias("peer"))
+    shared = salted_join(profiles, sets.where(~_is_lone()), ["qids"], ["ip"])
+    twins = shared.select("ip", other_twin.alias("peer"))
     distinct = sets.select(F.col("first_ip").alias("ip"), _is_lone().alias("seeking"), "qids")
     adjacent = checkpoint(_best_peers(_one_qid_apart(distinct), distinct))
     large = _rarest_first(distinct.where(F.size("qids") >= _SMALLEST_WITH_MORE_CHANGES))

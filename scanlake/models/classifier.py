@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.text import ColumnOrName, as_text
 
-MAX_SLOTS = 1 << 18
-"""Every token counts. Tokens are hashed to slots, and beyond this many, more of them share one."""
+SLOTS = 1 << 15
 
 _ITERATIONS = 20
 
@@ -36,9 +35,14 @@ class TokenClassifier:
     model: PipelineModel
 
     @classmethod
-    def train(cls, examples: DataFrame, label: str, path: str) -> TokenClassifier | None:
+    def train(
+        cls, examples: DataFrame, label: str, path: str, slots: int = SLOTS
+    ) -> TokenClassifier | None:
         """Learn from the labelled rows that are not ``held_out``, and save the model at ``path``.
 
+        Every token counts, hashed to one of ``slots`` features. More slots mean fewer collisions and
+        a larger model; several for each distinct token are enough.
+
         Returns the model as it was saved, or None if there is nothing to learn from.
         """
         known = examples.where(F.isnotnull(label) & ~F.col("held_out"))
@@ -49,8 +53,6 @@ class TokenClassifier:
         labels = sorted(class_sizes)
         # The penalty is that of a unit normal prior, so it fades as examples accumulate.
         penalty = 1 / sum(class_sizes.values())
-        tokens = known.select(F.explode("tokens")).agg(F.approx_count_distinct("col")).first()[0]
-        slots = min(MAX_SLOTS, 4 << tokens.bit_length())
         stages = [
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=slots),
             LogisticRegression(regParam=penalty, standardization=False, maxIter=_ITERATIONS),

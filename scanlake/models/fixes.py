@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.times import days
-from scanlake.models.classifier import TokenClassifier, is_held_out_host, token
+from scanlake.models.classifier import SLOTS, TokenClassifier, is_held_out_host, token
 from scanlake.scratch import checkpoint
 
 DEADLINE_DAYS = 30
@@ -49,13 +49,13 @@ def score(model: TokenClassifier, rows: DataFrame) -> DataFrame:
     return model.probability(rows, "true", "probability")
 
 
-def predict_fixes(archive: DataFrame, model_path: str) -> DataFrame:
+def predict_fixes(archive: DataFrame, model_path: str, slots: int = SLOTS) -> DataFrame:
     """Train on the settled items that are not held out, save the model and score them all.
 
     With nothing to learn from, no model is saved and every probability is one half.
     """
     examples = checkpoint(settled_items(archive).withColumn("held_out", is_held_out_host()))
-    model = TokenClassifier.train(examples, "fixed_in_time", model_path)
+    model = TokenClassifier.train(examples, "fixed_in_time", model_path, slots)
     if model is None:
         return examples.drop("tokens").withColumn("probability", F.lit(0.5))
     return score(model, examples)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.identifiers import folded_name, networks_of
 from scanlake.functions.text import is_filled
-from scanlake.models.classifier import TokenClassifier, is_held_out_host, token
+from scanlake.models.classifier import SLOTS, TokenClassifier, is_held_out_host, token
 from scanlake.scratch import checkpoint
 
 
@@ -40,14 +40,14 @@ def score(model: TokenClassifier, rows: DataFrame) -> DataFrame:
     return model.predict(rows, "predicted_team")
 
 
-def predict_owners(archive: DataFrame, model_path: str) -> DataFrame:
+def predict_owners(archive: DataFrame, model_path: str, slots: int = SLOTS) -> DataFrame:
     """Train on the owned hosts that are not held out, save the model and score every host.
 
     With nothing to learn from, no model is saved and nothing is predicted.
     """
     labelled = hosts(archive).join(known_teams(archive), "ip", "left")
     examples = checkpoint(labelled.withColumn("held_out", is_held_out_host()))
-    model = TokenClassifier.train(examples, "team", model_path)
+    model = TokenClassifier.train(examples, "team", model_path, slots)
     if model is None:
         return examples.drop("tokens").withColumn("predicted_team", F.lit(None).cast("string"))
     return score(model, examples)

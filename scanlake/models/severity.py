@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.text import words
-from scanlake.models.classifier import TokenClassifier
+from scanlake.models.classifier import SLOTS, TokenClassifier
 from scanlake.operators.frames import union_all
 from scanlake.scratch import checkpoint
 
@@ -33,14 +33,16 @@ def score(model: TokenClassifier, rows: DataFrame) -> DataFrame:
     return predicted.withColumn("predicted_severity", F.col("predicted_severity").cast("int"))
 
 
-def predict_severities(vulns: DataFrame, reports: DataFrame, model_path: str) -> DataFrame:
+def predict_severities(
+    vulns: DataFrame, reports: DataFrame, model_path: str, slots: int = SLOTS
+) -> DataFrame:
     """Train on the rated qids that are not held out, save the model and rate every qid.
 
     With nothing to learn from, no model is saved and every qid gets the middle severity.
     """
     held_out = F.col("qid") % 5 == 0
     examples = checkpoint(vulnerabilities(vulns, reports).withColumn("held_out", held_out))
-    model = TokenClassifier.train(examples, "severity", model_path)
+    model = TokenClassifier.train(examples, "severity", model_path, slots)
     if model is None:
         return examples.drop("tokens").withColumn("predicted_severity", F.lit(MIDDLE_SEVERITY))
     return score(model, examples)

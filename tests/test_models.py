@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from scanlake import QID
-from scanlake.models import classifier, fixes, owners, segments, severity
+from scanlake.models import fixes, owners, segments, severity
 from scanlake.models.classifier import TokenClassifier
 from scanlake.queries import models
 from scanlake.sources.dataset import Dataset
@@ -54,13 +54,13 @@ def test_severities_are_predicted_better_than_by_guessing(spark):
     assert gain_over_guessing(result, "severity") >= 0.25
 
 
-def test_rare_tokens_count_however_many_commoner_ones_there_are(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(classifier, "MAX_SLOTS", 256)
+def test_rare_tokens_count_however_many_commoner_ones_there_are(spark, tmp_path):
     common = [f"common{n}" for n in range(1000)]
     rows = [(common[n % 50 :: 50], "a", False) for n in range(1000)] + [(["rare"], "b", False)] * 15
     rows += [(["rarer"], "c", False)] * 10
     examples = spark.createDataFrame(rows, "tokens array<string>, team string, held_out boolean")
-    model = TokenClassifier.train(examples, "team", str(tmp_path / "model"))
+    model = TokenClassifier.train(examples, "team", str(tmp_path / "model"), slots=256)
+    assert model.model.stages[0].getNumFeatures() == 256
     assert model.predict(examples, "guess").where("guess != team").isEmpty()
 
 
