@@ -93,9 +93,11 @@ class Location:
     @contextmanager
     def reader(self) -> Iterator[Callable[[int], bytes]]:
         """A function that reads on in this file, decompressing it as Spark's readers would."""
-        stream = self._fs.open(self._path)
+        path = str(self)
+        store = self._fs.getRawFileSystem() if path.startswith("file:") else self._fs
+        stream = store.open(self._path)
         try:
-            if not str(self).endswith(".csv"):
+            if not path.endswith(".csv"):
                 factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
                 if codec := factory(self._fs.getConf()).getCodec(self._path):
                     stream = codec.createInputStream(stream)

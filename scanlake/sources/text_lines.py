@@ -45,6 +45,11 @@ _PARALLEL_REQUESTS = 32
 _LINES = {"source": "string", "start": "bigint", "line": "string", "line_end": "string"}
 _UNPACKED = {"source": "string", "line": "binary", "line_end": "string", "damage": "string"}
 _ALIASES = "viewfs://hidden-"
+# On a local disk, Hadoop cannot form the name of a checksum file from one with a colon.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 # What the standard library raises for a cut, corrupt or encrypted archive.
 _DAMAGE = (OSError, EOFError, ValueError, RuntimeError, zlib.error, lzma.LZMAError, zipfile.error)
 
@@ -133,13 +138,17 @@ def _needs_unpacking(spark: SparkSession, path: str) -> bool:
 
 
 def _load(spark: SparkSession, file_format: str, paths: Sequence[str], **options: str) -> DataFrame:
-    """Read files, also those that Spark skips because their names begin with ``_`` or ``.``.
+    """Read files, also those whose names begin with ``_`` or ``.``, or hold a colon.
 
-    Each of these is linked under a plain name into a view file system that only this scan knows.
+    Spark would skip these or fail. So each is linked under a plain name into a view file system
+    that only this scan knows.
     """
     table, given = f"{_ALIASES}{uuid.uuid4().hex}", []
     for path in paths:
-        if path.rpartition("/")[2].startswith(("_", ".")):
+        own_name = path.rpartition("/")[2]
+        if ":" in own_name:
+            options |= _WITHOUT_CHECKSUM_FILES
+        if own_name.startswith(("_", ".")) or ":" in own_name:
             # The ending is kept, since it names the compression.
             name = path.encode().hex() + re.search(r"(\.[a-z0-9]+)?\Z", path)[0]
             link = f"fs.viewfs.mounttable.{table.rpartition('/')[2]}.link./{name}"
