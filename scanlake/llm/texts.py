@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from scanlake.functions.text import ColumnOrName, as_column
 from scanlake.operators.frames import size_in_bytes
+from scanlake.session import defaults
 
 ROWS_PER_STEP = 128
 ROW_GROUP_BYTES, MIN_TASK_BYTES = 128 * 2**20, 2 * 2**20
@@ -32,6 +34,27 @@ def over_all_cores(docs: DataFrame) -> DataFrame:
     return docs.repartition(tasks)
 
 
+def small_batches(rows: DataFrame) -> AbstractContextManager:
+    """For the jobs of a block, small Arrow batches unless the session has chosen their size.
+
+    Each task holds several copies of a batch outside the heap.
+    """
+    return defaults(rows.sparkSession, {BATCH_SETTING: BATCH_SIZE})
+
+
+def in_blocks(queries: DataFrame, size_of: Callable[[Row], int], limit: int) -> Iterator[list[Row]]:
+    """Fetch queries for broadcasting, in blocks within the ``limit`` or else of a single row."""
+    block, size = [], 0
+    for query in queries.toLocalIterator():
+        size += (own := size_of(query))
+        if block and size > limit:
+            yield block
+            block, size = [], own
+        block.append(query)
+    if block:
+        yield block
+
+
 def utf8(text: ColumnOrName) -> Column:
     """A text's UTF-8 bytes; none for null."""
     return F.coalesce(as_column(text).cast("string"), F.lit("")).cast("binary")
