@@ -1,6 +1,7 @@
 """The corpus operators with production parameters, as functions of ``(spark, data_dir)``.
 
-``data_dir`` holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
+``data_dir`` holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``embeddings`` and
+``pages``.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from scanlake.llm import packing, simhash
 from scanlake.llm.decontamination import contamination_report
 from scanlake.llm.languages import identify_languages, learn_profiles
+from scanlake.llm.lexical_search import rank_documents
+from scanlake.llm.main_text import extract_main_text
 from scanlake.llm.personal_data import EVIDENT, find_personal_data
 from scanlake.llm.quality import fit_classifier
 from scanlake.llm.search import top_k
@@ -168,6 +171,44 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, with its length in code points."""
+    texts = extract_main_text(over_all_cores(table(spark, data_dir, "pages")))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its terms best by BM25."""
+    return rank_documents(documents(spark, data_dir), table(spark, data_dir, "benchmark"), k=10)
+
+
+RANKED_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark
+    UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS size, sum(tf) AS total FROM postings
+), scored AS (
+    SELECT item_id, doc_id, sum(floor(1000 * ln((2 * size + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * size // total))))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item)
+    JOIN postings USING (term), corpus GROUP BY item_id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
 def _fold(folds: int) -> Column:
     """A number below ``folds`` that any system can derive from the id; null without an id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -57,9 +57,10 @@ def odd_rows() -> list[tuple]:
     ]
 
 
-def sql_rows(sql: str, folder: str, table: str) -> list[tuple]:
+def sql_rows(sql: str, folder: str, *tables: str) -> list[tuple]:
     connection = duckdb.connect()
-    connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+    for table in tables:
+        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
     return in_order(connection.sql(sql).fetchall())
 
 

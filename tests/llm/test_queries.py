@@ -1,6 +1,7 @@
 """The ready-made queries on the sample tables, against SQL, brute force or held-out labels."""
 
 import hashlib
+import html
 import math
 import re
 import struct
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanlake.llm import queries
+from scanlake.llm.main_text import extract_main_text
 from tests.llm.corpus import plan_of, sql_rows
 from tests.llm.test_packing import count_sequences
 from tests.llm.test_personal_data import PLAIN_PATTERNS, plain_spans
@@ -133,6 +135,26 @@ def test_document_languages_of_held_out_documents(spark, folder):
     assert len(guesses) == len(languages) and sum(hits) / len(hits) > 0.97
 
 
+def test_main_texts_are_the_articles_even_if_the_markup_does_not_say_so(spark, folder):
+    def article(page):
+        inner = re.search("(?s)<article>(.*)</article>", page)[1]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+
+    expected = [(n, article(page)) for n, page in column(folder, "pages", "html").items()]
+    found = rows_of(queries.main_texts(spark, folder), "page_id", "text", "n_chars")
+    assert found == [(n, text, len(text)) for n, text in expected]
+
+    telling = '(</?)(nav|article|footer|div class="ad")>'
+    pages = queries.table(spark, folder, "pages")
+    unnamed = pages.withColumn("html", F.regexp_replace("html", telling, "$1div>"))
+    assert rows_of(extract_main_text(unnamed), "page_id", "text") == expected
+
+
+def test_ranked_documents(spark, folder):
+    expected = sql_rows(queries.RANKED_DOCUMENTS_SQL, folder, "documents", "benchmark")
+    assert rows_of(queries.ranked_documents(spark, folder)) == expected
+
+
 @pytest.mark.parametrize(
     "query", [queries.token_counts, queries.personal_data_spans, queries.document_languages]
 )
