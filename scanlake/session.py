@@ -25,9 +25,13 @@ TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
+# A task holds several copies of an Arrow batch outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
+
 _AT_START = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    **SMALL_BATCHES,
 }
 
 
