@@ -3,13 +3,16 @@
 A spaced seed hashes the words under the ones of a fixed mask and ignores those under its zeros
 (Ma, Tromp and Li, "PatternHunter", 2002). The seeds of the documents are joined to those of the
 benchmark. Each hit aligns an item with a document, and the alignment is verified word by word.
+
+Both sides are cut into overlapping stretches, and a stretch offers each of its seeds once. So the
+join gives pairs of stretches, each verified in bounded time and memory however repetitive it is.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -18,8 +21,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from scanlake.llm.texts import per_text, row_key, with_row_key
+from scanlake.llm.texts import ROWS_PER_STEP, per_text, row_key, stage_texts, with_row_key
 from scanlake.operators.frames import salted_join
 from scanlake.scratch import stage
 
@@ -33,18 +37,22 @@ MAX_SIEVE_BITS = 2**29
 # A seed sets one bit of its sieve word for each of these shifts; its upper half picks the word.
 SIEVE_SHIFTS = (8, 14, 20, 26)
 
-SEEDED = pa.struct(
-    {"words": pa.list_(pa.int64()), "seeds": pa.list_(pa.int64()), "starts": pa.list_(pa.int32())}
+STRETCH_WORDS = 256
+_HASHES = pa.list_(pa.int64())
+# A stretch's own words begin at ``start``; ``words`` adds a margin. ``length`` is the whole text's.
+_STRETCHES = pa.list_(
+    pa.struct({"start": pa.int32(), "length": pa.int32(), "words": _HASHES, "seeds": _HASHES})
 )
+_ALIGNMENTS = pa.list_(pa.struct(dict.fromkeys(("shift", "start", "end", "equal"), pa.int32())))
 
 
 @dataclass(frozen=True)
 class OverlapRule:
-    """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
+    """An overlap is ``window - substitutions`` equal words within ``window`` aligned places.
 
-    An item too short for that must occur whole. One of fewer than ``min_words`` words is ignored,
-    since it would match by chance. Letter case and punctuation never count. The masks are checked
-    to hit every possible overlap, so seeding loses none.
+    An item that has fewer words than that must occur whole. One of fewer than ``min_words`` may well
+    do so by chance; it is found all the same, but reported apart. Letter case and punctuation never
+    count. The masks are checked to hit every possible overlap, so seeding loses none.
     """
 
     window: int = 13
@@ -55,8 +63,6 @@ class OverlapRule:
     def __post_init__(self) -> None:
         if not all(re.fullmatch("1([01]*1)?", mask) for mask in self.masks):
             raise ValueError("A mask consists of 0 and 1, and begins and ends with 1")
-        if min(map(len, self.masks)) > self.min_words:
-            raise ValueError(f"No mask fits an item of {self.min_words} words")
         placements = [
             {start + offset for offset in _ones(mask)}
             for mask in self.masks
@@ -66,18 +72,23 @@ class OverlapRule:
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"The masks miss a window whose words {replaced} are replaced")
 
-    def seeds(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hash and the start of every placement of every mask over hashed words."""
-        hashes, starts = [], []
-        for number, mask in enumerate(self.masks):
-            count = max(0, len(words) - len(mask) + 1)
-            seeds = np.full(count, number, np.int64)
-            for offset in _ones(mask):
-                seeds *= MULTIPLIER
-                seeds += words[offset : offset + count]
-            hashes.append(seeds)
-            starts.append(np.arange(count, dtype=np.int32))
-        return np.concatenate(hashes), np.concatenate(starts)
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """An item that no mask fits is hashed whole."""
+        return self.masks if length >= min(map(len, self.masks)) else ("1" * length,)
+
+
+def _seeds(words: np.ndarray, masks: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the start of every placement of every mask over hashed words."""
+    hashes, starts = [], []
+    for mask in masks:
+        count = max(0, len(words) - len(mask) + 1)
+        seeds = np.full(count, int(mask, 2), np.int64)
+        for offset in _ones(mask):
+            seeds *= MULTIPLIER
+            seeds += words[offset : offset + count]
+        hashes.append(seeds)
+        starts.append(np.arange(count, dtype=np.int32))
+    return np.concatenate(hashes), np.concatenate(starts)
 
 
 def _ones(mask: str) -> list[int]:
@@ -102,84 +113,121 @@ def find_overlaps(
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, ``n_items`` and the most ``equal_words`` with one.
+    """Per row: ``doc_id``, ``contaminated``, ``n_items``, ``equal_words`` and ``n_short_items``.
 
-    Null and empty texts overlap nothing, on either side, and an empty benchmark leaves every
-    document clean. Rows with a null or repeated id are each judged by their own text.
+    Items of fewer than the rule's ``min_words`` count only in the last column. ``equal_words`` is
+    the most that the document has with one of the others.
+
+    Texts without a word, null ones too, overlap nothing on either side, and an empty benchmark
+    leaves every document clean. Texts of any length are searched whole. Rows with a null or
+    repeated id are each judged by their own text, and no rows give no rows.
     """
     keys, overlaps = _search(docs, benchmark, rule)
-    found = overlaps.groupBy("key").agg(
-        F.count_distinct("item").alias("n_items"), F.max("equal_words").alias("equal_words")
-    )
-    return keys.join(stage(found, "contaminated"), "key", "left").select(
-        "key.doc_id",
-        F.isnotnull("n_items").alias("contaminated"),
-        F.zeroifnull("n_items").alias("n_items"),
-        F.zeroifnull("equal_words").alias("equal_words"),
+    is_short = F.col("equal_words") < _fewest_telling_words(rule)
+    found = (
+        overlaps.groupBy("key", "item")
+        .agg(F.max("equal_words").alias("equal_words"))
+        .groupBy("key")
+        .agg(
+            F.count_if(~is_short).alias("n_items"),
+            F.max(F.when(~is_short, F.col("equal_words"))).alias("equal_words"),
+            F.count_if(is_short).alias("n_short_items"),
+        )
     )
+    counts = [F.zeroifnull(name).alias(name) for name in found.columns[1:]]
+    judged = keys.join(stage_texts(found, "contaminated"), "key", "left")
+    return judged.select("key.doc_id", (F.zeroifnull("n_items") > 0).alias("contaminated"), *counts)
 
 
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE
 ) -> DataFrame:
-    """The rows that ``contamination_report`` calls clean."""
+    """The rows that ``contamination_report`` calls clean. With ``min_words=1``, any item removes."""
     _, overlaps = _search(docs, benchmark, rule)
     keyed, key = with_row_key(docs)
-    contaminated = stage(overlaps.select(F.col("key").alias(key)).distinct(), "contaminated")
+    telling = overlaps.where(F.col("equal_words") >= _fewest_telling_words(rule))
+    contaminated = stage_texts(telling.select(F.col("key").alias(key)).distinct(), "contaminated")
     return keyed.join(contaminated, key, "left_anti").drop(key)
 
 
+def _fewest_telling_words(rule: OverlapRule) -> int:
+    """Only an item that is too short to tell anything can overlap in fewer words."""
+    return min(rule.min_words, rule.window - rule.substitutions)
+
+
 def _search(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
 ) -> tuple[DataFrame, DataFrame]:
     """The key of every row and the verified overlaps, from one pass over the texts."""
     item = F.struct("item_id", F.xxhash64("text").alias("content")).alias("item")
-    items = stage(
-        benchmark.select(item, "text").distinct().select("item", _seeded(rule).alias("seeded")),
-        "benchmark_seeds",
-    ).where(F.size("seeded.words") >= rule.min_words)
-    item_seeds = items.select("item", _each_seed().alias("seed", "item_start"))
+    texts = benchmark.select(item, "text").distinct()
+    items = stage_texts(texts.select("item", F.inline(_stretches(rule, rule.masks_for))), "items")
+    item_seeds = items.selectExpr("item", "start AS item_start", "explode(seeds) AS seed")
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(item_seeds))
-    scanned = stage(
-        docs.select(row_key().alias("key"), _seeded(rule, lambda: sieve.value).alias("seeded")),
-        "document_seeds",
+    lengths = items.select(F.least("length", F.lit(rule.window))).distinct().collect()
+    masks = sorted({mask for (length,) in lengths for mask in rule.masks_for(length)} or rule.masks)
+    sifted = _stretches(rule, lambda _: masks, lambda: sieve.value).alias("stretches")
+    scanned = stage_texts(docs.select(row_key().alias("key"), sifted), "document_seeds")
+
+    stretch, item_stretch = ["key", "start"], ["item", "item_start"]
+    stretches = scanned.select("key", F.inline("stretches"))
+    doc_seeds = stretches.select(*stretch, F.explode("seeds").alias("seed"))
+    pairs = salted_join(doc_seeds, item_seeds, ["seed"], stretch).drop("seed").distinct()
+    item_words = items.selectExpr("item", "start AS item_start", "length", "words AS item_words")
+    aligned = salted_join(stage(pairs, "hits"), item_words, item_stretch, stretch).join(
+        stretches.select(*stretch, "words").distinct(), stretch
     )
 
-    doc_seeds = scanned.select("key", _each_seed().alias("seed", "doc_start"))
-    alignments = (
-        salted_join(doc_seeds, item_seeds, ["seed"], ["key"])
-        .groupBy("key", "item")
-        .agg(F.collect_set(F.col("doc_start") - F.col("item_start")).alias("shifts"))
-    )
-    item_words = items.select("item", F.col("seeded.words").alias("item_words"))
-    doc_words = scanned.select("key", F.col("seeded.words").alias("doc_words")).dropna()
-    aligned = salted_join(stage(alignments, "alignments"), item_words, ["item"], ["key"]).join(
-        doc_words.dropDuplicates(["key"]), "key"
+    def verify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_PER_STEP):
+                rows = batch.slice(start, ROWS_PER_STEP).to_pylist()
+                yield pa.array([_alignments(rule, **row) for row in rows], _ALIGNMENTS)
+
+    both = F.struct("start", "words", "item_start", "item_words", "length")
+    verified = F.arrow_udf(verify, from_arrow_type(_ALIGNMENTS))(both)
+    overlaps = (
+        aligned.select("key", "item", F.inline(verified))
+        .groupBy("key", "item", "shift")
+        .agg(F.min("start"), F.max("end"), F.sum("equal").cast("int"))
     )
-    return scanned.select("key"), _verified(aligned, rule)
+    return scanned.select("key"), overlaps.toDF("key", "item", "shift", "start", "end", "equal_words")
 
 
-def _seeded(rule: OverlapRule, fetch_sieve: Callable[[], np.ndarray] | None = None) -> Column:
-    """A text's hashed words and its seeds that pass the sieve; null if none does."""
+def _stretches(
+    rule: OverlapRule,
+    masks_for: Callable[[int], Sequence[str]],
+    fetch_sieve: Callable[[], np.ndarray] | None = None,
+) -> Column:
+    """A text's stretches that have a seed which passes the sieve, with these seeds.
 
-    def prepare() -> Callable[[str], tuple | None]:
+    The margins are so wide that a stretch sees every window that touches its own words.
+    """
+    margin, size = rule.window - 1, STRETCH_WORDS
+
+    def prepare() -> Callable[[str], list[tuple]]:
         sieve = fetch_sieve() if fetch_sieve else np.full(1, -1)
 
-        def seed_text(text: str) -> tuple | None:
-            found = WORD.findall(unicodedata.normalize("NFKC", text).casefold())
+        def cut(text: str) -> list[tuple]:
+            if not (found := WORD.findall(unicodedata.normalize("NFKC", text).casefold())):
+                return []
             hashes = map(xxhash.xxh3_64_intdigest, map(str.encode, found))
             words = np.fromiter(hashes, np.uint64, len(found)).view(np.int64)
-            seeds, starts = rule.seeds(words)
-            passed = _sifted(seeds, sieve)
-            return (words, seeds[passed], starts[passed]) if len(passed) else None
-
-        return seed_text
+            seeds, places = _seeds(words, masks_for(len(words)))
+            if not len(passed := _sifted(seeds, sieve)):
+                return []
+            passed = passed[np.argsort(places[passed])]
+            starts = np.arange(0, len(words), size)
+            reach = np.column_stack([np.maximum(starts - margin, 0), starts + size + margin])
+            return [
+                (start, len(words), words[slice(*seen)], np.unique(seeds[passed[first:last]]))
+                for start, seen, (first, last) in zip(starts, reach, places[passed].searchsorted(reach))
+                if first < last
+            ]
 
-    return per_text("text", SEEDED, prepare)
+        return cut
 
-
-def _each_seed() -> Column:
-    return F.inline(F.arrays_zip("seeded.seeds", "seeded.starts"))
+    return per_text("text", _STRETCHES, prepare)
 
 
 def _sieve(item_seeds: DataFrame) -> np.ndarray:
@@ -207,35 +255,37 @@ def _sifted(seeds: np.ndarray, sieve: np.ndarray) -> np.ndarray:
     return passed[(bits[passed, None] >> tested & 1).all(axis=1)]
 
 
-def _verified(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Keep the alignments in which enough equal words lie within one window.
+def _alignments(
+    rule: OverlapRule, start: int, words: list, item_start: int, item_words: list, length: int
+) -> list[tuple]:
+    """Compare two stretches word by word at each shift that a shared seed suggests.
 
-    An alignment takes along only the stretch of the document that lies opposite its item, so its
-    cost does not depend on the document's length.
+    An equal word counts if it lies in a window with enough others. Words in a margin are left to the
+    neighbouring stretch, so that the counts of a long alignment add up.
     """
-    shift, equal = F.col("shift"), F.col("equal")
-    skipped = F.greatest(shift, F.lit(0))
-    needed = F.least(F.size("item_words"), F.lit(rule.window - rule.substitutions))
-    equal_positions = F.filter(
-        F.sequence(shift, shift + F.size("item_words") - 1),
-        lambda at: F.get("stretch", at - skipped) == F.get("item_words", at - shift),
-    )
-    openers = F.filter(
-        F.transform(equal, lambda _, index: index),
-        lambda index: F.get(equal, index + needed - 1) - F.get(equal, index) < rule.window,
-    )
-    first, last = F.array_min("openers"), F.array_max("openers") + needed - 1
-    return (
-        aligned.withColumn("shift", F.explode("shifts"))
-        .withColumn("stretch", F.slice("doc_words", skipped + 1, F.size("item_words")))
-        .withColumn("equal", F.explode(F.array(equal_positions)))
-        .withColumn("openers", openers)
-        .where(F.size("openers") > 0)
-        .select(
-            "key",
-            "item",
-            F.get(equal, first).alias("start"),
-            (F.get(equal, last) + 1).alias("end"),
-            (last - first + 1).alias("equal_words"),
-        )
+    words, item_words, margin = np.array(words), np.array(item_words), rule.window - 1
+    seeds, places = _seeds(words, rule.masks_for(length))
+    item_seeds, item_places = _seeds(item_words, rule.masks_for(length))
+    hit, item_hit = np.nonzero(seeds[:, None] == item_seeds)
+    in_item = np.arange(len(item_words))
+    opposite = np.unique(places[hit] - item_places[item_hit])[:, None] + in_item
+    inside = opposite.clip(0, len(words) - 1)
+    equal = (words[inside] == item_words) & (inside == opposite)
+
+    needed = min(length, rule.window - rule.substitutions)
+    is_overlap = _window_sums(np.pad(equal, [(0, 0), (margin, margin)]), rule.window) >= needed
+    opposite, in_item = opposite + max(start - margin, 0), in_item + max(item_start - margin, 0)
+    is_own = (opposite - opposite % STRETCH_WORDS == start) & (
+        in_item - in_item % STRETCH_WORDS == item_start
     )
+    counted = equal & is_own & (_window_sums(is_overlap, rule.window) > 0)
+    return [
+        (row[0] - in_item[0], found[0], found[-1] + 1, len(found))
+        for row, chosen in zip(opposite, counted)
+        if len(found := row[chosen])
+    ]
+
+
+def _window_sums(flags: np.ndarray, window: int) -> np.ndarray:
+    totals = np.cumsum(flags, axis=1)
+    return totals[:, window - 1 :] - (totals - flags)[:, : flags.shape[1] - window + 1]

@@ -8,17 +8,17 @@ from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from scanlake.functions.text import ColumnOrName, as_column
 from scanlake.operators.frames import size_in_bytes
-from scanlake.session import defaults
+from scanlake.scratch import stage
+from scanlake.session import SMALL_BATCHES, defaults
 
 ROWS_PER_STEP = 128
 ROW_GROUP_BYTES, MIN_TASK_BYTES = 128 * 2**20, 2 * 2**20
-BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
 
 def over_all_cores(docs: DataFrame) -> DataFrame:
@@ -35,11 +35,14 @@ def over_all_cores(docs: DataFrame) -> DataFrame:
 
 
 def small_batches(rows: DataFrame) -> AbstractContextManager:
-    """For the jobs of a block, small Arrow batches unless the session has chosen their size.
+    """For the jobs of a block, small Arrow batches unless the session has chosen their size."""
+    return defaults(rows.sparkSession, SMALL_BATCHES)
 
-    Each task holds several copies of a batch outside the heap.
-    """
-    return defaults(rows.sparkSession, {BATCH_SETTING: BATCH_SIZE})
+
+def stage_texts(rows: DataFrame, name: str) -> DataFrame:
+    """Stage the result of a pass over texts, which is made in :func:`small_batches`."""
+    with small_batches(rows):
+        return stage(rows, name)
 
 
 def in_blocks(queries: DataFrame, size_of: Callable[[Row], int], limit: int) -> Iterator[list[Row]]:
@@ -66,12 +69,8 @@ def per_text(
     """Apply to each whole text the function that ``prepare`` builds, once per task.
 
     The function gets null as the empty text, and bytes that are not UTF-8 as U+FFFD. Only a few
-    texts exist as objects at any time, however large Spark's batches are. Each task holds several
-    copies of a batch outside the heap, so a session that has not chosen their size gets small ones.
+    texts exist as objects at any time, however large Spark's batches are.
     """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, BATCH_SIZE)
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()

@@ -64,12 +64,43 @@ def test_the_span_ignores_case_and_punctuation_at_the_end_of_a_long_text(spark):
     assert rows_of(found) == [(1, 7, 50_000, 50_030, 30)]
 
 
-def test_short_items_must_occur_whole(spark):
-    nine, five = words(6, 9), words(7, 5)
-    texts = [nine, [*nine[:8], "zz"], five + words(8, 9)]
-    items = benchmark(spark, [(1, " ".join(nine)), (2, " ".join(five))])
-    found = find_overlaps(documents(spark, enumerate(map(" ".join, texts))), items)
-    assert rows_of(found, "doc_id", "item_id") == [(0, 1)]
+def test_items_of_any_length_are_found_and_the_shortest_reported_apart(spark):
+    items = {size: [f"item{size}word{n}" for n in range(size)] for size in range(1, 13)}
+    texts = {size: ["a", *item, "b"] for size, item in items.items()}
+    texts |= {-size: ["a", *item[:-1], "b"] for size, item in items.items()}
+    docs = documents(spark, [(n, " ".join(text)) for n, text in texts.items()])
+    listed = benchmark(spark, [(n, " ".join(item)) for n, item in items.items()])
+    report = rows_of(contamination_report(docs, listed), "doc_id", "contaminated", "n_short_items")
+    assert report == [(n, n >= 8 or n == -12, int(0 < n < 8)) for n in sorted(texts)]
+    kept = decontaminate(docs, listed, OverlapRule(min_words=1))
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(-11, 0)]
+
+
+def plain_alignments(doc, item):
+    for shift in range(-len(item), len(doc)):
+        equal = [at for at, word in enumerate(item, shift) if 0 <= at < len(doc) and doc[at] == word]
+        windows = ([at for at in equal if first <= at < first + 13] for first in equal)
+        if counted := {at for window in windows if len(window) >= 11 for at in window}:
+            yield min(counted), max(counted) + 1, len(counted)
+
+
+def test_alignments_of_repetitive_texts_add_up_across_stretches(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "STRETCH_WORDS", 16)
+    draw = random.Random(5)
+    items, texts = ([draw.choices("00001", k=size) for size in (14, 33, 70)] for _ in range(2))
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = find_overlaps(docs, benchmark(spark, enumerate(map(" ".join, items))))
+    assert rows_of(found) == sorted(
+        (d, i, *alignment)
+        for d, text in enumerate(texts)
+        for i, item in enumerate(items)
+        for alignment in plain_alignments(text, item)
+    )
+
+
+def test_a_long_run_of_one_word_on_both_sides(spark):
+    docs, items = documents(spark, [(1, "0 " * 100_000)]), benchmark(spark, [(1, "0 " * 400)])
+    assert rows_of(contamination_report(docs, items)) == [(1, True, 1, 400, 0)]
 
 
 def test_odd_rows_are_judged_by_their_own_text(spark):
@@ -79,7 +110,7 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     report = contamination_report(docs, with_clashing_columns(items))
     assert report.count() == len(odd_rows())
     assert rows_of(report.where("contaminated")) == [
-        (doc_id, True, 1, 20) for doc_id in (None, 9004, 9004, 9005)
+        (doc_id, True, 1, 20, 0) for doc_id in (None, 9004, 9004, 9005)
     ]
     kept = decontaminate(docs, items)
     assert kept.dtypes == docs.dtypes
@@ -108,4 +139,4 @@ def test_a_long_document_that_quotes_an_item_thousands_of_times(spark):
 def test_a_document_that_holds_a_whole_large_benchmark(spark):
     items = [(n, " ".join(words(n, 40))) for n in range(6000)]
     docs = documents(spark, [(1, "\n".join(text for _, text in items))])
-    assert rows_of(contamination_report(docs, benchmark(spark, items))) == [(1, True, 6000, 40)]
+    assert rows_of(contamination_report(docs, benchmark(spark, items))) == [(1, True, 6000, 40, 0)]

@@ -1,7 +1,9 @@
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from scanlake.llm import texts
 from scanlake.scratch import stage
+from scanlake.session import SMALL_BATCHES, private_copy
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import rows_of
 
@@ -17,3 +19,11 @@ def test_only_a_small_table_in_few_files_is_dealt_out_anew(spark, monkeypatch):
     assert texts.over_all_cores(many_files) is many_files
     monkeypatch.setattr(texts, "ROW_GROUP_BYTES", 10_000)
     assert texts.over_all_cores(one_file) is one_file
+
+
+def test_a_pass_over_texts_leaves_the_settings_as_they_were(spark):
+    session = private_copy(spark)
+    session.conf.unset(*SMALL_BATCHES)
+    docs, before = documents(session, [(1, "four")]), session.conf.getAll
+    sizes = texts.stage_texts(docs.select(texts.per_text("text", pa.int32(), lambda: len)), "sizes")
+    assert rows_of(sizes) == [(4,)] and session.conf.getAll == before
