@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import ipaddress
+import math
+import re
+from collections import Counter
 
 LUHN_DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
@@ -55,3 +58,10 @@ def is_ipv6(text: str) -> bool:
     except ValueError:
         return False
     return sum(map(bool, text.split(":"))) >= 3
+
+
+def looks_random(text: str) -> bool:
+    """Whether a string mixes digits and letters, and as evenly as a generated key does."""
+    shares = (count / len(text) for count in Counter(text).values())
+    entropy = -sum(share * math.log2(share) for share in shares)
+    return entropy >= 3 and len(re.findall("[0-9][A-Za-z]|[A-Za-z][0-9]", text)) >= 2

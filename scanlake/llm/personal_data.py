@@ -110,6 +110,11 @@ _NETWORK = _words("ip address host server client login adresse dirección")
 _PAYMENT = _words("card credit debit visa mastercard amex kreditkarte karte carte tarjeta")
 _CALLS = _words("phone tel telephone call mobile cell fax telefon téléphone teléfono")
 _BANKING = _words("iban bank account transfer konto compte cuenta")
+_ACCESS = _words(
+    "token secret key apikey password passwd credentials auth authorization bearer "
+    "passwort schlüssel jeton clé contraseña clave"
+)
+_DIGESTS = _words("commit checksum digest hash sha md uuid")
 _PRODUCTS = _words("version release build isbn sku order invoice serial tracking")
 
 # Kinds whose shape is evidence enough: no context lowers them below the default threshold.
@@ -176,6 +181,14 @@ FURTHER = (
         _CALLS,
         _PRODUCTS,
     ),
+    Recognizer(
+        "secret",
+        matches_of(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}+={0,2}"),
+        checksums.looks_random,
+        0.4,
+        _ACCESS,
+        _DIGESTS,
+    ),
 )
 
 
@@ -206,8 +219,8 @@ def find_personal_data(
 ) -> DataFrame:
     """Per row: ``doc_id`` and ``spans``, an array of (``kind``, ``start``, ``end``, ``score``).
 
-    A null or empty text has an empty array. Ids are only passed on, so they may be null or
-    repeated. Nothing is shuffled.
+    A null or empty text has an empty array, and a long one is searched whole. Ids are only passed
+    on, so they may be null or repeated. No rows give no rows, and nothing is shuffled.
     """
     find = partial(find_spans, min_score=min_score, further=further)
     return docs.select("doc_id", per_text("text", SPANS, lambda: find).alias("spans"))
