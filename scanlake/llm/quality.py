@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.text import ColumnOrName
 from scanlake.llm.text_statistics import NAMES, character_classes, measure, text_statistics
-from scanlake.llm.texts import per_text
+from scanlake.llm.texts import per_text, row_key, small_batches, stage_texts, with_row_key
 from scanlake.scratch import stage
 
 # Quantiles of a statistic between which its effect on strength is linear. Junk is in the tails.
 KNOTS = (0.0, 0.02, 0.05, 0.15, 0.5, 0.85, 0.95, 0.98, 1.0)
 BINS_PER_UNIT = 1024
 PAIRS_PER_STEP = 20_000
+RIVALS = 10
 
 
 @dataclass(frozen=True)
@@ -67,12 +68,13 @@ class Ranker:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A ranker with its cut. ``corpus`` has the ``doc_id`` and ``strength`` that it was cut on."""
+    """A ranker with its cut on a ``corpus``, whose rows' ``strengths`` are stored by ``key``."""
 
     ranker: Ranker
     reject_share: float
     cut: float
     corpus: DataFrame
+    strengths: DataFrame
 
     def corpus_scores(self, pass_score: float = 0.5) -> DataFrame:
         """Per corpus row: ``doc_id``, ``strength``, ``score`` and whether it is ``accepted``.
@@ -80,13 +82,17 @@ class QualityClassifier:
         The score rises with strength from 0 to 1, and is ``pass_score`` at the cut.
         """
         odds = math.log(pass_score / (1 - pass_score)) + F.col("strength") - self.cut
-        return self.corpus.withColumns(
+        return self.strengths.select("key.doc_id", "strength").withColumns(
             {"score": 1 / (1 + F.exp(-odds)), "accepted": F.col("strength") >= self.cut}
         )
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        """The rows, of any documents, whose text reaches the cut. Nothing is shuffled."""
-        return docs.where(self.ranker.strength("text") >= self.cut)
+        """The rows, of any documents, whose text reaches the cut. The corpus is not scored again."""
+        if not docs.sameSemantics(self.corpus):
+            return docs.where(self.ranker.strength("text") >= self.cut)
+        keyed, key = with_row_key(docs)
+        rejected = self.strengths.where(F.col("strength") < self.cut).select(F.col("key").alias(key))
+        return keyed.join(stage(rejected, "rejected"), key, "left_anti").drop(key)
 
 
 def fit_classifier(
@@ -102,7 +108,7 @@ def fit_classifier(
 
     Null labels, labels of unknown documents and ids labelled both ways are ignored. Without
     documents of both labels nothing can be learned, and nothing is rejected. A null text is
-    scored as the empty one, and repeated rows are each scored.
+    scored as the empty one, a long one whole, and repeated rows each. No rows give no scores.
     """
     known = (
         labels.where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1))
@@ -111,11 +117,13 @@ def fit_classifier(
         .where("quality = highest")
         .drop("highest")
     )
-    ranker = fit_ranker(docs, pairs_from_labels(known, max_examples))
+    ranker = fit_ranker(docs, pairs_from_labels(known, max_examples), RIVALS * max_examples)
     return cut_corpus(docs, ranker, reject_share, known)
 
 
-def pairs_from_labels(labels: DataFrame, max_examples: int = 10_000, rivals: int = 10) -> DataFrame:
+def pairs_from_labels(
+    labels: DataFrame, max_examples: int = 10_000, rivals: int = RIVALS
+) -> DataFrame:
     """Preferences (``winner_id``, ``loser_id``) among up to ``max_examples`` ids of each label.
 
     Each id of the commoner label meets ``rivals`` of the other. The choice depends on ids only.
@@ -147,9 +155,9 @@ def fit_ranker(
         .select("doc_id", text_statistics("text").alias("statistics"))
         .groupBy("doc_id")
         .agg(F.min("statistics").alias("statistics"))
-        .toArrow()
-        .sort_by("doc_id")
     )
+    with small_batches(docs):
+        examples = examples.toArrow().sort_by("doc_id")
     ids = examples["doc_id"].to_numpy()
     statistics = np.array(examples["statistics"].to_pylist()).reshape(len(ids), len(NAMES))
     ramps = Ramps.between_quantiles(statistics)
@@ -166,8 +174,9 @@ def cut_corpus(
     Without a share, the one that best fits ``labels`` (one row per id) is taken. Strength is
     bounded, so its histogram over the whole corpus is small enough to collect.
     """
-    corpus = stage(docs.select("doc_id", ranker.strength("text").alias("strength")), "strengths")
-    binned = corpus.select("doc_id", F.floor(F.col("strength") * BINS_PER_UNIT).alias("bin"))
+    scored = docs.select(row_key().alias("key"), ranker.strength("text").alias("strength"))
+    strengths = stage_texts(scored, "strengths")
+    binned = strengths.select("key.doc_id", F.floor(F.col("strength") * BINS_PER_UNIT).alias("bin"))
     if labels is None:
         binned = binned.withColumn("quality", F.lit(None).cast("int"))
     else:
@@ -178,7 +187,7 @@ def cut_corpus(
     histogram = np.array(sorted(counts.collect()), np.int64).reshape(-1, 4)
     bins, sizes, good, bad = histogram.T
     if not len(bins):
-        return QualityClassifier(ranker, 0.0, -math.inf, corpus)
+        return QualityClassifier(ranker, 0.0, -math.inf, docs, strengths)
 
     # Cut i lies in the middle of the gap below bin i, and rejects shares[i] of the corpus.
     cuts = np.append(bins[0] - BINS_PER_UNIT, (bins[:-1] + 1 + bins[1:]) / 2) / BINS_PER_UNIT
@@ -186,7 +195,7 @@ def cut_corpus(
     if reject_share is None:
         reject_share = shares[_safest_cut(bins, good, bad)] if bad.any() else 0.0
     quantile = max(0, np.searchsorted(shares, reject_share, side="right") - 1)
-    return QualityClassifier(ranker, float(shares[quantile]), float(cuts[quantile]), corpus)
+    return QualityClassifier(ranker, float(shares[quantile]), float(cuts[quantile]), docs, strengths)
 
 
 def _safest_cut(bins: np.ndarray, good: np.ndarray, bad: np.ndarray) -> int:

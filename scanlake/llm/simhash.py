@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.text import ColumnOrName
 from scanlake.llm.hamming import hamming_groups
-from scanlake.llm.texts import per_text, row_key, with_row_key
+from scanlake.llm.texts import per_text, row_key, stage_texts, with_row_key
 from scanlake.operators.frames import salted_join
 from scanlake.scratch import stage
 
@@ -38,7 +38,8 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id that a chain of links reaches. Null and empty texts share
     the fingerprint zero and so one component. Repeated rows each get their row. A row without an
-    id links like any other; its ``component_id`` is null only if no member has an id.
+    id links like any other; its ``component_id`` is null only if no member has an id. Texts of any
+    length are read whole, and no rows give no rows.
     """
     members = _members(docs, shingle_words, max_distance)
     smallest = members.groupBy("group").agg(F.min("key.doc_id").alias("component_id"))
@@ -53,17 +54,21 @@ def drop_near_duplicates(
     """Keep exactly one row of each component: that of the smallest id, null ids coming last."""
     precedence = F.struct(F.isnull("key.doc_id"), "key")
     keyed, key = with_row_key(docs)
-    staying = (
-        _members(docs, shingle_words, max_distance)
-        .groupBy("group")
-        .agg(F.min(precedence)["key"].alias(key))
-    )
-    return keyed.dropDuplicates([key]).join(staying, key, "left_semi").drop(key)
+    members = _members(docs, shingle_words, max_distance)
+    staying = members.groupBy("group").agg(F.min(precedence)["key"].alias("key"))
+    fates = members.groupBy("key").count().join(staying, "key", "left")
+    special = fates.where("group IS NULL OR count > 1").withColumnRenamed("key", key)
+    special = stage(special, "leaving_or_repeated")
+    # Only the rows that stay and are repeated whole have to meet, to become one.
+    kept, repeated = keyed.join(special, key, "left_anti"), special.where("group IS NOT NULL")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``key``, ``fingerprint`` and ``group``. Copies are searched for only once."""
-    prints = stage(
+    prints = stage_texts(
         docs.select(
             row_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint")
         ),

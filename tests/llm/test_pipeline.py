@@ -61,6 +61,11 @@ def test_every_stage_takes_odd_input(spark, folder, rows):
     for result in kept:
         assert result.dtypes == docs.dtypes and set(rows_of(result)) <= set(rows_of(docs))
     assert packed.where("piece = 0").count() == len(rows)
+    if rows:
+        good, distinct, clean, masked = ([n for (n,) in rows_of(at, "doc_id")] for at in kept)
+        assert [n for n in good if n in (None, 9004, 9005)] == [None, 9004, 9004, 9005, 9005]
+        assert distinct == [None, -7, 9003, 9004, 9005, 9005, 2**62]
+        assert len(clean) == len(masked) == len(rows)
 
 
 def test_the_whole_run_keeps_most_documents_once(spark, folder):

@@ -1,7 +1,12 @@
+import math
+from itertools import pairwise
+
+import numpy as np
 import pytest
 
-from scanlake.llm.quality import cut_corpus, fit_classifier, fit_ranker
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words
+from scanlake.llm.quality import KNOTS, cut_corpus, fit_classifier, fit_ranker
+from scanlake.llm.text_statistics import character_classes, measure
+from tests.llm.corpus import documents, odd_rows, plan_of, prose, with_clashing_columns, words
 from tests.support import frame, rows_of
 
 LABELS = {"doc_id": "bigint", "quality": "int"}
@@ -59,10 +64,45 @@ def test_scores_do_not_depend_on_partitioning(spark):
     docs = documents(spark, corpus())
     labels = frame(spark, LABELS, [(n, int(n % 5 != 0)) for n in range(400)])
     one, many = (
-        rows_of(fit_classifier(docs.repartition(n), labels.repartition(n), max_examples=30).corpus)
-        for n in (1, 5)
+        fit_classifier(docs.repartition(n), labels.repartition(n), max_examples=30) for n in (1, 5)
     )
-    assert one == many
+    assert rows_of(one.corpus_scores()) == rows_of(many.corpus_scores())
+
+
+def test_strengths_and_cut_equal_a_plain_fit_by_gradient_descent(spark):
+    rows, classes = corpus()[:40], character_classes()
+    pairs = [(good, bad) for good in range(40) for bad in range(0, 40, 5) if good % 5]
+    docs, columns = documents(spark, rows), {"winner_id": "bigint", "loser_id": "bigint"}
+    classifier = cut_corpus(docs, fit_ranker(docs, frame(spark, columns, pairs)), reject_share=0.2)
+
+    ramps = [
+        np.interp(statistic, stretch, [0, 1])
+        for statistic in np.transpose([measure(classes, text) for _, text in rows])
+        for stretch in pairwise(np.quantile(statistic, KNOTS))
+        if stretch[1] - stretch[0] > 1e-9
+    ]
+    features, weights = np.transpose(ramps), np.zeros(len(ramps))
+    gaps = np.array([features[winner] - features[loser] for winner, loser in pairs])
+    for _ in range(4000):
+        slope = 8 / len(rows) * weights - (gaps.T / (1 + np.exp(gaps @ weights))).mean(axis=1)
+        weights -= 0.05 * slope
+    scores = rows_of(classifier.corpus_scores(), "doc_id", "strength", "accepted")
+    assert [strength for _, strength, _ in scores] == pytest.approx(features @ weights, abs=1e-5)
+    assert {n for n, _, accepted in scores if not accepted} == {*np.argsort(features @ weights)[:8]}
+
+
+def test_the_statistics_of_a_text():
+    shares = [7 / 10, 1 / 7, 1 / 10, 1 / 10, 0, 1 / 10, math.log(2), 4 / 5, 1 / 5, 1 / 5, 0, 0, 1 / 2]
+    expected = [math.log(5), *shares, math.log(2.5)]
+    assert measure(character_classes(), "Go to to\n#1 a.") == pytest.approx(expected)
+
+
+def test_the_corpus_is_filtered_without_being_scored_again(spark):
+    docs = documents(spark, corpus()[:50])
+    classifier = fit_classifier(docs, frame(spark, LABELS, [(n, int(n % 5 > 0)) for n in range(50)]))
+    stored, scored = classifier.keep(docs), classifier.keep(docs.where("doc_id >= 0"))
+    assert "ArrowEval" not in plan_of(stored) and "ArrowEval" in plan_of(scored)
+    assert rows_of(stored) == rows_of(scored) == [row for row in corpus()[:50] if row[0] % 5]
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1)], [(5, 0)], [(777, 1), (778, 0)]])
