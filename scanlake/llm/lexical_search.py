@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.text import ascii_lower
 from scanlake.llm.max_sketch import SLOTS, Impacts, SketchSearch
-from scanlake.llm.texts import in_blocks, per_text, small_batches
+from scanlake.llm.texts import in_blocks, per_text, stage_texts
 from scanlake.operators.frames import empty_table, union_all
 from scanlake.scratch import stage
 
@@ -140,8 +140,7 @@ def _count_terms(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
         return count
 
     counted = docs.select(F.col("doc_id").cast("bigint"), per_text("text", _COUNTED, prepare))
-    with small_batches(docs):
-        stored = stage(counted.toDF("doc_id", "of").select("doc_id", "of.*"), "term_counts")
+    stored = stage_texts(counted.toDF("doc_id", "of").select("doc_id", "of.*"), "term_counts")
     return stored.where("length > 0")
 
 

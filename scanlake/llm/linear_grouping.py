@@ -9,6 +9,7 @@ and the number of groups, never on the number of pieces.
 
 from __future__ import annotations
 
+import logging
 import math
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
@@ -18,6 +19,8 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+log = logging.getLogger(__name__)
+
 # The linear program stops once it is proven to be within this share of its optimum.
 TOLERANCE = 2e-4
 MAX_PRICINGS = 2000
@@ -111,10 +114,13 @@ def rounded_groups(histogram: Mapping[int, int], groups: int) -> dict[int, Count
     return dict(members)
 
 
-def best_configurations(demands: Mapping[int, int], capacity: int) -> list[tuple[list[int], float]]:
+def best_configurations(
+    demands: Mapping[int, int], capacity: int, max_pricings: int = MAX_PRICINGS
+) -> list[tuple[list[int], float]]:
     """Ways to fill a sequence, with the fractional uses that meet the demands most cheaply.
 
-    This is the simplex method with columns priced by a knapsack (Gilmore and Gomory, 1961).
+    This is the simplex method with columns priced by a knapsack (Gilmore and Gomory, 1961). If it
+    has not reached the tolerance after ``max_pricings``, it warns of the gap that remains.
     """
     if not demands:
         return []
@@ -125,7 +131,7 @@ def best_configurations(demands: Mapping[int, int], capacity: int) -> list[tuple
     )
     basis, inverse, uses = _greedy_start(sizes, wanted, capacity)
     lower_bound = wanted @ sizes / capacity
-    for _ in range(MAX_PRICINGS):
+    for _ in range(max_pricings):
         prices = inverse.sum(axis=0)
         offers = _dearest_configurations(sizes, prices, capacity)
         lower_bound = max(lower_bound, uses.sum() / (offers @ prices).max())
@@ -144,6 +150,11 @@ def best_configurations(demands: Mapping[int, int], capacity: int) -> list[tuple
             prices = prices - (direction.sum() - 1) * pivot
             inverse -= np.outer(direction, pivot)
             uses[leaving], inverse[leaving], basis[leaving] = step, pivot, entering
+    else:
+        log.warning(
+            "After %d pricings the plan takes %.1f sequences; the best takes at least %.1f",
+            *(max_pricings, uses.sum(), lower_bound),
+        )
     return [
         (np.repeat(sizes, counts.astype(int)).tolist(), used) for counts, used in zip(basis, uses)
     ]

@@ -15,9 +15,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanlake.functions.text import ascii_lower
 from scanlake.llm.html_blocks import HEADINGS, Page
 from scanlake.llm.style_tree import main_nodes
-from scanlake.llm.texts import per_text, small_batches
+from scanlake.llm.texts import per_text, stage_texts
 from scanlake.operators.frames import join_per_key
 from scanlake.scratch import stage
 
@@ -63,13 +64,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1)
     parsed = per_text("html", _PARSED, lambda: _parse).alias("parsed")
-    with small_batches(pages):
-        trees = stage(
-            pages.select("page_id", "url", F.lower(host).alias("host"), parsed)
-            .select("page_id", "url", "host", "parsed.*")
-            .withColumn("layout", F.xxhash64("host", "nodes.path")),
-            "page_trees",
-        )
+    trees = stage_texts(
+        pages.select("page_id", "url", ascii_lower(host).alias("host"), parsed)
+        .select("page_id", "url", "host", "parsed.*")
+        .withColumn("layout", F.xxhash64("host", "nodes.path")),
+        "page_trees",
+    )
     layouts = _pruned_layouts(trees, style_tree(trees))
     kept, is_fixed = F.col("kept"), F.col("fixed")
     own = F.filter(kept, lambda block: ~F.array_contains(is_fixed[block["node"]], block["wording"]))
@@ -155,9 +155,8 @@ def _pruned_layouts(trees: DataFrame, importances: DataFrame) -> DataFrame:
     def prune(batch: pa.Array) -> pa.Array:
         return pa.array((main_nodes(layout.as_py()) for layout in batch), pa.list_(pa.bool_()))
 
-    with small_batches(trees):
-        pruned = layouts.select("layout", prune("nodes.facts").alias("is_main"), "nodes.fixed")
-        return stage(pruned, "layouts")
+    pruned = layouts.select("layout", prune("nodes.facts").alias("is_main"), "nodes.fixed")
+    return stage_texts(pruned, "layouts")
 
 
 def _size_of(blocks: Column) -> Column:

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.llm.linear_grouping import Pattern, tightest_plan
-from scanlake.llm.texts import per_text
+from scanlake.llm.texts import per_text, stage_texts
 from scanlake.llm.vocabularies import Remembered, share_vocabulary
 from scanlake.operators.ordering import running_sums
-from scanlake.scratch import stage
 
 BYTES_PER_ID = 4
 MIN_SHARDS, PIECES_PER_SHARD = 32, 20_000
@@ -65,14 +64,14 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     ``pieces`` needs ``doc_id``, ``piece`` and ``length``. Its other columns are passed on, except
     that the two new ones replace any of their names. A piece whose length is null or 0 gets
     nulls, and one that exceeds the capacity raises ``ValueError``. Equally long pieces take their
-    places in an order that depends on their ids only.
+    places in an order that depends on their ids only. No pieces give no rows.
 
     The whole corpus is planned as one, from its histogram of lengths. Both that and the plan,
     which is broadcast, are bounded by the capacity. A piece finds its place by its rank among
     those of its length, which is counted in shards so that a common length is no burden.
     """
     own = [name for name in pieces.columns if name.lower() in ("sequence_id", "offset")]
-    rows = stage(
+    rows = stage_texts(
         pieces.drop(*own).select(
             F.zeroifnull(F.col("length").cast("bigint")).alias("length"),
             F.xxhash64("doc_id", "piece").alias("order"),
@@ -97,7 +96,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
+
+    Pieces without a sequence are left out, and null or repeated ids are passed on. No rows give no
+    rows, and further columns are ignored.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id")
     return sequences.agg(in_order.alias("pieces")).select(

@@ -20,11 +20,18 @@ from scanlake.llm.search import top_k
 from scanlake.llm.substrings import remove_repeated_passages
 from scanlake.llm.texts import over_all_cores
 from scanlake.llm.token_counts import count_tokens
+from scanlake.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 
 SHINGLE_WORDS, MAX_DIFFERING_BITS = 4, 4
 PASS_SCORE = 0.3
 CONTEXT_TOKENS = 4096
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 2048, 0
+SITE_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -91,6 +98,30 @@ FROM scored QUALIFY rank <= 5
 """
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, listed: DataFrame) -> DataFrame:
+    """Every page's verdict: that of the longest site rule, else whether its ``url`` is ``listed``."""
+    return judge_urls(table(spark, data_dir, "pages"), listed, SITE_RULES).drop("canonical_url")
+
+
+# For a table ``listed`` that spells its URLs as the pages do.
+URL_VERDICTS_SQL = """
+WITH rules(decision, site, prefix) AS (
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+           ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+), parsed AS (
+    SELECT page_id,
+           lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           EXISTS (FROM listed l WHERE l.url = pages.url) AS listed
+    FROM pages
+)
+SELECT page_id, host, path, site || prefix AS rule,
+       coalesce(decision, if(listed, 'block', 'allow')) AS verdict, listed
+FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(site || prefix) DESC) = 1
+"""
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it exceeds a model's context."""
     counts = count_tokens(documents(spark, data_dir), "piece_bpe_32k.model")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.text import ascii_lower
 from scanlake.llm.frequency_trie import FrequencyTrie
-from scanlake.llm.texts import code_points, small_batches
+from scanlake.llm.texts import code_points, stage_texts
 from scanlake.operators.frames import join_per_key, size_in_bytes, union_all
 from scanlake.scratch import stage
 
@@ -83,8 +83,7 @@ def group_variants(words: DataFrame, ratio: float = 10) -> DataFrame:
             (-best["rarity"]).alias("form_n"),
         )
     )
-    with small_batches(words):
-        forms = stage(forms, "forms")
+    forms = stage_texts(forms, "forms")
     root = F.coalesce("root", "form", "word").alias("root")
     rooted = forms.join(_roots(forms), "word", "left")
     return rooted.select("word", "form", root, "n", "n_near", "form_n")

@@ -92,7 +92,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     Per row: ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` stretches of words (``start``
     from 0, ``end`` exclusive) and the remaining ``text``, whose words keep the white space after
     them. A null text counts as empty. Null ids come last. Different texts under one id are
-    ordered by their hash, and rows repeated whole all get the same result.
+    ordered by their hash, and rows repeated whole all get the same result. Texts of any length are
+    searched whole, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("window must be positive")

@@ -28,7 +28,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, folder: str | None = None) ->
     ``tokenizer`` names a ``.model`` or ``.json`` file in ``folder``. The count is its library's
     for the whole text, without begin or end tokens. A null text counts as empty, with no tokens.
     Ids are only passed on, so they may be null or repeated. Nothing is shuffled, and what is
-    broadcast is bounded by the vocabulary.
+    broadcast is bounded by the vocabulary. No rows give no rows.
     """
     open_vocabulary = share_vocabulary(docs.sparkSession, tokenizer, folder)
     proven = docs.sparkSession.sparkContext.broadcast(whole_tokens(open_vocabulary()))

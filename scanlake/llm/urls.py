@@ -74,7 +74,7 @@ def judge_urls(
     ``listed``. The longest rule that fits decides, the earlier one among equally long ones.
     Without a rule, a page is blocked exactly if its canonical URL is listed. So a null or
     malformed URL is allowed, and is ignored in the list. Repeats in the list change nothing,
-    and repeated pages each get their row.
+    and repeated pages each get their row. A URL may be of any length; no pages give no rows.
 
     A Bloom filter of the list clears most pages where they are read. Only its possible hits are
     shuffled, into a salted hash join that removes the false positives.

@@ -9,7 +9,13 @@ from pathlib import Path
 
 import pytest
 
-from scanlake.llm.linear_grouping import best_fit, plan_sequences, rounded_groups, tightest_plan
+from scanlake.llm.linear_grouping import (
+    best_configurations,
+    best_fit,
+    plan_sequences,
+    rounded_groups,
+    tightest_plan,
+)
 from scanlake.llm.packing import assemble, cut_pieces, pack
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_token_counts import library
@@ -133,3 +139,34 @@ def test_a_piece_that_is_too_long_is_refused(spark):
 
 def test_no_documents(spark):
     assert pack(cut_pieces(documents(spark, []), TOKENIZER, 64, 0), 64).collect() == []
+
+
+def fewest_sequences(lengths, capacity, filled=()):
+    """The optimum, by trying every sequence for every piece."""
+    if not lengths:
+        return len(filled)
+    length, *rest = lengths
+    choices = {(*filled, length)} | {
+        tuple(sorted([*filled[:at], used + length, *filled[at + 1 :]]))
+        for at, used in enumerate(filled)
+        if used + length <= capacity
+    }
+    return min(fewest_sequences(rest, capacity, choice) for choice in choices)
+
+
+def test_small_plans_are_nearly_always_optimal():
+    draw = random.Random(4)
+    cases = ([draw.randint(8, 60) for _ in range(draw.randint(1, 9))] for _ in range(200))
+    excess = [sequences_in(tightest_plan(Counter(at), 100)) - fewest_sequences(at, 100) for at in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 4
+
+
+def test_a_solver_that_stops_early_reports_its_gap(caplog):
+    demands = {51: 600, 27: 600, 26: 600, 23: 1200}
+    assert sum(uses for _, uses in best_configurations(demands, 100)) < 901 and not caplog.text
+    best_configurations(demands, 100, max_pricings=0)
+    assert "the best takes at least 900.0" in caplog.text
+
+
+def test_no_pieces_assemble_to_no_sequences(spark):
+    assert assemble(pack(cut_pieces(documents(spark, []), TOKENIZER, 8, 0), 8)).collect() == []

@@ -6,7 +6,9 @@ import math
 import re
 import struct
 import zlib
+from urllib.parse import urlsplit
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from tests.llm.test_packing import count_sequences
 from tests.llm.test_personal_data import PLAIN_PATTERNS, plain_spans
 from tests.llm.test_simhash import plain_fingerprint, plain_groups
 from tests.llm.test_token_counts import library
-from tests.support import data_dir, rows_of
+from tests.support import data_dir, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +83,34 @@ def test_nearest_vectors(spark, folder, tmp_path):
         assert rows_of(queries.nearest_vectors(spark, place)) == expected
 
 
+def test_url_verdicts_with_a_large_list_in_other_spellings(spark, folder, tmp_path):
+    urls = {n: urlsplit(url) for n, url in column(folder, "pages", "url").items()}
+    places = {n: url.hostname.removeprefix("www.") + url.path.rstrip("/") for n, url in urls.items()}
+    banned = {places[n] for n in urls if n % 3 == 0}
+
+    def judged(n, url):
+        fitting = [
+            (rule.name, rule.verdict)
+            for rule in queries.SITE_RULES
+            if f".{url.hostname}".endswith(f".{rule.host}") and url.path.startswith(rule.path)
+        ]
+        by_list = None, "block" if places[n] in banned else "allow"
+        decided = max(fitting, key=lambda rule: len(rule[0]), default=by_list)
+        return n, url.hostname, url.path, *decided, places[n] in banned
+
+    # The list is made up for the test.
+    respelt = [f"HTTPS://WWW.{place}//?utm_medium=mail#end" for place in banned]
+    others = spark.range(300_000).selectExpr("concat('http://example.org/en/', id) AS url")
+    listed = others.union(frame(spark, {"url": "string"}, zip(respelt)))
+    expected = [judged(n, url) for n, url in urls.items()]
+    assert rows_of(queries.url_verdicts(spark, folder, listed)) == expected
+
+    as_spelt = [url for n, url in column(folder, "pages", "url").items() if places[n] in banned]
+    pq.write_table(pa.table({"url": as_spelt}), tmp_path / "listed.parquet")
+    (tmp_path / "pages.parquet").symlink_to(f"{folder}/pages.parquet")
+    assert sql_rows(queries.URL_VERDICTS_SQL, str(tmp_path), "pages", "listed") == expected
+
+
 def test_token_counts(spark, folder, texts):
     counts = {n: len(library("piece_bpe_32k.model")(text)) for n, text in texts.items()}
     assert rows_of(queries.token_counts(spark, folder)) == [
@@ -101,9 +131,10 @@ def test_personal_data_spans(spark, folder, texts):
             for kind, _, _ in plain_spans(number[0])
             if not any(start <= number.start() and number.end() <= end for _, start, end in spans)
         ]
+        keys = [("secret", *key.span(1)) for key in re.finditer('(?i)token = "([0-9a-f]{40})', text)]
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS)
         digest = hashlib.sha256(listing(spans).encode()).hexdigest()
-        return *counts, digest, listing(spans + crowded)
+        return *counts, digest, listing(spans + crowded + keys)
 
     expected = [(n, *summary(text)) for n, text in texts.items()]
     assert rows_of(queries.personal_data_spans(spark, folder)) == expected
@@ -127,13 +158,18 @@ def test_packed_pieces(spark, folder, texts):
     assert count_sequences(packed, 2048) <= 1.01 * sum(row[3] for row in expected) / 2048
 
 
-def test_document_languages_of_held_out_documents(spark, folder):
+def test_document_languages_of_held_out_documents(spark, folder, tmp_path):
     languages = column(folder, "documents", "lang")
     guesses = rows_of(queries.document_languages(spark, folder))
     assert all(held == (zlib.crc32(str(n).encode()) % 3 == 1) for n, held, *_ in guesses)
     hits = [languages[n] == guess for n, held, guess, _ in guesses if held]
     assert len(guesses) == len(languages) and sum(hits) / len(hits) > 0.97
 
+    hidden = F.expr("IF(crc32(binary(string(doc_id))) % 3 = 1, 'xx', lang)")
+    changed = queries.table(spark, folder, "documents").withColumn("lang", hidden)
+    changed.write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.document_languages(spark, str(tmp_path))) == guesses
+
 
 def test_main_texts_are_the_articles_even_if_the_markup_does_not_say_so(spark, folder):
     def article(page):

@@ -52,6 +52,13 @@ def test_the_longest_rule_decides_and_otherwise_the_list(spark):
     assert not re.search("Eval|Pandas|Arrow|Cartesian|NestedLoop", plan_of(judged))
 
 
+def test_the_earlier_of_equally_long_rules_decides(spark):
+    rules, page = [Rule(BLOCK, "a.test", "/"), Rule(ALLOW, "test", "/en")], ["http://a.test/en"]
+    for first, second in (rules, rules[::-1]):
+        judged = judge_urls(pages(spark, page), pages(spark, []), [first, second])
+        assert rows_of(judged, "rule", "verdict") == [(first.name, first.verdict)]
+
+
 def test_false_positives_of_a_saturated_filter_are_removed(spark):
     urls = [f"http://site.test/{n}" for n in range(3000)]
     judged = judge_urls(pages(spark, urls), pages(spark, urls[::3]), bits_per_url=0.01)
