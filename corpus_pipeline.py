@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were
-given. In every stage a null text counts as empty, ids may be null or repeated, further columns
-may have any name, and no rows give no rows.
+given. In every stage a null text counts as empty, a long one is processed whole, ids may be null or
+repeated, further columns may have any name, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from scanlake.llm import decontamination, packing, personal_data, quality, queries, simhash
-from scanlake.llm.texts import over_all_cores
-from scanlake.scratch import stage
+from scanlake.llm.texts import over_all_cores, stage_texts
 from scanlake.session import build_session
 
 
@@ -59,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each one's result to shared storage."""
     docs = queries.table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, over_all_cores(docs), sf_dir), name)
+        docs = stage_texts(apply(spark, over_all_cores(docs), sf_dir), name)
     return docs
 
 
