@@ -11,20 +11,31 @@ survivors are scored exactly.
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType
 
+from scanlake.llm.texts import in_blocks
+from scanlake.operators.frames import empty_table, size_in_bytes, union_all
 from scanlake.scratch import stage
 
 METRICS = ("inner_product", "squared_distance")
 QUERIES_PER_TILE = 256
 CANDIDATES_PER_TILE = 512
 VALUES_PER_STEP = 2**15
+RESTING_TILES = 7
+
+# Of more candidates than this, one in so many is searched first, to give every task a head start.
+PILOT_BYTES, PILOT_SHARE = 128 * 2**20, 64
 
 # Bounds are loosened by this share of the squared norms, far more than rounding can move them.
 SLACK = 1e-9
@@ -45,34 +56,25 @@ def top_k(
 
     Rows with a null id, a null vector or a null or non-finite component take no part. Rows that
     share an id count once, with the vector that sorts first. Shorter vectors, the empty one too,
-    are padded with zeros. With fewer than ``k`` candidates, all are returned.
+    are padded with zeros. With fewer than ``k`` candidates, all are returned, and an empty table on
+    either side gives no rows.
 
-    Both sides are dealt by id into blocks of about ``block_values`` components, and each pair of
-    blocks is searched on its own. So neither side is broadcast, and equal vectors cause no skew.
+    The candidates are searched where they are stored. The queries go to them in blocks of up to
+    ``block_values`` components, and only each task's best matches are shuffled.
     """
     if k < 1 or metric not in METRICS:
         raise ValueError(f"k must be positive, and metric one of {METRICS}")
     kinds = (side.schema["vector"].dataType.elementType for side in (queries, candidates))
     number = "bigint" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
-    asking, rows = _blocks(queries, number, block_values, "row")
-    stored, columns = _blocks(candidates, number, block_values, "column")
-    asking = asking.withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(columns - 1))))
-    stored = stored.withColumn("row", F.explode(F.sequence(F.lit(0), F.lit(rows - 1))))
+    asking, stored = _usable(queries, number), _usable(candidates, number)
     by_distance = metric == "squared_distance"
-
-    def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        return _search_blocks(query_block, candidate_block, k, by_distance)
-
-    found = (
-        asking.groupBy("row", "column")
-        .cogroup(stored.groupBy("row", "column"))
-        .applyInArrow(search, f"query_id bigint, vec_id bigint, merit {number}")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("merit"), "vec_id"))
+    columns = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "merit": number}
+    found = [empty_table(stored.sparkSession, columns)]
+    for rows in in_blocks(asking, lambda query: len(query.vector) + 1, block_values):
+        block = pa.Table.from_pylist([row.asDict() for row in rows], to_arrow_schema(asking.schema))
+        found.append(_Search(block.sort_by("vec_id"), k, by_distance).best_of(stored))
     score = -F.col("merit") if by_distance else F.col("merit")
-    return found.select("query_id", rank.alias("rank"), "vec_id", score.alias("score")).where(
-        F.col("rank") <= k
-    )
+    return union_all(found).withColumn("score", score).drop("merit")
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -125,21 +127,33 @@ class Summarised:
 
 
 def surviving_pairs(
-    queries: Summarised, candidates: Summarised, to_beat: np.ndarray, by_distance: bool
+    queries: Summarised,
+    candidates: Summarised,
+    to_beat: np.ndarray,
+    by_distance: bool,
+    rests: Counter[int] | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The (query, candidate) positions whose merit may reach ``to_beat`` at every resolution.
 
     Merit is the inner product or the negated squared distance. A query or candidate that has no
-    pair left is not looked at in the finer resolutions.
+    pair left is not looked at in the finer resolutions. A coarse resolution that prunes nothing
+    sits out the next few calls that share its ``rests``.
     """
+    rests = Counter() if rests is None else rests
     squares = queries.squares[:, None] + candidates.squares
     allowed_distance = -to_beat[:, None] if by_distance else squares - 2 * to_beat[:, None]
     # The statistics keep the norms, so their squared distance is squares - 2 * their product.
     needed_product = ((1 - SLACK) * squares - allowed_distance) / 2
     alive = queries.ids[:, None] != candidates.ids
     rows, columns = np.arange(len(queries.ids)), np.arange(len(candidates.ids))
-    for asking, stored in zip(queries.levels, candidates.levels):
-        alive &= asking[rows] @ stored[columns].T >= needed_product
+    for level, (asking, stored) in enumerate(zip(queries.levels, candidates.levels), 1):
+        if rests[level]:
+            rests[level] -= 1
+            continue
+        possible = asking[rows] @ stored[columns].T >= needed_product
+        if level < len(queries.levels) and possible.all() and np.isfinite(to_beat).all():
+            rests[level] = RESTING_TILES
+        alive &= possible
         live_rows, live_columns = alive.any(axis=1), alive.any(axis=0)
         if not (live_rows.all() and live_columns.all()):
             rows, columns = rows[live_rows], columns[live_columns]
@@ -149,38 +163,74 @@ def surviving_pairs(
     return rows[row], columns[column]
 
 
-def _blocks(rows: DataFrame, number: str, block_values: int, name: str) -> tuple[DataFrame, int]:
-    """The usable vectors with their block number under ``name``, and the number of blocks."""
+def _usable(rows: DataFrame, number: str) -> DataFrame:
     finite = F.forall("vector", lambda value: F.abs(value.cast("double")) < math.inf)
-    usable = stage(
+    return stage(
         rows.where(F.isnotnull("vec_id") & finite)
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
         .agg(F.min("vector").cast(f"array<{number}>").alias("vector")),
         "vectors",
     )
-    values = usable.agg(F.sum(F.size("vector") + 1)).first()[0] or 1
-    count = math.ceil(values / block_values)
-    return usable.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")), count
-
-
-def _search_blocks(queries: pa.Table, candidates: pa.Table, k: int, by_distance: bool) -> pa.Table:
-    number = queries.schema.field("vector").type.value_type.to_pandas_dtype()
-    nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, number))
-    found = [nothing]
-    if queries.num_rows and candidates.num_rows:
-        lists = (side["vector"].combine_chunks() for side in (queries, candidates))
-        width = max(1, *(side.value_lengths().to_numpy().max() for side in lists))
-        stored = Summarised.of(candidates, width).tiles(CANDIDATES_PER_TILE)
-        for asking in Summarised.of(queries, width).tiles(QUERIES_PER_TILE):
-            best, to_beat = nothing, np.full(len(asking.ids), -np.inf)
-            for tile in stored:
-                rows, columns = surviving_pairs(asking, tile, to_beat, by_distance)
-                merits = _exact_merits(asking, tile, rows, columns, by_distance)
-                good = merits >= to_beat[rows]
-                more = (rows[good], tile.ids[columns[good]], merits[good])
-                best = _keep_best(*map(np.concatenate, zip(best, more)), k, to_beat)
-            found.append((asking.ids[best[0]], *best[1:]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "merit"])
+
+
+@dataclass(frozen=True)
+class _Search:
+    """One block of queries, in id order."""
+
+    queries: pa.Table
+    k: int
+    by_distance: bool
+
+    def best_of(self, stored: DataFrame) -> DataFrame:
+        to_beat, found = np.full(len(self.queries), -np.inf), []
+        if size_in_bytes(stored) > PILOT_BYTES:
+            is_pilot = F.pmod(F.xxhash64("vec_id"), F.lit(PILOT_SHARE)) == 0
+            pilot = self._ranked(self._matches(stored.where(is_pilot), to_beat.copy()))
+            last = pilot.where(F.col("rank") == self.k).toArrow()
+            to_beat[np.searchsorted(self.queries["vec_id"], last["query_id"])] = last["merit"]
+            stored, found = stored.where(~is_pilot), [pilot.drop("rank")]
+        return self._ranked(union_all([*found, self._matches(stored, to_beat)]))
+
+    def _ranked(self, matches: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("merit"), "vec_id")
+        ranked = matches.withColumn("rank", F.row_number().over(order))
+        return stage(ranked.where(F.col("rank") <= self.k), "matches")
+
+    def _matches(self, stored: DataFrame, to_beat: np.ndarray) -> DataFrame:
+        shared = stored.sparkSession.sparkContext.broadcast((self, to_beat))
+        number = stored.schema["vector"].dataType.elementType.simpleString()
+        return stored.mapInArrow(
+            lambda batches: _Search._scan(*shared.value, batches),
+            f"query_id bigint, vec_id bigint, merit {number}",
+        )
+
+    def _scan(
+        self, to_beat: np.ndarray, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Each query's best matches in one task. Its threshold rises from tile to tile."""
+        starts = range(0, len(to_beat), QUERIES_PER_TILE)
+        number = self.queries.schema.field("vector").type.value_type.to_pandas_dtype()
+        best = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, number))] * len(starts)
+        thresholds = [to_beat[start : start + QUERIES_PER_TILE].copy() for start in starts]
+        summarised = lru_cache(1)(lambda width: Summarised.of(self.queries, width))
+        for batch in batches:
+            width = max(1, *(_widest(side["vector"]) for side in (self.queries, batch)))
+            tiles = Summarised.of(pa.table(batch), width).tiles(CANDIDATES_PER_TILE)
+            for at, asking in enumerate(summarised(width).tiles(QUERIES_PER_TILE)):
+                rests, bar = Counter(), thresholds[at]
+                for tile in tiles:
+                    rows, columns = surviving_pairs(asking, tile, bar, self.by_distance, rests)
+                    merits = _exact_merits(asking, tile, rows, columns, self.by_distance)
+                    good = merits >= bar[rows]
+                    more = (rows[good], tile.ids[columns[good]], merits[good])
+                    best[at] = _keep_best(*map(np.concatenate, zip(best[at], more)), self.k, bar)
+        for start, (rows, ids, merits) in zip(starts, best):
+            askers = self.queries["vec_id"].to_numpy()[start + rows]
+            yield pa.record_batch([askers, ids, merits], ["query_id", "vec_id", "merit"])
+
+
+def _widest(vectors: pa.Array | pa.ChunkedArray) -> int:
+    return pc.max(pc.list_value_length(vectors)).as_py()
 
 
 def _exact_merits(

@@ -7,7 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
+from scanlake.llm import search
 from scanlake.llm.search import Summarised, segment_statistics, surviving_pairs, top_k
+from tests.event_log import moved_rows
 from tests.llm.corpus import plan_of, with_clashing_columns
 from tests.support import rows_of
 
@@ -38,6 +40,16 @@ def test_results_equal_brute_force_with_many_ties(spark, metric, block_values):
     assert "Broadcast" not in plan_of(found) and "Cartesian" not in plan_of(found)
 
 
+def test_a_pilot_changes_nothing_and_candidates_are_shuffled_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "PILOT_BYTES", 0)
+    draw = random.Random(2)
+    rows = [(n, [draw.randint(-3, 3) for _ in range(9)]) for n in range(4000)]
+    with moved_rows(spark, tmp_path) as moved:
+        found = rows_of(top_k(vectors(spark, rows[:9]), vectors(spark, rows), 3, block_values=30))
+    assert found == list(brute_force(rows[:9], rows, 3, "inner_product"))
+    assert moved.shuffled < 1.2 * len(rows)
+
+
 def test_odd_vectors(spark):
     usable = [(1, [0.5, -1.0]), (2, [2.0]), (3, []), (4, [0.0, 0.0, 8.0]), (5, [-1.0, 4.0])]
     unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (None, [9.0])]
