@@ -50,7 +50,7 @@ _ALIGNMENTS = pa.list_(pa.struct(dict.fromkeys(("shift", "start", "end", "equal"
 class OverlapRule:
     """An overlap is ``window - substitutions`` equal words within ``window`` aligned places.
 
-    An item that has fewer words than that must occur whole. One of fewer than ``min_words`` may well
+    An item with fewer words than that must occur whole. One of fewer than ``min_words`` may well
     do so by chance; it is found all the same, but reported apart. Letter case and punctuation never
     count. The masks are checked to hit every possible overlap, so seeding loses none.
     """
@@ -142,7 +142,7 @@ def contamination_report(
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE
 ) -> DataFrame:
-    """The rows that ``contamination_report`` calls clean. With ``min_words=1``, any item removes."""
+    """The rows that ``contamination_report`` calls clean; with ``min_words=1``, of any item."""
     _, overlaps = _search(docs, benchmark, rule)
     keyed, key = with_row_key(docs)
     telling = overlaps.where(F.col("equal_words") >= _fewest_telling_words(rule))
@@ -191,7 +191,8 @@ def _search(
         .groupBy("key", "item", "shift")
         .agg(F.min("start"), F.max("end"), F.sum("equal").cast("int"))
     )
-    return scanned.select("key"), overlaps.toDF("key", "item", "shift", "start", "end", "equal_words")
+    columns = "key", "item", "shift", "start", "end", "equal_words"
+    return scanned.select("key"), overlaps.toDF(*columns)
 
 
 def _stretches(
@@ -219,9 +220,10 @@ def _stretches(
             passed = passed[np.argsort(places[passed])]
             starts = np.arange(0, len(words), size)
             reach = np.column_stack([np.maximum(starts - margin, 0), starts + size + margin])
+            own_seeds = places[passed].searchsorted(reach)
             return [
                 (start, len(words), words[slice(*seen)], np.unique(seeds[passed[first:last]]))
-                for start, seen, (first, last) in zip(starts, reach, places[passed].searchsorted(reach))
+                for start, seen, (first, last) in zip(starts, reach, own_seeds)
                 if first < last
             ]
 
@@ -260,7 +262,7 @@ def _alignments(
 ) -> list[tuple]:
     """Compare two stretches word by word at each shift that a shared seed suggests.
 
-    An equal word counts if it lies in a window with enough others. Words in a margin are left to the
+    An equal word counts if it lies in a window with enough others. Those in a margin are for the
     neighbouring stretch, so that the counts of a long alignment add up.
     """
     words, item_words, margin = np.array(words), np.array(item_words), rule.window - 1

@@ -58,6 +58,7 @@ _END_OF = {name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE) for name i
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBES_OTHERS = re.compile(r"(has|with|no|tag|category)[-_]")
+_SERIAL_NUMBER = re.compile(r"[0-9]{3,}|(?<=[-_])[0-9]+")
 _BEYOND_UNICODE = re.compile(r"&#[0-9]{100,}+;?")
 
 
@@ -176,7 +177,7 @@ class Page:
     def _node_for(self, tag: str, given: dict[str, str], is_clutter: bool) -> int:
         """Long numbers in names differ from page to page. Only containers count by position."""
         names = given.get("class", "").split() or ([] if tag in PROSE else [given.get("id", "")])
-        look = self._open[-1], tag, re.sub(r"[0-9]{3,}|(?<=[-_])[0-9]+", "", " ".join(sorted(names)))
+        look = self._open[-1], tag, _SERIAL_NUMBER.sub("", " ".join(sorted(names)))
         self._siblings[look] += tag in CONTAINERS
         identity = *look, min(self._siblings[look], _POSITIONS), is_clutter
         if identity not in self._known:

@@ -1,6 +1,6 @@
 """Ranking all documents for each of many queries by BM25, exactly and in whole numbers.
 
-Queries go to the documents in blocks of a bounded size, and no text or posting is ever shuffled. For
+Queries go to the documents in blocks of a bounded size, and no text or posting is shuffled. For
 each block, one pass notes the documents' lengths and their counts of the block's terms. These give
 the corpus statistics, and then the impacts that :mod:`scanlake.llm.max_sketch` searches.
 """
@@ -69,12 +69,12 @@ def rank_documents(
 ) -> DataFrame:
     """Each query's ``k`` best documents: ``item_id``, ``rank`` from 1, ``doc_id`` and ``score``.
 
-    A query (``item_id``, ``text``) counts each of its terms once, and rows that share an id, or have
-    none, are one query. Only scores above zero are returned, equal ones by ascending ``doc_id``. The
-    result depends neither on the sketches' ``slots`` nor on the ``block_bytes`` of queries at a time.
+    A query (``item_id``, ``text``) counts each of its terms once, and rows that share an id, or
+    have none, are one query. Only scores above zero are returned, equal ones by ascending id. The
+    result depends neither on the sketches' ``slots`` nor on the queries' ``block_bytes``.
 
     Null and empty texts have no terms: they match nothing and do not count as documents. Long texts
-    are read whole. Each row of ``docs`` is a document, also a repeated one; those without an id count
+    are read whole. Each row of ``docs`` is a document, also a repeated one; those with no id count
     in the statistics but are not ranked. An empty table on either side gives no rows, and further
     columns are ignored.
     """
@@ -92,7 +92,9 @@ def rank_documents(
     return _best(matches, k).select("item_id", "rank", "doc_id", "score")
 
 
-def _search_block(docs: DataFrame, items: list[Row], k: int, scoring: Bm25, slots: int) -> DataFrame:
+def _search_block(
+    docs: DataFrame, items: list[Row], k: int, scoring: Bm25, slots: int
+) -> DataFrame:
     """Some matches of each item, among them its ``k`` best."""
     context, numbers = docs.sparkSession.sparkContext, {}
     queries = [
@@ -111,7 +113,8 @@ def _search_block(docs: DataFrame, items: list[Row], k: int, scoring: Bm25, slot
         best = SketchSearch(*asked, k, slots)
         for batch in batches:
             for start in range(0, len(batch), DOCUMENTS_PER_STEP):
-                best.add(_impacts(batch.slice(start, DOCUMENTS_PER_STEP), scoring, documents, terms))
+                step = batch.slice(start, DOCUMENTS_PER_STEP)
+                best.add(_impacts(step, scoring, documents, terms))
         askers = np.repeat(np.arange(len(item_ids)), list(map(len, best.ids)))
         columns = pa.array(item_ids, pa.int64()).take(askers), best.ids, best.scores
         yield pa.record_batch([columns[0], *map(np.concatenate, columns[1:])], list(_MATCHES))

@@ -1,6 +1,6 @@
 """The main text of web pages, found by comparing the pages of each site.
 
-The trees of a host's pages are merged into its style tree by grouping on a hash of each node's path.
+The trees of a host's pages merge into its style tree by grouping on a hash of each node's path.
 Entropies over the merged pages say how much each node's content and presentation vary; what never
 varies is the site's template. Pages of one layout lose the same branches, so each layout is pruned
 once. Only hashes and counts are grouped, after combining in the tasks: no task sees a whole host.
@@ -99,7 +99,7 @@ def style_tree(trees: DataFrame) -> DataFrame:
     nodes = stage(
         styles.groupBy("node")
         .agg(F.sum(count).alias("pages"), F.sum(count * F.log(count)).alias("sameness"))
-        .withColumn("presentation", F.zeroifnull(1 - F.try_divide("sameness", pages * F.log(pages)))),
+        .withColumn("presentation", 1 - F.try_divide("sameness", pages * F.log(pages))),
         "style_nodes",
     )
     facts = F.arrays_zip(*(f"blocks.{field.name}" for field in _BLOCK if field.name != "text"))
@@ -113,7 +113,7 @@ def style_tree(trees: DataFrame) -> DataFrame:
             F.max("unlinked").alias("unlinked"),
         )
     )
-    # One more page than was seen keeps a site's only page, or its copies, from counting for nothing.
+    # The extra page keeps a site's only article, or its copies, from counting for nothing.
     entropy = F.log(count) / F.log(pages + 1)
     is_fixed = count >= F.greatest(FIXED_SHARE * pages, F.lit(FIXED_PAGES))
     contents = (
@@ -125,7 +125,7 @@ def style_tree(trees: DataFrame) -> DataFrame:
             F.collect_list(F.when(is_fixed, F.col("wording"))).alias("fixed"),
         )
     )
-    # Rounding hides the order in which the sums were taken, so that ties fall the same way each time.
+    # Rounding hides the order in which the sums were taken, so that ties always fall the same way.
     return nodes.join(contents, "node", "left").select(
         "node",
         F.zeroifnull(F.col("total_size") / pages).alias("own_size"),

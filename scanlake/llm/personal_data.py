@@ -185,7 +185,7 @@ FURTHER = (
         "secret",
         matches_of(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}+={0,2}"),
         checksums.looks_random,
-        0.4,
+        0.35,
         _ACCESS,
         _DIGESTS,
     ),

@@ -87,11 +87,11 @@ class QualityClassifier:
         )
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        """The rows, of any documents, whose text reaches the cut. The corpus is not scored again."""
+        """The rows, of any documents, that reach the cut. The corpus is not scored again."""
         if not docs.sameSemantics(self.corpus):
             return docs.where(self.ranker.strength("text") >= self.cut)
         keyed, key = with_row_key(docs)
-        rejected = self.strengths.where(F.col("strength") < self.cut).select(F.col("key").alias(key))
+        rejected = self.strengths.where(F.col("strength") < self.cut).select("key").toDF(key)
         return keyed.join(stage(rejected, "rejected"), key, "left_anti").drop(key)
 
 
@@ -195,7 +195,8 @@ def cut_corpus(
     if reject_share is None:
         reject_share = shares[_safest_cut(bins, good, bad)] if bad.any() else 0.0
     quantile = max(0, np.searchsorted(shares, reject_share, side="right") - 1)
-    return QualityClassifier(ranker, float(shares[quantile]), float(cuts[quantile]), docs, strengths)
+    share, cut = float(shares[quantile]), float(cuts[quantile])
+    return QualityClassifier(ranker, share, cut, docs, strengths)
 
 
 def _safest_cut(bins: np.ndarray, good: np.ndarray, bad: np.ndarray) -> int:

@@ -99,7 +99,7 @@ FROM scored QUALIFY rank <= 5
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, listed: DataFrame) -> DataFrame:
-    """Every page's verdict: that of the longest site rule, else whether its ``url`` is ``listed``."""
+    """Every page's verdict: that of the longest site rule, else whether its URL is ``listed``."""
     return judge_urls(table(spark, data_dir, "pages"), listed, SITE_RULES).drop("canonical_url")
 
 

@@ -56,7 +56,7 @@ def group_variants(words: DataFrame, ratio: float = 10) -> DataFrame:
     order among equals, provided that it is at least ``ratio`` times as common; else null. Following
     the forms to their end leads to the ``root``.
 
-    Rows with a null word, or without a positive ``n``, are ignored, and a repeated word's counts are
+    Rows with a null word or no positive ``n`` are ignored, and the counts of a repeated word are
     added up. The empty word and very long ones are words like any other. No rows give no rows, and
     further columns are ignored. Pairs are counted inside the tasks, and never leave them.
     """
@@ -121,7 +121,7 @@ def _halved(rows: DataFrame) -> DataFrame:
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search many whole shards of one length at a time. A batch's last shard may go on in the next."""
+    """Search many whole shards of one length at a time. A shard may go on in the next batch."""
     held = None
     for batch in batches:
         rows = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])

@@ -78,7 +78,7 @@ def test_items_of_any_length_are_found_and_the_shortest_reported_apart(spark):
 
 def plain_alignments(doc, item):
     for shift in range(-len(item), len(doc)):
-        equal = [at for at, word in enumerate(item, shift) if 0 <= at < len(doc) and doc[at] == word]
+        equal = [at for at, w in enumerate(item, shift) if 0 <= at < len(doc) and doc[at] == w]
         windows = ([at for at in equal if first <= at < first + 13] for first in equal)
         if counted := {at for window in windows if len(window) >= 11 for at in window}:
             yield min(counted), max(counted) + 1, len(counted)

@@ -25,8 +25,9 @@ def plain_ranking(docs, items, k):
 
     def score(terms, asked):
         m = 10 + 90 * terms.total() * size // total
-        weights = {at: math.floor(1000 * math.log((size + 1) / (holding[at] + 0.5))) for at in asked}
-        return sum(w * (10**9 * terms[at] // (1000 * terms[at] + 8 * m)) for at, w in weights.items())
+        weights = (math.floor(1000 * math.log((size + 1) / (holding[at] + 0.5))) for at in asked)
+        impacts = (10**9 * terms[at] // (1000 * terms[at] + 8 * m) for at in asked)
+        return math.sumprod(weights, impacts)
 
     ranking = []
     for item_id, text in items:
@@ -41,7 +42,8 @@ def test_rankings_equal_brute_force_for_any_sketch_and_block(spark, slots, block
     random, pool = Random(2), [*words(1, 150), "Ünï", "ünï", "A1", "a1", "日本"]
 
     def text(most):
-        drawn = random.choices(pool, [1 / n for n in range(len(pool), 0, -1)], k=random.randint(1, most))
+        shares = [1 / n for n in range(len(pool), 0, -1)]
+        drawn = random.choices(pool, shares, k=random.randint(1, most))
         return "".join(word + random.choice(" _,\n~") for word in drawn)
 
     docs = list(enumerate([text(60) for _ in range(250)] + [text(9)] * 40))
@@ -57,16 +59,19 @@ def test_rankings_equal_brute_force_for_any_sketch_and_block(spark, slots, block
 def test_bounds_spare_most_documents_an_exact_score():
     random = np.random.default_rng(1)
     impacts = random.integers(1, 10**6, (3000, 2000)) * (random.random((3000, 2000)) < 0.02)
-    weights, queries = random.integers(0, 9000, 2000), list(random.permutation(2000).reshape(-1, 20))
+    weights = random.integers(0, 9000, 2000)
+    queries = list(random.permutation(2000).reshape(-1, 20))
     search = SketchSearch(queries, weights, k=10, slots=512)
     search.add(Impacts(np.arange(3000), *np.nonzero(impacts), impacts[impacts > 0]))
     for terms, ids in zip(queries, search.ids):
-        assert list(ids) == list(np.argsort(-(impacts[:, terms] @ weights[terms]), stable=True)[:10])
+        scores = impacts[:, terms] @ weights[terms]
+        assert list(ids) == list(np.argsort(-scores, stable=True)[:10])
     assert search.rescored < 0.1 * len(impacts) * len(queries)
 
 
 def test_odd_rows(spark):
-    items = [(1, prose(9004, 5)), (None, f"{prose(9007, 5)} 𝔘 {prose(9003, 3)}"), (3, None), (4, "")]
+    items = [(1, prose(9004, 5)), (None, f"{prose(9007, 5)} 𝔘 {prose(9003, 3)}")]
+    items += [(3, None), (4, "")]
     halves = [(5, prose(9005, 3)), (5, prose(9006, 3)), items[0]]
     docs, asked = documents(spark, odd_rows()), benchmark(spark, items + halves)
     found = rows_of(rank_documents(with_clashing_columns(docs), with_clashing_columns(asked)))

@@ -16,7 +16,7 @@ TEMPLATE = prose(1, 300)
 SITES = {
     "long-template": "<div class=a>{template}</div><div class=b><h1>{title}</h1>{body}</div>",
     "unnamed": "<div><h1>Site</h1>{links}</div><div><h2>{title}</h2>{body}</div><div>{ad}</div>",
-    "tables": "<table><tr><td>{links}<td><h1>{title}</h1>{body}<tr><td>{template}, page {n}</table>",
+    "tables": "<table><tr><td>{links}<td><h1>{title}</h1>{body}<tr><td>{template} {n}</table>",
     "inset": "<div><h1>{title}</h1><div class=x>{template}</div>{body}<p>Read us daily.</div>",
     "split": "<div class=t><h1>{title}</h1></div><div class=u>{body}</div><div class=v>{ad}</div>",
     "talk": "<div class=p><h1>{title}</h1>{body}</div><div class=q><p>{talk}</p></div>",
@@ -68,7 +68,7 @@ def test_copies_of_an_article_do_not_make_it_a_template(spark):
 
 def test_importances_are_the_entropies_of_styles_and_wordings(spark, monkeypatch):
     trees, style_tree = [], main_text.style_tree
-    monkeypatch.setattr(main_text, "style_tree", lambda rows: trees.append(rows) or style_tree(rows))
+    monkeypatch.setattr(main_text, "style_tree", lambda at: trees.append(at) or style_tree(at))
     markup = ["<p>same", "<p>same<p>same", "<p>same<p>unlike", "<pre>only</pre>"]
     extract_main_text(pages(spark, [(1, "http://a.test", html) for html in markup]))
     styles = -sum(share * math.log(share, 4) for share in (3 / 4, 1 / 4))

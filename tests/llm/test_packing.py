@@ -157,7 +157,10 @@ def fewest_sequences(lengths, capacity, filled=()):
 def test_small_plans_are_nearly_always_optimal():
     draw = random.Random(4)
     cases = ([draw.randint(8, 60) for _ in range(draw.randint(1, 9))] for _ in range(200))
-    excess = [sequences_in(tightest_plan(Counter(at), 100)) - fewest_sequences(at, 100) for at in cases]
+    excess = [
+        sequences_in(tightest_plan(Counter(lengths), 100)) - fewest_sequences(lengths, 100)
+        for lengths in cases
+    ]
     assert set(excess) <= {0, 1} and sum(excess) <= 4
 
 

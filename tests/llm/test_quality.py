@@ -92,14 +92,15 @@ def test_strengths_and_cut_equal_a_plain_fit_by_gradient_descent(spark):
 
 
 def test_the_statistics_of_a_text():
-    shares = [7 / 10, 1 / 7, 1 / 10, 1 / 10, 0, 1 / 10, math.log(2), 4 / 5, 1 / 5, 1 / 5, 0, 0, 1 / 2]
+    shares = [0.7, 1 / 7, 0.1, 0.1, 0, 0.1, math.log(2), 0.8, 0.2, 0.2, 0, 0, 0.5]
     expected = [math.log(5), *shares, math.log(2.5)]
     assert measure(character_classes(), "Go to to\n#1 a.") == pytest.approx(expected)
 
 
 def test_the_corpus_is_filtered_without_being_scored_again(spark):
     docs = documents(spark, corpus()[:50])
-    classifier = fit_classifier(docs, frame(spark, LABELS, [(n, int(n % 5 > 0)) for n in range(50)]))
+    labels = frame(spark, LABELS, [(n, int(n % 5 > 0)) for n in range(50)])
+    classifier = fit_classifier(docs, labels)
     stored, scored = classifier.keep(docs), classifier.keep(docs.where("doc_id >= 0"))
     assert "ArrowEval" not in plan_of(stored) and "ArrowEval" in plan_of(scored)
     assert rows_of(stored) == rows_of(scored) == [row for row in corpus()[:50] if row[0] % 5]

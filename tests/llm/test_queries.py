@@ -85,7 +85,13 @@ def test_nearest_vectors(spark, folder, tmp_path):
 
 def test_url_verdicts_with_a_large_list_in_other_spellings(spark, folder, tmp_path):
     urls = {n: urlsplit(url) for n, url in column(folder, "pages", "url").items()}
-    places = {n: url.hostname.removeprefix("www.") + url.path.rstrip("/") for n, url in urls.items()}
+    places = {
+        n: (
+            url.hostname.removeprefix("www.") + url.path.rstrip("/"),
+            "&".join(pair for pair in reversed(url.query.split("&")) if "utm_" not in pair),
+        )
+        for n, url in urls.items()
+    }
     banned = {places[n] for n in urls if n % 3 == 0}
 
     def judged(n, url):
@@ -99,7 +105,7 @@ def test_url_verdicts_with_a_large_list_in_other_spellings(spark, folder, tmp_pa
         return n, url.hostname, url.path, *decided, places[n] in banned
 
     # The list is made up for the test.
-    respelt = [f"HTTPS://WWW.{place}//?utm_medium=mail#end" for place in banned]
+    respelt = [f"HTTPS://WWW.{place}//?utm_medium=mail&{query}#end" for place, query in banned]
     others = spark.range(300_000).selectExpr("concat('http://example.org/en/', id) AS url")
     listed = others.union(frame(spark, {"url": "string"}, zip(respelt)))
     expected = [judged(n, url) for n, url in urls.items()]
@@ -131,7 +137,7 @@ def test_personal_data_spans(spark, folder, texts):
             for kind, _, _ in plain_spans(number[0])
             if not any(start <= number.start() and number.end() <= end for _, start, end in spans)
         ]
-        keys = [("secret", *key.span(1)) for key in re.finditer('(?i)token = "([0-9a-f]{40})', text)]
+        keys = [("secret", *at.span(1)) for at in re.finditer('(?i)token = "([0-9a-f]{40})', text)]
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS)
         digest = hashlib.sha256(listing(spans).encode()).hexdigest()
         return *counts, digest, listing(spans + crowded + keys)

@@ -92,7 +92,7 @@ def test_no_link_is_lost_however_the_search_is_cut(spark, segments, block):
 def test_the_text_is_shuffled_only_once(spark):
     with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(drop_near_duplicates(documents(spark, [(1, "a"), (2, "b")])))
-    assert plan.count("Exchange") == 3 and "hashpartitioning(cast" not in plan
+    assert plan.count("Exchange") == 2 and "hashpartitioning(cast" not in plan
 
 
 def test_missing_every_ball_takes_more_than_the_distance():

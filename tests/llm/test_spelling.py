@@ -72,7 +72,8 @@ def test_forms_lead_to_a_root_and_ties_go_to_the_first_word(spark):
 
 def test_odd_words(spark):
     long = "xy" * 150_000
-    rows = [(None, 5), ("b", None), ("c", 0), ("", 1), ("a", 5), ("a", 5), (long, 10), (long[1:], 1)]
+    rows = [(None, 5), ("b", None), ("c", 0), ("", 1), ("a", 5), ("a", 5)]
+    rows += [(long, 10), (long[1:], 1)]
     assert rows_of(group_variants(with_clashing_columns(counts(spark, rows)))) == [
         ("", "a", "a", 1, 1, 10),
         ("a", None, "a", 10, 1, None),
@@ -85,7 +86,8 @@ def test_odd_words(spark):
 
 
 def test_the_vocabulary_counts_whole_runs_of_letters(spark):
-    rows = [*odd_rows(), (1, "ÉCLAIRCISSEMENT-Éclaircissement2éclaircissement"), (1, "uncopyrightable")]
+    rows = [(1, "ÉCLAIRCISSEMENT-Éclaircissement2éclaircissement"), (1, "uncopyrightable")]
+    rows += odd_rows()
     occurrences = word_occurrences(with_clashing_columns(documents(spark, rows)))
     assert rows_of(vocabulary(occurrences, min_length=9)) == [("Éclaircissement", 2)]
     assert vocabulary(word_occurrences(documents(spark, []))).collect() == []
