@@ -98,7 +98,7 @@ class Location:
         stream = store.open(self._path)
         try:
             if not path.endswith(".csv"):
-                factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+                factory = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
                 if codec := factory(self._fs.getConf()).getCodec(self._path):
                     stream = codec.createInputStream(stream)
             yield lambda size: bytes(stream.readNBytes(size))

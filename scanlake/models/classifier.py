@@ -40,7 +40,7 @@ class TokenClassifier:
     ) -> TokenClassifier | None:
         """Learn from the labelled rows that are not ``held_out``, and save the model at ``path``.
 
-        Every token counts, hashed to one of ``slots`` features. More slots mean fewer collisions and
+        Every token counts, hashed to one of ``slots`` features. More mean fewer collisions and
         a larger model; several for each distinct token are enough.
 
         Returns the model as it was saved, or None if there is nothing to learn from.

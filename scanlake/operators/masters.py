@@ -20,7 +20,7 @@ KEY_TEXT = "_key_text"
 
 
 def key_text(key: str) -> Column:
-    """A key as text, empty if it is missing. Unlike a null-safe join, one on this can use buckets."""
+    """A key as text, empty if it is missing. A null-safe join could not use buckets."""
     return as_text(key).alias(KEY_TEXT)
 
 

@@ -34,7 +34,7 @@ def cut_files(numbered: DataFrame, row_limit: int, skip: int = 0) -> DataFrame:
 
 
 def lies_in_split(row_limit: int, skip: int = 0) -> Column:
-    """Whether a ``piece`` of a file of so many ``records`` lies in ``first_whole`` to ``last_whole``."""
+    """Whether all records of a ``piece`` are among ``first_whole`` to ``last_whole``."""
     last = F.col("piece") * row_limit + skip
     first = last - row_limit + 1
     return (first >= F.col("first_whole")) & (F.least(last, "records") <= F.col("last_whole"))

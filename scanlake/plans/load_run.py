@@ -199,7 +199,7 @@ class LoadRun:
     def delivered_rows(
         self, layout: Layout, loads: Collection[Load], rundate: str, runid: Column
     ) -> DataFrame:
-        """The rows of some loads, with ``loadid``, and ``rundate`` and ``runid`` from their turn."""
+        """The rows of some loads with ``loadid``, and a ``rundate`` and ``runid`` of their turn."""
         own = [load for load in loads if load.layout == layout.name]
         names = [load.filename for load in own] or [""]
         reports = self._reports[layout]

@@ -80,7 +80,8 @@ def dedupe_archive(warehouse: Warehouse, layout: Layout = QID) -> DataFrame:
     copies = archive.read_parts().groupBy(*archive.columns)
     # The counts go into the same files, as a column that other readers of the archive ignore.
     with_counts = LoadTable(warehouse.spark, archive.path, {**archive.columns, "copies": "bigint"})
-    counted = with_counts.replace(copies.agg(F.count("*").alias("copies"), F.max(RUNID).alias(RUNID)))
+    distinct = copies.agg(F.count("*").alias("copies"), F.max(RUNID).alias(RUNID))
+    counted = with_counts.replace(distinct)
     return counted.groupBy("loadid").agg(
         F.sum("copies").alias("rows_before"),
         F.count("*").alias("rows_after"),

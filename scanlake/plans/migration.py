@@ -37,7 +37,11 @@ def migrate_snapshots(
     scans = _scans(rows, warehouse, layout)
     due = scans.where("decision IS NULL").select("filename", "scandate", "tablename")
     manifest = due.drop("tablename").withColumns(
-        {"layout": F.lit(layout.name), "rundate": timestamp_literal(run_time), "reload": F.lit(False)}
+        {
+            "layout": F.lit(layout.name),
+            "rundate": timestamp_literal(run_time),
+            "reload": F.lit(False),
+        }
     )
     keys = [master.key for master in layout.masters]
     reports = join_per_key(rows, due, ["scandate", "tablename"], keys)
@@ -57,7 +61,7 @@ def migrate_snapshots(
 
 def _scans(rows: DataFrame, warehouse: Warehouse, layout: Layout) -> DataFrame:
     """Per date: the table to take it from, its name as a load, and any ``decision`` against it."""
-    counts = (F.count_if(F.col("tablename") == name).alias(name) for name in ("current", "previous"))
+    counts = (F.count_if(F.col("tablename") == at).alias(at) for at in ("current", "previous"))
     dates = stage(rows.groupBy("scandate").agg(*counts), "snapshot_dates")
     completed = ledger.completed_scans(warehouse.ledger.read()).join(dates, "scandate", "left_semi")
     held = warehouse.archive(layout).loadids(ledger.loadids_of(completed))

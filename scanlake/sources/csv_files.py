@@ -33,7 +33,8 @@ _RESTORED = "_RESTORED"
 _VOLUME_SUFFIX = r"\.vol(-?[0-9]+)$"
 # What writers leave beside their output: markers, checksums and unfinished files.
 _BOOKKEEPING = re.compile(
-    rf"/(_SUCCESS|{_RESTORED}|\.[^/]*\.crc|_draft-\w+|_temporary|[^/]*\._COPYING_)(/|$)"
+    rf"/(_SUCCESS|{_RESTORED}|_spark_metadata|\.DS_Store|\.[^/]*\.crc"
+    r"|_draft-\w+|_temporary|[^/]*\._COPYING_)(/|$)"
 )
 
 

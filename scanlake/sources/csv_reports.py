@@ -53,7 +53,7 @@ class ReportFiles:
         return report(refused, "Refused file", path)
 
     def date_formats(self, layout: Layout) -> DataFrame:
-        """Per file and date column: the ``pattern`` that its cells vote for, and if ``ambiguous``."""
+        """Per file and date column: the ``pattern`` that wins the vote, and if ``ambiguous``."""
         patterns = text_array(spellings[0] for spellings in date_formats.candidates(layout))
         formats = date_formats.infer_formats(self.cells(layout), layout)
         return formats.withColumn("pattern", F.get(patterns, "dateformat"))

@@ -111,7 +111,7 @@ class LoadTable(FolderTable):
         if where is not None and stored - dropped:
             touched = parts_in(self.read_parts(stored - dropped).where(where))
         intact = stored - dropped - touched
-        folders = [folder for folder in filter(is_own, version.folders) if Part.of(folder) in intact]
+        folders = [name for name in filter(is_own, version.folders) if Part.of(name) in intact]
         if touched or not all(map(is_own, version.folders)):
             rows = self.read_parts(without=intact | dropped)
             folders += self._write_parts(rows if where is None else rows.where(_is_not_true(where)))

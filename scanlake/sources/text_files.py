@@ -75,7 +75,8 @@ def write_files(
         disk, root = FileSystem.from_uri(target.uri)
         file_system = SubTreeFileSystem(root, disk)
     columns = path.alias("path"), "position", "line"
-    named = lines.repartition(*file_key).sortWithinPartitions(*file_key, "position").select(*columns)
+    by_file = lines.repartition(*file_key).sortWithinPartitions(*file_key, "position")
+    named = by_file.select(*columns)
     if in_place is not None:
         named = named.union(in_place.select(*columns))
     if file_system is None:

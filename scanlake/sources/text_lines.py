@@ -55,7 +55,7 @@ _DAMAGE = (OSError, EOFError, ValueError, RuntimeError, zlib.error, lzma.LZMAErr
 
 
 class Lines(NamedTuple):
-    """``rows`` has each ``line`` and its ``line_end``, by ``source`` and the ``start`` of its split.
+    """``rows`` has each ``line`` and its ``line_end``, by ``source`` and its split's ``start``.
 
     ``damaged`` has the ``source`` and the ``damage`` of the packed files that gave no lines.
     """
@@ -163,7 +163,8 @@ def _unpack(batches: Iterator[pa.RecordBatch], delimiter: str) -> Iterator[pa.Re
     """Each file's lines, or one row with its damage. It is checked to its end before either."""
 
     def rows(source: str, lines: list, end: str | None, damage: str | None) -> pa.RecordBatch:
-        first, *last = (pa.repeat(pa.scalar(x, "string"), len(lines)) for x in (source, end, damage))
+        values = source, end, damage
+        first, *last = (pa.repeat(pa.scalar(value, "string"), len(lines)) for value in values)
         return pa.record_batch([first, pa.array(lines, pa.binary()), *last], list(_UNPACKED))
 
     for batch in batches:

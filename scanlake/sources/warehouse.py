@@ -19,7 +19,7 @@ from scanlake.sources.master_tables import MasterTable
 from scanlake.sources.tables import Table
 
 ADOPTED = "adopted"
-"""How the ``runid`` begins that a snapshot of unknown origin gets when it leaves the current table."""
+"""How the ``runid`` begins that a snapshot of unknown origin gets when it is rotated."""
 
 
 class Warehouse:
@@ -83,7 +83,8 @@ class Warehouse:
     def read_previous(self, layout: Layout) -> DataFrame:
         """The previous snapshot rows, less those that a stopped rotation left current as well."""
         previous, adopted = self.previous_snapshots(layout), self.adoption_run(layout)
-        still_current = {part for part in self.current_snapshot(layout).stored_parts() if part.runid}
+        current = self.current_snapshot(layout)
+        still_current = {part for part in current.stored_parts() if part.runid}
         still_current |= {part for part in previous.stored_parts() if part.runid == adopted}
         return previous.read_parts(without=still_current).drop(RUNID)
 

@@ -47,7 +47,8 @@ def test_only_pieces_that_straddle_splits_are_shuffled(spark, tmp_path, settings
 def test_pulling_findings_shuffles_the_matches_and_not_the_archive(spark, tmp_path):
     rows = spark.range(300_000).selectExpr("string(id div 3) AS ip", "id % 30000 AS qid", "id")
     findings = stage(rows, "findings")
-    hosts, vulns = spark.range(0, 100_000, 997).selectExpr("string(id)"), spark.range(0, 30_000, 2991)
+    hosts = spark.range(0, 100_000, 997).selectExpr("string(id)")
+    vulns = spark.range(0, 30_000, 2991)
     with moved_rows(spark, tmp_path) as moved, defaults(spark, NO_BROADCASTS):
         found = rows_of(lookups.findings_for(findings, hosts, vulns), "id", "by_host", "by_vuln")
     flags = ((n, n // 3 % 997 == 0, n % 30_000 % 2991 == 0) for n in range(300_000))
@@ -57,7 +58,7 @@ def test_pulling_findings_shuffles_the_matches_and_not_the_archive(spark, tmp_pa
 
 def test_a_few_addresses_read_a_small_share_of_a_published_lookup(spark, tmp_path):
     columns = lookups.HOSTS.columns
-    table = KeyedTable(spark, str(tmp_path / "hosts"), columns, ["ip_addr"], row_group_bytes=1 << 16)
+    table = KeyedTable(spark, str(tmp_path / "hosts"), columns, ["ip_addr"], row_group_bytes=2**16)
     even = spark.range(0, 400_000, 2).selectExpr("string(id) ip_addr", "md5(string(id)) hostname")
     with defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         table.upsert(even)
@@ -66,7 +67,8 @@ def test_a_few_addresses_read_a_small_share_of_a_published_lookup(spark, tmp_pat
 
     def rows_read(addresses, found):
         with moved_rows(spark, tmp_path) as moved, defaults(spark, NO_BROADCASTS):
-            assert sum(row.found for row in lookups.look_up_hosts(hosts, addresses).collect()) == found
+            answers = lookups.look_up_hosts(hosts, addresses).collect()
+        assert sum(answer.found for answer in answers) == found
         return moved.read
 
     assert 0 < rows_read("123456", found=1) < 3000

@@ -46,11 +46,12 @@ def test_packing_line_ends_and_names_change_no_cell(spark, tmp_path):
     random, pieces = Random(1), ["a", "é", ",", '"', "x\ny", "x\ry", "long " * 9]
     records = [["a header\nof two lines", "b"]]
     records += [["".join(random.choices(pieces, k=3)) for _ in "ab"] for _ in range(60)]
-    packers = {"": bytes, ".zip": zipped, ".ZIP": zipped, ".gz": gzip.compress, ".bz2": bz2.compress}
+    packers = {"": bytes, ".zip": zipped, ".ZIP": zipped}
+    packers |= {".gz": gzip.compress, ".bz2": bz2.compress}
     delivered = {
-        f"{prefix}Scan [{len(end)}{ord(end[0])}] 5%+ü{':' * len(end[1:])}.csv{ending}": pack(written(records, end))
+        f"{prefix}Scan [{style}] 5%+ü.csv{ending}": pack(written(records, end))
         for prefix in ("", "_", ".")
-        for end in ("\n", "\r\n", "\r")
+        for style, end in {"LF": "\n", "CR:LF": "\r\n", "CR": "\r"}.items()
         for ending, pack in packers.items()
     }
     for name, content in delivered.items():

@@ -129,7 +129,7 @@ def test_stored_snapshots_keep_their_ids(spark, warehouse, reports):
 def test_a_migration_survives_a_stop_and_loads_nothing_twice(spark, warehouse, reports, tmp_path):
     loading.load_reports(warehouse, manifest(spark, "a.csv"), {QID: reports})
     store = Warehouse(spark, str(tmp_path / "store"))
-    history = [(JANUARY, 1, "j"), (FEBRUARY, 2, "f"), (FEBRUARY, 2, "f"), (MARCH, 3, "old"), (None,)]
+    history = [(JANUARY, 1, "j"), *[(FEBRUARY, 2, "f")] * 2, (MARCH, 3, "old"), (None,)]
     store.previous_snapshots(QID).replace(stored(spark, *history))
     store.current_snapshot(QID).replace(stored(spark, (MARCH, 4, "f"), (MARCH, 4, "m")))
     files = set((tmp_path / "store").rglob("*"))

@@ -86,7 +86,7 @@ def test_sql_parameters_stay_values(spark, warehouse):
     [
         ("SELECT 'ledger' AS qid_archive -- FROM quarantine", set()),
         ("WITH l AS (FROM `Ledger`) SELECT count(*) FROM l", {"ledger"}),
-        ("SELECT (SELECT count(*) FROM qid_assets) WHERE NOT EXISTS (FROM r7_raw)", {"assets", "raw"}),
+        ("SELECT (SELECT max(ip) FROM qid_assets), EXISTS (FROM r7_raw)", {"assets", "raw"}),
         ("SELECT count(*) FROM qid_previous", {"previous", "current"}),
         ("DESCRIBE host_names ip_addr", {"host_names"}),
     ],
