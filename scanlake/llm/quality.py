@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.text import ColumnOrName
 from scanlake.llm.text_statistics import NAMES, character_classes, measure, text_statistics
-from scanlake.llm.texts import per_text, row_key, small_batches, stage_texts, with_row_key
-from scanlake.scratch import stage
+from scanlake.llm.texts import per_text, small_batches, stage_texts
 
 # Quantiles of a statistic between which its effect on strength is linear. Junk is in the tails.
 KNOTS = (0.0, 0.02, 0.05, 0.15, 0.5, 0.85, 0.95, 0.98, 1.0)
@@ -68,7 +67,7 @@ class Ranker:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A ranker with its cut on a ``corpus``, whose rows' ``strengths`` are stored by ``key``."""
+    """A ranker with its cut on a ``corpus``, whose rows' ``strengths`` are stored."""
 
     ranker: Ranker
     reject_share: float
@@ -82,17 +81,18 @@ class QualityClassifier:
         The score rises with strength from 0 to 1, and is ``pass_score`` at the cut.
         """
         odds = math.log(pass_score / (1 - pass_score)) + F.col("strength") - self.cut
-        return self.strengths.select("key.doc_id", "strength").withColumns(
+        return self.strengths.drop("row").withColumns(
             {"score": 1 / (1 + F.exp(-odds)), "accepted": F.col("strength") >= self.cut}
         )
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        """The rows, of any documents, that reach the cut. The corpus is not scored again."""
-        if not docs.sameSemantics(self.corpus):
-            return docs.where(self.ranker.strength("text") >= self.cut)
-        keyed, key = with_row_key(docs)
-        rejected = self.strengths.where(F.col("strength") < self.cut).select("key").toDF(key)
-        return keyed.join(stage(rejected, "rejected"), key, "left_anti").drop(key)
+        """The rows, of any documents, that reach the cut. Nothing is shuffled.
+
+        If they are the corpus and its rows were stored, they are not scored again.
+        """
+        if "row" in self.strengths.columns and docs.sameSemantics(self.corpus):
+            return self.strengths.where(F.col("strength") >= self.cut).select("row.*")
+        return docs.where(self.ranker.strength("text") >= self.cut)
 
 
 def fit_classifier(
@@ -100,11 +100,13 @@ def fit_classifier(
     labels: DataFrame,
     reject_share: float | None = None,
     max_examples: int = 10_000,
+    store_rows: bool = False,
 ) -> QualityClassifier:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) and cut the corpus ``docs``.
 
     The ranker sees at most ``max_examples`` documents of each label. The quantile covers all of
-    ``docs``; by default it is the one that contradicts the fewest of all labels.
+    ``docs``; by default it is the one that contradicts the fewest of all labels. If the corpus is
+    to be filtered afterwards, ``store_rows`` saves scoring it twice.
 
     Null labels, labels of unknown documents and ids labelled both ways are ignored. Without
     documents of both labels nothing can be learned, and nothing is rejected. A null text is
@@ -118,7 +120,7 @@ def fit_classifier(
         .drop("highest")
     )
     ranker = fit_ranker(docs, pairs_from_labels(known, max_examples), RIVALS * max_examples)
-    return cut_corpus(docs, ranker, reject_share, known)
+    return cut_corpus(docs, ranker, reject_share, known, store_rows)
 
 
 def pairs_from_labels(
@@ -167,16 +169,21 @@ def fit_ranker(
 
 
 def cut_corpus(
-    docs: DataFrame, ranker: Ranker, reject_share: float | None, labels: DataFrame | None = None
+    docs: DataFrame,
+    ranker: Ranker,
+    reject_share: float | None,
+    labels: DataFrame | None = None,
+    store_rows: bool = False,
 ) -> QualityClassifier:
     """Rank all of ``docs`` and reject the weakest ``reject_share`` of them; ties stay together.
 
     Without a share, the one that best fits ``labels`` (one row per id) is taken. Strength is
     bounded, so its histogram over the whole corpus is small enough to collect.
     """
-    scored = docs.select(row_key().alias("key"), ranker.strength("text").alias("strength"))
+    whole = [F.struct("*").alias("row")] if store_rows else []
+    scored = docs.select("doc_id", ranker.strength("text").alias("strength"), *whole)
     strengths = stage_texts(scored, "strengths")
-    binned = strengths.select("key.doc_id", F.floor(F.col("strength") * BINS_PER_UNIT).alias("bin"))
+    binned = strengths.select("doc_id", F.floor(F.col("strength") * BINS_PER_UNIT).alias("bin"))
     if labels is None:
         binned = binned.withColumn("quality", F.lit(None).cast("int"))
     else:

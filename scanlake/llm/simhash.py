@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.text import ColumnOrName
+from scanlake.llm.bloom import BlockedBloomFilter
 from scanlake.llm.hamming import hamming_groups
-from scanlake.llm.texts import per_text, row_key, stage_texts, with_row_key
+from scanlake.llm.texts import per_text, row_key, stage_texts
 from scanlake.operators.frames import salted_join
 from scanlake.scratch import stage
 
@@ -51,19 +52,22 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Keep exactly one row of each component: that of the smallest id, null ids coming last."""
+    """Keep exactly one row of each component: that of the smallest id, null ids coming last.
+
+    A Bloom filter of bounded size knows the rows that go or are repeated. The texts that it clears
+    are kept where they are read, and only the others are shuffled.
+    """
     precedence = F.struct(F.isnull("key.doc_id"), "key")
-    keyed, key = with_row_key(docs)
     members = _members(docs, shingle_words, max_distance)
     staying = members.groupBy("group").agg(F.min(precedence)["key"].alias("key"))
     fates = members.groupBy("key").count().join(staying, "key", "left")
-    special = fates.where("group IS NULL OR count > 1").withColumnRenamed("key", key)
-    special = stage(special, "leaving_or_repeated")
-    # Only the rows that stay and are repeated whole have to meet, to become one.
-    kept, repeated = keyed.join(special, key, "left_anti"), special.where("group IS NOT NULL")
-    if not repeated.isEmpty():
-        kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
-    return kept.drop(key)
+    affected = stage(fates.where("group IS NULL OR count > 1"), "leaving_or_repeated")
+    key = row_key().cast(affected.schema["key"].dataType).alias("key")
+    rows = docs.select(key, F.struct("*").alias("row"))
+    probed = BlockedBloomFilter.of(affected, "key").probe(rows, "key", "in_doubt")
+    doubted = probed.where("in_doubt").dropDuplicates(["key"])
+    spared = doubted.join(affected.where("group IS NULL"), "key", "left_anti")
+    return probed.where("NOT in_doubt").unionByName(spared).select("row.*")
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

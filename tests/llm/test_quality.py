@@ -26,7 +26,7 @@ def test_unlabelled_junk_is_rejected_despite_wrong_and_odd_labels(spark):
     labels = [(n, int((n % 5 != 0) != (n % 37 == 1))) for n in range(200)]
     labels += [(None, 1), (300, None), (301, 0), (301, 1), (7, 1), (10**6, 0)]
     docs = with_clashing_columns(documents(spark, corpus() + odd_rows()))
-    classifier = fit_classifier(docs, frame(spark, LABELS, labels))
+    classifier = fit_classifier(docs, frame(spark, LABELS, labels), store_rows=True)
 
     scores = classifier.corpus_scores(pass_score=0.3).collect()
     assert len(scores) == docs.count()
@@ -100,7 +100,7 @@ def test_the_statistics_of_a_text():
 def test_the_corpus_is_filtered_without_being_scored_again(spark):
     docs = documents(spark, corpus()[:50])
     labels = frame(spark, LABELS, [(n, int(n % 5 > 0)) for n in range(50)])
-    classifier = fit_classifier(docs, labels)
+    classifier = fit_classifier(docs, labels, store_rows=True)
     stored, scored = classifier.keep(docs), classifier.keep(docs.where("doc_id >= 0"))
     assert "ArrowEval" not in plan_of(stored) and "ArrowEval" in plan_of(scored)
     assert rows_of(stored) == rows_of(scored) == [row for row in corpus()[:50] if row[0] % 5]

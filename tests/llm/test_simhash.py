@@ -9,7 +9,8 @@ import xxhash
 from scanlake.llm.hamming import cut_segments, hamming_groups
 from scanlake.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from scanlake.session import defaults
-from tests.llm.corpus import documents, odd_rows, plan_of, prose, with_clashing_columns
+from tests.event_log import moved_rows
+from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import frame, in_order, rows_of
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -89,10 +90,14 @@ def test_no_link_is_lost_however_the_search_is_cut(spark, segments, block):
     assert set(map(frozenset, found.values())) == expected
 
 
-def test_the_text_is_shuffled_only_once(spark):
+def test_only_texts_that_may_go_are_shuffled_and_only_once(spark, tmp_path):
+    rows = [(n, prose(n % 180, 20)) for n in range(200)]
     with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(drop_near_duplicates(documents(spark, [(1, "a"), (2, "b")])))
-    assert plan.count("Exchange") == 2 and "hashpartitioning(cast" not in plan
+        kept = drop_near_duplicates(documents(spark, rows))
+        with moved_rows(spark, tmp_path) as moved:
+            assert rows_of(kept) == rows[:180]
+    # The twenty copies meet their twenty keys.
+    assert 40 <= moved.shuffled < 45
 
 
 def test_missing_every_ball_takes_more_than_the_distance():
