@@ -20,7 +20,7 @@ from scanlake.session import build_session
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the classifier rejects, fitted on the folder's documents and labels."""
     corpus, labels = queries.documents(spark, sf_dir), queries.table(spark, sf_dir, "labels")
-    return quality.fit_classifier(corpus, labels).keep(docs)
+    return quality.fit_classifier(corpus, labels, store_rows=True).keep(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
