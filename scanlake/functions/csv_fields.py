@@ -22,15 +22,16 @@ def _delimiter_pattern(delimiter: str) -> str:
     return delimiter if delimiter.isalnum() else "\\" + delimiter
 
 
-def _occurrences(text: Column, pattern: str) -> Column:
-    """Splitting at one character takes a fast path that ``regexp_count`` lacks."""
-    return F.size(F.split(text, pattern)) - 1
+def _occurrences(text: Column, character: str) -> Column:
+    """Counted by the bytes that go with the character, so the text is neither decoded nor cut."""
+    removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+    size = len(character.encode())
+    return removed if size == 1 else (removed / size).cast("int")
 
 
 def has_unpaired_quote(line: ColumnOrName) -> Column:
     """Whether a line has an odd number of quotes."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return quotes % 2 == 1
+    return _occurrences(as_column(line), '"') % 2 == 1
 
 
 def ends_in_quotes(
@@ -49,8 +50,11 @@ def count_fields(record: ColumnOrName, delimiter: str = ",") -> Column:
     """The number of fields in a record, without extracting them; 0 for an empty line."""
     record, mark = as_column(record), _delimiter_pattern(delimiter)
     emptied = F.regexp_replace(record, rf'"(?<![^{mark}]"){_IN_QUOTES}"', "")
-    bare = F.when(record.contains('"'), emptied).otherwise(record)
-    return F.when(record == "", 0).otherwise(1) + _occurrences(bare, mark)
+    return (
+        F.when(record == "", 0)
+        .when(record.contains('"'), F.size(F.split(emptied, mark)))
+        .otherwise(_occurrences(record, delimiter) + 1)
+    )
 
 
 def split_fields(record: ColumnOrName, delimiter: str = ",") -> Column:

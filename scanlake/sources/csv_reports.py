@@ -20,6 +20,7 @@ from scanlake.scratch import stage
 from scanlake.sources.csv_files import CsvFiles, FileSet, file_of
 
 _HEADER_FAULTS = ("unknown_columns", "repeated_columns", "absent_dates")
+_OVERLONG = "OVERLONG"
 _BAD_CELL_REASONS = {"int": "BAD_INTEGER", "bigint": "BAD_INTEGER", TIMESTAMP: "BAD_DATE"}
 
 
@@ -117,10 +118,18 @@ class ReportFiles:
         """Quarantine rows for the records that have more fields than their valid header."""
         first_surplus = F.get(self._files.fields, F.size("header"))
         overlong = self._files.below(self._valid()).where("overlong")
-        return _quarantine_rows(overlong, F.lit(""), F.lit("OVERLONG"), first_surplus)
+        return _quarantine_rows(overlong, F.lit(""), F.lit(_OVERLONG), first_surplus)
 
     def bad_cells(self) -> DataFrame:
         """Quarantine rows for the dates and numbers that are neither missing nor readable."""
+        return self.problems().where(F.col("reason") != _OVERLONG)
+
+    def problems(self) -> DataFrame:
+        """Quarantine rows for every record and cell that typed reading would lose.
+
+        One pass finds both: an overlong record offers its first surplus field for inspection, and
+        any other its dates and numbers.
+        """
 
         def parsed_columns(layout: Layout) -> Column:
             kinds = layout.parsed_columns
@@ -142,12 +151,14 @@ class ReportFiles:
             return F.when(unreadable, _BAD_CELL_REASONS.get(kind, "BAD_VALUE"))
 
         kinds = {kind for layout in self._layouts for kind in layout.parsed_columns.values()}
+        surplus = "array(struct('' AS columnname, '' AS kind, size(header) AS index))"
+        inspected = F.inline(F.expr(f"if(overlong, {surplus}, parsed)"))
+        overlong, field = F.col("overlong"), F.get("fields", "index")
         cells = (
             self._files.below(self._valid().withColumn("parsed", self._by_layout(parsed_columns)))
-            .where(~F.col("overlong"))
             .withColumn("fields", self._files.fields)
-            .select("filepath", "lineno", "text", "fields", F.inline("parsed"))
-            .withColumn("cell", missing_to_null(F.get("fields", "index")))
+            .select("filepath", "lineno", "text", "overlong", "fields", inspected)
+            .withColumn("cell", F.when(overlong, field).otherwise(missing_to_null(field)))
             .where(F.isnotnull("cell"))
         )
         if inferring := [layout for layout in self._layouts if layout.infers_dates]:
@@ -156,14 +167,10 @@ class ReportFiles:
                 for layout in inferring
             )
             cells = join_per_key(cells, formats, ["filepath", "columnname"], ["lineno"], "left")
-        reasons = F.coalesce(*map(reason, sorted(kinds)))
+        reasons = F.coalesce(F.when(overlong, _OVERLONG), *map(reason, sorted(kinds)))
         bad = cells.withColumn("reason", reasons).where(F.isnotnull("reason"))
         return _quarantine_rows(bad, F.col("columnname"), F.col("reason"), F.col("cell"))
 
-    def problems(self) -> DataFrame:
-        """Quarantine rows for every record and cell that typed reading would lose."""
-        return self.overlong_records().union(self.bad_cells())
-
     def _valid(self, layout: Layout | None = None) -> DataFrame:
         valid = self._headers.where("valid").drop("damage", *_HEADER_FAULTS)
         return valid if layout is None else valid.where(F.col("layout") == layout.name)
