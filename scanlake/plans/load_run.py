@@ -20,7 +20,7 @@ from functools import partial
 from operator import call
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scanlake import schemas
@@ -48,6 +48,7 @@ TALLIES = ("archived", "quarantined", "new_asset_rows", "new_hosts", "new_vulns"
 ARCHIVE, SNAPSHOTS = "archive", "snapshots"
 
 _ROW_GROUP_BYTES = 128 << 20
+_ROWS_PER_BLOCK = 1 << 13
 
 
 class Load(NamedTuple):
@@ -209,7 +210,10 @@ class LoadRun:
         if size_in_bytes(reports) > _ROW_GROUP_BYTES:
             return rows
         # So few rows may all be read by one task, and typing them takes longer than dealing them.
-        return rows.repartition(self._warehouse.spark.sparkContext.defaultParallelism, "loadid")
+        # They are dealt in blocks, so that a large load is shared and a small one stays one file.
+        blocks = [F.expr(f"try_cast(rowno AS bigint) div {_ROWS_PER_BLOCK}")]
+        tasks = self._warehouse.spark.sparkContext.defaultParallelism
+        return rows.repartition(tasks, "loadid", *(blocks if "rowno" in rows.columns else ()))
 
     def quarantine(self, loads: Sequence[Load]) -> None:
         """Store the rows set aside from some loads, in place of those from any earlier attempt."""

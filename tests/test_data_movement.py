@@ -5,20 +5,23 @@ from pathlib import Path
 
 import pytest
 
-from scanlake import QID, R7
+from scanlake import QID, R7, schemas
 from scanlake.operators import lookups, masters
-from scanlake.plans import exports
+from scanlake.plans import exports, loading
 from scanlake.queries.masters import new_assets
 from scanlake.scratch import stage
 from scanlake.session import defaults
+from scanlake.sources.csv_reports import ReportFiles
 from scanlake.sources.keyed_tables import KeyedTable
 from tests.event_log import moved_rows
+from tests.reports import RUN
 from tests.support import data_dir, frame, rows_of, write_text_files
 from tests.test_csv import read_in_splits
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Every record has quotes, and every thousandth a line break.
 RECORDS = [f'{n},"a, ""b""{"\nc" * (n % 1000 == 999)}"\n' for n in range(20_000)]
+R7_HEADER = "vulnerabilityseveritylevel,vulnerabilitytestdate,vulnerablesince\n"
 
 
 def test_reading_stores_and_shuffles_only_records_of_several_lines(spark, tmp_path):
@@ -44,6 +47,45 @@ def test_only_pieces_that_straddle_splits_are_shuffled(spark, tmp_path, settings
     assert 0 < moved.shuffled < most_shuffled
 
 
+def test_a_record_that_is_quoted_anew_moves_only_its_own_piece(spark, tmp_path):
+    given, expected = list(RECORDS), list(RECORDS)
+    given[500], expected[500] = '"500","a\rb\nc"\n', '500,"a\rb\nc"\n'
+    folder = write_text_files(tmp_path / "in", {"f.csv": "id,note\n" + "".join(given)})
+    files = read_in_splits(spark, folder, "40k")
+    with moved_rows(spark, tmp_path) as moved:
+        exports.split_files(files, str(tmp_path / "out"), row_limit=111)
+    assert {at.name: at.read_bytes().decode() for at in (tmp_path / "out/f.csv").iterdir()} == {
+        f"output_{n}.csv": "id,note\n" + "".join(expected[start : start + 111])
+        for n, start in enumerate(range(0, len(expected), 111), 1)
+    }
+    assert moved.shuffled < 1400
+
+
+def test_one_pass_finds_overlong_records_and_bad_cells(spark, tmp_path):
+    lines = ["5,,"] * 5000 + ["x,y,z,", "5,,,N/A,more", 'high,"never\never",N/A']
+    folder = write_text_files(tmp_path / "in", {"f.csv": R7_HEADER + "\n".join(lines)})
+    reports = ReportFiles(read_in_splits(spark, folder, "4k"), R7)
+    with moved_rows(spark, tmp_path) as moved:
+        found = [row[1:5] for row in rows_of(reports.problems())]
+    assert found == [
+        (5002, "", "OVERLONG", ""),
+        (5003, "", "OVERLONG", "N/A"),
+        (5004, "vulnerabilityseveritylevel", "BAD_INTEGER", "high"),
+        (5004, "vulnerabilitytestdate", "BAD_DATE", "never\never"),
+    ]
+    assert moved.read < 1.1 * len(lines)
+
+
+def test_a_large_load_is_typed_by_several_tasks_and_a_small_one_by_one(spark, warehouse):
+    rows = spark.range(40_050).selectExpr("if(id < 50, 'small', 'large') filename", "id rowno")
+    files = [{"filename": name, "layout": "r7", "rundate": RUN} for name in ("large", "small")]
+    manifest, reports = frame(spark, schemas.MANIFEST, files), stage(rows.coalesce(1), "reports")
+    result = loading.load_reports(warehouse, manifest, {R7: reports})
+    assert rows_of(result.files, "filename", "archived") == [("large", 40_000), ("small", 50)]
+    large, small = (warehouse.raw(R7).read([loadid]).inputFiles() for loadid in (1, 2))
+    assert len(large) > 1 and len(small) == 1
+
+
 def test_pulling_findings_shuffles_the_matches_and_not_the_archive(spark, tmp_path):
     rows = spark.range(300_000).selectExpr("string(id div 3) AS ip", "id % 30000 AS qid", "id")
     findings = stage(rows, "findings")
