@@ -34,6 +34,8 @@ CLUTTER_WORDS = _names(
     "navbar navigation newsletter notice pagination popup promo related replies share sharing "
     "sidebar social sponsor sponsored subscribe toolbar"
 )
+# Accessibility roles of notices, pop-ups and controls. As class names, these words prove nothing.
+CLUTTER_ROLES = _names("alert alertdialog button dialog form menubar search status tablist tooltip")
 
 # The open elements that a start tag ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
@@ -83,12 +85,12 @@ class Block(NamedTuple):
 
 
 class Page:
-    """``nodes`` has the root first and parents before children; ``blocks`` are in page order."""
+    """``nodes`` has the root first and parents before children; ``blocks`` come as they end."""
 
     def __init__(self, markup: str):
         self.nodes, self.blocks = [Node(-1, "body")], []
         self._open, self._open_tags = [0], Counter()
-        self._siblings, self._known = Counter(), {}
+        self._siblings, self._known, self._interrupted = Counter(), {}, {}
         self._run, self._linked, self._link_depth = [], 0, 0
         position = 0
         while tag := _MARKUP.search(markup, position):
@@ -101,6 +103,8 @@ class Page:
             elif name:
                 self._start(name, tag[3])
         self._add_text(markup[position:])
+        while len(self._open) > 1:
+            self._close_innermost()
         self._end_block()
 
     def _add_text(self, text: str) -> None:
@@ -111,10 +115,13 @@ class Page:
             self._linked += len(text) if self._link_depth else 0
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._run).lstrip("\N{BYTE ORDER MARK}").split()):
-            self.blocks.append(Block(self._open[-1], text, min(self._linked, len(text))))
+        self._add_block(self._open[-1], self._run, self._linked)
         self._run, self._linked = [], 0
 
+    def _add_block(self, node: int, run: list[str], linked: int) -> None:
+        if run and (text := " ".join("".join(run).lstrip("\N{BYTE ORDER MARK}").split())):
+            self.blocks.append(Block(node, text, min(linked, len(text))))
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self._run.append(" ")
@@ -129,8 +136,15 @@ class Page:
         is_clutter = self._is_clutter(tag, given)
         if is_block:
             self._end_implied_by(tag)
-        if is_block or is_clutter:
+            for depth, interrupted in self._interrupted.items():
+                self._add_block(self._open[depth - 1], *interrupted)
+            self._interrupted.clear()
             self._end_block()
+        elif is_clutter:
+            # An icon or a hidden word interrupts a sentence, which goes on after it without a gap.
+            self._interrupted[len(self._open)] = self._run, self._linked
+            self._run, self._linked = [], 0
+        if is_block or is_clutter:
             self._open.append(self._node_for(tag, given, is_clutter))
             self._open_tags[tag] += 1
 
@@ -147,13 +161,19 @@ class Page:
     def _end(self, tag: str) -> None:
         if tag in HEADINGS and self.nodes[self._open[-1]].tag in HEADINGS:
             tag = self.nodes[self._open[-1]].tag
-        if (depth := self._open_tags[tag]) or tag == "p":
+        depth = self._open_tags[tag]
+        if tag == "p":
             self._end_block()
         while depth and self._open_tags[tag] == depth:
-            self._open_tags[self.nodes[self._open.pop()].tag] -= 1
+            self._close_innermost()
         if tag == "a" or len(self._open) < self._link_depth:
             self._link_depth = 0
 
+    def _close_innermost(self) -> None:
+        self._end_block()
+        self._open_tags[self.nodes[self._open.pop()].tag] -= 1
+        self._run, self._linked = self._interrupted.pop(len(self._open), ([], 0))
+
     def _is_clutter(self, tag: str, given: dict[str, str]) -> bool:
         """Whether the markup itself says that an element is no part of an article."""
         if tag in AROUND_CONTENT:
@@ -164,6 +184,8 @@ class Page:
             return False
         if "hidden" in given or _HIDDEN_STYLE.search(given.get("style", "")):
             return True
+        if not CLUTTER_ROLES.isdisjoint(given.get("role", "").lower().split()):
+            return True
         # The id of a heading is usually made from its words.
         telling = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
         return any(

@@ -47,6 +47,7 @@ _BLOCK = pa.struct(
 )
 _PARSED = pa.struct({"nodes": pa.list_(_NODE), "blocks": pa.list_(_BLOCK)})
 _NUMBER = re.compile("[0-9]+")
+_MAX_SCANNED_WORDINGS = 1024
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
     layouts = _pruned_layouts(trees, style_tree(trees))
     kept, is_fixed = F.col("kept"), F.col("fixed")
-    own = F.filter(kept, lambda block: ~F.array_contains(is_fixed[block["node"]], block["wording"]))
+    own = F.filter(kept, lambda block: ~_is_among(block["wording"], is_fixed[block["node"]]))
     # Where most of an article recurs, the site's pages are copies of it, and it is no template.
     blocks = F.when(2 * _size_of(F.col("own")) > _size_of(kept), F.col("own")).otherwise(kept)
     return (
@@ -84,7 +85,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def style_tree(trees: DataFrame) -> DataFrame:
-    """Per ``node`` of any site: its importances, its ``own_size`` and its ``fixed`` wordings.
+    """Per ``node`` of any site: its importances, its ``own_size`` and its sorted ``fixed`` wordings.
 
     ``presentation`` is the entropy of the node's styles, which are its sequences of children, to
     the base of its number of pages. ``content`` is one less the mean entropy of its wordings over
@@ -122,7 +123,7 @@ def style_tree(trees: DataFrame) -> DataFrame:
         .agg(
             (F.sum(F.col("unlinked") * (1 - entropy)) / F.sum("size")).alias("content"),
             F.sum("total_size").alias("total_size"),
-            F.collect_list(F.when(is_fixed, F.col("wording"))).alias("fixed"),
+            F.sort_array(F.collect_list(F.when(is_fixed, F.col("wording")))).alias("fixed"),
         )
     )
     # Rounding hides the order in which the sums were taken, so that ties always fall the same way.
@@ -159,6 +160,19 @@ def _pruned_layouts(trees: DataFrame, importances: DataFrame) -> DataFrame:
     return stage_texts(pruned, "layouts")
 
 
+def _is_among(value: Column, ascending: Column) -> Column:
+    """A long array is bisected: in the copies of a huge page, every block is a fixed wording."""
+
+    def advance(reached: Column, stride: Column) -> Column:
+        further = reached + stride
+        return F.when(F.get(ascending, further) <= value, further).otherwise(reached)
+
+    strides = F.lit([1 << bit for bit in reversed(range(31))])
+    bisected = F.get(ascending, F.aggregate(strides, F.lit(0), advance)) == value
+    is_short = F.size(ascending) <= _MAX_SCANNED_WORDINGS
+    return F.when(is_short, F.array_contains(ascending, value)).otherwise(bisected)
+
+
 def _size_of(blocks: Column) -> Column:
     return F.aggregate(blocks, F.lit(0).cast("bigint"), lambda total, block: total + block["size"])
 

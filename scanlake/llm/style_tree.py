@@ -137,12 +137,12 @@ def _towards_article(branch: Branch, floor: float) -> list[Branch]:
     if not children:
         return []
     heaviest = max(children, key=lambda child: child.weight)
-    heavy = [child for child in children if child.weight >= LOW_WEIGHT * heaviest.weight]
-    headed = [child for child in children if child.headline_importance >= floor > 0]
-    declared = [child for child in children if child.tag in ("article", "main")]
+    heavy = {child for child in children if child.weight >= LOW_WEIGHT * heaviest.weight}
+    headed = {child for child in children if child.headline_importance >= floor > 0}
+    declared = {child for child in children if child.tag in ("article", "main")}
     whole = [at for at in children if (at in heavy) + (at in headed) + (at in declared) >= 2]
     if not whole:
-        parts = [child for child in heavy if child is heaviest or child.importance >= floor]
+        parts = {child for child in heavy if child is heaviest or child.importance >= floor}
         return [child for child in children if child in parts or child in headed]
     lead = max(whole, key=lambda child: child.weight)
     alike = [child for child in heavy if (child.tag, child.names) == (lead.tag, lead.names)]

@@ -88,14 +88,47 @@ def test_importances_are_the_entropies_of_styles_and_wordings(spark, monkeypatch
         ("<p title='>' data-x=\"<p>\">a</div></span>b</p>c", ["ab", "c"]),
         ("<h1>a</h2>b<hr>c<p class=", ["a", "b", "c"]),
         ("a<script>never closed", ["a"]),
+        ("a<span class=sidebar>b<h1>c</h1></span>d", ["a", "b", "c", "d"]),
         (f"&#{'9' * 5000};", ["\N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_markup_is_read_leniently(markup, blocks):
     assert [block.text for block in Page(markup).blocks] == blocks
 
 
+def test_clutter_inside_a_sentence_leaves_no_gap_and_takes_no_words(spark):
+    cases = {
+        "See the map<svg><text>icon</text></svg>, then un<span hidden>x</span>fold it.": (
+            "See the map, then unfold it."
+        ),
+        "Copy<button>copy<svg></svg></button>: done<span class=ad>never closed": "Copy: done",
+        "First.</p><div role=alert>Our terms have changed.</div><p class=status>Last.": (
+            "First. Last."
+        ),
+    }
+    rows = [(n, f"http://{n}.test", f"<article><p>{html}") for n, html in enumerate(cases)]
+    found = rows_of(extract_main_text(pages(spark, rows)), "page_id", "text")
+    assert found == list(enumerate(cases.values()))
+
+
+def test_huge_templates_and_crowds_of_siblings(spark):
+    def spelt(number):
+        return str(number).translate(str.maketrans("0123456789", "ghijklmnop"))
+
+    template = "".join(f"<p>{spelt(n)}" for n in range(30_000))
+    articles = [[f"own {spelt(n)} {spelt(page)} " * 9 for n in range(3000)] for page in range(3)]
+    rows = [
+        (page, "http://a.test", "<article><p>" + "<p>".join(article) + template)
+        for page, article in enumerate(articles)
+    ]
+    siblings = [spelt(n) for n in range(10_000, 40_000)]
+    rows.append((3, "http://b.test", "".join(f"<div class={at}>{at}</div>" for at in siblings)))
+    found = rows_of(extract_main_text(pages(spark, rows)), "page_id", "text")
+    expected = [*("".join(article).strip() for article in articles), " ".join(siblings)]
+    assert [text == expected[page] for page, text in found] == [True] * 4
+
+
 def test_odd_rows(spark):
     long = prose(5, 200_000)
     cases = [
