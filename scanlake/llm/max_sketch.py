@@ -16,6 +16,7 @@ import numpy as np
 
 SLOTS = 1024
 QUERIES_PER_STEP = 512
+LOOKUPS_PER_STEP = 1 << 18
 
 # Bounds are summed in doubles, and raised by far more than rounding can take from them.
 _SLACK = 1 + 1e-9
@@ -75,7 +76,10 @@ class SketchSearch:
     def _rescore(
         self, query: int, bounds: np.ndarray, documents: Impacts, postings: np.ndarray
     ) -> None:
-        terms, step = self._queries[query], 2 * self._k
+        """Steps double while the bounds stay high, as among copies, up to a bounded size."""
+        terms = self._queries[query]
+        widest = max(1, LOOKUPS_PER_STEP // len(terms))
+        step = min(2 * self._k, widest)
         waiting = np.flatnonzero(bounds >= self._thresholds[query])
         waiting = waiting[np.argsort(-bounds[waiting])]
         while len(waiting):
@@ -86,6 +90,7 @@ class SketchSearch:
             self._keep_best(query, documents.ids[rows], impacts @ self._weights[terms])
             self.rescored += len(rows)
             waiting = waiting[bounds[waiting] >= self._thresholds[query]]
+            step = min(2 * step, widest)
 
     def _keep_best(self, query: int, ids: np.ndarray, scores: np.ndarray) -> None:
         if (good := scores >= self._thresholds[query]).any():

@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from scanlake.llm import max_sketch
 from scanlake.llm.lexical_search import rank_documents
 from scanlake.llm.max_sketch import Impacts, SketchSearch
 from scanlake.session import defaults
@@ -84,3 +85,15 @@ def test_empty_tables(spark):
     for docs, items in [([], rows), (rows, []), ([(1, None)], rows)]:
         found = rank_documents(documents(spark, docs), benchmark(spark, items))
         assert found.collect() == [] and found.columns == ["item_id", "rank", "doc_id", "score"]
+
+
+@pytest.mark.parametrize("lookups, most_steps", [(max_sketch.LOOKUPS_PER_STEP, 10), (4, 3000)])
+def test_copies_are_rescored_in_few_steps_of_bounded_size(monkeypatch, lookups, most_steps):
+    monkeypatch.setattr(max_sketch, "LOOKUPS_PER_STEP", lookups)
+    rows, terms = np.divmod(np.arange(3000 * 5), 5)
+    search, steps = SketchSearch([np.arange(5)], np.full(5, 7), 3, 16), []
+    keep_best = search._keep_best
+    search._keep_best = lambda *found: steps.append(len(found[1])) or keep_best(*found)
+    search.add(Impacts(np.arange(3000)[::-1], rows, terms, terms + 1))
+    assert search.ids[0].tolist() == [0, 1, 2] and search.scores[0].tolist() == [105] * 3
+    assert len(steps) <= most_steps and max(steps) <= max(1, lookups // 5)
