@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlake.functions.csv_fields import count_fields, ends_in_quotes, has_unpaired_quote
@@ -27,6 +27,12 @@ MAX_BROADCAST_SPLITS_BYTES = 32 << 20
 
 _SPLIT = ["source", "start"]
 
+# The summaries are SQL text: put together from columns, they take longer to plan than to compute.
+_IN_SPLIT = "PARTITION BY source, start ORDER BY first"
+_IN_TASK = "PARTITION BY task ORDER BY first"
+_IN_FILE = "PARTITION BY filepath ORDER BY volume, start"
+_WHOLE_FILE = f"({_IN_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+
 
 class Cut(NamedTuple):
     """See :class:`scanlake.sources.csv_files.CsvFiles`."""
@@ -67,8 +73,8 @@ def cut_records(lines: DataFrame, delimiter: str, filepath: Column, volume: Colu
         placed.where(F.col("spans") | (F.col("starts") & is_leading))
         .groupBy(*place[:2], "splits", "records", "spans")
         .agg(
-            *(F.min(name).alias(name) for name in place[2:]),
-            F.max("lineno").alias("last_lineno"),
+            *(F.expr(f"min({name}) AS {name}") for name in place[2:]),
+            F.expr("max(lineno) AS last_lineno"),
             F.expr(
                 "array_join(sort_array(collect_list(struct(lineno, text))).text, min(line_end))"
             ).alias("text"),
@@ -79,9 +85,9 @@ def cut_records(lines: DataFrame, delimiter: str, filepath: Column, volume: Colu
     )
     single = placed.where("NOT spans").withColumns({"last_lineno": F.col("lineno"), "width": width})
     columns = [*place, "last_lineno", "text", "width"]
-    spanning = gathered.where("spans").select(*columns)
-    leading = gathered.where("is_leading").select(*columns, "splits", "records")
-    return Cut(placed, single.select(*columns).union(spanning), leading, spanning)
+    spanning = gathered.where("spans").selectExpr(*columns)
+    leading = gathered.where("is_leading").selectExpr(*columns, "splits", "records")
+    return Cut(placed, single.selectExpr(*columns).union(spanning), leading, spanning)
 
 
 def _summarise(lines: DataFrame, delimiter: str) -> DataFrame:
@@ -99,79 +105,75 @@ def _summarise(lines: DataFrame, delimiter: str) -> DataFrame:
         }
     ).withColumn("mark", F.expr("unpaired OR opens"))
     counted = count_in_task(count_in_task(traits, "mark", "stretch"), "blank", "blanks")
-    summary = {
-        "task": "min(task)",
-        "first": "min(id)",
-        "last": "max(id)",
-        "filled": "count_if(NOT blank)",
-        "filled_to_end": "max(id - blanks)",
-        "marks": "count_if(mark)",
-        "unpaired": "bool_or(unpaired)",
-        "opens": "bool_or(opens)",
-        "stays_open": "bool_and(stays_open OR NOT mark)",
-        "closer": "min(if(mark OR stays_open, NULL, id))",
-        "filled_to_closer": "min(if(mark OR stays_open, NULL, id - blanks))",
-    }
-    stretches = counted.groupBy(*_SPLIT, "stretch").agg(
-        *(F.expr(text).alias(name) for name, text in summary.items())
-    )
-    never_closed = F.isnull("closer")
-    in_split = Window.partitionBy(*_SPLIT).orderBy("first")
+    summary = """struct(
+        min(task) AS task,
+        min(id) AS first,
+        max(id) AS last,
+        count_if(NOT blank) AS filled,
+        max(id - blanks) AS filled_to_end,
+        count_if(mark) AS marks,
+        bool_or(unpaired) AS unpaired,
+        bool_or(opens) AS opens,
+        bool_and(stays_open OR NOT mark) AS stays_open,
+        min(if(mark OR stays_open, NULL, id)) AS closer,
+        min(if(mark OR stays_open, NULL, id - blanks)) AS filled_to_closer
+    ) AS summary"""
+    stretches = counted.groupBy(*_SPLIT, "stretch").agg(F.expr(summary))
     return _compose(
-        stretches, in_split, F.col("opens") & never_closed, F.col("stays_open") & never_closed
+        stretches.selectExpr(*_SPLIT, "summary.*"),
+        _IN_SPLIT,
+        from_outside="opens AND closer IS NULL",
+        from_inside="stays_open AND closer IS NULL",
     )
 
 
-def _compose(
-    steps: DataFrame, order: WindowSpec, from_outside: Column, from_inside: Column
-) -> DataFrame:
+def _compose(steps: DataFrame, order: str, from_outside: str, from_inside: str) -> DataFrame:
     """Prepare :func:`_begins_inside` for steps that each say whether they end inside quotes.
 
     A step keeps the state, flips it, or ends in the same state however it began. So any number of
     steps amounts to the last one of the third kind, followed by some flips.
     """
-    fixes = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
-    flipped = steps.withColumn("flips", _before((from_outside & ~from_inside).cast("int"), order))
-    return flipped.withColumn("fixed", F.last(fixes, ignorenulls=True).over(_earlier(order)))
+    flips = _before(f"int(({from_outside}) AND NOT ({from_inside}))", order)
+    fixes = f"if(({from_outside}) = ({from_inside}), int({from_outside}) + flips, NULL)"
+    flipped = steps.selectExpr("*", f"{flips} AS flips")
+    return flipped.selectExpr("*", f"last({fixes}) IGNORE NULLS OVER {_earlier(order)} AS fixed")
 
 
-def _begins_inside(first_does: Column) -> Column:
-    return (F.coalesce("fixed", first_does.cast("int")) + F.col("flips")) % 2 == 1
+def _begins_inside(first_does: str) -> str:
+    return f"((coalesce(fixed, int({first_does})) + flips) % 2 = 1)"
 
 
 class _Course(NamedTuple):
     """Whether a stretch is inside quotes ``before`` and ``after`` its mark."""
 
-    before: Column
-    after: Column
+    before: str
+    after: str
 
     @classmethod
-    def given(cls, split_begins_inside: Column) -> _Course:
+    def given(cls, split_begins_inside: str) -> _Course:
         before = _begins_inside(split_begins_inside)
-        return cls(before, F.when(before, F.col("stays_open")).otherwise(F.col("opens")))
+        return cls(before, f"if({before}, stays_open, opens)")
 
     @property
-    def misleading(self) -> list[Column]:
+    def misleading(self) -> str:
         """The ids of its two lines that can belie their number of quotes; null where they don't."""
-        mark_misleads = F.col("unpaired") != (self.before != self.after)
-        return [F.when(mark_misleads, F.col("first")), F.when(self.after, F.col("closer"))]
+        mark_misleads = f"unpaired != ({self.before} != {self.after})"
+        return f"if({mark_misleads}, first, NULL), if({self.after}, closer, NULL)"
 
 
-def _outcome(begins_inside: bool) -> Column:
+def _outcome(begins_inside: str) -> str:
     """What the stretches of a split add up to in one of the two cases."""
-    course = before, after = _Course.given(F.lit(begins_inside))
-    past_closer = F.zeroifnull(F.expr("filled_to_end - filled_to_closer"))
-    at_mark = F.when(before, 0).otherwise(F.col("marks"))
-    past_mark = F.when(after, past_closer).otherwise(F.expr("filled - marks"))
-    filled_to_opening = F.max(F.when(after & ~before, F.expr("filled_to_end - filled + 1")))
-    return F.struct(
-        F.sum(at_mark + past_mark).alias("own_records"),
-        F.max_by(after & F.isnull("closer"), "first").alias("ends_inside"),
-        F.max(F.when(after & ~before, F.col("first"))).alias("last_opening"),
-        (F.max("filled_to_end") - filled_to_opening).alias("filled_past_opening"),
-        F.bool_or(before | after).alias("has_spans"),
-        F.bool_or(F.isnotnull(F.coalesce(*course.misleading))).alias("misleads"),
-    )
+    course = before, after = _Course.given(begins_inside)
+    past_mark = f"if({after}, zeroifnull(filled_to_end - filled_to_closer), filled - marks)"
+    filled_to_opening = f"max(if({after} AND NOT {before}, filled_to_end - filled + 1, NULL))"
+    return f"""struct(
+        sum(if({before}, 0, marks) + {past_mark}) AS own_records,
+        max_by({after} AND closer IS NULL, first) AS ends_inside,
+        max(if({after} AND NOT {before}, first, NULL)) AS last_opening,
+        max(filled_to_end) - {filled_to_opening} AS filled_past_opening,
+        bool_or({before} OR {after}) AS has_spans,
+        bool_or(coalesce({course.misleading}) IS NOT NULL) AS misleads
+    )"""
 
 
 def _settle_splits(stretches: DataFrame, filepath: Column, volume: Column) -> DataFrame:
@@ -180,54 +182,53 @@ def _settle_splits(stretches: DataFrame, filepath: Column, volume: Column) -> Da
     The records ``first_whole`` to ``last_whole`` lie wholly in it. From the line ``stray_from`` on,
     quotes do not count.
     """
-    in_file = Window.partitionBy("filepath").orderBy("volume", "start")
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_task = Window.partitionBy("task").orderBy("first")
+    totals = (
+        "min(first) AS first",
+        "max(last) AS last",
+        "sum(filled) AS filled",
+        f"{_outcome('false')} AS outside",
+        f"{_outcome('true')} AS inside",
+    )
     both_cases = (
         stretches.groupBy(*_SPLIT, "task")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("filled").alias("filled"),
-            _outcome(False).alias("outside"),
-            _outcome(True).alias("inside"),
-        )
+        .agg(*map(F.expr, totals))
         .withColumns({"filepath": filepath, "volume": volume})
-        .withColumn("split", F.row_number().over(in_file))
     )
-    settled = (
-        _compose(both_cases, in_file, F.col("outside.ends_inside"), F.col("inside.ends_inside"))
-        .withColumn("begins_inside", _begins_inside(F.lit(False)))
-        .withColumn("outcome", F.expr("if(begins_inside, inside, outside)"))
-        .select("*", "outcome.*")
+    begins_inside = _begins_inside("false")
+    settled = _compose(both_cases, _IN_FILE, "outside.ends_inside", "inside.ends_inside")
+    settled = settled.selectExpr(
+        "*",
+        f"row_number() OVER ({_IN_FILE}) AS split",
+        f"{begins_inside} AS begins_inside",
+        f"if({begins_inside}, inside, outside) AS outcome",
     )
 
-    last_to_open = F.max(F.when(F.isnotnull("last_opening"), F.col("split"))).over(whole_file)
-    stray_split = F.when(F.last("ends_inside").over(whole_file), last_to_open)
-    at_stray, past_stray = F.expr("split = stray_split"), F.expr("split > stray_split")
-    stray_from = F.when(at_stray, F.col("last_opening")).when(past_stray, F.col("first"))
-    own_records = (
-        F.when(at_stray, F.expr("own_records + filled_past_opening"))
-        .when(past_stray, F.col("filled"))
-        .otherwise(F.col("own_records"))
-    )
-    records_before = _before(F.col("own_records"), in_file)
-    whole_records = F.expr("own_records - int(ends_inside AND stray_from IS NULL)")
-    turns_before = _before(F.expr("int(begins_inside != ends_inside)"), in_task)
+    last_to_open = f"max(if(outcome.last_opening IS NULL, NULL, split)) OVER {_WHOLE_FILE}"
+    stray_split = f"if(last(outcome.ends_inside) OVER {_WHOLE_FILE}, {last_to_open}, NULL)"
+    stray_from = """CASE
+        WHEN split = stray_split THEN last_opening
+        WHEN split > stray_split THEN first END"""
+    own_records = """CASE
+        WHEN split = stray_split THEN own_records + filled_past_opening
+        WHEN split > stray_split THEN filled
+        ELSE own_records END"""
+    records_before = _before("own_records", _IN_FILE)
+    whole_records = "own_records - int(ends_inside AND stray_from IS NULL)"
+    turns_before = _before("int(begins_inside != ends_inside)", _IN_TASK)
     return (
-        settled.withColumn("stray_split", stray_split)
-        .withColumns({"stray_from": stray_from, "own_records": own_records})
-        .select(
+        settled.selectExpr("*", "outcome.*", f"{stray_split} AS stray_split")
+        .withColumns({"stray_from": F.expr(stray_from), "own_records": F.expr(own_records)})
+        .selectExpr(
             *_SPLIT,
             *("filepath", "split", "first", "last"),
             *("begins_inside", "has_spans", "misleads", "stray_from"),
-            F.max("split").over(whole_file).alias("splits"),
-            F.sum("own_records").over(whole_file).alias("records"),
-            (records_before + 1).alias("first_whole"),
-            (records_before + whole_records).alias("last_whole"),
-            _before(F.expr("last - first + 1"), in_file).alias("lines_before"),
-            (records_before - _before(F.col("own_records"), in_task)).alias("record_shift"),
-            (F.col("begins_inside").cast("int") + turns_before).alias("turn_shift"),
+            f"max(split) OVER {_WHOLE_FILE} AS splits",
+            f"sum(own_records) OVER {_WHOLE_FILE} AS records",
+            f"{records_before} + 1 AS first_whole",
+            f"{records_before} + {whole_records} AS last_whole",
+            f"{_before('last - first + 1', _IN_FILE)} AS lines_before",
+            f"{records_before} - {_before('own_records', _IN_TASK)} AS record_shift",
+            f"int(begins_inside) + {turns_before} AS turn_shift",
         )
     )
 
@@ -240,9 +241,9 @@ def _misleading_lines(stretches: DataFrame, splits: DataFrame) -> DataFrame | No
     misled = splits.where("has_spans AND misleads").select(*_SPLIT, "begins_inside")
     if misled.isEmpty():
         return None
-    ids = F.array_compact(F.array(*_Course.given(F.col("begins_inside")).misleading))
-    listed = stretches.join(misled, _SPLIT).select(F.explode(ids).alias("id"))
-    return stage(listed.withColumn("misleading", F.lit(True)), "misleading_lines")
+    ids = f"explode(array_compact(array({_Course.given('begins_inside').misleading}))) AS id"
+    listed = stretches.join(misled, _SPLIT).selectExpr(ids, "true AS misleading")
+    return stage(listed, "misleading_lines")
 
 
 def _place_lines(lines: DataFrame, splits: DataFrame, misleading: DataFrame | None) -> DataFrame:
@@ -288,9 +289,9 @@ def _count_in_window(lines: DataFrame, flag: str, name: str) -> DataFrame:
     return lines.withColumn(name, F.count_if(flag).over(so_far))
 
 
-def _earlier(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, -1)
+def _earlier(order: str) -> str:
+    return f"({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
-def _before(amount: Column, order: WindowSpec) -> Column:
-    return F.coalesce(F.sum(amount).over(_earlier(order)), F.lit(0))
+def _before(amount: str, order: str) -> str:
+    return f"coalesce(sum({amount}) OVER {_earlier(order)}, 0)"

@@ -243,12 +243,12 @@ def data_rows(
 def with_cells(files: CsvFiles, rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Split :func:`data_rows` into a column per name; null where a cell is missing or absent."""
     in_order = F.transform("indexes", lambda index: missing_to_null(F.get("_cells", index)))
-    cells = F.col("_cells")
+    cells = {name: F.expr(f"get(_cells, {number})") for number, name in enumerate(names)}
     return (
         rows.withColumn("_cells", files.fields)
         .withColumn("_cells", in_order)
         .drop("text", "indexes")
-        .withColumns({name: F.get(cells, number) for number, name in enumerate(names)})
+        .withColumns(cells)
         .drop("_cells")
     )
 
