@@ -145,6 +145,7 @@ class LoadRun:
         self._raw_rows: dict[str, int] = {}
         self._stored: list[DataFrame] = []
         self._turns: dict[tuple[Load, ...], DataFrame] = {}
+        self._found_ahead: dict[tuple[str, str, tuple[Load, ...]], DataFrame] = {}
 
     def admit(self, manifest: DataFrame, resume: bool = False) -> tuple[DataFrame, list[Load]]:
         """Register the files that may load; return every file's decision and the loads to run.
@@ -231,9 +232,11 @@ class LoadRun:
 
     def advance(self, loads: Sequence[Load], stop_after: Stage = Stage.COMPLETE) -> None:
         """Take each load on from the stage that its ``loadstatus`` names."""
+        none_archived = all(Stage.of(load.loadstatus) != Stage.ARCHIVED for load in loads)
+        look_ahead = none_archived and stop_after == Stage.COMPLETE
         steps = [
             (Stage.ADMITTED, self._write_raw, Stage.RAW_WRITTEN),
-            (Stage.RAW_WRITTEN, self._archive, Stage.ARCHIVED),
+            (Stage.RAW_WRITTEN, partial(self._archive, look_ahead=look_ahead), Stage.ARCHIVED),
             (Stage.ARCHIVED, self._merge_masters, Stage.COMPLETE),
         ]
         passed = set()
@@ -303,7 +306,11 @@ class LoadRun:
         writes = [partial(self.quarantine, loads), *(partial(write, layout) for layout in grouped)]
         side_by_side(self._warehouse.spark, call, writes)
 
-    def _archive(self, loads: Sequence[Load]) -> None:
+    def _archive(self, loads: Sequence[Load], look_ahead: bool) -> None:
+        """Copy raw rows to the archive. With ``look_ahead``, find their new master rows meanwhile.
+
+        That is for loads that will be merged by themselves, since what is new depends on them all.
+        """
         warehouse, grouped, owners = self._warehouse, self._by_layout(loads), owners_of(loads)
 
         def copy(layout: Layout) -> None:
@@ -311,7 +318,22 @@ class LoadRun:
             rows = raw.read_parts(raw.parts_of(loadids, owners))
             warehouse.archive(layout).replace_loads(loadids, rows, owners)
 
-        side_by_side(warehouse.spark, copy, grouped)
+        def find_new_rows(layout: Layout, master: Master) -> None:
+            rows = warehouse.raw(layout).read(ids_of(grouped[layout]), owners)
+            added = self._new_rows(rows, layout, master, loads)
+            self._found_ahead[layout.name, master.name, tuple(loads)] = added
+
+        jobs = [partial(copy, layout) for layout in grouped]
+        if look_ahead:
+            jobs += [partial(find_new_rows, at, master) for at in grouped for master in at.masters]
+        side_by_side(warehouse.spark, call, jobs)
+
+    def _new_rows(
+        self, findings: DataFrame, layout: Layout, master: Master, loads: Sequence[Load]
+    ) -> DataFrame:
+        known = self._warehouse.master(layout, master).keys()
+        runs = self.turns(loads).select("loadid", "turn", "rundate")
+        return stage(masters.new_rows(findings, known, master, runs), "added")
 
     def _merge_masters(self, loads: Sequence[Load]) -> None:
         warehouse, owners, all_loads = self._warehouse, owners_of(loads), self._ledger.read()
@@ -320,14 +342,15 @@ class LoadRun:
             for layout, own in self._by_layout(loads).items()
         }
         turns = self.turns(loads)
-        runs = turns.select("loadid", "turn", "rundate")
         label = hashlib.sha256(repr([(at.loadid, at.run) for at in loads]).encode()).hexdigest()
 
         def merge(target: tuple[Layout, Master]) -> None:
             layout, master = target
             table = warehouse.master(layout, master)
             own = [turn for turn, load in enumerate(loads) if load.layout == layout.name]
-            added = stage(masters.new_rows(findings[layout], table.keys(), master, runs), "added")
+            added = self._found_ahead.pop((layout.name, master.name, tuple(loads)), None)
+            if added is None:
+                added = self._new_rows(findings[layout], layout, master, loads)
             # After a stop, the table may already hold this merge, and with it the reloads' rows.
             is_reload = F.col("status").isin(*ledger.IN_RELOAD) & F.lit(table.label != label)
             order = turns.withColumn("is_reload", is_reload)

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanlake import QID, R7, Warehouse, schemas
+from scanlake.operators import masters
 from scanlake.operators.ledger import Stage
 from scanlake.plans import csv_loading, loading
 from scanlake.plans.load_run import LoadRun
@@ -135,6 +136,36 @@ def test_new_files_and_reloads_merge_in_the_order_of_the_run(spark, warehouse, h
     ]
 
 
+def test_new_master_rows_are_found_once_and_beside_the_archiving(
+    spark, warehouse, reports, monkeypatch
+):
+    new_rows, searches = masters.new_rows, []
+
+    def noting_the_ledger(findings, stored, master, loads):
+        searches.append((master.name, set(states(warehouse))))
+        return new_rows(findings, stored, master, loads)
+
+    monkeypatch.setattr(masters, "new_rows", noting_the_ledger)
+    loading.load_reports(warehouse, manifest(spark, "a.csv", "b.csv"), reports)
+    assert sorted(searches) == [("assets", {("L", "LE")}), ("vulns", {("L", "LE")})]
+    assert_holds_a_and_b(warehouse)
+
+
+def test_a_failed_archive_copy_adds_nothing_to_the_masters(spark, warehouse, reports):
+    with stopping_at(Warehouse, "archive", 1):
+        loading.load_reports(warehouse, manifest(spark, "a.csv", "b.csv"), reports)
+    assert states(warehouse) == [("L", "LE")] * 2
+    assert assets(warehouse) == []
+    loading.resume_loads(warehouse, reports)
+    assert_holds_a_and_b(warehouse)
+
+
+def test_an_archived_load_keeps_its_hosts_when_a_later_one_joins_it(spark, warehouse, reports):
+    loading.backfill(warehouse, manifest(spark, "a.csv"), reports, stop_after=Stage.ARCHIVED)
+    loading.backfill(warehouse, manifest(spark, "a.csv", "b.csv"), reports)
+    assert_holds_a_and_b(warehouse)
+
+
 def test_every_delivered_file_gets_a_decision(warehouse, tmp_path):
     header, _, rows = as_csv(SCAN_B).partition("\n")
     late_rows = "\n".join([header, *["," * 9] * 8, rows])
