@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 # These settings affect speed only: results are the same in any session.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
@@ -22,7 +24,7 @@ TUNING = {
     # Typing a whole report row can generate a method that is too long for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A task sees few loads, so it can write their folders without sorting wide rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    OPEN_WRITERS_SETTING: "16",
 }
 
 # A task holds several copies of an Arrow batch outside the heap.

@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from scanlake.session import TUNING, defaults, is_local
+from scanlake.session import (
+    OPEN_WRITERS_SETTING,
+    TUNING,
+    defaults,
+    is_local,
+    moved_to,
+    private_copy,
+)
 from scanlake.sources.keyed_tables import KeyedTable
 
 _STATE_STORE = {
@@ -53,7 +60,14 @@ class StreamRun:
     interval: str | None = None
 
     def append(self, rows: DataFrame, folder: str, *partition_by: str) -> StreamingQuery:
-        """Append each row to a Parquet table exactly once."""
+        """Append each row to a Parquet table exactly once.
+
+        A task writes its partitions side by side, since sorting by them would spill whole rows.
+        The sink looks that setting up for every batch, in the session that started the job. If
+        the session lacks it, the job runs in a copy that keeps it, outside ``spark.streams``.
+        """
+        if partition_by and rows.sparkSession.conf.get(OPEN_WRITERS_SETTING, None) is None:
+            rows = moved_to(private_copy(rows.sparkSession, TUNING), rows)
         writer = rows.writeStream.format("parquet").option("path", folder)
         return self._start(rows.sparkSession, writer.partitionBy(*partition_by))
 

@@ -17,6 +17,7 @@ class MovedRows:
     read: int = 0
     shuffled: int = 0
     written: int = 0
+    sorts: int = 0
 
 
 @contextmanager
@@ -42,3 +43,5 @@ def moved_rows(spark: SparkSession, folder: Path) -> Iterator[MovedRows]:
             totals.read += metrics["Input Metrics"]["Records Read"]
             totals.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             totals.written += metrics["Output Metrics"]["Records Written"]
+            counters = event["Task Info"]["Accumulables"]
+            totals.sorts += sum(counter.get("Name") == "sort time" for counter in counters)

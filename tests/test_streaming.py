@@ -10,10 +10,12 @@ from scanlake import QID
 from scanlake.operators.lookups import HOSTS
 from scanlake.operators.reports import typed
 from scanlake.queries import streams
+from scanlake.session import TUNING, private_copy
 from scanlake.sources.dataset import TABLES, Dataset
 from scanlake.sources.parquet_stream import read_stream
 from scanlake.streaming import findings, reports, scanners
 from scanlake.streaming.runner import StreamRun
+from tests.event_log import moved_rows
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -61,6 +63,33 @@ def test_every_row_is_ingested_exactly_once(spark, feed):
     assert rows_of(stored["quarantine"]) == rows_of(delivered.join(listed, "filename", "left_anti"))
 
 
+def test_an_untuned_session_ingests_without_sorting_rows(spark, awkward_dir, tmp_path):
+    untuned = private_copy(spark)
+    for key in TUNING:
+        untuned.conf.unset(key)
+    feed = Feed(Dataset(untuned, awkward_dir), tmp_path)
+    rows, manifest = feed.stream("qid_reports"), feed.data["scan_manifest"]
+    with moved_rows(spark, tmp_path) as moved:
+        feed.deliver(lambda: reports.ingest_reports(rows, manifest, feed.output, feed.run))
+
+    stored, delivered = reports.read_ingested(untuned, feed.output), feed.data.reports(QID)
+    assert (moved.sorts, moved.shuffled, moved.written) == (0, 0, delivered.count())
+    listed = feed.data.manifest(QID).select("filename", "rundate")
+    assert rows_of(stored["raw"]) == rows_of(typed(delivered.join(listed, "filename"), QID))
+    assert rows_of(stored["quarantine"]) == rows_of(delivered.join(listed, "filename", "left_anti"))
+    assert all(untuned.conf.get(key, None) is None for key in TUNING)
+
+
+def test_a_tuned_session_lists_its_running_ingestion(spark, feed):
+    rows, manifest = feed.stream("qid_reports"), feed.data["scan_manifest"]
+    run = StreamRun(feed.run.checkpoint, interval="1 hour")
+    job = reports.ingest_reports(rows, manifest, feed.output, run)
+    try:
+        assert job.id in [active.id for active in spark.streams.active]
+    finally:
+        job.stop()
+
+
 def test_no_key_is_alerted_twice(spark, feed):
     rows = feed.stream("qid_reports")
     masters = feed.data["asset_master"], feed.data["vuln_master"]
