load_custom_exports: place CSV lines once when bare quotes abound

Symptom: Exports with inch marks on most rows and records of several lines were scanned five times in one load.
Evidence: The list of misleading quotes took a second summary pass, was too large to broadcast, and was sort-merge joined and windowed again for the gathered records, the quarantine and the raw table.
Fix: The first summary counts those quotes; if they are too many to broadcast, one window places the lines without a list, and later steps read the stored result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1239 -> 768 s, shuffle 3.84 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 2.95 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 252 -> 218 MB; at 6 GB of input CPU 3866 -> 2913 s, shuffle 24.90 -> 8.07 GB, spill 0.98 -> 0.00 GB, read 35.90 -> 18.97 GB, longest task 26 -> 36 s, peak JVM execution memory of a task 605 -> 638 MB; with hot keys, at 1 GB of input CPU 1018 -> 855 s, shuffle 3.86 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 2.97 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 252 -> 218 MB.

@@ -4,20 +4,24 @@ A task cannot know whether its split begins inside a quoted field. A first pass
 each split for both cases, from the few lines whose quotes can open a field. Composing the summaries
 in file order settles which case holds, and how many records precede each split. From then on,
 counting quotes is enough to place every line while it is read from its file. Only the text of
-records that span lines is ever shuffled or stored, and all of it is built-in expressions.
+records that span lines is shuffled or stored, and all of it is built-in expressions.
+
+Counting needs a list of the lines whose bare quotes would mislead it. Where that list is too long
+to be sent to the tasks, all lines are instead shuffled once, and stored with their place.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.csv_fields import count_fields, ends_in_quotes, has_unpaired_quote
-from scanlake.operators.frames import fits_broadcast, size_in_bytes
+from scanlake.operators.frames import in_one_task_if_small, size_in_bytes
 from scanlake.operators.ordering import count_in_task
 from scanlake.scratch import stage
+from scanlake.session import defaults
 
 LEADING_RECORDS = 4
 """So many of a file's first records can be found without reading the others."""
@@ -26,9 +30,12 @@ MAX_BROADCAST_SPLITS_BYTES = 32 << 20
 """Enough for about a million splits. The lines of more are shuffled to their summaries."""
 
 _SPLIT = ["source", "start"]
+# Line ids ascend, so a stored one compresses to about half its size.
+_STORED_ID_BYTES = 4
 
 # The summaries are SQL text: put together from columns, they take longer to plan than to compute.
 _IN_SPLIT = "PARTITION BY source, start ORDER BY first"
+_LINES_IN_SPLIT = "PARTITION BY filepath, split ORDER BY id"
 _IN_TASK = "PARTITION BY task ORDER BY first"
 _IN_FILE = "PARTITION BY filepath ORDER BY volume, start"
 _WHOLE_FILE = f"({_IN_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
@@ -64,13 +71,19 @@ def cut_records(lines: DataFrame, delimiter: str, filepath: Column, volume: Colu
     ).drop("line")
     stretches = _summarise(lines, delimiter)
     splits = stage(_settle_splits(stretches, filepath, volume), "splits")
-    placed = _place_lines(lines, splits, _misleading_lines(stretches, splits))
+    counted = _place_by_counting(lines, stretches, splits)
+    placed = _place_in_window(lines, splits, delimiter) if counted is None else counted
 
     place = ["filepath", "recno", "split", "lineno", "first_whole", "last_whole"]
     width = count_fields("text", delimiter)
     is_leading = F.col("recno") <= LEADING_RECORDS
+    own_width = F.when(~F.col("spans"), width)
+    measured = placed.withColumns({"width": own_width, "is_leading": is_leading})
+    if counted is None:
+        with defaults(lines.sparkSession):
+            measured = stage(measured, "placed_lines", "spans", "is_leading")
     gathered = stage(
-        placed.where(F.col("spans") | (F.col("starts") & is_leading))
+        measured.where("spans OR is_leading")
         .groupBy(*place[:2], "splits", "records", "spans")
         .agg(
             *(F.expr(f"min({name}) AS {name}") for name in place[2:]),
@@ -83,13 +96,23 @@ def cut_records(lines: DataFrame, delimiter: str, filepath: Column, volume: Colu
         "gathered_records",
         "is_leading",
     )
-    single = placed.where("NOT spans").withColumns({"last_lineno": F.col("lineno"), "width": width})
+    single = measured.where("NOT spans").withColumn("last_lineno", F.col("lineno"))
     columns = [*place, "last_lineno", "text", "width"]
     spanning = gathered.where("spans").selectExpr(*columns)
     leading = gathered.where("is_leading").selectExpr(*columns, "splits", "records")
     return Cut(placed, single.selectExpr(*columns).union(spanning), leading, spanning)
 
 
+def _with_endings(lines: DataFrame, delimiter: str) -> DataFrame:
+    """Whether a line ends inside quotes: it ``opens`` from outside, ``stays_open`` from inside."""
+    return lines.withColumns(
+        {
+            "opens": ends_in_quotes("text", delimiter),
+            "stays_open": ends_in_quotes("text", delimiter, starts_in_quotes=True),
+        }
+    )
+
+
 def _summarise(lines: DataFrame, delimiter: str) -> DataFrame:
     """One row per stretch of lines, with what the stretches before it in its split do to quotes.
 
@@ -97,13 +120,9 @@ def _summarise(lines: DataFrame, delimiter: str) -> DataFrame:
     a field. Other lines can only close one, and just the first that does so matters. A file whose
     records are single lines thus has one stretch per split, however many of its fields are quoted.
     """
-    traits = lines.withColumns(
-        {
-            "blank": F.col("text") == "",
-            "opens": ends_in_quotes("text", delimiter),
-            "stays_open": ends_in_quotes("text", delimiter, starts_in_quotes=True),
-        }
-    ).withColumn("mark", F.expr("unpaired OR opens"))
+    traits = _with_endings(lines, delimiter).withColumns(
+        {"blank": F.col("text") == "", "mark": F.expr("unpaired OR opens")}
+    )
     counted = count_in_task(count_in_task(traits, "mark", "stretch"), "blank", "blanks")
     summary = """struct(
         min(task) AS task,
@@ -172,7 +191,7 @@ def _outcome(begins_inside: str) -> str:
         max(if({after} AND NOT {before}, first, NULL)) AS last_opening,
         max(filled_to_end) - {filled_to_opening} AS filled_past_opening,
         bool_or({before} OR {after}) AS has_spans,
-        bool_or(coalesce({course.misleading}) IS NOT NULL) AS misleads
+        sum(size(array_compact(array({course.misleading})))) AS misleads
     )"""
 
 
@@ -233,60 +252,87 @@ def _settle_splits(stretches: DataFrame, filepath: Column, volume: Column) -> Da
     )
 
 
-def _misleading_lines(stretches: DataFrame, splits: DataFrame) -> DataFrame | None:
-    """The lines for which counting quotes gives the wrong state, if there are any.
+def _place_by_counting(
+    lines: DataFrame, stretches: DataFrame, splits: DataFrame
+) -> DataFrame | None:
+    """Place lines where they are read; None if a table that they need is too large to go there.
 
-    That takes a bare quote, as in ``27"``, in a split that also has a record over several lines.
+    A bare quote, as in ``27"``, misleads the count if its split also has a record over several
+    lines. The summaries say how many such lines there are, before any is listed.
     """
-    misled = splits.where("has_spans AND misleads").select(*_SPLIT, "begins_inside")
-    if misled.isEmpty():
+    if size_in_bytes(splits) > MAX_BROADCAST_SPLITS_BYTES:
         return None
+    misled = splits.where("has_spans AND misleads > 0")
+    lines = lines.join(F.broadcast(splits), _SPLIT, "left")
+    turns = F.expr("unpaired AND has_spans")
+    if count := in_one_task_if_small(misled).agg(F.sum("misleads")).first()[0]:
+        settings = lines.sparkSession._jsparkSession.sessionState().conf()
+        if count * _STORED_ID_BYTES > settings.autoBroadcastJoinThreshold():
+            return None
+        lines = lines.join(F.broadcast(_misleading_lines(stretches, misled)), "id", "left")
+        turns = turns != F.isnotnull("misleading")
+    lines = count_in_task(lines.withColumn("turns", _if_unchanged(turns)), "turns", "turned")
+    ends_inside = F.expr("(turned + turn_shift) % 2 = 1")
+    lines = _with_roles(lines, ends_inside != F.col("turns"), ends_inside)
+    return _in_records(count_in_task(lines, "starts", "started"), "started + record_shift")
+
+
+def _misleading_lines(stretches: DataFrame, misled: DataFrame) -> DataFrame:
+    """The lines of some splits for which counting quotes gives the wrong state."""
     ids = f"explode(array_compact(array({_Course.given('begins_inside').misleading}))) AS id"
-    listed = stretches.join(misled, _SPLIT).selectExpr(ids, "true AS misleading")
-    return stage(listed, "misleading_lines")
+    listed = stretches.join(misled.select(*_SPLIT, "begins_inside"), _SPLIT)
+    return stage(listed.selectExpr(ids, "true AS misleading"), "misleading_lines")
 
 
-def _place_lines(lines: DataFrame, splits: DataFrame, misleading: DataFrame | None) -> DataFrame:
-    """The lines that belong to a record, still with each split's together and in order.
+def _place_in_window(lines: DataFrame, splits: DataFrame, delimiter: str) -> DataFrame:
+    """Place lines by following the state through each split, which takes one shuffle and no list.
 
-    They are counted where they are read, unless a table that they need is too large to be sent
-    there. A window then restores their order after the joins.
+    As in :func:`_compose`, the state is that after the last line to fix it, flipped as often as the
+    lines since then say. A split's first line always fixes it.
     """
-    in_place = size_in_bytes(splits) <= MAX_BROADCAST_SPLITS_BYTES
-    lines = lines.join(F.broadcast(splits) if in_place else splits, _SPLIT, "left")
-    turns = F.expr("unpaired AND has_spans")
-    if misleading is not None:
-        in_place = in_place and fits_broadcast(misleading)
-        lines = lines.join(F.broadcast(misleading) if in_place else misleading, "id", "left")
-        turns = turns != F.isnotnull("misleading")
-    count = count_in_task if in_place else _count_in_window
-
+    lines = _with_endings(lines, delimiter).withColumn("flip", F.expr("opens AND NOT stays_open"))
+    is_small = size_in_bytes(splits) <= MAX_BROADCAST_SPLITS_BYTES
+    lines = count_in_task(lines, "flip", "flips").join(
+        F.broadcast(splits) if is_small else splits, _SPLIT, "left"
+    )
+    fixes = """flips + int(CASE
+        WHEN id = first THEN if(begins_inside, stays_open, opens)
+        WHEN opens = stays_open THEN opens END)"""
+    fixed = f"last(fixes) IGNORE NULLS OVER {_earlier(_LINES_IN_SPLIT)}"
+    inside = f"coalesce(({fixed} + flips - int(flip)) % 2 = 1, begins_inside)"
+    lines = lines.withColumn("fixes", _if_unchanged(F.expr(fixes)))
+    lines = lines.withColumn("inside", F.expr(inside))
+    lines = _with_roles(lines, F.col("inside"), F.expr("if(inside, stays_open, opens)"))
+    started = f"count_if(starts) OVER ({_LINES_IN_SPLIT} ROWS UNBOUNDED PRECEDING)"
+    return _in_records(lines.withColumn("started", F.expr(started)), "first_whole - 1 + started")
+
+
+def _if_unchanged(value: Column) -> Column:
+    """``value``, for a line that its split's summary knows; any other line fails the job."""
     is_known = F.col("id").between(F.col("first"), F.col("last"))
     changed = F.raise_error("A file has changed while it was being read")
-    lines = lines.withColumn("turns", F.when(is_known, turns).otherwise(changed))
-    ends_inside = F.expr("(turned + turn_shift) % 2 = 1")
+    return F.when(is_known, value).otherwise(changed)
+
+
+def _with_roles(lines: DataFrame, begins_inside: Column, ends_inside: Column) -> DataFrame:
+    """Whether each line ``starts`` a record, and whether that record ``spans`` lines."""
     quotes_count = F.expr("stray_from IS NULL OR id < stray_from")
-    continues = quotes_count & (ends_inside != F.col("turns"))
-    lines = count(lines, "turns", "turned").withColumns(
+    continues = quotes_count & begins_inside
+    return lines.withColumns(
         {
             "starts": (F.col("text") != "") & ~continues,
             "spans": continues | (quotes_count & ends_inside),
         }
     )
-    lineno = "lineno" if "lineno" in lines.columns else "lines_before + id - first + 1 AS lineno"
-    return (
-        count(lines, "starts", "started")
-        .where("starts OR spans")
-        .selectExpr(
-            *("filepath", "split", lineno, "started + record_shift AS recno", "starts", "spans"),
-            *("text", "line_end", "first_whole", "last_whole", "splits", "records"),
-        )
-    )
 
 
-def _count_in_window(lines: DataFrame, flag: str, name: str) -> DataFrame:
-    so_far = Window.partitionBy("task").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    return lines.withColumn(name, F.count_if(flag).over(so_far))
+def _in_records(lines: DataFrame, recno: str) -> DataFrame:
+    """The lines that belong to a record, still with each split's together and in order."""
+    lineno = "lineno" if "lineno" in lines.columns else "lines_before + id - first + 1 AS lineno"
+    return lines.where("starts OR spans").selectExpr(
+        *("filepath", "split", lineno, f"{recno} AS recno", "starts", "spans"),
+        *("text", "line_end", "first_whole", "last_whole", "splits", "records"),
+    )
 
 
 def _earlier(order: str) -> str:

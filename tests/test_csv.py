@@ -110,6 +110,22 @@ def test_lines_after_an_unclosed_quote_are_numbered_and_split_as_records(spark,
     }
 
 
+@pytest.mark.parametrize("split_size", ["16", "1m"])
+def test_odd_lines_are_placed_alike_with_and_without_a_list_of_bare_quotes(
+    spark, tmp_path, split_size
+):
+    # Made up for the test: blank and repeated lines, an empty file and a quote that never closes.
+    rows = '"a\r\n\r\nb",27"\r\n\n,\n3.5" bay\n3.5" bay\n"","c\n"d"\n'
+    texts = {"f.csv": "h\n" + rows * 3, "empty.csv": "", "stray.csv": rows + '"open\n\nx\nx'}
+    folder = write_text_files(tmp_path, texts)
+    listed = read_in_splits(spark, folder, split_size)
+    with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        unlisted = read_in_splits(spark, folder, split_size)
+    assert unlisted.records.count() == 24
+    for name in ("lines", "records", "leading", "spanning"):
+        assert rows_of(getattr(unlisted, name)) == rows_of(getattr(listed, name))
+
+
 def test_a_file_that_changes_while_it_is_read_fails_the_job(spark, tmp_path):
     files = FileSet.at(spark, write_text_files(tmp_path, {"f.csv": "abc\nd\n"})).read()
     write_text_files(tmp_path, {"f.csv": "a\nc\nd\n"})

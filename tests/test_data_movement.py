@@ -8,6 +8,7 @@ import pytest
 from scanlake import QID, R7, schemas
 from scanlake.operators import lookups, masters
 from scanlake.plans import exports, loading
+from scanlake.plans.csv_loading import load_folder
 from scanlake.queries.masters import new_assets
 from scanlake.scratch import stage
 from scanlake.session import defaults
@@ -34,6 +35,21 @@ def test_reading_stores_and_shuffles_only_records_of_several_lines(spark, tmp_pa
     assert not re.search("Eval|Arrow|Pandas", records._jdf.queryExecution().toString())
 
 
+def test_a_load_full_of_bare_quotes_places_its_lines_once(spark, warehouse, tmp_path):
+    # Made up for the test: every row has an inch mark, and every hundredth a line break as well.
+    titles = [f"t{n}" + "\nmore" * (n % 100 == 0) for n in range(5000)]
+    header = "vulnerabilitytitle,vulnerabilitytestdate,vulnerablesince,assetname\n"
+    text = header + "".join(f'"{title}",,,Monitor 27"\n' for title in titles) + 'a,,,5",surplus\n'
+    folder = write_text_files(tmp_path / "in", {"r7/f.csv": text})
+    too_small_for_the_marks = {"spark.sql.autoBroadcastJoinThreshold": "10k"}
+    with moved_rows(spark, tmp_path) as moved, defaults(spark, too_small_for_the_marks):
+        load_folder(warehouse, folder, RUN)
+    archived = rows_of(warehouse.archive(R7).read(), "vulnerabilitytitle", "assetname")
+    assert archived == [(title, 'Monitor 27"') for title in sorted(titles)]
+    assert rows_of(warehouse.quarantine.read(), "lineno", "reason") == [(5052, "OVERLONG")]
+    assert moved.read < 8.5 * len(titles) and moved.shuffled < 4.5 * len(titles)
+
+
 @pytest.mark.parametrize("settings, most_shuffled", [({}, 1200), (NO_BROADCASTS, 41_000)])
 def test_only_pieces_that_straddle_splits_are_shuffled(spark, tmp_path, settings, most_shuffled):
     folder = write_text_files(tmp_path / "in", {"f.csv": "id,note\n\n" + "".join(RECORDS)})
