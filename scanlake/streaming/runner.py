@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scanlake.session import (
@@ -33,11 +33,12 @@ _STATE_STORE = {
 }
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame, **parsed: Column) -> DataFrame:
     """Each distinct row of a stream once, also across restarts.
 
     Streaming deduplication does not combine rows before its shuffle, so all copies of a hot row
     would reach one task. Each task therefore first drops the repeats within its own batches.
+    Columns are replaced by their ``parsed`` values only then, and rows are distinct by those.
     """
 
     def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +46,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).cast(batch.schema).to_batches()
 
-    return stream.mapInArrow(without_repeats, stream.schema).dropDuplicates()
+    return stream.mapInArrow(without_repeats, stream.schema).withColumns(parsed).dropDuplicates()
 
 
 @dataclass(frozen=True)

@@ -37,5 +37,7 @@ def read_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sightings(reports: DataFrame, address: str, time_text: str, time: str) -> DataFrame:
-    rows = reports.select(F.col(address).alias("ip"), parse_timestamp(time_text).alias(time))
-    return first_arrivals(rows.where(is_filled("ip"))).where(F.isnotnull(time))
+    """A host's findings share their time, so its text is parsed once the repeats are gone."""
+    rows = reports.select(F.col(address).alias("ip"), F.col(time_text).alias(time))
+    sightings = first_arrivals(rows.where(is_filled("ip")), **{time: parse_timestamp(time)})
+    return sightings.where(F.isnotnull(time))

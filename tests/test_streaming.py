@@ -1,5 +1,6 @@
 """Each streaming job gives its batch result, whatever the arrival order, stops and replays."""
 
+import re
 from pathlib import Path
 from random import Random
 
@@ -16,7 +17,7 @@ from scanlake.sources.parquet_stream import read_stream
 from scanlake.streaming import findings, reports, scanners
 from scanlake.streaming.runner import StreamRun
 from tests.event_log import moved_rows
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, at, frame, rows_of
 
 
 class Feed:
@@ -122,3 +123,24 @@ def test_sightings_pair_up_across_batches(spark, feed):
     feed.deliver(lambda: scanners.match_sightings(*both, feed.output, feed.run))
     pairs = scanners.read_matches(spark, feed.output)
     assert_matches_sql(pairs, streams.PAIRED_SIGHTINGS_SQL, feed.data.folder)
+
+
+def test_times_are_parsed_after_repeats_go_and_count_once_in_any_spelling(spark, tmp_path):
+    # Made up for the test: one time in two spellings, and missing or unreadable ones.
+    times = ["2024-03-10 02:30:00", "3/10/2024 2:30", "2024-02-30 00:00:00", "soon", "", None]
+    seen = [(ip, time) for ip in ("a", "", None) for time in times] * 2
+
+    def stream(table, *names):
+        rows = frame(spark, TABLES[table], [dict(zip(names, row)) for row in seen])
+        rows.write.parquet(str(tmp_path / table))
+        return read_stream(spark, str(tmp_path / table), TABLES[table])
+
+    qid = stream("qid_reports", "ip", "lastdetected")
+    r7 = stream("r7_reports", "assetipaddress", "vulnerabilitytestdate")
+    output, run = str(tmp_path / "output"), StreamRun(str(tmp_path / "progress"))
+    job = scanners.match_sightings(qid, r7, output, run)
+    job.awaitTermination()
+    assert rows_of(scanners.read_matches(spark, output)) == [("a", at(times[0]), at(times[0]), 0)]
+    plan = job._jsq.explainInternal(False)
+    before_repeats_go = re.findall("MapInArrow.*?FileScan", plan, re.DOTALL)
+    assert "RLIKE" in plan and ["RLIKE" in steps for steps in before_repeats_go] == [False, False]
